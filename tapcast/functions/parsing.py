@@ -19,11 +19,15 @@ _WHITE_SPACE = (
 )
 
 
-def parse_cell(text: Column, data_type: str) -> Column:
-    """Read an `int` or `bigint` (sign and ASCII digits) or a `timestamp` (yyyy-MM-dd HH:mm:ss, UTC)."""
-    if data_type == "timestamp":
-        return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast(data_type))
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+def parse_cell(cell: str, data_type: str) -> Column:
+    """Read an `int` or `bigint` (sign and ASCII digits) or a `timestamp` (yyyy-MM-dd HH:mm:ss, UTC).
+
+    `cell` is the name of a text column, or a SQL expression for one.
+    """
+    if data_type != "timestamp":
+        return F.expr(f"CASE WHEN {cell} RLIKE r'{_INTEGER}' THEN try_cast({cell} AS {data_type}) END")
+    seconds = f"bigint(try_cast({cell} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return F.expr(f"CASE WHEN {cell} RLIKE r'{_TIME}' THEN timestamp_seconds({seconds}) END")
 
 
 def strip_white_space(text: Column) -> Column:

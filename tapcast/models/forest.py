@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -9,19 +10,22 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapcast.functions.columns import all_present, or_zero
 from tapcast.models.training import Examples
-from tapcast.schema import FEATURES
+from tapcast.schema import FEATURES, LABEL
 from tapcast.sources.scratch import new_folder
 
 TREES = 100
 SEED = 29
 MAX_DEPTH = 6
 _MAX_NODES = 10_000_000
+# While it fits, Spark ML keeps about half a kilobyte per row: far more than a Parquet split suggests.
+_ROWS_PER_FITTING_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,7 @@ class ForestModel:
         @F.arrow_udf("double")
         def forest_probability(*columns: pa.Array) -> pa.Array:
             size = len(columns[0])
-            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float).ravel()
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in columns], 1, dtype=float).ravel()
             row_starts, total = np.arange(size) * len(columns), np.zeros(size)
             for depth, features, thresholds, children, shares in shared.value:
                 nodes = np.zeros(size, np.intp)
@@ -70,7 +74,8 @@ def load_forest(trees: DataFrame, importances: Mapping[str, float] | None = None
     size = trees.agg(or_zero(F.sum(F.size("nodes")))).first()[0]
     if not 0 < size <= _MAX_NODES:
         raise ValueError(f"a forest needs between 1 and {_MAX_NODES} nodes, not {size}")
-    return ForestModel(trees.sparkSession, trees.select("tree_id", "nodes").toArrow().sort_by("tree_id"), importances or {})
+    fetched = trees.select("tree_id", "nodes").toArrow().sort_by("tree_id")
+    return ForestModel(trees.sparkSession, fetched, importances or {})
 
 
 def fit_forest(train: Examples, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> ForestModel | None:
@@ -84,7 +89,7 @@ def fit_forest(train: Examples, trees: int = TREES, max_depth: int = MAX_DEPTH,
     if not train.has_both_labels:
         return None
     learner = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed)
-    fitted = learner.fit(train.vectors())
+    fitted = learner.fit(_training_vectors(train))
     spark = train.rows.sparkSession
     saved = new_folder(spark, "forest")
     fitted.save(saved)
@@ -92,6 +97,18 @@ def fit_forest(train: Examples, trees: int = TREES, max_depth: int = MAX_DEPTH,
     return load_forest(_as_tree_rows(spark.read.parquet(f"{saved}/data")), importances)
 
 
+def _training_vectors(train: Examples) -> DataFrame:
+    """The `features` and `label` that Spark ML expects, in tasks of even size.
+
+    Bootstrap draws go by a row's position. Sorting gives a retried task the same rows in the same places.
+    """
+    cores = train.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(train.size / _ROWS_PER_FITTING_TASK))
+    rows = train.rows.select(*FEATURES, LABEL).repartition(tasks).sortWithinPartitions(*FEATURES, LABEL)
+    features = array_to_vector(F.array(*FEATURES).cast("array<double>"))
+    return rows.select(features.alias("features"), F.col(LABEL).cast("double").alias("label"))
+
+
 def _as_tree_rows(saved_nodes: DataFrame) -> DataFrame:
     """Spark ML's saved nodes, numbered from each root, as (tree_id, nodes)."""
     data = F.col("nodeData")
@@ -118,7 +135,8 @@ def _tree_arrays(nodes: pa.StructArray) -> tuple:
     if features.null_count > names.null_count:
         raise ValueError("the forest splits on a column that is not one of the twelve features")
     splits = names.is_valid().to_numpy(zero_copy_only=False)
-    children = np.column_stack([np.where(splits, numbers(side), np.arange(len(nodes))) for side in ("left_node", "right_node")])
+    itself = np.arange(len(nodes))
+    children = np.column_stack([np.where(splits, numbers(side), itself) for side in ("left_node", "right_node")])
     depth, level = 0, np.zeros(1, np.intp)
     while splits[level].any():
         depth, level = depth + 1, children[level[splits[level]]].ravel()

@@ -1,21 +1,20 @@
-"""Logistic regression: fitted by Spark ML, stored as named weights, scored as a plain expression."""
+"""Logistic regression: stored as named weights and scored as a plain expression."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapcast.functions.stats import sigmoid
+from tapcast.models.newton import Problem, minimize
 from tapcast.models.training import Examples
 from tapcast.schema import FEATURES, TABLE_SCHEMAS
 from tapcast.sources.tables import small_table
 
-MAX_ITERATIONS = 500
 _MAX_VERSIONS = 1000
 
 
@@ -41,21 +40,26 @@ class LogisticModel:
         return featured.withColumns({"probability": sigmoid(margin), "prediction": (margin > 0).cast("int")})
 
     def to_table(self, spark: SparkSession, version: int = 1) -> DataFrame:
-        row = (version, datetime.now(timezone.utc), self.intercept, list(self.weights), list(self.weights.values()))
+        row = (version, datetime.now(UTC), self.intercept, list(self.weights), list(self.weights.values()))
         return small_table(spark, [row], TABLE_SCHEMAS["logistic_models"])
 
 
-def fit_logistic(train: Examples, features: Sequence[str] = FEATURES) -> LogisticModel | None:
+def fit_logistic(train: Examples) -> LogisticModel | None:
     """Minimise the summed log loss plus half the squared weights; None unless both labels occur.
 
-    Spark ML minimises the mean loss, so its penalty is divided by the number of rows. The intercept
-    is not penalised.
+    The features enter as plain numbers, and the intercept is not penalised.
     """
     if not train.has_both_labels:
         return None
-    learner = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1 / train.size, standardization=False)
-    fitted = learner.fit(train.vectors(features))
-    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return fit_together(train.rows, [Problem(FEATURES, train.base_rate)])[0]
+
+
+def fit_together(rows: DataFrame, problems: Sequence[Problem]) -> list[LogisticModel]:
+    """Fit several models on parts or columns of the same usable rows, reading them no more often than for one."""
+    return [
+        LogisticModel(intercept, dict(zip(problem.features, weights, strict=True)))
+        for problem, (intercept, *weights) in zip(problems, minimize(rows, problems))
+    ]
 
 
 def current_version(models: DataFrame) -> LogisticModel:

@@ -1,12 +1,10 @@
-"""What both learners need before they fit."""
+"""The rows that a learner fits on or is tested on."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +21,15 @@ class Examples:
     rows: DataFrame
     size: int
     downloads: int
-    dropped: int = 0
+    dropped: int
 
     @classmethod
     def of(cls, featured: DataFrame, name: str) -> Examples:
         """Keep the usable rows of a stored feature table and report the number dropped."""
         usable = all_present([*FEATURES, LABEL]) & F.col(LABEL).isin(0, 1)
-        counts = featured.agg(F.count_if(usable), F.count_if(usable & (F.col(LABEL) == 1)), F.count_if(~usable))
-        examples = cls(featured.where(usable), *counts.first())
+        counts = dict(featured.groupBy(F.when(usable, F.col(LABEL))).count().collect())
+        dropped = counts.pop(None, 0)
+        examples = cls(featured.where(usable), sum(counts.values()), counts.get(1, 0), dropped)
         log.info("%s: %d usable rows, %d dropped as incomplete", name, examples.size, examples.dropped)
         return examples
 
@@ -38,7 +37,6 @@ class Examples:
     def has_both_labels(self) -> bool:
         return 0 < self.downloads < self.size
 
-    def vectors(self, features: Sequence[str] = FEATURES) -> DataFrame:
-        """The `features` and `label` columns that Spark ML expects, neither encoded nor scaled."""
-        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(self.rows)
-        return assembled.select("features", F.col(LABEL).cast("double").alias("label"))
+    @property
+    def base_rate(self) -> float:
+        return self.downloads / self.size

@@ -7,16 +7,16 @@ which are joined back. Both routes give the same values.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapcast.functions.clock import utc_day_of_week, utc_hour
 from tapcast.functions.columns import all_present
 from tapcast.operators.ordering import running_sum, with_preceding
-from tapcast.operators.skew import hot_keys, look_up
-from tapcast.schema import CODES, COUNT_FEATURES, COUNTS, LABEL, CountFeature
+from tapcast.operators.skew import HotKeys, look_up
+from tapcast.schema import CLICK_COLUMNS, COUNT_FEATURES, COUNTS, LABEL, CountFeature
 from tapcast.sources.scratch import materialize
 
 COUNT_KEY = ("feature", "ip", "hour", "code")
@@ -24,22 +24,19 @@ COUNT_KEY = ("feature", "ip", "hour", "code")
 _NO_PART = -1
 
 
-def with_features(clicks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def with_features(clicks: DataFrame, scope: Sequence[str] = (), key_source: DataFrame | None = None) -> DataFrame:
     """Add weekday, hour and the six counts, taken over all rows that agree in the `scope` columns.
 
-    A count is null where one of its keys is null.
+    A count is null where one of its keys is null. Hot addresses are looked for in `key_source`, if
+    that holds the same clicks and is cheaper to read.
     """
     clicks = with_time_parts(clicks)
-
-    def count(feature: CountFeature) -> Column:
-        keys = [*scope, *feature.keys]
-        counted = F.count("channel" if feature.needs_channel else "*")
-        return F.when(all_present(keys), counted.over(Window.partitionBy(*keys)))
-
-    def count_hot(rows: DataFrame) -> DataFrame:
-        return attach_counts(rows, materialize(count_tables(rows, scope)), scope)
-
-    return _count_by_address(clicks, scope, count, count_hot)
+    hot = HotKeys.of(clicks if key_source is None else key_source, [*scope, "ip"])
+    if not hot:
+        return _with_window_counts(clicks, scope)
+    flooding = clicks.where(hot.holds())
+    joined = attach_counts(flooding, materialize(count_tables(flooding, scope)), scope)
+    return _with_window_counts(clicks.where(~hot.holds()), scope).unionByName(joined)
 
 
 def with_past_features(clicks: DataFrame) -> DataFrame:
@@ -48,19 +45,15 @@ def with_past_features(clicks: DataFrame) -> DataFrame:
     A click without a time gets no counts and adds to none.
     """
     clicks = with_time_parts(clicks)
-
-    def count(feature: CountFeature) -> Column:
-        so_far = Window.partitionBy(*feature.keys).orderBy("click_time")
-        counted = F.count("channel" if feature.needs_channel else "click_time")
-        return F.when(all_present([*feature.keys, "click_time"]), counted.over(so_far))
-
-    def count_hot(rows: DataFrame) -> DataFrame:
-        per_instant = count_tables(rows, ["click_time"])
-        running = with_preceding(per_instant, COUNT_KEY, ["click_time"], earlier=running_sum(F.col("click_count")))
-        so_far = running.withColumn("click_count", F.col("click_count") + F.col("earlier")).drop("earlier")
-        return attach_counts(rows, materialize(so_far), ["click_time"])
-
-    return _count_by_address(clicks, (), count, count_hot)
+    hot = HotKeys.of(clicks, ["ip"])
+    if not hot:
+        return _with_window_counts(clicks, past_only=True)
+    flooding = clicks.where(hot.holds())
+    per_instant = count_tables(flooding, ["click_time"])
+    running = with_preceding(per_instant, COUNT_KEY, ["click_time"], earlier=running_sum(F.col("click_count")))
+    so_far = running.withColumn("click_count", F.col("click_count") + F.col("earlier")).drop("earlier")
+    joined = attach_counts(flooding, materialize(so_far), ["click_time"])
+    return _with_window_counts(clicks.where(~hot.holds()), past_only=True).unionByName(joined)
 
 
 def with_time_parts(clicks: DataFrame) -> DataFrame:
@@ -69,29 +62,22 @@ def with_time_parts(clicks: DataFrame) -> DataFrame:
 
 def is_usable() -> Column:
     """True for clicks that can be learnt from: all twelve features are known and the label is 0 or 1."""
-    return all_present(["ip", *CODES, "click_time", LABEL]) & F.col(LABEL).isin(0, 1)
+    return all_present(CLICK_COLUMNS) & F.col(LABEL).isin(0, 1)
 
 
 def count_tables(clicks: DataFrame, scope: Sequence[str] = (), **tallies: Column) -> DataFrame:
     """The six counts as one lookup table: a row per feature and key without a null part.
 
-    `clicks` needs its time parts. `code` is the key's third part. Each keyword adds a column that
-    counts the key's rows for which the given condition holds.
+    `clicks` needs its time parts. Each keyword adds a column that counts the key's rows for which
+    the given condition holds.
     """
-
-    def key(index: int, feature: CountFeature) -> Column:
-        hour, code = ("hour", feature.code) if feature.code else (_NO_PART, _NO_PART)
-        counted = "channel IS NOT NULL" if feature.needs_channel else "true"
-        return F.expr(f"struct({index} AS feature, {hour} AS hour, {code} AS code, {counted} AS click_count)")
-
-    keys = F.inline(F.array(*[key(index, feature) for index, feature in enumerate(COUNT_FEATURES)]))
     return (
         clicks.where(all_present([*scope, "ip"]))
         .withColumns(tallies)
-        .select(*scope, "ip", *tallies, keys)
+        .select(*scope, "ip", *tallies, _count_keys())
         .where(all_present(["hour", "code"]))
         .groupBy(*scope, *COUNT_KEY)
-        .agg(*[F.count_if(name).alias(name) for name in ("click_count", *tallies)])
+        .agg(F.count_if("counted").alias("click_count"), *[F.count_if(name).alias(name) for name in tallies])
         .withColumn("feature", F.lit(list(COUNTS))[F.col("feature")])
     )
 
@@ -108,20 +94,29 @@ def attach_counts(clicks: DataFrame, tables: DataFrame, scope: Sequence[str] = (
     return joined.select(*clicks.columns, *COUNTS)
 
 
-def _count_by_address(
-    clicks: DataFrame,
-    scope: Sequence[str],
-    count: Callable[[CountFeature], Column],
-    count_hot: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    def windowed(rows: DataFrame) -> DataFrame:
-        # With the per-address window last, it reuses the sort of the window before it.
-        counts = {feature.name: count(feature) for feature in reversed(COUNT_FEATURES)}
-        return rows.repartition(*scope, "ip").withColumns(counts).select(*clicks.columns, *COUNTS)
-
-    hot = hot_keys(clicks, [*scope, "ip"])
-    if hot is None:
-        return windowed(clicks)
-    addresses = sorted({row.ip for row in hot.collect()} - {None})
-    is_hot = F.col("ip").isNull() | F.col("ip").isin(addresses)
-    return windowed(clicks.where(~is_hot)).unionByName(count_hot(clicks.where(is_hot)))
+def _count_keys() -> Column:
+    """A generator that turns a click into its six keys, but for the address.
+
+    It gives the `feature`'s position, `hour`, `code` (the key's third part) and whether the click is `counted`.
+    """
+
+    def key(position: int, feature: CountFeature) -> str:
+        hour, code = ("hour", feature.code) if feature.code else (_NO_PART, _NO_PART)
+        counted = "channel IS NOT NULL" if feature.needs_channel else "true"
+        return f"struct({position} AS feature, {hour} AS hour, {code} AS code, {counted} AS counted)"
+
+    return F.expr(f"inline(array({', '.join(key(*entry) for entry in enumerate(COUNT_FEATURES))}))")
+
+
+def _with_window_counts(clicks: DataFrame, scope: Sequence[str] = (), past_only: bool = False) -> DataFrame:
+    def count(feature: CountFeature) -> Column:
+        keys = [*scope, *feature.keys]
+        window, counted, needed = f"PARTITION BY {', '.join(keys)}", "*", keys
+        if past_only:
+            window, counted, needed = f"{window} ORDER BY click_time", "click_time", [*keys, "click_time"]
+        total = F.expr(f"count({'channel' if feature.needs_channel else counted}) OVER ({window})")
+        return F.when(all_present(needed), total)
+
+    # With the per-address window last, it reuses the sort of the window before it.
+    counts = {feature.name: count(feature) for feature in reversed(COUNT_FEATURES)}
+    return clicks.repartition(*scope, "ip").withColumns(counts).select(*clicks.columns, *COUNTS)

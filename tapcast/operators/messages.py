@@ -27,7 +27,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     text, cells = F.col("payload").cast("string"), F.col("_cells")
     fields = [
-        parse_cell(F.trim(F.get(cells, index)), data_type).alias(name)
+        parse_cell(f"trim(get(_cells, {index}))", data_type).alias(name)
         for index, (name, data_type) in enumerate(FIELDS.items())
     ]
     shape_fault = (

@@ -41,10 +41,13 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def with_row_number(rows: DataFrame, order: Sequence[str], name: str = "row_num") -> DataFrame:
-    """Number all rows from 1 in ascending order, nulls first. Equal rows get consecutive numbers."""
+def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort with one shuffle, nulls first, and add each row's `_slice` and its `_position` there, both from 0.
+
+    Spark reads `rows` twice, first to choose the slices, and chooses them anew for every action.
+    """
     # The input partition extends the range key, so that a flood of equal rows is cut into slices too.
-    sliced = materialize(
+    return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)
@@ -54,6 +57,11 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str = "row_num"
             F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias("_position"),
         )
     )
+
+
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str = "row_num") -> DataFrame:
+    """Number all rows from 1 in ascending order, nulls first. Equal rows get consecutive numbers."""
+    sliced = materialize(in_slices(rows, order))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[_slice]")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapcast.functions.columns import or_zero
+from tapcast.operators.ordering import in_slices
 from tapcast.operators.skew import broadcast_if_small
 from tapcast.schema import LABEL
 from tapcast.sources.scratch import materialize
@@ -45,11 +46,23 @@ def share_of_pairs(name: str) -> Column:
 
 
 def roc_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Exact ROC-AUC of `score` per group, with the group's positives and negatives."""
-    ties = scored.groupBy(*groups, "score").agg(*label_counts())
-    sliced = ties.repartitionByRange(*groups, "score").withColumn("_slice", F.spark_partition_id())
-    slices = merge_stretches(sliced.withColumn("wins", _pairs() / 2), ["_slice", *groups], "score")
-    return _with_auc(merge_stretches(slices, groups, "_slice"), groups)
+    """Exact ROC-AUC of `score` per group, with the group's positives and negatives, in one sort.
+
+    Each download enters the order twice, just below and just above the non-downloads with its score.
+    A tie is then won once and lost once, and the wins follow from the positions alone.
+    `scored` is read twice, so store it first if it is costly to compute.
+    """
+    side = F.expr(f"explode(if({LABEL} = 1, array(-1, 1), array(0))) AS side")
+    entries = in_slices(scored.select(*groups, "score", side), [*groups, "score", "side"])
+    slices = entries.groupBy("_slice", *groups).agg(
+        F.expr("count_if(side != 0) AS positives"),
+        F.expr("count_if(side = 0) AS negatives"),
+        F.expr("sum(if(side != 0, _position, 0)) - count_if(side != 0) * min(_position) AS passed"),
+    )
+    # Passing another download is no win.
+    wins = F.expr("double(passed - positives * (positives - 1) div 2)")
+    merged = merge_stretches(slices.withColumn("wins", wins).drop("passed"), groups, "_slice")
+    return _with_auc(merged, groups).withColumn("positives", F.expr("positives div 2"))
 
 
 def approx_roc_auc(scored: DataFrame, groups: Sequence[str], tolerance: float = 0.001) -> DataFrame:

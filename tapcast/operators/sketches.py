@@ -63,8 +63,10 @@ def distinct_addresses(clicks: DataFrame, precision: int = 14) -> DataFrame:
         # After a union the estimate comes from the registers alone, whatever order the rows came in.
         return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
-    return daily.withColumn("to_date", F.hll_union_agg("day").over(so_far)).select(
-        "channel", "click_date", "click_count", estimate("day").alias("day_ips"), estimate("to_date").alias("ips_to_date")
+    return (
+        daily.withColumn("to_date", F.hll_union_agg("day").over(so_far))
+        .withColumns({"day_ips": estimate("day"), "ips_to_date": estimate("to_date")})
+        .drop("day", "to_date")
     )
 
 

@@ -2,34 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapcast import settings
 from tapcast.sources.scratch import materialize
 
-_PROBES_PER_HOT_KEY = 1000
+_PROBES_PER_HOT_KEY = 200
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than a fair share of one shuffle task, or None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of `keys` that hold more rows than a fair share of one shuffle task.
 
-    `spread` says over how many tasks each should go. There are at most as many such keys as tasks.
-    Key sizes are estimated, which saves a shuffle. The estimate only picks a key's route through a
-    plan: every route takes all rows and gives the same exact result.
+    `spreads` maps the hash of each to the number of tasks that it would fill, so it has no more
+    entries than there are tasks. The object is false if no key is hot.
     """
-    spark = rows.sparkSession
-    tasks, total = settings.shuffle_tasks(spark), rows.count()
-    fair_share = max(settings.hot_key_rows(spark), total // tasks)
-    if total <= fair_share:
-        return None
-    rate = min(1.0, _PROBES_PER_HOT_KEY / fair_share)
-    spread = F.ceil(F.count("*") / (rate * fair_share)).cast("int").alias("spread")
-    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(spread)
-    found = sizes.where(F.col("spread") > 1).orderBy(F.desc("spread")).limit(tasks).toArrow()
-    return spark.createDataFrame(found, sizes.schema) if found.num_rows else None
+
+    keys: Sequence[str]
+    spreads: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Estimate the sizes of the keys in one pass over their columns.
+
+        The estimate only picks a key's route through a plan. Every route takes all rows and gives
+        the same exact result.
+        """
+        tasks, never_split = settings.shuffle_tasks(rows.sparkSession), settings.hot_key_rows(rows.sparkSession)
+        rate = min(1.0, _PROBES_PER_HOT_KEY / never_split)
+        probes = rows.select(F.xxhash64(*keys).alias("key")).sample(rate, seed=0)
+        sizes = dict(probes.rollup("key").count().orderBy(F.desc("count"), "key").limit(tasks + 1).collect())
+        fair_share = max(never_split * rate, sizes.pop(None, 0) / tasks)
+        return cls(keys, {key: math.ceil(size / fair_share) for key, size in sizes.items() if size > fair_share})
+
+    def __bool__(self) -> bool:
+        return bool(self.spreads)
+
+    def holds(self) -> Column:
+        """True for the rows of a hot key, false for all others. Null counts as a value like any other."""
+        return F.xxhash64(*self.keys).isin(list(self.spreads))
+
+    def spread(self) -> Column:
+        """Over how many tasks the rows of a key should go."""
+        spreads = F.expr(f"map({', '.join(f'{key}L, {spread}' for key, spread in self.spreads.items())})")
+        return F.when(self.holds(), spreads[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -56,18 +77,12 @@ def look_up(
         lookup_rows = lookup.count()
     if lookup_rows <= settings.broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    hot = hot_keys(rows if key_source is None else key_source, keys)
-    if hot is None:
+    hot = HotKeys.of(rows if key_source is None else key_source, keys)
+    if not hot:
         return rows.join(lookup, list(keys), "left")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"the keys {list(keys)} are salted by their hash, so they need the same types on both sides")
     # Unlike a random number, the input partition gives a row the same salt when its task is retried.
-    salted = _with_spread(rows, hot, keys).withColumn("_salt", F.pmod(F.spark_partition_id(), "_spread"))
-    salts = F.explode(F.sequence(F.lit(0), F.col("_spread") - 1))
-    copies = _with_spread(lookup, hot, keys).withColumn("_salt", salts)
-    return salted.drop("_spread").join(copies.drop("_spread"), [*keys, "_salt"], "left").drop("_salt")
-
-
-def _with_spread(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hot = hot.toDF(*[f"_hot_{key}" for key in keys], "_spread")
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    joined = rows.join(F.broadcast(hot), same_key, "left")
-    return joined.select(*rows.columns, F.coalesce("_spread", F.lit(1)).alias("_spread"))
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id() + F.hash(*rows.columns).cast("long"), hot.spread()))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), hot.spread() - 1)))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -7,10 +7,9 @@ placed by comparing their time, with no shuffle. Only the rows inside are ranked
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,57 +42,40 @@ class _Period:
     def has_position(self, position: int) -> bool:
         return self.rows_before < position <= self.rows_before + self.rows
 
-    def holds(self) -> Column:
-        time = F.col("click_time")
+    @property
+    def inside(self) -> str:
+        """The condition that a click lies in the period. It is never null, and Parquet can push it down."""
         if self.first is None:
-            return time.isNull()
-        return time.isNotNull() & time.between(_instant(self.first), _instant(self.last))
+            return "click_time IS NULL"
+        span = f"timestamp_micros({self.first}) AND timestamp_micros({self.last})"
+        return f"(click_time IS NOT NULL AND click_time BETWEEN {span})"
 
-    def holds_or_follows(self) -> Column:
-        time = F.col("click_time")
-        return time.isNull() if self.last is None else time.isNull() | (time <= _instant(self.last))
+    @property
+    def before(self) -> str:
+        """The condition that a click comes before the period."""
+        return "false" if self.first is None else f"(click_time IS NULL OR click_time < timestamp_micros({self.first}))"
 
 
 def with_dataset(
     clicks: DataFrame, train: Size = TRAIN_SHARE, gap: Size = GAP_SHARE, test: Size = TEST_SHARE
 ) -> DataFrame:
     """Put `dataset` in front of each click: 'train', 'gap', 'test' in time order, null after that."""
-    return _cut(clicks, {"train": train, "gap": gap, "test": test}, keep_rest=True)
+
+    def mark(rows: DataFrame, up_to: Sequence[str]) -> DataFrame:
+        return rows.select(_case(up_to, ["'train'", "'gap'", "'test'"]).alias("dataset"), *clicks.columns)
+
+    whole = _whole_log(clicks)
+    return _apply_cuts(clicks, whole, _ends(whole, [train, gap, test]), mark)
 
 
 def earliest(clicks: DataFrame, previous: Size = 500_000, added: Size = 200_000) -> DataFrame:
     """The start of the log: the clicks of the previous sample and those added to it."""
-    return _cut(clicks, {"previous": previous, "added": added}, keep_rest=False).drop("dataset")
 
+    def keep(rows: DataFrame, up_to: Sequence[str]) -> DataFrame:
+        return rows.where(up_to[0]).select(*clicks.columns)
 
-def _cut(clicks: DataFrame, sizes: Mapping[str, Size], keep_rest: bool) -> DataFrame:
-    if any(size < 0 for size in sizes.values()):
-        raise ValueError(f"sizes must not be negative: {dict(sizes)}")
     whole = _whole_log(clicks)
-    total = sum(period.rows for period in whole)
-    lengths = (size * total if isinstance(size, Fraction) else size for size in sizes.values())
-    ends = {name: min(total, math.floor(end)) for name, end in zip(sizes, accumulate(lengths))}
-    cuts = list(ends.values()) if keep_rest else [max(ends.values())]
-    periods = _narrow(clicks, whole, [cut for cut in cuts if 0 < cut < total])
-
-    def up_to(cut: int) -> Column:
-        for period in periods:
-            if period.has_position(cut):
-                return period.holds_or_follows()
-        return F.lit(cut > 0)
-
-    def dataset(within) -> Column:
-        return F.coalesce(*[F.when(within(end), name) for name, end in ends.items() if end in cuts]).alias("dataset")
-
-    clear = clicks if keep_rest else clicks.where(up_to(cuts[-1]))
-    for period in periods:
-        clear = clear.where(~period.holds())
-    parts = [clear.select(dataset(up_to), *clicks.columns)]
-    for period in periods:
-        position = F.col("row_num").cast("bigint") + period.rows_before
-        ranked = _ranked(clicks, period) if keep_rest else _ranked(clicks, period).where(position <= cuts[-1])
-        parts.append(ranked.select(dataset(position.__le__), *clicks.columns))
-    return reduce(DataFrame.unionByName, parts)
+    return _apply_cuts(clicks, whole, _ends(whole, [previous, added])[-1:], keep)
 
 
 def _whole_log(clicks: DataFrame) -> list[_Period]:
@@ -102,6 +84,32 @@ def _whole_log(clicks: DataFrame) -> list[_Period]:
     return [_Period(None, None, 0, total - timed), _Period(first, last, total - timed, timed)]
 
 
+def _ends(whole: Sequence[_Period], sizes: Sequence[Size]) -> list[int]:
+    """The position of the last row of each of several consecutive parts."""
+    if any(not isinstance(size, Size) or size < 0 for size in sizes):
+        raise ValueError(f"sizes must be row counts or fractions, and not negative: {list(sizes)}")
+    total = sum(period.rows for period in whole)
+    lengths = (size * total if isinstance(size, Fraction) else size for size in sizes)
+    return [min(total, math.floor(end)) for end in accumulate(lengths)]
+
+
+def _apply_cuts(
+    clicks: DataFrame,
+    whole: Sequence[_Period],
+    cuts: Sequence[int],
+    apply: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> DataFrame:
+    """Hand every click to `apply`, with a condition for each cut that holds for the clicks up to it."""
+    total = sum(period.rows for period in whole)
+    periods = _narrow(clicks, whole, [cut for cut in cuts if 0 < cut < total])
+    by_time = [next((period.before for period in periods if period.has_position(cut)), str(cut > 0)) for cut in cuts]
+    if not periods:
+        return apply(clicks, by_time)
+    near_a_cut = F.expr(" OR ".join(period.inside for period in periods))
+    ranked = apply(_ranked(clicks.where(near_a_cut), periods), [f"row_num <= {cut}" for cut in cuts])
+    return apply(clicks.where(~near_a_cut), by_time).unionByName(ranked)
+
+
 def _narrow(clicks: DataFrame, periods: Sequence[_Period], cuts: Sequence[int]) -> list[_Period]:
     """The periods that hold a cut, refined until each is small or a single instant."""
     small = settings.hot_key_rows(clicks.sparkSession)
@@ -115,20 +123,25 @@ def _narrow(clicks: DataFrame, periods: Sequence[_Period], cuts: Sequence[int])
 
 def _histogram(clicks: DataFrame, period: _Period) -> list[_Period]:
     width = (period.last - period.first) // _HISTOGRAM_BINS + 1
-    times = clicks.where(period.holds()).select(F.unix_micros("click_time").alias("time"))
+    times = clicks.where(period.inside).select(F.unix_micros("click_time").alias("time"))
     binned = times.groupBy(F.expr(f"(time - {period.first}L) div {width}L"))
     bins = sorted(row[1:] for row in binned.agg(F.min("time"), F.max("time"), F.count("*")).collect())
     starts = accumulate((rows for _, _, rows in bins), initial=period.rows_before)
     return [_Period(first, last, before, rows) for (first, last, rows), before in zip(bins, starts)]
 
 
-def _ranked(clicks: DataFrame, period: _Period) -> DataFrame:
-    inside = clicks.where(period.holds())
-    if period.rows > settings.hot_key_rows(clicks.sparkSession):
-        return with_row_number(inside, CLICK_ORDER)
-    in_order = Window.partitionBy(F.col("click_time").isNull()).orderBy(*CLICK_ORDER)
-    return inside.withColumn("row_num", F.row_number().over(in_order))
+def _ranked(clicks: DataFrame, periods: Sequence[_Period]) -> DataFrame:
+    """Give the clicks of the periods their `row_num` in the whole log."""
+    insides = [period.inside for period in periods]
+    if all(period.rows <= settings.hot_key_rows(clicks.sparkSession) for period in periods):
+        rows_before = _case(insides, [f"{period.rows_before}L" for period in periods])
+        rank = F.row_number().over(Window.partitionBy("rows_before").orderBy(*CLICK_ORDER))
+        return clicks.withColumn("rows_before", rows_before).withColumn("row_num", F.col("rows_before") + rank)
+    ranked_before = accumulate((period.rows for period in periods), initial=0)
+    skipped = _case(insides, [f"{period.rows_before - ranked}L" for period, ranked in zip(periods, ranked_before)])
+    return with_row_number(clicks, CLICK_ORDER).withColumn("row_num", F.col("row_num") + skipped)
 
 
-def _instant(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))
+def _case(conditions: Iterable[str], values: Iterable[str]) -> Column:
+    branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in zip(conditions, values, strict=True))
+    return F.expr(f"CASE {branches} END")

@@ -69,11 +69,9 @@ def drift(train: DataFrame, served: DataFrame) -> DataFrame:
 
     Codes and time parts are compared value by value, counts in bins that double in width.
     """
-    sides = train.select(F.lit("train").alias("side"), *FEATURES).union(served.select(F.lit("stream"), *FEATURES))
+    sides = _value_counts(train, "train").unionByName(_value_counts(served, "stream"))
     value = F.col("value")
-    binned = _value_counts(sides, FEATURES, ["side"]).withColumn(
-        "bin", F.when(F.col("feature").isin(*COUNTS), power_of_two_floor(value)).otherwise(value)
-    )
+    binned = sides.withColumn("bin", F.when(F.col("feature").isin(*COUNTS), power_of_two_floor(value)).otherwise(value))
     share = F.col("clicks") / F.sum("clicks").over(Window.partitionBy("feature", "side"))
 
     def total(side: str, amount: Column) -> Column:
@@ -96,17 +94,21 @@ def drift(train: DataFrame, served: DataFrame) -> DataFrame:
     return _for_every_feature(report, FEATURES)
 
 
-def download_rates_by_magnitude(usable: DataFrame) -> DataFrame:
-    """The download rate for each count feature and each power-of-two `bucket` of its value."""
+def download_rates_by_magnitude(clicks: DataFrame) -> DataFrame:
+    """The download rate of usable clicks for each count feature and each power-of-two `bucket` of its value.
+
+    All clicks of a key share its count, so the keys are bucketed and no count is joined back to a click.
+    """
+    keys = count_tables(with_time_parts(clicks), usable=is_usable(), downloads=is_usable() & (F.col(LABEL) == 1))
     return (
-        _value_counts(usable, COUNTS, [LABEL])
-        .groupBy("feature", power_of_two_floor(F.col("value")).alias("bucket"))
-        .agg(F.sum("clicks").alias("click_count"), F.sum(F.col("clicks") * F.col(LABEL)).alias("downloads"))
+        keys.where(F.col("usable") > 0)
+        .groupBy("feature", power_of_two_floor(F.col("click_count")).alias("bucket"))
+        .agg(F.sum("usable").alias("click_count"), F.sum("downloads").alias("downloads"))
         .withColumn("download_rate", F.col("downloads") / F.col("click_count"))
     )
 
 
-def count_percentiles(featured: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def count_percentiles(clicks: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of each count feature over the clicks that have it.
 
     Distinct counts add up to at most n clicks, so there are at most about the square root of 2n of
@@ -114,21 +116,25 @@ def count_percentiles(featured: DataFrame, percentiles: Sequence[int] = PERCENTI
     """
     feature = Window.partitionBy("feature")
     histogram = (
-        _value_counts(featured, COUNTS)
-        .where(F.col("value").isNotNull())
+        count_tables(with_time_parts(clicks), rows=F.lit(True))
+        .groupBy("feature", F.col("click_count").alias("value"))
+        .agg(F.sum("rows").alias("clicks"))
         .withColumns({"reached": F.sum("clicks").over(feature.orderBy("value")), "all": F.sum("clicks").over(feature)})
     )
     marks = [F.min(F.when(F.col("reached") * 100 >= F.col("all") * pct, F.col("value"))) for pct in percentiles]
     found = histogram.groupBy("feature").agg(F.sum("clicks").alias("values"), F.array(*marks).alias("marks"))
-    listed = _for_every_feature(found, COUNTS).select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "pct"))
-    return listed.select("feature", "pct", or_zero("values").alias("value_count"), F.get("marks", "place").alias("estimate"))
+    return (
+        _for_every_feature(found, COUNTS)
+        .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "pct"))
+        .select("feature", "pct", or_zero("values").alias("value_count"), F.get("marks", "place").alias("estimate"))
+    )
 
 
-def _value_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """(groups, feature, value, clicks): how many rows have each value of each feature."""
-    values = rows.select(*groups, F.posexplode(F.array(*features)).alias("feature", "value"))
-    counted = values.groupBy(*groups, "feature", "value").agg(F.count("*").alias("clicks"))
-    return counted.withColumn("feature", F.lit(list(features))[F.col("feature")])
+def _value_counts(rows: DataFrame, side: str) -> DataFrame:
+    """(feature, value, clicks, side): how many rows have each value of each model feature."""
+    values = rows.select(F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
+    counted = values.groupBy("feature", "value").agg(F.count("*").alias("clicks"))
+    return counted.withColumns({"feature": F.lit(list(FEATURES))[F.col("feature")], "side": F.lit(side)})
 
 
 def _for_every_feature(report: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -14,7 +14,8 @@ from tapcast.models.logistic import LogisticModel, per_version
 from tapcast.models.registry import Model
 from tapcast.operators.bootstrap import ORIGINAL, REPLICATES, SEED, resampled_roc_auc
 from tapcast.operators.roc import approx_roc_auc, roc_auc
-from tapcast.schema import CODES, LABEL
+from tapcast.schema import CODES, FEATURES, LABEL
+from tapcast.sources.scratch import materialize
 from tapcast.sources.tables import small_table
 
 SEGMENTS = (*CODES, "hour")
@@ -22,7 +23,8 @@ SEGMENTS = (*CODES, "hour")
 
 def rank_versions(usable: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """Exact ROC-AUC of every version, all scored in one pass, and its rank from 1 for the best."""
-    quality = roc_auc(usable.select(LABEL, per_version(models)), ["model_version"])
+    stored = materialize(usable.select(LABEL, *FEATURES))
+    quality = roc_auc(stored.select(LABEL, per_version(models)), ["model_version"])
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("roc_auc")))
     listed = _for_every_version(quality, models, ["positives", "negatives"])
     return listed.withColumn("auc_rank", F.when(F.col("roc_auc").isNotNull(), rank))
@@ -36,7 +38,7 @@ def monitor_versions(usable: DataFrame, models: Sequence[LogisticModel], toleran
 
 def segment_quality(usable: DataFrame, model: Model, segments: Sequence[str] = SEGMENTS) -> DataFrame:
     """Exact ROC-AUC within each value (`code`) of each segment column."""
-    scored = usable.select(LABEL, model.score().alias("score"), *segments)
+    scored = materialize(usable.select(LABEL, model.score().alias("score"), *segments))
     return roc_auc(scored.unpivot([LABEL, "score"], list(segments), "segment", "code"), ["segment", "code"])
 
 

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapcast.operators.features import is_usable, with_features
-from tapcast.operators.skew import look_up
 from tapcast.operators.splits import GAP_SHARE, TEST_SHARE, TRAIN_SHARE, Size, earliest, with_dataset
-from tapcast.schema import CLICK_COLUMNS, FEATURED_SCHEMA, FEATURES, LABEL, STAGED_SCHEMA
+from tapcast.schema import CLICK_COLUMNS, FEATURES, LABEL, STAGED_SCHEMA
 from tapcast.sources import files
 from tapcast.sources.click_files import CELLS, HEADER, inspect_lines, read_click_files
-from tapcast.sources.incremental import PartedTable, batch_name
 from tapcast.sources.scratch import materialize
 from tapcast.sources.tables import OUTPUT_FILES, read_table, replace_table
 
@@ -27,6 +22,7 @@ def stage_clicks(
     spark: SparkSession, csv_path: str, staged_path: str, output_files: int | None = OUTPUT_FILES
 ) -> DataFrame:
     """Parse the CSV files once into a Parquet table of the seven needed columns, and read that back."""
+    files.require_separate(spark, csv_path, staged_path)
     replace_table(read_click_files(spark, csv_path).select(*CLICK_COLUMNS), staged_path, output_files)
     return read_table(spark, staged_path, STAGED_SCHEMA)
 
@@ -43,6 +39,7 @@ def prepare_initial(
     output_files: int | None = OUTPUT_FILES,
 ) -> None:
     """Stage the files and write the first train and test tables, with counts over the whole input."""
+    files.require_separate(spark, csv_path, staged_path, train_path, test_path)
     staged = stage_clicks(spark, csv_path, staged_path, output_files)
     train_rows, test_rows = train_and_test(staged, train, gap, test)
     replace_table(train_rows, train_path, output_files)
@@ -59,6 +56,7 @@ def prepare_daily(
     output_files: int | None = OUTPUT_FILES,
 ) -> None:
     """Stage the files and rebuild the train table from the earliest clicks, with counts over those alone."""
+    files.require_separate(spark, csv_path, staged_path, train_path)
     staged = stage_clicks(spark, csv_path, staged_path, output_files)
     replace_table(with_features(earliest(staged, previous, added)), train_path, output_files)
 
@@ -67,7 +65,8 @@ def featured_split(
     clicks: DataFrame, train: Size = TRAIN_SHARE, gap: Size = GAP_SHARE, test: Size = TEST_SHARE
 ) -> DataFrame:
     """The train and test clicks, marked by `dataset`, with counts to which all clicks contribute."""
-    return with_features(with_dataset(clicks, train, gap, test)).where(F.col("dataset").isin("train", "test"))
+    marked = with_dataset(clicks, train, gap, test)
+    return with_features(marked, key_source=clicks).where(F.col("dataset").isin("train", "test"))
 
 
 def train_and_test(
@@ -115,54 +114,3 @@ def check_files(lines: DataFrame, quarantine_path: str) -> DataFrame:
         F.count_if(is_data & (F.col("cells") > len(CELLS))).alias("long_lines"),
         F.count_if(is_data & F.col("complete")).alias("complete_rows"),
     )
-
-
-class GrowingTrainSet:
-    """A train table that takes in each day's delivery and always equals a full rebuild.
-
-    Every update writes a new version, partitioned by `delivered_on`. The previous version stays in
-    force until the new one is complete.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._versions = PartedTable(spark, path, f"{FEATURED_SCHEMA}, delivered_on date")
-
-    def read(self) -> DataFrame:
-        stored = self._versions.read(self._versions.last())
-        return stored.select("delivered_on", *stored.drop("delivered_on").columns)
-
-    def deliveries(self) -> set[date]:
-        """The dates whose clicks the table holds."""
-        versions = map(self._versions.location, self._versions.last())
-        return {day for version in versions for day in delivery_folders(self._spark, version)}
-
-    def extend(self, deliveries: Mapping[date, str]) -> None:
-        """Add the CSV files of those delivery dates that are new.
-
-        Only rows that share an address with a new click are counted again. The others are carried over.
-        """
-        known = self.deliveries()
-        arrivals = [
-            read_click_files(self._spark, path).select(F.lit(day).alias("delivered_on"), *CLICK_COLUMNS)
-            for day, path in deliveries.items()
-            if day not in known
-        ]
-        if not arrivals:
-            return
-        new = materialize(reduce(DataFrame.unionByName, arrivals))
-        updated = self._merged_with(new) if known else with_features(new)
-        target = self._versions.location(batch_name(len(self._versions.names())))
-        updated.write.mode("overwrite").partitionBy("delivered_on").parquet(target)
-
-    def _merged_with(self, new: DataFrame) -> DataFrame:
-        addresses = new.select("ip", F.lit(True).alias("touched")).distinct()
-        stored = look_up(self.read(), addresses, ["ip"])
-        affected = stored.where(F.col("touched").eqNullSafe(True)).select(*new.columns).unionByName(new)
-        return with_features(affected).unionByName(stored.where(F.col("touched").isNull()).drop("touched"))
-
-
-def delivery_folders(spark: SparkSession, folder: str) -> dict[date, str]:
-    """The subfolders named `delivered_on=<date>`, in date order."""
-    named = (entry.name.partition("=") for entry in files.entries(spark, folder))
-    return {date.fromisoformat(day): f"{folder}/{key}={day}" for key, _, day in named if key == "delivered_on"}

@@ -32,31 +32,41 @@ def busiest_addresses(clicks: DataFrame, top: int = 100) -> DataFrame:
     """
     address = ["click_date", "ip"]
     dated = clicks.where(all_present(["ip", "click_time"])).withColumn("click_date", utc_date("click_time"))
-    totals = dated.groupBy(*address).agg(F.count("*").alias("click_count"), F.count_if(F.col(LABEL) == 1).alias("downloads"))
+    totals = dated.groupBy(*address).agg(*_outcome_counts()).drop("labelled")
     rank = F.row_number().over(Window.partitionBy("click_date").orderBy(F.desc("click_count"), "ip"))
     ranked = totals.withColumn("ip_rank", rank).where(F.col("ip_rank") <= top)
 
     entry = ["click_date", "ip_rank", "ip", "click_count", "downloads"]
-    listed = look_up(dated, ranked, address).where(F.col("ip_rank").isNotNull()).withColumn("hour", utc_hour("click_time"))
-    details = listed.groupingSets([[*entry, "hour"], [*entry, "channel"]], *entry, "hour", "channel").count()
     busiest_first = F.when(F.col("hour").isNotNull(), F.struct(-F.col("count"), "hour"))
-    return details.groupBy(*entry).agg(F.count("channel").alias("channels"), F.min(busiest_first)["hour"].alias("peak_hour"))
+    return (
+        look_up(dated, ranked, address)
+        .where(F.col("ip_rank").isNotNull())
+        .withColumn("hour", utc_hour("click_time"))
+        .groupingSets([[*entry, "hour"], [*entry, "channel"]], *entry, "hour", "channel")
+        .count()
+        .groupBy(*entry)
+        .agg(F.count("channel").alias("channels"), F.min(busiest_first)["hour"].alias("peak_hour"))
+    )
 
 
 def conversion_rates(clicks: DataFrame) -> DataFrame:
-    """Download rate and exact median seconds from click to download, per app and channel."""
-    pair = ["app", "channel"]
-    known = clicks.where(all_present(pair)).withColumn("delay", F.unix_micros("attributed_time") - F.unix_micros("click_time"))
-    timed = (F.col(LABEL) == 1) & (F.col("delay") >= 0)
-    totals = materialize(known.groupBy(*pair).agg(*_outcome_counts(), F.count_if(timed).alias("delays")))
+    """Download rate and exact median seconds from click to download, per app and channel.
+
+    The log is read once, into a histogram of the delays.
+    """
+    pair, outcomes = ["app", "channel"], ["click_count", "labelled", "downloads"]
+    elapsed = F.unix_micros("attributed_time") - F.unix_micros("click_time")
+    delay = F.when((F.col(LABEL) == 1) & (elapsed >= 0), elapsed).alias("delay")
+    histogram = materialize(clicks.where(all_present(pair)).groupBy(*pair, delay).agg(*_outcome_counts()))
+    timed = histogram.where(F.col("delay").isNotNull()).select(*pair, "delay", "downloads")
 
     # The median lies at the one or two distinct delays whose run of positions touches the middle.
-    histogram = known.where(timed).groupBy(*pair, "delay").count()
-    placed = with_preceding(histogram, pair, ["delay"], shorter=running_sum(F.col("count")))
-    sized = look_up(placed, totals.select(*pair, "delays"), pair, totals.count())
-    middle = sized.where(F.col("delays").between(2 * F.col("shorter"), 2 * (F.col("shorter") + F.col("count"))))
+    placed = with_preceding(timed, pair, ["delay"], shorter=running_sum(F.col("downloads")))
+    sized = look_up(placed, timed.groupBy(*pair).agg(F.sum("downloads").alias("delays")), pair)
+    middle = sized.where("delays BETWEEN 2 * shorter AND 2 * (shorter + downloads)")
     medians = middle.groupBy(*pair).agg((F.avg("delay") / 1e6).alias("median_delay_s"))
-    return totals.drop("delays").withColumn("download_rate", F.try_divide("downloads", "labelled")).join(medians, pair, "left")
+    totals = histogram.groupBy(*pair).agg(*[F.sum(name).alias(name) for name in outcomes])
+    return totals.withColumn("download_rate", F.try_divide("downloads", "labelled")).join(medians, pair, "left")
 
 
 def discard_losses(decoded: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ GROUP BY feature
 
 def download_rate_by_count(spark: SparkSession, tables: str) -> DataFrame:
     """What each count says about the label: the download rate for every doubling of its value."""
-    return feature_reports.download_rates_by_magnitude(usable_rows(load_clicks(spark, tables)))
+    return feature_reports.download_rates_by_magnitude(load_clicks(spark, tables))
 
 
 DOWNLOAD_RATE_BY_COUNT_SQL = f"""
@@ -108,7 +108,7 @@ FROM (UNPIVOT {sql.USABLE_CLICKS} ON {sql.COUNT_LIST} INTO NAME feature VALUE am
 
 def approx_feature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """The quartiles and the 90th and 99th percentile of each count, to show how heavy its tail is."""
-    return feature_reports.count_percentiles(with_features(load_clicks(spark, tables)))
+    return feature_reports.count_percentiles(load_clicks(spark, tables))
 
 
 APPROX_FEATURE_QUANTILES_SQL = f"""

@@ -30,7 +30,8 @@ def _t_tested(pairs: str) -> str:
                    CASE WHEN own.n > 1 AND rival.n > 1 THEN (own.centre - rival.centre)
                        / sqrt(nullif(own.squares + rival.squares, 0) / freedom * (1 / own.n + 1 / rival.n)) END AS t
             FROM {pairs} AS pairs
-            LEFT JOIN samples AS own ON own.run_id = pairs.run_id LEFT JOIN samples AS rival ON rival.run_id = rival_id),
+            LEFT JOIN samples AS own ON own.run_id = pairs.run_id
+            LEFT JOIN samples AS rival ON rival.run_id = rival_id),
         shaped AS (
             SELECT *, abs(t) >= 2 AS far, if(far, freedom, t * t) / (freedom + t * t) AS x,
                    if(far, freedom, 1) / 2 AS a, if(far, 1, freedom) / 2 AS b FROM tested),
@@ -92,7 +93,8 @@ _CHALLENGES = f"""(
     SELECT run.*, earlier.run_id AS rival_id,
            CASE WHEN earlier.run_id IS NOT NULL THEN coalesce(earlier.mean, 0) END AS best_mean
     FROM {_RUNS} AS run LEFT JOIN {_RUNS} AS earlier
-      ON earlier.experiment_id = run.experiment_id AND (earlier.started_at, earlier.run_id) < (run.started_at, run.run_id)
+      ON earlier.experiment_id = run.experiment_id
+     AND (earlier.started_at, earlier.run_id) < (run.started_at, run.run_id)
     QUALIFY row_number() OVER (PARTITION BY run.run_id ORDER BY earlier.mean DESC NULLS LAST, earlier.run_id) = 1)"""
 _DECIDED = f"""(
     SELECT *, CASE WHEN roc_auc_mean IS NULL THEN 'unfinished' WHEN rival_id IS NULL THEN 'first'

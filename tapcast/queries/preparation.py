@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapcast.plans import preparation
+from tapcast.plans.growing_train_set import GrowingTrainSet
 from tapcast.plans.retraining import Locations
 from tapcast.queries import shared_sql as sql
 from tapcast.schema import FEATURED_SCHEMA, STAGED_SCHEMA
-from tapcast.sources.archive import deliver, in_loads, restore_click_files
+from tapcast.sources.archive import deliver, restore_click_files
 from tapcast.sources.scratch import new_folder
 from tapcast.sources.tables import load, output_files_for, read_table
 from tapcast.streaming.ingest import start_staging
@@ -99,10 +100,10 @@ STREAM_STAGE_NEW_FILES_SQL = f"SELECT file_name, {sql.CLICK} FROM {_LINES} WHERE
 
 def extend_train_set(spark: SparkSession, tables: str) -> DataFrame:
     """Grow a stored train table by two updates, each reading only its own files, with all counts kept right."""
-    deliveries = preparation.delivery_folders(spark, restored_files(spark, tables).csv)
-    train_set = preparation.GrowingTrainSet(spark, new_folder(spark, "growing-train-set"))
-    for update in in_loads(list(deliveries.items()), 2):
-        train_set.extend(dict(update))
+    at, inbox = restored_files(spark, tables), new_folder(spark, "inbox")
+    train_set = GrowingTrainSet(spark, at.train)
+    for _ in deliver(spark, at.csv, inbox):
+        train_set.extend(inbox)
     return train_set.read()
 
 

@@ -7,18 +7,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tapcast.functions.clock import utc_date
 from tapcast.queries import shared_sql as sql
 from tapcast.queries.evaluation import current_model, stored_forest
 from tapcast.queries.features import feature_count_tables
 from tapcast.queries.messages import backfill_polls
 from tapcast.schema import DERIVED_SCHEMA, MESSAGE_ID_SCHEMA, MESSAGE_SCHEMA, STREAMED_CLICK_SCHEMA
-from tapcast.sources.archive import restore_text_files
+from tapcast.sources.archive import deliver, restore_text_files
 from tapcast.sources.incremental import PartedTable
 from tapcast.sources.scratch import new_folder
 from tapcast.sources.tables import load, load_stream
 from tapcast.sources.topics import FolderTopic
 from tapcast.streaming import replay, scoring
+from tapcast.streaming.runner import wait_until_idle
 from tapcast.streaming.upserts import CurrentPredictions
 
 _ANSWER_SCHEMA = f"{MESSAGE_ID_SCHEMA}, click_id bigint"
@@ -38,8 +41,11 @@ def _serve(
     """Run the service over the whole input topic and read back what it published."""
     folder = new_folder(spark, "service")
     output = FolderTopic(f"{folder}/predictions", schema)
-    checkpoint = f"{folder}/checkpoint"
-    backfill_polls(spark, tables, lambda messages: scoring.start_service(messages, answer, output, checkpoint, quarantine))
+
+    def start(messages: DataFrame) -> StreamingQuery:
+        return scoring.start_service(messages, answer, output, f"{folder}/checkpoint", quarantine)
+
+    backfill_polls(spark, tables, start)
     return output.read(spark)
 
 
@@ -148,19 +154,26 @@ QUALIFY row_number() OVER (PARTITION BY click_id ORDER BY sent_at DESC, topic_pa
 
 
 def score_live_topic(spark: SparkSession, tables: str) -> DataFrame:
-    """Start the endless one-second service, send it the whole topic while it runs, and stop it once it is idle.
+    """Start the endless one-second service, send it the topic's days while it runs, and stop it once it is idle.
 
-    `poll_id` numbers the service's own polls here, each of at most 30,000 messages.
+    The messages come without their archived polls. `poll_id` numbers the service's own, of up to 30,000 messages.
     """
     folder = new_folder(spark, "live")
-    source = FolderTopic(f"{folder}/input", MESSAGE_SCHEMA, file_messages=scoring.POLL_MESSAGES)
+    by_day = load(spark, tables, "click_messages").withColumn("sent_on", utc_date("sent_at"))
+    by_day.write.partitionBy("sent_on").parquet(f"{folder}/waiting")
+    source = FolderTopic(f"{folder}/input", MESSAGE_SCHEMA)
     output = FolderTopic(f"{folder}/predictions", scoring.PREDICTION_SCHEMA)
-    quarantine = PartedTable(spark, f"{folder}/quarantine", scoring.QUARANTINE_SCHEMA)
-    model = current_model(spark, tables)
-    service = scoring.start_live_scoring(spark, source, model, output, f"{folder}/checkpoint", quarantine)
+    service = scoring.start_service(
+        source.read_stream(spark),
+        partial(scoring.score_clicks, model=current_model(spark, tables)),
+        output,
+        f"{folder}/checkpoint",
+        PartedTable(spark, f"{folder}/quarantine", scoring.QUARANTINE_SCHEMA),
+        scoring.POLL_INTERVAL,
+    )
     try:
-        source.publish(load(spark, tables, "click_messages").sortWithinPartitions("sent_at"), "archive")
-        service.processAllAvailable()
+        for _ in deliver(spark, f"{folder}/waiting", source.path):
+            wait_until_idle(service)
     finally:
         service.stop()
     return output.read(spark)
@@ -197,7 +210,7 @@ def replay_and_score(spark: SparkSession, tables: str) -> DataFrame:
     return predictions.read(spark)
 
 
-_REPLAYED = f"(SELECT file_name, line_no, (line_no - 1) // 30000 AS batch_no, encode(message) AS payload FROM {_TRIMMED})"
+_REPLAYED = f"(SELECT *, (line_no - 1) // 30000 AS batch_no, encode(message) AS payload FROM {_TRIMMED})"
 _READABLE = f"(SELECT * FROM {sql.decoded(_REPLAYED)} WHERE reason IS NULL)"
 REPLAY_AND_SCORE_SQL = f"""
 SELECT file_name, line_no, batch_no, click_id, (score > 0)::INT AS prediction

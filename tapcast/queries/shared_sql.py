@@ -97,7 +97,8 @@ def forest_scored(clicks: str) -> str:
         votes AS (
             SELECT walker, avg(node.positive_share) AS probability
             FROM walk JOIN places USING (tree_id, place) WHERE node.feature IS NULL GROUP BY walker)
-        SELECT * EXCLUDE (walker), (probability > 0.5)::INT AS prediction FROM walkers LEFT JOIN votes USING (walker))"""
+        SELECT * EXCLUDE (walker), (probability > 0.5)::INT AS prediction
+        FROM walkers LEFT JOIN votes USING (walker))"""
 
 
 def rank_sum_auc(rows: str, groups: str) -> str:

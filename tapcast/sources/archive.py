@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,16 @@ from tapcast.sources.scratch import new_folder
 from tapcast.sources.topics import FolderTopic
 
 PIECE_LINES = 100_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
     """Write (file_name, line_no, line_text) as text files. Long files are written in pieces, in parallel."""
-    _write_pieces(lines, F.col("line_text"), folder, (), piece_lines)
+    # The text reader drops a byte order mark at the start of a file, so a line that owns one there gets a second.
+    text = F.col("line_text")
+    at_risk = ((F.col("line_no") - 1) % piece_lines == 0) & text.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+    _write_pieces(lines, guarded, folder, (), piece_lines)
 
 
 def restore_click_files(
@@ -43,19 +49,17 @@ def restore_click_files(
     _write_pieces(lines, headed, folder, subfolders, piece_lines)
 
 
-def deliver(spark: SparkSession, source: str, target: str, deliveries: int = 2) -> Iterator[list[str]]:
-    """Move the subfolders of `source` to `target` in name order, pausing after each of `deliveries` loads."""
+def deliver(spark: SparkSession, source: str, target: str, deliveries: int = 2) -> Iterator[None]:
+    """Move the subfolders of a restored archive to `target` in name order, in loads of about equal number.
+
+    Yields after each load, and once if there is nothing to move.
+    """
     files.make_folder(spark, target)
-    for load in in_loads([entry.name for entry in files.entries(spark, source)], deliveries):
+    names = [entry.name for entry in files.entries(spark, source)]
+    for load in batched(names, math.ceil(len(names) / deliveries)) if names else [()]:
         for name in load:
             files.move(spark, f"{source}/{name}", f"{target}/{name}")
-        yield load
-
-
-def in_loads(items: Sequence, loads: int) -> list[list]:
-    """Consecutive runs of about equal length; a single empty one if there are no items."""
-    size = math.ceil(len(items) / loads) or 1
-    return [list(items[start : start + size]) for start in range(0, len(items) or 1, size)]
+        yield
 
 
 def backfill(

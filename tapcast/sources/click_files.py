@@ -6,13 +6,17 @@ missing or unreadable becomes null, and the rest of its line is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tapcast.functions.columns import all_present, evaluated_once
 from tapcast.functions.parsing import parse_cell
 from tapcast.schema import CLICK_COLUMNS
-from tapcast.sources.text_files import file_name_of
+from tapcast.sources import files
 
 CELLS = {
     "ip": "int",
@@ -26,13 +30,14 @@ CELLS = {
 }
 HEADER = ",".join(CELLS)
 
+_DELIVERY_FOLDER = "delivered_on="
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in CELLS)
 _DIALECT = {"escape": '"', "maxColumns": "200000"}
 _QUOTED_CELL = r'(?:\A|(?<=,))"(?:[^"]++|"")*+(?:"|\z)'
 
 
 def read_click_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The clicks of all CSV files under `paths`, each with its `file_name`."""
+    """The clicks of all CSV files under `paths`, each with the `file_path` that it came from."""
     return _clicks(spark.read, paths)
 
 
@@ -42,6 +47,19 @@ def watch_click_files(spark: SparkSession, folder: str) -> DataFrame:
     return _clicks(spark.readStream.option("maxFileAge", "36500d"), folder)
 
 
+def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
+    """The dates, in order, for which `folder` has a subfolder named `delivered_on=<date>`."""
+    names = (entry.name for entry in files.entries(spark, folder) if entry.name.startswith(_DELIVERY_FOLDER))
+    return [date.fromisoformat(name.removeprefix(_DELIVERY_FOLDER)) for name in names]
+
+
+def read_deliveries(spark: SparkSession, folder: str, dates: Sequence[date]) -> DataFrame:
+    """The clicks in the subfolders of the given delivery dates, with `delivered_on`. No other file is opened."""
+    clicks = read_click_files(spark, [f"{folder}/{_DELIVERY_FOLDER}{day}" for day in dates])
+    day = F.substring_index(F.substring_index("file_path", f"/{_DELIVERY_FOLDER}", -1), "/", 1)
+    return clicks.select(day.cast("date").alias("delivered_on"), *CLICK_COLUMNS)
+
+
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add what the reader makes of each `line_text`: `blank`, the number of `cells`, and `complete`."""
     text = F.col("line_text")
@@ -55,10 +73,10 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _clicks(reader, paths: str | list[str]) -> DataFrame:
+def _clicks(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     cells = reader.schema(_TEXT_SCHEMA).options(header=True, recursiveFileLookup=True, **_DIALECT).csv(paths)
-    return cells.select(file_name_of(F.col("_metadata.file_path")).alias("file_name"), *_typed_cells())
+    return cells.select("_metadata.file_path", *_typed_cells())
 
 
 def _typed_cells() -> list[Column]:
-    return [parse_cell(F.col(name), CELLS[name]).alias(name) for name in CLICK_COLUMNS]
+    return [parse_cell(name, CELLS[name]).alias(name) for name in CLICK_COLUMNS]

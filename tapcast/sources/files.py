@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,15 @@ def is_complete(spark: SparkSession, table: str) -> bool:
     return exists(spark, f"{table}/_SUCCESS")
 
 
+def require_separate(spark: SparkSession, *locations: str) -> None:
+    """Refuse locations of which one is or holds another: replacing a table there would destroy the other."""
+    resolved = (resolve(spark, location) for location in locations)
+    folders = [system.makeQualified(path).toString().rstrip("/") + "/" for system, path in resolved]
+    for outer, inner in permutations(folders, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"the locations {outer} and {inner} overlap")
+
+
 def entries(spark: SparkSession, folder: str) -> list[Entry]:
     """The visible children of a folder, by name; none if it does not exist."""
     system, path = resolve(spark, folder)

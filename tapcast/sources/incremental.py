@@ -7,7 +7,7 @@ that is stopped and repeats its last batch therefore neither loses nor doubles a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,10 +35,9 @@ class PartedTable:
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def names(self, after: str = "") -> list[str]:
-        """The complete parts, in order, whose names come after `after`."""
-        listed = (entry.name for entry in files.entries(self.spark, self.path))
-        return [name for name in listed if name > after and self.has(name)]
+    def names(self) -> list[str]:
+        """The complete parts, in order."""
+        return [entry.name for entry in files.entries(self.spark, self.path) if self.has(entry.name)]
 
     def last(self) -> list[str]:
         """The complete part with the greatest name, if there is one."""
@@ -76,10 +75,10 @@ class KeyedTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        max_change_sets: int = 200,
+        max_change_sets: int = 50,
     ):
         self._snapshots = PartedTable(spark, f"{path}/snapshots", schema)
-        self._changes = PartedTable(spark, f"{path}/changes", schema)
+        self._path = path
         self._columns = StructType.fromDDL(schema).names
         self._merge = merge
         self._max_change_sets = max_change_sets
@@ -88,22 +87,23 @@ class KeyedTable:
         """Insert new keys and update stored ones. Batch ids rise; one that was applied before is ignored."""
         name, rows = batch_name(batch_id), rows.select(*self._columns)
         snapshot, changes = self._current()
-        if name <= max(snapshot + changes, default=""):
+        change_sets = changes.names()
+        if name <= max(snapshot + change_sets, default=""):
             return
-        outweighed = self._changes.size_bytes(changes) >= self._snapshots.size_bytes(snapshot)
-        if outweighed or len(changes) >= self._max_change_sets:
-            self._snapshots.add(self._merge(self._stored(snapshot, changes).unionByName(rows)), name)
+        outweighed = changes.size_bytes(change_sets) >= self._snapshots.size_bytes(snapshot)
+        if outweighed or len(change_sets) >= self._max_change_sets:
+            self._snapshots.add(self._merge(self._stored().unionByName(rows)), name)
         else:
-            self._changes.add(self._merge(rows), name)
+            changes.add(self._merge(rows), name)
 
     def read(self) -> DataFrame:
-        snapshot, changes = self._current()
-        stored = self._stored(snapshot, changes)
-        return self._merge(stored).select(*self._columns) if changes else stored
+        return self._merge(self._stored()).select(*self._columns)
 
-    def _current(self) -> tuple[list[str], list[str]]:
+    def _current(self) -> tuple[list[str], PartedTable]:
+        """The last snapshot's name, if there is one, and the change sets since."""
         snapshot = self._snapshots.last()
-        return snapshot, self._changes.names(after=max(snapshot, default=""))
+        return snapshot, replace(self._snapshots, path=f"{self._path}/changes/after-{''.join(snapshot)}")
 
-    def _stored(self, snapshot: list[str], changes: list[str]) -> DataFrame:
-        return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+    def _stored(self) -> DataFrame:
+        snapshot, changes = self._current()
+        return self._snapshots.read(snapshot).unionByName(changes.read())

@@ -10,8 +10,9 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tapcast.sources import files
@@ -22,24 +23,17 @@ _RECORD_FIELDS = {"topic_partition": "partition", "topic_offset": "offset", "sen
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic as a folder of Parquet files, each with at most `file_messages` rows if that is given.
+    """A topic as a folder of Parquet files.
 
-    A publication appears as a whole, by one rename, and only once. This needs a file system whose
-    renames are atomic, as Spark's streaming checkpoints do.
+    A publication appears as a whole, by one rename, and only once, so a micro-batch always holds whole
+    publications. This needs a file system whose renames are atomic, as Spark's streaming checkpoints do.
     """
 
     path: str
     schema: str
-    file_messages: int | None = None
 
-    def read_stream(self, spark: SparkSession, max_messages: int | None = None) -> DataFrame:
-        """Without `max_messages` a micro-batch always holds whole publications."""
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        if max_messages is not None:
-            if self.file_messages is None or self.file_messages > max_messages:
-                raise ValueError(f"batches of {max_messages} messages need a topic whose files are no larger")
-            reader = reader.option("maxFilesPerTrigger", max_messages // self.file_messages)
-        return self._open(spark, reader)
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return self._open(spark, spark.readStream.option("maxFileAge", "36500d"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._open(spark, spark.read)
@@ -50,10 +44,10 @@ class FolderTopic:
         if files.exists(spark, target):
             return
         hidden = f"{self.path}/_publishing-{uuid.uuid4().hex}"
-        _conform(messages, self.schema).write.option("maxRecordsPerFile", self.file_messages or 0).parquet(hidden)
+        _conform(messages, self.schema).write.parquet(hidden)
         files.move(spark, hidden, target)
 
-    def _open(self, spark: SparkSession, reader) -> DataFrame:
+    def _open(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files.make_folder(spark, self.path)
         return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
@@ -71,9 +65,8 @@ class KafkaTopic:
     schema: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_stream(self, spark: SparkSession, max_messages: int | None = None) -> DataFrame:
-        limit = {} if max_messages is None else {"maxOffsetsPerTrigger": max_messages}
-        return self._open(spark.readStream.options(**limit))
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return self._open(spark.readStream)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._open(spark.read)
@@ -96,11 +89,10 @@ class KafkaTopic:
         if "payload" not in fields.names:
             return records.select(F.from_json(F.col("value").cast("string"), fields).alias("row")).select("row.*")
         labels = F.from_json(F.col("key").cast("string"), fields)
-        return records.select(
-            *[(F.col(_RECORD_FIELDS[name]) if name in _RECORD_FIELDS else labels[name]).alias(name) for name in fields.names]
-        )
+        columns = [records[_RECORD_FIELDS[name]] if name in _RECORD_FIELDS else labels[name] for name in fields.names]
+        return records.select(*columns).toDF(*fields.names)
 
-    def _open(self, reader) -> DataFrame:
+    def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return self.from_records(reader.format("kafka").options(**self.options).option("subscribe", self.name).load())
 
 

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapcast.operators.messages import decode, malformed, well_formed
+from tapcast.schema import CLICK_COLUMNS
 from tapcast.sources.click_files import watch_click_files
+from tapcast.sources.text_files import file_name_of
 from tapcast.streaming.runner import append_to_table
 
 
 def start_staging(
     spark: SparkSession, csv_folder: str, staged_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the clicks of each CSV file that appears in a folder to the staged table, once."""
-    return append_to_table(watch_click_files(spark, csv_folder), staged_path, checkpoint, interval)
+    """Append the clicks of each CSV file that appears in a folder to the staged table, once, with the file's name."""
+    clicks = watch_click_files(spark, csv_folder)
+    named = clicks.select(file_name_of(clicks["file_path"]).alias("file_name"), *CLICK_COLUMNS)
+    return append_to_table(named, staged_path, checkpoint, interval)
 
 
 def start_decoding(messages: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:

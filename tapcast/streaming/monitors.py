@@ -20,7 +20,8 @@ from tapcast.operators.messages import decode, well_formed
 from tapcast.operators.sketches import FrequentAddresses
 from tapcast.schema import COUNT_TABLE_SCHEMA, MESSAGE_ID_SCHEMA, STREAMED_CLICK_SCHEMA
 from tapcast.sources.incremental import KeyedTable, PartedTable, batch_name
-from tapcast.streaming.runner import cached, for_each_batch
+from tapcast.sources.scratch import cached
+from tapcast.streaming.runner import for_each_batch
 
 
 class RunningCounts:
@@ -48,13 +49,14 @@ class HourlyWindows:
     """
 
     _KEY = ("ip", "window_start", "channel", "app")
+    _LATE_SCHEMA = f"{MESSAGE_ID_SCHEMA}, sent_at timestamp, {STREAMED_CLICK_SCHEMA}"
 
     def __init__(self, spark: SparkSession, path: str, grace_hours: int = 12):
         schema = "ip int, window_start timestamp, channel int, app int, click_count bigint"
         self._checkpoint = f"{path}/checkpoint"
         self._table = KeyedTable(spark, path, schema, _summed(self._KEY))
         self._allowed_micros = (1 + grace_hours) * HOUR_SECONDS * 1_000_000
-        self.late = PartedTable(spark, f"{path}/late", f"{MESSAGE_ID_SCHEMA}, sent_at timestamp, {STREAMED_CLICK_SCHEMA}")
+        self.late = PartedTable(spark, f"{path}/late", self._LATE_SCHEMA)
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         clicks = well_formed(decode(messages)).withColumn("window_start", utc_hour_start("click_time"))
@@ -132,14 +134,12 @@ class FloodWatch:
         return for_each_batch(well_formed(decode(messages)).select("ip"), self._handle, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
-        return self._sketch.report(self._summary(), self._share)
-
-    def _summary(self) -> DataFrame:
-        return self._summaries.read(self._summaries.last())
+        return self._sketch.report(self._summaries.read(self._summaries.last()), self._share)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        previous = self._summaries.read([batch_name(batch_id - 1)] if batch_id else [])
         with cached(batch) as clicks:
-            self._summaries.add(self._sketch.update(self._summary(), clicks), batch_name(batch_id))
+            self._summaries.add(self._sketch.update(previous, clicks), batch_name(batch_id))
 
 
 def _summed(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +54,13 @@ def replay_through_scorer(
     """Replay files to a topic of their own, score it with counts over `batch_lines` consecutive lines,
     and check that every line was either scored or quarantined."""
 
-    def answer(decoded: DataFrame) -> DataFrame:
-        batched = decoded.withColumn("batch_no", F.expr(f"(line_no - 1) div {batch_lines}"))
-        return score_clicks(batched, model, ["file_name", "batch_no"])
+    def in_batches(decoded: DataFrame, _: int) -> DataFrame:
+        return decoded.withColumn("batch_no", F.expr(f"(line_no - 1) div {batch_lines}"))
 
     replay_files(spark, path, topic, name="replay")
-    start_service(topic.read_stream(spark), answer, predictions, checkpoint, quarantine).awaitTermination()
+    answer = partial(score_clicks, model=model, scope=["file_name", "batch_no"])
+    service = start_service(topic.read_stream(spark), answer, predictions, checkpoint, quarantine, polls=in_batches)
+    service.awaitTermination()
 
     sent = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).count()
     scored, set_aside = predictions.read(spark).count(), quarantine.read().count()

@@ -6,8 +6,7 @@ it again. With one, such as "1 second", it runs until it is stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,14 +28,11 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, interval: str
     return _writer(stream, checkpoint, interval).format("parquet").start(path)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for several uses. Blocks lost with an executor are read again from the source."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+def wait_until_idle(query: StreamingQuery) -> None:
+    """Return once a running query has handled everything that had arrived before this call."""
+    # The first wait can be ended by a look at the source that began before the last arrival.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:

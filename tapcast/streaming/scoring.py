@@ -1,10 +1,10 @@
 """The scoring service: decode each micro-batch, add features, predict and publish.
 
-Counts are taken within a poll. A source that keeps its polls names them in `poll_id` and delivers
-each in one piece; a micro-batch may then hold any number of them. On any other source the
-micro-batch itself is the poll.
+Counts are taken within a poll, and a micro-batch may hold any number of polls. A source that keeps
+its polls names them in `poll_id` and delivers each in one piece. Any other source is cut into polls
+as its messages arrive.
 
-`start_service` runs the loop. The other functions are the ways to answer a decoded batch.
+`start_service` runs the loop. The `score_` functions are the ways to answer a decoded batch.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from tapcast.models.logistic import LogisticModel, all_versions
 from tapcast.models.registry import Model
 from tapcast.operators.features import COUNT_KEY, attach_counts, count_tables, with_features, with_time_parts
 from tapcast.operators.messages import decode, malformed, well_formed
+from tapcast.operators.ordering import with_row_number
 from tapcast.operators.skew import broadcast_if_small, look_up
 from tapcast.schema import COUNTS, MESSAGE_ID_SCHEMA
 from tapcast.sources.incremental import PartedTable, batch_name
-from tapcast.sources.scratch import materialize
+from tapcast.sources.scratch import cached, materialize
 from tapcast.sources.topics import Topic
-from tapcast.streaming.runner import cached, for_each_batch
+from tapcast.streaming.runner import for_each_batch
 
 POLL = ("poll_id",)
 POLL_MESSAGES = 30_000
@@ -34,9 +35,25 @@ PREDICTION_SCHEMA = f"{MESSAGE_ID_SCHEMA}, poll_id bigint, click_id bigint, pred
 POLL_MESSAGE_SCHEMA = "poll_id bigint, click_count bigint, payload binary"
 QUARANTINE_SCHEMA = f"{MESSAGE_ID_SCHEMA}, poll_id bigint, reason string, payload binary"
 
+_POLL_IDS_PER_BATCH = 10**9
 _OFFSET_BITS_PER_PIECE = 12
 
 
+def in_polls(batch: DataFrame, batch_id: int, poll_messages: int = POLL_MESSAGES) -> DataFrame:
+    """Cut a micro-batch into polls of up to `poll_messages`, in order of arrival, unless its source names the polls.
+
+    A consumer that has fallen behind would take these polls one by one. Here they are scored side by
+    side, so the size of a poll does not limit the throughput. The same batch is always cut the same way.
+    """
+    if "poll_id" in batch.columns:
+        return batch
+    first_poll = batch_id * _POLL_IDS_PER_BATCH
+    if batch.count() <= poll_messages:
+        return batch.withColumn("poll_id", F.lit(first_poll).cast("bigint"))
+    queued = with_row_number(batch, ["sent_at", "topic_partition", "topic_offset"])
+    return queued.withColumn("poll_id", F.expr(f"{first_poll} + (row_num - 1) div {poll_messages}")).drop("row_num")
+
+
 def start_service(
     messages: DataFrame,
     answer: Callable[[DataFrame], DataFrame],
@@ -44,6 +61,7 @@ def start_service(
     checkpoint: str,
     quarantine: PartedTable | None = None,
     interval: str | None = None,
+    polls: Callable[[DataFrame, int], DataFrame] = in_polls,
 ) -> StreamingQuery:
     """Publish `answer` of every decoded micro-batch, and set unreadable messages aside.
 
@@ -51,32 +69,14 @@ def start_service(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_poll_id(batch, batch_id)) as decoded:
+        with cached(batch) as decoded:
+            polled = polls(decoded, batch_id)
             if quarantine is not None:
-                quarantine.add(malformed(decoded), batch_name(batch_id))
-            output.publish(answer(decoded), batch_name(batch_id))
-
-    return for_each_batch(decode(messages), handle, checkpoint, interval)
-
-
-def start_live_scoring(
-    spark: SparkSession,
-    source: Topic,
-    model: Model,
-    output: Topic,
-    checkpoint: str,
-    quarantine: PartedTable | None = None,
-    poll_messages: int = POLL_MESSAGES,
-    interval: str | None = POLL_INTERVAL,
-) -> StreamingQuery:
-    """Score a topic without end: every `interval`, take what has arrived, up to `poll_messages`."""
-    messages = source.read_stream(spark, poll_messages).drop("poll_id")
-    return start_service(messages, lambda decoded: score_clicks(decoded, model), output, checkpoint, quarantine, interval)
-
+                quarantine.add(malformed(polled), batch_name(batch_id))
+            output.publish(answer(polled), batch_name(batch_id))
 
-def with_poll_id(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Make the micro-batch one poll, unless its source names the polls."""
-    return batch if "poll_id" in batch.columns else batch.withColumn("poll_id", F.lit(batch_id).cast("bigint"))
+    unreadable_bytes = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return for_each_batch(decode(messages).withColumn("payload", unreadable_bytes), handle, checkpoint, interval)
 
 
 def polled_features(decoded: DataFrame, scope: Sequence[str] = POLL) -> DataFrame:

@@ -10,8 +10,9 @@ from tapcast.models.registry import Model
 from tapcast.operators.messages import decode
 from tapcast.schema import MESSAGE_ID_SCHEMA, TABLE_SCHEMAS
 from tapcast.sources.incremental import KeyedTable
-from tapcast.streaming.runner import cached, for_each_batch
-from tapcast.streaming.scoring import score_clicks, with_poll_id
+from tapcast.sources.scratch import cached
+from tapcast.streaming.runner import for_each_batch
+from tapcast.streaming.scoring import in_polls, score_clicks
 
 
 class MetricHistory:
@@ -30,8 +31,8 @@ class MetricHistory:
     @staticmethod
     def _latest(entries: DataFrame) -> DataFrame:
         # Spark orders null below every number and NaN above, which settles equal times.
-        key = ["run_id", "metric", "step"]
-        return entries.groupBy(*key).agg(F.max(F.struct("logged_at", "metric_value")).alias("last")).select(*key, "last.*")
+        last = F.max(F.struct("logged_at", "metric_value")).alias("last")
+        return entries.groupBy("run_id", "metric", "step").agg(last).select("run_id", "metric", "step", "last.*")
 
 
 class CurrentPredictions:
@@ -52,7 +53,7 @@ class CurrentPredictions:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as decoded:
-            scored = score_clicks(with_poll_id(decoded, batch_id), self._model)
+            scored = score_clicks(in_polls(decoded, batch_id), self._model)
             self._table.upsert(scored.withColumn("deliveries", F.lit(1)), batch_id)
 
     @staticmethod
