@@ -75,6 +75,9 @@ def load_forest(trees: DataFrame, importances: Mapping[str, float] | None = None
     if not 0 < size <= _MAX_NODES:
         raise ValueError(f"a forest needs between 1 and {_MAX_NODES} nodes, not {size}")
     fetched = trees.select("tree_id", "nodes").toArrow().sort_by("tree_id")
+    split_on = pc.struct_field(pc.list_flatten(fetched["nodes"]), "feature").drop_null().unique().to_pylist()
+    if unknown := set(split_on) - set(FEATURES):
+        raise ValueError(f"the forest splits on {sorted(unknown)}, which are not among the twelve features")
     return ForestModel(trees.sparkSession, fetched, importances or {})
 
 
@@ -131,14 +134,11 @@ def _tree_arrays(nodes: pa.StructArray) -> tuple:
         return pc.struct_field(nodes, name).fill_null(0).to_numpy()
 
     names = pc.struct_field(nodes, "feature")
-    features = pc.index_in(names, pa.array(FEATURES))
-    if features.null_count > names.null_count:
-        raise ValueError("the forest splits on a column that is not one of the twelve features")
     splits = names.is_valid().to_numpy(zero_copy_only=False)
     itself = np.arange(len(nodes))
     children = np.column_stack([np.where(splits, numbers(side), itself) for side in ("left_node", "right_node")])
     depth, level = 0, np.zeros(1, np.intp)
     while splits[level].any():
         depth, level = depth + 1, children[level[splits[level]]].ravel()
-    positions = features.fill_null(0).to_numpy().astype(np.intp)
+    positions = pc.index_in(names, pa.array(FEATURES)).fill_null(0).to_numpy().astype(np.intp)
     return depth, positions, numbers("threshold"), children.ravel(), numbers("positive_share")

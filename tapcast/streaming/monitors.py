@@ -108,11 +108,17 @@ class ServiceLoad:
             )
             .withColumn("minute_start", F.col("window.start"))
         )
-        return for_each_batch(load, self._table.upsert, self._checkpoint, interval, output_mode="update")
+        return for_each_batch(load, self._handle, self._checkpoint, interval, output_mode="update")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changed:
+            # The state store needs every batch computed, even a repeated one that the table will ignore.
+            changed.count()
+            self._table.upsert(changed, batch_id)
+
     @classmethod
     def _latest(cls, load: DataFrame) -> DataFrame:
         # No figure ever falls, so its greatest value is its latest.
