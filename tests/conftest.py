@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tapcast import settings
+from tests import made_up
 from tests.support import session_settings
 
 # Size limits under which a few hundred rows take the routes that are meant for huge inputs.
@@ -24,11 +25,14 @@ ROUTES = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone far from UTC, on which no result may depend."""
+    """A session tuned for many tiny jobs, in a time zone far from UTC, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
@@ -41,8 +45,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
+def sample_tables() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Stored models, but no clicks, messages or runs."""
+    models = {"logistic_models": made_up.logistic_models(), "forest_trees": made_up.forest_trees()}
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), models)
 
 
 @pytest.fixture(params=ROUTES)

@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapcast.schema import TABLE_SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_: object) -> None:
+    raise Stopped
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     for key, value in values.items():
@@ -51,6 +61,16 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    assert Counter(rows_of(actual)) == Counter(expected)
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """The number of rows in the fullest task of the plan's last stage."""
+    placed = rows.withColumn("task", F.spark_partition_id()).toArrow()
+    return max(Counter(placed["task"].to_pylist()).values())
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
