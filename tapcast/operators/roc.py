@@ -45,20 +45,25 @@ def share_of_pairs(name: str) -> Column:
     return F.try_divide(F.col(name), _pairs())
 
 
-def roc_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+def roc_auc(scored: DataFrame, groups: Sequence[str], group_number: Column | None = None) -> DataFrame:
     """Exact ROC-AUC of `score` per group, with the group's positives and negatives, in one sort.
 
     Each download enters the order twice, just below and just above the non-downloads with its score.
     A tie is then won once and lost once, and the wins follow from the positions alone.
     `scored` is read twice, so store it first if it is costly to compute.
+
+    `group_number` makes the sort several times faster. It has to differ between groups and lie within ±2^35.
     """
     side = F.expr(f"explode(if({LABEL} = 1, array(-1, 1), array(0))) AS side")
-    entries = in_slices(scored.select(*groups, "score", side), [*groups, "score", "side"])
-    slices = entries.groupBy("_slice", *groups).agg(
+    entries, order = scored.select(*groups, "score", side), [*groups, "score", "side"]
+    if group_number is not None:
+        entries, order = entries.withColumn("lead", _sort_lead(group_number)), ["lead", "score", "side"]
+    sums = [
         F.expr("count_if(side != 0) AS positives"),
         F.expr("count_if(side = 0) AS negatives"),
         F.expr("sum(if(side != 0, _position, 0)) - count_if(side != 0) * min(_position) AS passed"),
-    )
+    ]
+    slices = in_slices(entries, order).groupBy("_slice", *groups).agg(*sums)
     # Passing another download is no win.
     wins = F.expr("double(passed - positives * (positives - 1) div 2)")
     merged = merge_stretches(slices.withColumn("wins", wins).drop("passed"), groups, "_slice")
@@ -113,6 +118,12 @@ def roc_curve(scored: DataFrame, steps: int = 1000) -> DataFrame:
     ).where(F.col("threshold").between(1, steps - 1))
 
 
+def _sort_lead(group_number: Column) -> Column:
+    """Group and rough score in one number. Spark's sort looks into the rows only when their first keys tie."""
+    rough_score = F.expr("floor(least(greatest(score, -127D), 127D) * 1048576)")
+    return group_number.cast("bigint") * 2**28 + rough_score
+
+
 def _pairs() -> Column:
     return F.col("positives").cast("double") * F.col("negatives")
 

@@ -24,7 +24,8 @@ SEGMENTS = (*CODES, "hour")
 def rank_versions(usable: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """Exact ROC-AUC of every version, all scored in one pass, and its rank from 1 for the best."""
     stored = materialize(usable.select(LABEL, *FEATURES))
-    quality = roc_auc(stored.select(LABEL, per_version(models)), ["model_version"])
+    number = F.array_position(F.lit([model.version for model in models]), F.col("model_version"))
+    quality = roc_auc(stored.select(LABEL, per_version(models)), ["model_version"], number)
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("roc_auc")))
     listed = _for_every_version(quality, models, ["positives", "negatives"])
     return listed.withColumn("auc_rank", F.when(F.col("roc_auc").isNotNull(), rank))
@@ -36,10 +37,12 @@ def monitor_versions(usable: DataFrame, models: Sequence[LogisticModel], toleran
     return _for_every_version(quality, models, ["positives", "negatives"])
 
 
-def segment_quality(usable: DataFrame, model: Model, segments: Sequence[str] = SEGMENTS) -> DataFrame:
+def segment_quality(usable: DataFrame, model: Model) -> DataFrame:
     """Exact ROC-AUC within each value (`code`) of each segment column."""
-    scored = materialize(usable.select(LABEL, model.score().alias("score"), *segments))
-    return roc_auc(scored.unpivot([LABEL, "score"], list(segments), "segment", "code"), ["segment", "code"])
+    scored = materialize(usable.select(LABEL, model.score().alias("score"), *SEGMENTS))
+    members = scored.select(LABEL, "score", F.posexplode(F.array(*SEGMENTS)).alias("segment", "code"))
+    quality = roc_auc(members, ["segment", "code"], F.col("segment") * 2**32 + F.col("code"))
+    return quality.withColumn("segment", F.lit(list(SEGMENTS))[F.col("segment")])
 
 
 def daily_confusion(usable: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:

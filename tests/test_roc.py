@@ -37,15 +37,19 @@ GROUPS = {
 }
 
 
-@pytest.mark.parametrize(("measure", "tolerance"), [(roc_auc, 1e-12), (approx_roc_auc, 0.001)])
-def test_roc_auc_is_the_share_of_pairs_won(spark, large_scale_route, measure, tolerance):
+def numbered_roc_auc(scored, groups):
+    return roc_auc(scored, groups, F.hash(*groups))
+
+
+@pytest.mark.parametrize(("measure", "error"), [(roc_auc, 1e-12), (numbered_roc_auc, 1e-12), (approx_roc_auc, 0.001)])
+def test_roc_auc_is_the_share_of_pairs_won(spark, large_scale_route, measure, error):
     rows = [(name, *row) for name, group in GROUPS.items() for row in group]
     found = rows_of(measure(small_table(spark, rows, f"name string, {SCHEMA}"), ["name"]))
     assert [name for name, *_ in found] == sorted(GROUPS)
     for name, positives, negatives, value in found:
         labels, scores = zip(*GROUPS[name])
         assert (positives, negatives) == (labels.count(1), labels.count(0))
-        assert value == pytest.approx(brute_force.pairwise_auc(labels, scores), abs=tolerance)
+        assert value == pytest.approx(brute_force.pairwise_auc(labels, scores), abs=error)
 
 
 def test_a_probability_on_a_threshold_is_not_flagged(spark):
