@@ -24,6 +24,7 @@ from tapcast.plans.growing_train_set import GrowingTrainSet
 from tapcast.schema import MESSAGE_SCHEMA
 from tapcast.sources.history import Run
 from tapcast.sources.incremental import PartedTable
+from tapcast.sources.scratch import tidy_afterwards
 from tapcast.sources.tables import output_files_for
 from tapcast.sources.topics import FolderTopic, KafkaTopic, Topic
 from tapcast.streaming import ingest, replay, scoring
@@ -172,7 +173,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tapcast").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName(f"tapcast {args.run.__name__}").getOrCreate(), args)
+    spark = SparkSession.builder.appName(f"tapcast {args.run.__name__}").getOrCreate()
+    with tidy_afterwards(spark):
+        args.run(spark, args)
 
 
 def _output_files(spark: SparkSession, args: Namespace) -> int:

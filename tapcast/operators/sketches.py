@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapcast import settings
 from tapcast.functions.clock import utc_date
 from tapcast.functions.columns import all_present, or_zero
+from tapcast.operators.skew import look_up
 
 
 @dataclass(frozen=True)
 class CountMin:
-    """A count-min sketch of clicks per address, kept as a table of (cell, clicks).
+    """A count-min sketch of clicks per address, kept as a table of `SCHEMA`.
 
     An estimate is never too low. It is too high by more than e / width of all clicks with a
     probability of at most exp(-depth) (Cormode and Muthukrishnan, 2005): by default 0.001% and 0.7%.
@@ -24,10 +24,13 @@ class CountMin:
     width: int = 272_000
     depth: int = 5
 
+    SCHEMA = "cell bigint, clicks bigint"
+
     def summarize(self, clicks: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """One sketch per group, of at most width x depth rows."""
-        cells = clicks.where(F.col("ip").isNotNull()).select(*groups, self._cells())
-        return cells.groupBy(*groups, "cell").agg(F.count("*").alias("clicks"))
+        per_address = clicks.where(F.col("ip").isNotNull()).groupBy(*groups, "ip").count()
+        cells = per_address.select(*groups, "count", self._cells())
+        return cells.groupBy(*groups, "cell").agg(F.sum("count").alias("clicks"))
 
     @staticmethod
     def merge(sketches: DataFrame) -> DataFrame:
@@ -35,10 +38,8 @@ class CountMin:
         return sketches.groupBy("cell").agg(F.sum("clicks").alias("clicks"))
 
     def estimate(self, sketch: DataFrame, addresses: DataFrame) -> DataFrame:
-        """(ip, estimate) for each of the distinct `addresses`, from one merged sketch."""
-        if self.width * self.depth <= settings.broadcast_rows(sketch.sparkSession):
-            sketch = F.broadcast(sketch)
-        cells = addresses.select("ip", self._cells()).join(sketch, "cell", "left")
+        """(ip, estimate) for each of the distinct `addresses`, from one merged and stored sketch."""
+        cells = look_up(addresses.select("ip", self._cells()), sketch, ["cell"], sketch.count())
         return cells.groupBy("ip").agg(F.min(or_zero("clicks")).alias("estimate"))
 
     def _cells(self) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapcast.functions.columns import or_zero, power_of_two_floor
 from tapcast.operators.features import count_tables, is_usable, with_time_parts
 from tapcast.schema import COUNT_FEATURES, COUNTS, FEATURES, LABEL
+from tapcast.sources.scratch import materialize
 from tapcast.sources.tables import small_table
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -69,16 +70,18 @@ def drift(train: DataFrame, served: DataFrame) -> DataFrame:
 
     Codes and time parts are compared value by value, counts in bins that double in width.
     """
-    sides = _value_counts(train, "train").unionByName(_value_counts(served, "stream"))
+    sides = materialize(_value_counts(train, "train").unionByName(_value_counts(served, "stream")))
     value = F.col("value")
     binned = sides.withColumn("bin", F.when(F.col("feature").isin(*COUNTS), power_of_two_floor(value)).otherwise(value))
-    share = F.col("clicks") / F.sum("clicks").over(Window.partitionBy("feature", "side"))
+    # Twelve features on two sides: 24 rows at most.
+    sizes = F.broadcast(sides.groupBy("feature", "side").agg(F.sum("clicks").alias("size")))
 
     def total(side: str, amount: Column) -> Column:
         return F.sum(F.when(F.col("side") == side, amount))
 
     per_bin = (
-        binned.withColumn("share", share)
+        binned.join(sizes, ["feature", "side"])
+        .withColumn("share", F.col("clicks") / F.col("size"))
         .groupBy("feature", "bin")
         .agg(
             *[total(side, value * F.col("share")).alias(f"{side}_mean") for side in ("train", "stream")],

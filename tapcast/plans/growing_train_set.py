@@ -13,6 +13,7 @@ from tapcast.schema import FEATURED_SCHEMA
 from tapcast.sources.click_files import delivery_dates, read_deliveries
 from tapcast.sources.incremental import PartedTable
 from tapcast.sources.scratch import materialize
+from tapcast.sources.tables import replace_table
 
 _COPIES = ("copy-a", "copy-b")
 
@@ -44,8 +45,7 @@ class GrowingTrainSet:
             new = materialize(read_deliveries(self._spark, csv_folder, arrivals))
             updated = self._merged_with(new) if known else with_features(new)
             spare = next(name for name in _COPIES if name != copy)
-            writer = updated.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("delivered_on").parquet(self._copies.location(spare))
+            replace_table(updated, self._copies.location(spare), partition_by=["delivered_on"])
         return arrivals
 
     def _in_force(self) -> tuple[str | None, list[date]]:

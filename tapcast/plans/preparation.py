@@ -85,10 +85,10 @@ def usable_rows(clicks: DataFrame, dataset: str | None = None) -> DataFrame:
 
 def feature_matrix(clicks: DataFrame) -> DataFrame:
     """What a model sees of the train and test sets. Logs how many incomplete rows each set loses."""
-    split = featured_split(clicks)
-    for dataset, dropped in split.groupBy("dataset").agg(F.count_if(~is_usable())).collect():
+    marked, in_a_set = with_dataset(clicks), F.col("dataset").isin("train", "test")
+    for dataset, dropped in marked.where(in_a_set).groupBy("dataset").agg(F.count_if(~is_usable())).collect():
         log.info("%s: %d rows dropped as incomplete", dataset, dropped)
-    return split.where(is_usable()).select("dataset", *FEATURES, LABEL)
+    return with_features(marked, key_source=clicks).where(in_a_set & is_usable()).select("dataset", *FEATURES, LABEL)
 
 
 def check_files(lines: DataFrame, quarantine_path: str) -> DataFrame:

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapcast.functions.clock import utc_date
+from tapcast.models.registry import ModelRegistry
+from tapcast.plans.retraining import first_release
 from tapcast.queries import shared_sql as sql
 from tapcast.queries.evaluation import current_model, stored_forest
 from tapcast.queries.features import feature_count_tables
 from tapcast.queries.messages import backfill_polls
+from tapcast.queries.preparation import restored_files
 from tapcast.schema import DERIVED_SCHEMA, MESSAGE_ID_SCHEMA, MESSAGE_SCHEMA, STREAMED_CLICK_SCHEMA
 from tapcast.sources.archive import deliver, restore_text_files
 from tapcast.sources.incremental import PartedTable
 from tapcast.sources.scratch import new_folder
-from tapcast.sources.tables import load, load_stream
+from tapcast.sources.tables import load, load_stream, output_files_for, small_table
 from tapcast.sources.topics import FolderTopic
 from tapcast.streaming import replay, scoring
 from tapcast.streaming.runner import wait_until_idle
@@ -59,6 +62,17 @@ def score_click_stream(spark: SparkSession, tables: str) -> DataFrame:
 SCORE_CLICK_STREAM_SQL = f"SELECT topic_partition, topic_offset, poll_id, click_id, prediction FROM {_PREDICTED}"
 
 
+def release_and_serve(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole system from nothing: train on the CSV files, publish the model, and score the topic with it.
+
+    The scorer gets its model from the registry alone. There are no rows if no model could be fitted.
+    """
+    at, schema = restored_files(spark, tables), f"{_ANSWER_SCHEMA}, probability double, prediction int"
+    if not first_release(spark, at, output_files=output_files_for(spark, at.csv)).accepted:
+        return small_table(spark, [], schema)
+    return _serve(spark, tables, partial(scoring.score_clicks, model=ModelRegistry(spark, at.models).current()), schema)
+
+
 def publish_poll_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """For consumers that expect one message per poll with a prediction on each line; a bad poll gives none."""
     answer = partial(scoring.score_whole_polls, model=current_model(spark, tables))

@@ -8,8 +8,8 @@ from tapcast.functions.clock import utc_date
 from tapcast.operators.sketches import CountMin, distinct_addresses
 from tapcast.plans import traffic_reports
 from tapcast.queries import shared_sql as sql
-from tapcast.sources.scratch import materialize
-from tapcast.sources.tables import load, load_clicks
+from tapcast.sources.scratch import new_folder
+from tapcast.sources.tables import load, load_clicks, read_table, replace_table
 
 _OUTCOMES = """count(*) AS click_count, count(*) FILTER (is_attributed IN (0, 1)) AS labelled,
     count(*) FILTER (is_attributed = 1) AS downloads, downloads / nullif(labelled, 0) AS download_rate"""
@@ -59,9 +59,12 @@ def approx_ip_counts(spark: SparkSession, tables: str) -> DataFrame:
 
     A sketch is stored for each day; the answers come from the stored merge of them all.
     """
-    clicks, sketch = load_clicks(spark, tables), CountMin()
-    daily = materialize(sketch.summarize(clicks.withColumn("click_date", utc_date("click_time")), ["click_date"]))
-    return sketch.estimate(materialize(sketch.merge(daily)), clicks.select("ip").dropna().distinct())
+    clicks = load_clicks(spark, tables).withColumn("click_date", utc_date("click_time"))
+    sketch, folder = CountMin(), new_folder(spark, "address-sketches")
+    replace_table(sketch.summarize(clicks, ["click_date"]), f"{folder}/daily")
+    replace_table(sketch.merge(read_table(spark, f"{folder}/daily", CountMin.SCHEMA)), f"{folder}/merged")
+    merged = read_table(spark, f"{folder}/merged", CountMin.SCHEMA)
+    return sketch.estimate(merged, clicks.select("ip").dropna().distinct())
 
 
 def approx_distinct_ips(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The largest counted lookup table that is broadcast; larger ones are joined by shuffle."""
-    return int(spark.conf.get(BROADCAST_ROWS, "2000000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -14,17 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapcast import settings
 from tapcast.sources import files
 from tapcast.sources.click_files import HEADER
 from tapcast.sources.scratch import new_folder
 from tapcast.sources.topics import FolderTopic
 
-PIECE_LINES = 100_000
+_FEWEST_PIECE_LINES, _MOST_PIECE_LINES = 50_000, 5_000_000
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
+def restore_text_files(lines: DataFrame, folder: str, piece_lines: int | None = None) -> None:
     """Write (file_name, line_no, line_text) as text files. Long files are written in pieces, in parallel."""
+    piece_lines = piece_lines or _piece_lines_for(lines)
     # The text reader drops a byte order mark at the start of a file, so a line that owns one there gets a second.
     text = F.col("line_text")
     at_risk = ((F.col("line_no") - 1) % piece_lines == 0) & text.startswith(_BYTE_ORDER_MARK)
@@ -33,13 +35,14 @@ def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_L
 
 
 def restore_click_files(
-    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), piece_lines: int = PIECE_LINES
+    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), piece_lines: int | None = None
 ) -> None:
     """Like `restore_text_files` for CSV click files, under one folder level per column in `subfolders`.
 
     The CSV reader drops the first non-blank line of whatever it opens, so every piece begins with a
     header, and so does a file whose own header line is blank.
     """
+    piece_lines = piece_lines or _piece_lines_for(lines)
     text, line_no = F.col("line_text"), F.col("line_no")
     headed = (
         F.when((line_no == 1) & text.rlike(r"\A[\x00-\x20]*+\z"), HEADER)
@@ -80,6 +83,12 @@ def backfill(
         start_job(topic.read_stream(spark)).awaitTermination()
 
 
+def _piece_lines_for(lines: DataFrame) -> int:
+    """Several pieces per task, but no tiny files and no huge ones."""
+    even = lines.count() // (4 * settings.shuffle_tasks(lines.sparkSession))
+    return min(max(even, _FEWEST_PIECE_LINES), _MOST_PIECE_LINES)
+
+
 def _write_pieces(lines: DataFrame, text: Column, folder: str, subfolders: Sequence[str], piece_lines: int) -> None:
     place = [*subfolders, "file_name", "piece"]
     (

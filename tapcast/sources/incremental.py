@@ -7,18 +7,20 @@ that is stopped and repeats its last batch therefore neither loses nor doubles a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapcast.sources import files
-from tapcast.sources.tables import small_table
+from tapcast.sources.tables import replace_table, small_table
+
+_BATCH_PREFIX = "batch-"
 
 
 def batch_name(number: int) -> str:
     """A part name that sorts in the order of the numbers."""
-    return f"batch-{number:012d}"
+    return f"{_BATCH_PREFIX}{number:012d}"
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class PartedTable:
     def add(self, rows: DataFrame, name: str) -> None:
         """Write the rows as a part, unless that part is already complete."""
         if not self.has(name):
-            rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(self.location(name))
+            replace_table(rows.to(StructType.fromDDL(self.schema)), self.location(name))
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given parts, by default of all."""
@@ -56,54 +58,46 @@ class PartedTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.location, names))
 
-    def size_bytes(self, names: Sequence[str]) -> int:
-        return sum(files.size_bytes(self.spark, self.location(name)) for name in names)
-
 
 class KeyedTable:
-    """A table with one row per key, into which numbered batches are upserted.
+    """A table with one row per key, into which the batches 0, 1, 2, ... of a stream are upserted.
 
     `merge` reduces rows of the table's schema to one per key, and must not care about their order or
-    grouping: sums, maxima and the like. A batch is stored as a change set, which readers merge with
-    the last snapshot. Once the change sets outweigh the snapshot, or grow too many, the next batch
-    folds them into a new one. So a batch costs its own size, not the table's.
+    grouping: sums, maxima and the like. Rewriting the table for every batch would cost too much.
+    Instead every second batch absorbs the one before it, every fourth the three before it, and so on.
+    After n batches the table has at most log2(n) + 1 parts, and no row was written more often than that.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_change_sets: int = 50,
-    ):
-        self._snapshots = PartedTable(spark, f"{path}/snapshots", schema)
-        self._path = path
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self._parts = PartedTable(spark, path, schema)
         self._columns = StructType.fromDDL(schema).names
         self._merge = merge
-        self._max_change_sets = max_change_sets
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert new keys and update stored ones. Batch ids rise; one that was applied before is ignored."""
-        name, rows = batch_name(batch_id), rows.select(*self._columns)
-        snapshot, changes = self._current()
-        change_sets = changes.names()
-        if name <= max(snapshot + change_sets, default=""):
-            return
-        outweighed = changes.size_bytes(change_sets) >= self._snapshots.size_bytes(snapshot)
-        if outweighed or len(change_sets) >= self._max_change_sets:
-            self._snapshots.add(self._merge(self._stored().unionByName(rows)), name)
-        else:
-            changes.add(self._merge(rows), name)
+        """Insert new keys and update stored ones. A batch that was applied before is ignored."""
+        absorbed = [name for name in _parts_after(batch_id - 1) if name not in _parts_after(batch_id)]
+        merged = self._merge(rows.select(*self._columns).unionByName(self._parts.read(absorbed)))
+        self._parts.add(merged, batch_name(batch_id))
 
     def read(self) -> DataFrame:
-        return self._merge(self._stored()).select(*self._columns)
-
-    def _current(self) -> tuple[list[str], PartedTable]:
-        """The last snapshot's name, if there is one, and the change sets since."""
-        snapshot = self._snapshots.last()
-        return snapshot, replace(self._snapshots, path=f"{self._path}/changes/after-{''.join(snapshot)}")
-
-    def _stored(self) -> DataFrame:
-        snapshot, changes = self._current()
-        return self._snapshots.read(snapshot).unionByName(changes.read())
+        names = self._in_force()
+        stored = self._parts.read(names)
+        return self._merge(stored).select(*self._columns) if len(names) > 1 else stored
+
+    def superseded(self) -> list[str]:
+        """The locations of the parts that later ones have absorbed."""
+        listed = self._parts.names()
+        in_force = self._in_force()
+        return [self._parts.location(name) for name in listed if name not in in_force]
+
+    def _in_force(self) -> list[str]:
+        return [name for last in self._parts.last() for name in _parts_after(int(last.removeprefix(_BATCH_PREFIX)))]
+
+
+def _parts_after(batch_id: int) -> list[str]:
+    """The parts that make up a keyed table after a batch: one per bit that is set in the number of batches."""
+    names, batches = [], batch_id + 1
+    while batches:
+        names.append(batch_name(batches - 1))
+        batches &= batches - 1
+    return names

@@ -10,21 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SETTING = "spark.checkpoint.dir"
-
+from tapcast.sources import files
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise ValueError(f"set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapcast-"))
-    return context.getCheckpointDir()
+_SETTING = "spark.checkpoint.dir"
+_to_tidy: ContextVar[list[str]] = ContextVar("intermediate tables")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -37,9 +30,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    _to_tidy.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def tidy_afterwards(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that `materialize` made within it, and nothing else."""
+    made: list[str] = []
+    token = _to_tidy.set(made)
+    try:
+        yield
+    finally:
+        _to_tidy.reset(token)
+        for table in made:
+            system, path = files.resolve(spark, table)
+            system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several uses. Blocks lost with an executor are computed again."""
@@ -48,3 +56,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapcast-"))
+    return context.getCheckpointDir()

@@ -15,6 +15,7 @@ from tapcast.sources import files
 
 OUTPUT_FILES = 12
 _BYTES_PER_FILE = 256 << 20
+_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,11 +38,13 @@ def load_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "ad_clicks").select(*CLICK_COLUMNS)
 
 
-def replace_table(rows: DataFrame, path: str, output_files: int | None = None) -> None:
+def replace_table(
+    rows: DataFrame, path: str, output_files: int | None = None, partition_by: Sequence[str] = ()
+) -> None:
     """Write a table in place of any earlier one. Without `output_files` the rows are not shuffled."""
     if output_files is not None:
         rows = rows.repartition(output_files)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

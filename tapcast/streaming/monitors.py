@@ -29,16 +29,16 @@ class RunningCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         self._checkpoint = f"{path}/checkpoint"
-        self._table = KeyedTable(spark, path, COUNT_TABLE_SCHEMA, _summed(COUNT_KEY))
+        self.table = KeyedTable(spark, f"{path}/table", COUNT_TABLE_SCHEMA, _summed(COUNT_KEY))
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(with_time_parts(well_formed(decode(messages))), self._handle, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def _handle(self, clicks: DataFrame, batch_id: int) -> None:
-        self._table.upsert(count_tables(clicks), batch_id)
+        self.table.upsert(count_tables(clicks), batch_id)
 
 
 class HourlyWindows:
@@ -54,7 +54,7 @@ class HourlyWindows:
     def __init__(self, spark: SparkSession, path: str, grace_hours: int = 12):
         schema = "ip int, window_start timestamp, channel int, app int, click_count bigint"
         self._checkpoint = f"{path}/checkpoint"
-        self._table = KeyedTable(spark, path, schema, _summed(self._KEY))
+        self.table = KeyedTable(spark, f"{path}/table", schema, _summed(self._KEY))
         self._allowed_micros = (1 + grace_hours) * HOUR_SECONDS * 1_000_000
         self.late = PartedTable(spark, f"{path}/late", self._LATE_SCHEMA)
 
@@ -64,7 +64,7 @@ class HourlyWindows:
 
     def read(self) -> DataFrame:
         return (
-            self._table.read()
+            self.table.read()
             .groupBy("ip", "window_start")
             .agg(
                 F.sum("click_count").alias("click_count"),
@@ -77,7 +77,7 @@ class HourlyWindows:
         is_late = F.unix_micros("sent_at") - F.unix_micros("window_start") > self._allowed_micros
         with cached(batch) as clicks:
             self.late.add(clicks.where(is_late), batch_name(batch_id))
-            self._table.upsert(clicks.where(~is_late).withColumn("click_count", F.lit(1)), batch_id)
+            self.table.upsert(clicks.where(~is_late).withColumn("click_count", F.lit(1)), batch_id)
 
 
 class ServiceLoad:
@@ -93,7 +93,7 @@ class ServiceLoad:
     def __init__(self, spark: SparkSession, path: str):
         schema = "minute_start timestamp, topic_partition int, " + ", ".join(f"{name} bigint" for name in self._FIGURES)
         self._checkpoint = f"{path}/checkpoint"
-        self._table = KeyedTable(spark, path, schema, self._latest)
+        self.table = KeyedTable(spark, f"{path}/table", schema, self._latest)
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         delay = F.when(F.col("reason").isNull(), F.unix_millis("sent_at") - F.unix_millis("click_time"))
@@ -111,13 +111,13 @@ class ServiceLoad:
         return for_each_batch(load, self._handle, self._checkpoint, interval, output_mode="update")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
             # The state store needs every batch computed, even a repeated one that the table will ignore.
             changed.count()
-            self._table.upsert(changed, batch_id)
+            self.table.upsert(changed, batch_id)
 
     @classmethod
     def _latest(cls, load: DataFrame) -> DataFrame:

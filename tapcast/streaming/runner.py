@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapcast.sources.scratch import tidy_afterwards
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -20,7 +22,12 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle` for every micro-batch. After a failure it is called again with the same rows and id."""
-    return _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(handle).start()
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with tidy_afterwards(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(handle_tidily).start()
 
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:

@@ -20,13 +20,13 @@ class MetricHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self._checkpoint = f"{path}/checkpoint"
-        self._table = KeyedTable(spark, path, TABLE_SCHEMAS["run_metrics"], self._latest)
+        self.table = KeyedTable(spark, f"{path}/table", TABLE_SCHEMAS["run_metrics"], self._latest)
 
     def start(self, entries: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return for_each_batch(entries, self._table.upsert, self._checkpoint, interval)
+        return for_each_batch(entries, self.table.upsert, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     @staticmethod
     def _latest(entries: DataFrame) -> DataFrame:
@@ -42,19 +42,19 @@ class CurrentPredictions:
 
     def __init__(self, spark: SparkSession, path: str, model: Model):
         self._checkpoint = f"{path}/checkpoint"
-        self._table = KeyedTable(spark, path, self._SCHEMA, self._latest)
+        self.table = KeyedTable(spark, f"{path}/table", self._SCHEMA, self._latest)
         self._model = model
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(decode(messages), self._handle, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
-        return self._table.read().select("click_id", "sent_at", "prediction", "deliveries")
+        return self.table.read().select("click_id", "sent_at", "prediction", "deliveries")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as decoded:
             scored = score_clicks(in_polls(decoded, batch_id), self._model)
-            self._table.upsert(scored.withColumn("deliveries", F.lit(1)), batch_id)
+            self.table.upsert(scored.withColumn("deliveries", F.lit(1)), batch_id)
 
     @staticmethod
     def _latest(scored: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tapcast.plans.studies import FEATURE_SETS
-from tapcast.queries import evaluation, preparation, training
+from tapcast.queries import evaluation, preparation, serving, training
 from tapcast.schema import CLICK_COLUMNS, FEATURES
 from tests import brute_force, made_up
 from tests.support import rows_of, run_sql
@@ -120,6 +121,14 @@ def test_first_model_release(spark, odd_tables, staged):
     assert mean.metric_value == pytest.approx(optimal, abs=statistics.stdev(values) / 2)
 
 
+def test_release_and_serve(spark, odd_tables, staged):
+    served = sorted(run_sql(odd_tables, serving.POLL_FEATURES_SQL).to_pylist(), key=lambda row: row["topic_offset"])
+    margins = brute_force.design(served) @ brute_force.optimal_fit(brute_force.train_and_test(staged)[0])
+    answers = serving.release_and_serve(spark, odd_tables).orderBy("topic_offset").collect()
+    assert [row.click_id for row in answers] == [row["click_id"] for row in served]
+    assert [row.probability for row in answers] == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-4)
+
+
 def test_daily_retraining(spark, odd_tables, staged):
     train = brute_force.usable(brute_force.featured(brute_force.in_time_order(staged)[: 70 * len(staged) // 78]))
     _, test = brute_force.train_and_test(staged)

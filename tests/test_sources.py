@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from tapcast.schema import MESSAGE_SCHEMA
 from tapcast.sources.archive import restore_click_files, restore_text_files
 from tapcast.sources.click_files import read_click_files
-from tapcast.sources.incremental import KeyedTable, PartedTable
-from tapcast.sources.scratch import materialize
+from tapcast.sources.incremental import KeyedTable, PartedTable, batch_name
+from tapcast.sources.scratch import materialize, tidy_afterwards
 from tapcast.sources.tables import load, small_table
 from tapcast.sources.text_files import read_lines
 from tapcast.sources.topics import FolderTopic, KafkaTopic
@@ -23,9 +24,15 @@ def numbers(spark, *values):
     return small_table(spark, [(value,) for value in values], "value int")
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    stored = materialize(numbers(spark, 1, 2))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+def test_intermediate_tables_go_to_the_shared_folder_and_only_a_blocks_own_are_tidied(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = materialize(numbers(spark, 1))
+    before = set(shared.glob("*/*"))
+    with tidy_afterwards(spark):
+        materialize(numbers(spark, 2))
+        assert len(set(shared.glob("*/*")) - before) == 1
+    assert set(shared.glob("*/*")) == before
+    assert_same_rows(kept, [(1,)])
 
 
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
@@ -62,15 +69,16 @@ def test_a_part_counts_once_and_only_when_complete(spark, tmp_path):
     assert_same_rows(table.read(), [(1,), (4,)])
 
 
-def test_upserts_are_folded_into_snapshots_and_never_applied_twice(spark, tmp_path):
+def test_upserts_are_folded_into_few_parts_and_never_applied_twice(spark, tmp_path):
     def summed(rows):
         return rows.groupBy("id").agg(F.sum("seen").alias("seen"))
 
-    table = KeyedTable(spark, str(tmp_path), "id bigint, seen bigint", summed, max_change_sets=2)
-    for batch_id in (0, 1, 1, 2, 3, 3, 1, 4):
-        table.upsert(spark.range(batch_id or 2000).withColumn("seen", F.lit(1)), batch_id)
-    assert_same_rows(table.read(), [(key, 1 + max(0, 4 - key)) for key in range(2000)])
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    table = KeyedTable(spark, str(tmp_path), "id bigint, seen bigint", summed)
+    assert table.read().isEmpty()
+    for batch_id in (0, 1, 1, 2, 3, 3, 1, 4, 5, 6):
+        table.upsert(spark.range(batch_id).withColumn("seen", F.lit(1)), batch_id)
+    assert_same_rows(table.read(), [(key, 6 - key) for key in range(6)])
+    assert table.superseded() == [f"{tmp_path}/{batch_name(batch_id)}" for batch_id in (0, 1, 2, 4)]
 
 
 def test_a_folder_topic_takes_a_publication_once_and_whole(spark, tmp_path):
