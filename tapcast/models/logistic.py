@@ -25,9 +25,9 @@ class LogisticModel:
     version: int = 1
     published_micros: int | None = None
 
-    def margin(self, **substitutes: str) -> Column:
-        """Intercept plus weighted features, bound by name. A keyword reads a feature from another column."""
-        terms = [f"{weight!r}D * `{substitutes.get(name, name)}`" for name, weight in self.weights.items()]
+    def margin(self) -> Column:
+        """Intercept plus weighted features, bound by name."""
+        terms = [f"{self.weights[name]!r}D * {name}" for name in FEATURES if name in self.weights]
         return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
     def score(self) -> Column:
@@ -78,20 +78,35 @@ def all_versions(models: DataFrame) -> list[LogisticModel]:
     return found
 
 
-def per_version(models: Sequence[LogisticModel], **substitutions: Mapping[str, str]) -> Column:
-    """A generator that turns a click into one row per model: `model_version` and its margin as `score`.
+def with_every_version(featured: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
+    """A row per click and model, with `model_version`, the model's `coefficients` and its margin as `score`."""
+    return featured.select("*", _version_rows(models)).withColumn("score", row_margin())
 
-    Each keyword adds another margin, computed with the given features read from other columns.
+
+def with_own_version(featured: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
+    """Add as `score` the margin under the model that each click's `model_version` names; null if there is none."""
+    # The table has a row for each of the given models and no more.
+    table = F.broadcast(featured.sparkSession.range(1, numPartitions=1).select(_version_rows(models)))
+    return featured.join(table, "model_version", "left").withColumn("score", row_margin()).drop("coefficients")
+
+
+def row_margin() -> Column:
+    """The margin under the `coefficients` in a click's own row.
+
+    Models travel as data, so that this one expression serves any number of them. With an expression
+    for each, Spark's generated code soon grows too long for the JVM to compile.
     """
-    placeholder = LogisticModel(0.0, {})
-    rows = [
-        F.struct(
-            F.lit(model.version).cast("bigint").alias("model_version"),
-            *[model.margin(**columns).alias(name) for name, columns in {"score": {}, **substitutions}.items()],
-        )
-        for model in models or [placeholder]
-    ]
-    return F.inline(F.array(*rows) if models else F.slice(F.array(*rows), 1, 0))
+    return F.expr(" + ".join(["coefficients.intercept", *[f"coefficients.{name} * {name}" for name in FEATURES]]))
+
+
+def _version_rows(models: Sequence[LogisticModel]) -> Column:
+    def row(model: LogisticModel) -> str:
+        numbers = [model.intercept, *[model.weights[name] for name in FEATURES]]
+        return f"({model.version}, ({', '.join(f'{number!r}D' for number in numbers)}))"
+
+    terms = ", ".join(f"{name}: double" for name in ("intercept", *FEATURES))
+    rows = F.expr(f"array({', '.join(map(row, models))})")
+    return F.inline(rows.cast(f"array<struct<model_version: bigint, coefficients: struct<{terms}>>>"))
 
 
 def _fetch(models: DataFrame) -> list[LogisticModel]:

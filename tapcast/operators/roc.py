@@ -105,6 +105,7 @@ def roc_curve(scored: DataFrame, steps: int = 1000) -> DataFrame:
         .groupBy("threshold")
         .agg(*label_counts())
     )
+    # The windows hold one row per bin.
     flagged = Window.orderBy(F.desc("threshold"))
     everything = flagged.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hits, alarms = F.sum("positives").over(flagged), F.sum("negatives").over(flagged)

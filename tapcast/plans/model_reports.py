@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapcast.functions.clock import utc_date, weekday_from_monday
 from tapcast.functions.columns import or_zero
 from tapcast.functions.stats import sigmoid
-from tapcast.models.logistic import LogisticModel, per_version
+from tapcast.models.logistic import LogisticModel, row_margin, with_every_version
 from tapcast.models.registry import Model
 from tapcast.operators.bootstrap import ORIGINAL, REPLICATES, SEED, resampled_roc_auc
 from tapcast.operators.roc import approx_roc_auc, roc_auc
@@ -25,15 +25,16 @@ def rank_versions(usable: DataFrame, models: Sequence[LogisticModel]) -> DataFra
     """Exact ROC-AUC of every version, all scored in one pass, and its rank from 1 for the best."""
     stored = materialize(usable.select(LABEL, *FEATURES))
     number = F.array_position(F.lit([model.version for model in models]), F.col("model_version"))
-    quality = roc_auc(stored.select(LABEL, per_version(models)), ["model_version"], number)
-    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("roc_auc")))
+    quality = roc_auc(with_every_version(stored, models), ["model_version"], number)
     listed = _for_every_version(quality, models, ["positives", "negatives"])
+    # The window holds one row per model.
+    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("roc_auc")))
     return listed.withColumn("auc_rank", F.when(F.col("roc_auc").isNotNull(), rank))
 
 
 def monitor_versions(usable: DataFrame, models: Sequence[LogisticModel], tolerance: float = 0.001) -> DataFrame:
     """ROC-AUC of every version within `tolerance`, without shuffling the scores."""
-    quality = approx_roc_auc(usable.select(LABEL, per_version(models)), ["model_version"], tolerance)
+    quality = approx_roc_auc(with_every_version(usable, models), ["model_version"], tolerance)
     return _for_every_version(quality, models, ["positives", "negatives"])
 
 
@@ -48,7 +49,7 @@ def segment_quality(usable: DataFrame, model: Model) -> DataFrame:
 def daily_confusion(usable: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """Per version and day: the confusion counts at the serving cut-off, and the sum of probabilities."""
     flagged, downloaded = F.col("score") > 0, F.col(LABEL) == 1
-    scored = usable.withColumn("click_date", utc_date("click_time")).select("click_date", LABEL, per_version(models))
+    scored = with_every_version(usable.withColumn("click_date", utc_date("click_time")), models)
     return scored.groupBy("model_version", "click_date").agg(
         F.count_if(flagged & downloaded).alias("true_positives"),
         F.count_if(flagged & ~downloaded).alias("false_positives"),
@@ -85,8 +86,8 @@ def confidence_intervals(
 
 def weekday_code_effect(featured: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """Per version: how predictions change if the weekday is coded from Monday = 0 instead of Sunday = 1."""
-    recoded = featured.withColumn("from_monday", weekday_from_monday(F.col("day_of_week")))
-    scored = recoded.select(per_version(models, miscoded={"day_of_week": "from_monday"}))
+    recoded = with_every_version(featured, models).withColumn("day_of_week", weekday_from_monday(F.col("day_of_week")))
+    scored = recoded.withColumn("miscoded", row_margin())
     right, wrong = F.col("score") > 0, F.col("miscoded") > 0
     effect = scored.groupBy("model_version").agg(
         F.count("*").alias("scored"),

@@ -9,14 +9,13 @@ from tapcast.models.logistic import LogisticModel, all_versions, current_version
 from tapcast.models.registry import Model
 from tapcast.operators import roc
 from tapcast.operators.features import with_features
-from tapcast.operators.messages import decode
 from tapcast.plans import model_reports
 from tapcast.plans.preparation import usable_rows
 from tapcast.plans.studies import compare_models
 from tapcast.queries import shared_sql as sql
 from tapcast.schema import CLICK_COLUMNS
 from tapcast.sources.tables import load, load_clicks
-from tapcast.streaming.scoring import polled_features
+from tapcast.streaming.scoring import archived_features
 
 _PROBABILITY = "CASE WHEN score < -700 THEN 0 ELSE 1 / (1 + exp(-score)) END"
 _TEST_ROWS = f"(SELECT * FROM {sql.USABLE_SPLIT} WHERE dataset = 'test')"
@@ -140,7 +139,7 @@ def compare_stored_models(spark: SparkSession, tables: str) -> DataFrame:
 
 def weekday_code_skew(spark: SparkSession, tables: str) -> DataFrame:
     """The cost of a classic serving bug: stream predictions that flip if weekdays are counted from Monday = 0."""
-    served = polled_features(decode(load(spark, tables, "click_messages")))
+    served = archived_features(load(spark, tables, "click_messages"))
     return model_reports.weekday_code_effect(served, stored_versions(spark, tables))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapcast.operators.features import count_tables, with_features, with_past_features, with_time_parts
-from tapcast.operators.messages import decode
 from tapcast.operators.splits import with_dataset
 from tapcast.plans import feature_reports
 from tapcast.plans.preparation import usable_rows
@@ -13,7 +12,7 @@ from tapcast.queries import shared_sql as sql
 from tapcast.schema import COUNT_FEATURES, COUNT_TABLE_SCHEMA, COUNTS
 from tapcast.sources.scratch import new_folder
 from tapcast.sources.tables import load, load_clicks, read_table, replace_table
-from tapcast.streaming.scoring import polled_features
+from tapcast.streaming.scoring import archived_features
 
 
 def click_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,7 +72,7 @@ GROUP BY feature
 
 def train_serve_drift(spark: SparkSession, tables: str) -> DataFrame:
     """How differently each feature is distributed in the train set and in what the stream scorer sees."""
-    served = polled_features(decode(load(spark, tables, "click_messages")))
+    served = archived_features(load(spark, tables, "click_messages"))
     return feature_reports.drift(usable_rows(load_clicks(spark, tables), "train"), served)
 
 

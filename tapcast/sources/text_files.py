@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapcast.functions.columns import or_zero
 from tapcast.operators.skew import broadcast_if_small
+from tapcast.sources.scratch import materialize
 
 _PIECES_FOLDER = "/file_name="
 # How Spark names the folder of an empty value.
@@ -30,12 +31,13 @@ def file_name_of(path: Column) -> Column:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under `path` as (file_name, line_no, line_text), numbered from 1 within its file.
 
-    Large files are read by many tasks. A first pass counts the lines of each task's share, which
-    tells the second pass where that share's numbers start. Only a line feed ends a line.
+    Large files are read by many tasks, and each task's share starts where the shares before it end.
+    Only a line feed ends a line.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("seen")
-    )
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    # Spark sizes the shares by the cores it has at the moment, so a second read might cut the files elsewhere.
+    seen = F.monotonically_increasing_id().alias("seen")
+    lines = materialize(text.select("value", "_metadata.file_path", "_metadata.file_block_start", seen))
     share = ["file_path", "file_block_start"]
     earlier = Window.partitionBy("file_name").orderBy(*share).rowsBetween(Window.unboundedPreceding, -1)
     shares = (

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapcast.models.logistic import LogisticModel, all_versions
+from tapcast.models.logistic import LogisticModel, all_versions, with_own_version
 from tapcast.models.registry import Model
 from tapcast.operators.features import COUNT_KEY, attach_counts, count_tables, with_features, with_time_parts
 from tapcast.operators.messages import decode, malformed, well_formed
@@ -84,6 +84,11 @@ def polled_features(decoded: DataFrame, scope: Sequence[str] = POLL) -> DataFram
     return with_features(well_formed(decoded), scope)
 
 
+def archived_features(messages: DataFrame) -> DataFrame:
+    """What the scorer saw of a stored table of polled messages. They are decoded only once."""
+    return with_features(materialize(well_formed(decode(messages))), POLL)
+
+
 def score_clicks(decoded: DataFrame, model: Model, scope: Sequence[str] = POLL) -> DataFrame:
     """One prediction per well-formed message."""
     return model.predict(polled_features(decoded, scope))
@@ -117,14 +122,12 @@ def score_by_release(decoded: DataFrame, models: DataFrame) -> DataFrame:
 
     `model_version` and `prediction` are null for polls from before the first release.
     """
-    version, margin = F.lit(None).cast("bigint"), F.lit(None).cast("double")
-    newest_first = all_versions(models)[::-1]
-    in_service = [F.when(F.col("poll_time") >= model.published_micros, model.version) for model in newest_first]
-    margins = [F.when(F.col("model_version") == model.version, model.margin()) for model in newest_first]
+    versions = all_versions(models)
+    published = [F.when(F.col("poll_time") >= model.published_micros, model.version) for model in reversed(versions)]
     polls = decoded.groupBy(*POLL).agg(F.max(F.unix_micros("sent_at")).alias("poll_time"))
-    releases = polls.select(*POLL, F.coalesce(*in_service, version).alias("model_version"))
-    featured = look_up(polled_features(decoded), releases, POLL, key_source=decoded)
-    return featured.withColumn("prediction", (F.coalesce(*margins, margin) > 0).cast("int"))
+    in_service = polls.select(*POLL, F.coalesce(*published, F.lit(None)).cast("bigint").alias("model_version"))
+    featured = look_up(polled_features(decoded), in_service, POLL, key_source=decoded)
+    return with_own_version(featured, versions).withColumn("prediction", (F.col("score") > 0).cast("int"))
 
 
 def score_with_stored_counts(decoded: DataFrame, tables: DataFrame, model: LogisticModel) -> DataFrame:

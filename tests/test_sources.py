@@ -41,7 +41,9 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     expected = [(name, *line) for name, lines in contents.items() for line in enumerate(lines, 1)]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}):
-        assert_same_rows(read_lines(spark, str(tmp_path)), expected)
+        numbered = read_lines(spark, str(tmp_path))
+    # By now Spark would cut the files differently, as it does after losing executors.
+    assert_same_rows(numbered, expected)
 
 
 def test_text_files_restored_in_pieces_read_back_unchanged(spark, odd_tables, tmp_path):
