@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapcast import settings
 from tapcast.functions.columns import or_zero
 from tapcast.sources.scratch import materialize
 
@@ -47,9 +48,10 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Spark reads `rows` twice, first to choose the slices, and chooses them anew for every action.
     """
     # The input partition extends the range key, so that a flood of equal rows is cut into slices too.
+    # Such slices compress to nothing; fixing their number keeps adaptive execution from joining them again.
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(settings.shuffle_tasks(rows.sparkSession), *order, "_origin")
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,

@@ -9,7 +9,7 @@ from tapcast.operators.splits import with_dataset
 from tapcast.plans import feature_reports
 from tapcast.plans.preparation import usable_rows
 from tapcast.queries import shared_sql as sql
-from tapcast.schema import COUNT_FEATURES, COUNT_TABLE_SCHEMA, COUNTS
+from tapcast.schema import COUNT_FEATURES, COUNT_TABLE_SCHEMA, COUNTS, FEATURES
 from tapcast.sources.scratch import new_folder
 from tapcast.sources.tables import load, load_clicks, read_table, replace_table
 from tapcast.streaming.scoring import archived_features
@@ -89,6 +89,7 @@ SELECT feature, sum(train_sum) / sum(train_rows) AS train_mean, sum(stream_sum)
        sum(gap) / 2 AS distance
 FROM (SELECT *, abs(train_rows / nullif(sum(train_rows) OVER (PARTITION BY feature), 0)
                     - stream_rows / nullif(sum(stream_rows) OVER (PARTITION BY feature), 0)) AS gap FROM bins)
+RIGHT JOIN (SELECT unnest({list(FEATURES)}) AS feature) USING (feature)
 GROUP BY feature
 """
 

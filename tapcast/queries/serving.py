@@ -203,8 +203,8 @@ def replay_click_files(spark: SparkSession, tables: str) -> DataFrame:
     """Send the waiting click files to the input topic, a line per message, and return what arrived there."""
     path, topic = _restored_replay(spark, tables)
     replay.replay_files(spark, path, topic)
-    content = {"message": F.col("payload").cast("string"), "size_bytes": F.length("payload")}
-    return topic.read(spark).withColumns(content).drop("payload")
+    message, size = F.col("payload").cast("string").alias("message"), F.length("payload").alias("size_bytes")
+    return topic.read(spark).select("file_name", "line_no", "chunk_no", message, size)
 
 
 REPLAY_CLICK_FILES_SQL = f"""

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +58,9 @@ def deliver(spark: SparkSession, source: str, target: str, deliveries: int = 2)
     """
     files.make_folder(spark, target)
     names = [entry.name for entry in files.entries(spark, source)]
-    for load in batched(names, math.ceil(len(names) / deliveries)) if names else [()]:
-        for name in load:
+    load = math.ceil(len(names) / deliveries) or 1
+    for start in range(0, len(names) or 1, load):
+        for name in names[start : start + load]:
             files.move(spark, f"{source}/{name}", f"{target}/{name}")
         yield
 

@@ -6,7 +6,6 @@ so a job takes either.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -16,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tapcast.sources import files
+from tapcast.sources.tables import replace_table
 
 # The columns that a consumer takes from the Kafka record itself.
 _RECORD_FIELDS = {"topic_partition": "partition", "topic_offset": "offset", "sent_at": "timestamp", "payload": "value"}
@@ -43,8 +43,8 @@ class FolderTopic:
         spark, target = messages.sparkSession, f"{self.path}/{name}"
         if files.exists(spark, target):
             return
-        hidden = f"{self.path}/_publishing-{uuid.uuid4().hex}"
-        _conform(messages, self.schema).write.parquet(hidden)
+        hidden = f"{self.path}/_publishing-{name}"
+        replace_table(_conform(messages, self.schema), hidden)
         files.move(spark, hidden, target)
 
     def _open(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:

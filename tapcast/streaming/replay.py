@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapcast.functions.parsing import strip_white_space
 from tapcast.models.registry import Model
+from tapcast.schema import MESSAGE_SCHEMA
 from tapcast.sources.incremental import PartedTable
 from tapcast.sources.text_files import read_lines
 from tapcast.sources.topics import Topic
@@ -18,7 +19,7 @@ from tapcast.streaming.scoring import POLL_MESSAGES, score_clicks, start_service
 CHUNK_LINES = 50_000
 
 _LINE = "file_name string, line_no bigint"
-REPLAYED_SCHEMA = f"{_LINE}, chunk_no bigint, payload binary"
+REPLAYED_SCHEMA = f"{_LINE}, chunk_no bigint, {MESSAGE_SCHEMA}"
 REPLAY_PREDICTION_SCHEMA = f"{_LINE}, batch_no bigint, click_id bigint, prediction int"
 REPLAY_QUARANTINE_SCHEMA = f"{_LINE}, reason string, payload binary"
 
@@ -38,7 +39,9 @@ def replay_files(
         strip_white_space(F.col("line_text")).cast("binary").alias("payload"),
     )
     chunks = messages.repartition("file_name", "chunk_no").sortWithinPartitions("file_name", "line_no")
-    topic.publish(chunks, name or f"replay-{uuid.uuid4().hex}")
+    # A broker gives each message its place and time. For a folder, the file and the line stand in for them.
+    stamps = {"topic_partition": F.hash("file_name"), "topic_offset": F.col("line_no"), "sent_at": F.now()}
+    topic.publish(chunks.withColumns(stamps), name or f"replay-{uuid.uuid4().hex}")
 
 
 def replay_through_scorer(

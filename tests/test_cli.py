@@ -4,8 +4,6 @@ import json
 from fractions import Fraction
 
 from tapcast.cli import main, parser
-from tapcast.schema import MESSAGE_SCHEMA
-from tapcast.sources.tables import load
 from tapcast.sources.topics import FolderTopic
 from tapcast.streaming.scoring import PREDICTION_SCHEMA
 from tests import made_up
@@ -21,7 +19,7 @@ def test_sizes_are_row_counts_or_shares():
     assert (args.train_size, args.gap_size, args.test_size) == (500_000, Fraction(1, 4), Fraction(1, 10))
 
 
-def test_from_csv_files_to_published_predictions(spark, odd_tables, tmp_path, capsys):
+def test_from_csv_files_to_published_predictions(spark, tmp_path, capsys):
     made_up.write_csv(tmp_path / "csv" / "clicks.csv", made_up.clicks())
     chain = [*locations(tmp_path, "csv staged train test history models"), "--output-files=2"]
     main(["first-release", *chain, "--train-size=80", "--gap-size=1000", "--test-size=400"])
@@ -29,9 +27,30 @@ def test_from_csv_files_to_published_predictions(spark, odd_tables, tmp_path, ca
     first, second = map(json.loads, capsys.readouterr().out.splitlines())
     assert first["accepted"] and second["accepted"] and second["best_run_id"] == first["run_id"]
 
-    messages = load(spark, odd_tables, "click_messages")
-    FolderTopic(f"{tmp_path}/source", MESSAGE_SCHEMA).publish(messages, "all")
-    main(["score", *locations(tmp_path, "source sink models checkpoint quarantine"), "--once"])
-    predictions = FolderTopic(f"{tmp_path}/sink", PREDICTION_SCHEMA).read(spark)
-    assert {row.prediction for row in predictions.collect()} == {0, 1}
-    assert predictions.count() + spark.read.parquet(f"{tmp_path}/quarantine/*").count() == messages.count()
+    lines = made_up.message_lines(200, seed=1)
+    # The last line is damaged on purpose.
+    (tmp_path / "files").write_text("\n".join([*lines, "1,2,3"]))
+    main(["send", f"--files={tmp_path}/files", f"--sink={tmp_path}/source"])
+    main(["score", *locations(tmp_path, "source sink models checkpoint quarantine"), "--poll-messages=100", "--once"])
+    predictions = FolderTopic(f"{tmp_path}/sink", PREDICTION_SCHEMA).read(spark).orderBy("topic_offset").collect()
+    assert [(row.poll_id, row.click_id) for row in predictions] == [
+        (place // 100, int(line.partition(",")[0])) for place, line in enumerate(lines)
+    ]
+    assert {row.prediction for row in predictions} == {0, 1}
+    assert [row.reason for row in spark.read.parquet(f"{tmp_path}/quarantine/*").collect()] == ["field_count"]
+
+
+def test_the_steps_run_on_their_own_too(spark, tmp_path, capsys):
+    clicks = made_up.clicks(300)
+    made_up.write_csv(tmp_path / "csv" / "delivered_on=2024-03-01" / "clicks.csv", clicks)
+    tables = locations(tmp_path, "csv staged train")
+    main(["stage", *tables[:2], "--output-files=1"])
+    main(["prepare-initial", *tables, f"--test={tmp_path}/test", "--test-size=20", "--output-files=1"])
+    main(["prepare-daily", *tables, "--previous-size=100", "--added-size=50", "--output-files=1"])
+    main(["stage-new", *locations(tmp_path, "csv checkpoint"), f"--staged={tmp_path}/watched", "--once"])
+    main(["extend", tables[0], f"--train={tmp_path}/growing"])
+    main(["refit", *locations(tmp_path, "train test history models"), "--replicates=5"])
+    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("staged", "watched", "train", "test")]
+    assert sizes == [len(clicks), len(clicks), 150, 20]
+    added, run = map(json.loads, capsys.readouterr().out.splitlines())
+    assert added == ["2024-03-01"] and run["accepted"]

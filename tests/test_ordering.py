@@ -33,7 +33,7 @@ def test_row_numbers_follow_the_time_order(spark, odd_tables, any_route):
     assert_same_rows(numbered, [(number, *click) for number, click in enumerate(ORDERED, 1)])
 
 
-def test_a_flood_of_equal_rows_is_sorted_by_many_tasks(spark, large_scale_route):
+def test_a_flood_of_equal_rows_is_sorted_by_many_tasks(spark):
     copies = spark.range(0, 4000, numPartitions=16).select(F.lit(1).alias("value"))
     assert largest_partition(in_slices(copies, ["value"])) <= 1000
 

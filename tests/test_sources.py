@@ -101,10 +101,10 @@ def as_consumed(records):
 
 def test_kafka_records_carry_the_bare_line_as_their_value(spark):
     replayed = KafkaTopic("input", REPLAYED_SCHEMA)
-    row = ("clicks.csv", 7, 0, b"1,2,\xff")
+    row = ("clicks.csv", 7, 0, 2, 41, made_up.START, b"1,2,\xff")
     records = as_consumed(replayed.to_records(small_table(spark, [row], REPLAYED_SCHEMA)))
     assert_same_rows(replayed.from_records(records), [row])
-    assert_same_rows(KafkaTopic("input", MESSAGE_SCHEMA).from_records(records), [(2, 41, made_up.START, row[-1])])
+    assert_same_rows(KafkaTopic("input", MESSAGE_SCHEMA).from_records(records), [row[3:]])
 
 
 def test_kafka_predictions_are_json(spark):

@@ -153,4 +153,4 @@ def test_a_replay_sends_the_last_short_chunk_too(spark, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic", replay.REPLAYED_SCHEMA)
     replay.replay_files(spark, f"{tmp_path}/clicks.csv", topic, chunk_lines=3)
     expected = [(1, 0, b"header"), (2, 0, b""), (3, 0, b"a b"), (4, 1, b"last")]
-    assert_same_rows(topic.read(spark), [("clicks.csv", *message) for message in expected])
+    assert_same_rows(topic.read(spark).select("line_no", "chunk_no", "payload"), expected)
