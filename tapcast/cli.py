@@ -128,13 +128,16 @@ def send(spark: SparkSession, args: Namespace) -> None:
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Score a topic with the published model."""
+    """Score a topic with the published model, and switch to each new release between batches."""
+    registry = ModelRegistry(spark, args.models)
+    # Without a model the service should fail now, not at its first message.
+    registry.current()
     answer, schema = scoring.score_clicks, scoring.PREDICTION_SCHEMA
     if args.per_poll:
         answer, schema = scoring.score_whole_polls, scoring.POLL_MESSAGE_SCHEMA
     service = scoring.start_service(
         _topic(args.source, MESSAGE_SCHEMA, args).read_stream(spark),
-        partial(answer, model=ModelRegistry(spark, args.models).current()),
+        lambda decoded: answer(decoded, registry.current()),
         _topic(args.sink, schema, args),
         args.checkpoint,
         PartedTable(spark, args.quarantine, scoring.QUARANTINE_SCHEMA),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -27,29 +28,33 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return load_forest(table) if "nodes" in table.columns else current_version(table)
 
 
-@dataclass(frozen=True)
 class ModelRegistry:
     """The released models, one folder each. The latest complete one is in service."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._load = lru_cache(maxsize=1)(lambda release: load_model(spark, f"{path}/{release}"))
 
     def releases(self) -> list[str]:
         """Names of the form <version>-<run id>, oldest first."""
-        listed = (entry.name for entry in files.entries(self.spark, self.path))
-        return [name for name in listed if files.is_complete(self.spark, f"{self.path}/{name}")]
+        return sorted(self._newest_first())
 
     def has_published(self, run_id: str) -> bool:
-        return any(name.partition("-")[2] == run_id for name in self.releases())
+        return any(name.partition("-")[2] == run_id for name in self._newest_first())
 
     def publish(self, model: Model, run_id: str) -> None:
         """Put a run's model in service, unless it was published before."""
         if not self.has_published(run_id):
-            version = 1 + max((int(name.partition("-")[0]) for name in self.releases()), default=0)
-            save_model(self.spark, model, f"{self.path}/{version:08d}-{run_id}", version)
+            version = 1 + int(next(self._newest_first(), "0").partition("-")[0])
+            save_model(self._spark, model, f"{self._path}/{version:08d}-{run_id}", version)
 
     def current(self) -> Model:
-        releases = self.releases()
-        if not releases:
-            raise LookupError(f"no model has been published to {self.path}")
-        return load_model(self.spark, f"{self.path}/{releases[-1]}")
+        """The model in service. It is loaded once per release, so a scorer can ask before every batch."""
+        release = next(self._newest_first(), None)
+        if release is None:
+            raise LookupError(f"no model has been published to {self._path}")
+        return self._load(release)
+
+    def _newest_first(self) -> Iterator[str]:
+        listed = (entry.name for entry in reversed(files.entries(self._spark, self._path)))
+        return (name for name in listed if files.is_complete(self._spark, f"{self._path}/{name}"))

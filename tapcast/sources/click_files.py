@@ -1,7 +1,7 @@
 """Labelled click files: CSV with a header line and eight cells that bind by position.
 
-Header names are ignored, blank lines are skipped and extra cells are dropped. A cell that is
-missing or unreadable becomes null, and the rest of its line is kept.
+Blank lines are skipped, and so is the first other line, whatever names it holds. Extra cells are
+dropped. A cell that is missing or unreadable becomes null, and the rest of its line is kept.
 """
 
 from __future__ import annotations
