@@ -42,7 +42,7 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
     """Sort with one shuffle, nulls first, and add each row's `_slice` and its `_position` there, both from 0.
 
     Spark reads `rows` twice, first to choose the slices, and chooses them anew for every action.
@@ -51,7 +51,7 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Such slices compress to nothing; fixing their number keeps adaptive execution from joining them again.
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(settings.shuffle_tasks(rows.sparkSession), *order, "_origin")
+        .repartitionByRange(slices or settings.shuffle_tasks(rows.sparkSession), *order, "_origin")
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,
@@ -61,13 +61,13 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def with_row_number(rows: DataFrame, order: Sequence[str], name: str = "row_num") -> DataFrame:
-    """Number all rows from 1 in ascending order, nulls first. Equal rows get consecutive numbers."""
-    sliced = materialize(in_slices(rows, order))
+def with_row_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Put `row_num` in front: from 1 in ascending order, nulls first. Equal rows get consecutive numbers."""
+    sliced = materialize(in_slices(rows, order, settings.tasks_for(rows.sparkSession, rows.count())))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[_slice]")
-    return sliced.select((start + F.col("_position")).alias(name), *rows.columns)
+    return sliced.select((start + F.col("_position")).alias("row_num"), *rows.columns)
 
 
 def with_preceding(rows: DataFrame, groups: Sequence[str], order: Sequence[str], **running: Running) -> DataFrame:

@@ -22,3 +22,8 @@ def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts out with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of shuffle tasks, lowered to that of the cores where there are too few rows to fill more."""
+    return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, rows // hot_key_rows(spark)))
