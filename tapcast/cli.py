@@ -60,7 +60,7 @@ _OPTIONS = {
     "test-size": {"type": size, "default": TEST_SHARE, "help": "rows or share of rows (default %(default)s)"},
     "previous-size": {"type": size, "default": TRAIN_SHARE, "help": "rows or share of rows (default %(default)s)"},
     "added-size": {"type": size, "default": GAP_SHARE, "help": "rows or share of rows (default %(default)s)"},
-    "output-files": {"type": int, "help": "files per table (default 12, more for large inputs)"},
+    "output-files": {"type": int, "help": "files per table (default 12, or one per task for large inputs)"},
     "learner": {"choices": list(LEARNERS), "default": release.Recipe.learner},
     "experiment": {"default": release.Recipe.experiment, "help": "series of runs to compete in"},
     "replicates": {"type": int, "default": release.Recipe.replicates, "help": "bootstrap resamples"},
@@ -181,7 +181,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         args.run(spark, args)
 
 
-def _output_files(spark: SparkSession, args: Namespace) -> int:
+def _output_files(spark: SparkSession, args: Namespace) -> int | None:
     return args.output_files or output_files_for(spark, args.csv)
 
 

@@ -101,12 +101,12 @@ def fit_forest(train: Examples, trees: int = TREES, max_depth: int = MAX_DEPTH,
 
 
 def _training_vectors(train: Examples) -> DataFrame:
-    """The `features` and `label` that Spark ML expects, in tasks of even size.
+    """The `features` and `label` that Spark ML expects, in tasks of even size that fill all cores in every wave.
 
     Bootstrap draws go by a row's position. Sorting gives a retried task the same rows in the same places.
     """
     cores = train.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(train.size / _ROWS_PER_FITTING_TASK))
+    tasks = cores * math.ceil(train.size / (cores * _ROWS_PER_FITTING_TASK))
     rows = train.rows.select(*FEATURES, LABEL).repartition(tasks).sortWithinPartitions(*FEATURES, LABEL)
     features = array_to_vector(F.array(*FEATURES).cast("array<double>"))
     return rows.select(features.alias("features"), F.col(LABEL).cast("double").alias("label"))

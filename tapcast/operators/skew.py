@@ -36,7 +36,9 @@ class HotKeys:
         tasks, never_split = settings.shuffle_tasks(rows.sparkSession), settings.hot_key_rows(rows.sparkSession)
         rate = min(1.0, _PROBES_PER_HOT_KEY / never_split)
         probes = rows.select(F.xxhash64(*keys).alias("key")).sample(rate, seed=0)
-        sizes = dict(probes.rollup("key").count().orderBy(F.desc("count"), "key").limit(tasks + 1).collect())
+        # The rollup adds the number of all probes under the null key.
+        large = probes.rollup("key").count().where(F.col("count") > never_split * rate)
+        sizes = dict(large.orderBy(F.desc("count"), "key").limit(tasks + 1).collect())
         fair_share = max(never_split * rate, sizes.pop(None, 0) / tasks)
         return cls(keys, {key: math.ceil(size / fair_share) for key, size in sizes.items() if size > fair_share})
 

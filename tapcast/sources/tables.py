@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ from tapcast.schema import CLICK_COLUMNS, TABLE_SCHEMAS
 from tapcast.sources import files
 
 OUTPUT_FILES = 12
-_BYTES_PER_FILE = 256 << 20
+_BYTES_PER_FILE = 128 << 20
 _WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -54,9 +53,9 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def output_files_for(spark: SparkSession, source: str) -> int:
-    """The usual number of output files, raised for large inputs so that no writing task grows with them."""
-    return max(OUTPUT_FILES, math.ceil(files.size_bytes(spark, source) / _BYTES_PER_FILE))
+def output_files_for(spark: SparkSession, source: str) -> int | None:
+    """The usual number of output files, or None for an input so large that it is best written without a shuffle."""
+    return OUTPUT_FILES if files.size_bytes(spark, source) <= OUTPUT_FILES * _BYTES_PER_FILE else None
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -37,7 +37,7 @@ def test_first_tables_count_over_everything_and_the_daily_one_over_its_sample(sp
 
     prepare_initial(spark, csv, staged, train, test, train=150, gap=60, test=24, output_files=2)
     assert_same_rows(spark.read.parquet(train), featured(ordered)[:150])
-    prepare_daily(spark, csv, staged, train, previous=150, added=60, output_files=2)
+    prepare_daily(spark, csv, staged, train, previous=150, added=60, output_files=None)
     assert_same_rows(spark.read.parquet(train), featured(ordered[:210]))
     assert_same_rows(spark.read.parquet(test), featured(ordered)[210:234])
 

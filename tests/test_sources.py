@@ -11,10 +11,11 @@ from tapcast.sources.archive import restore_click_files, restore_text_files
 from tapcast.sources.click_files import read_click_files
 from tapcast.sources.incremental import KeyedTable, PartedTable, batch_name
 from tapcast.sources.scratch import materialize, tidy_afterwards
-from tapcast.sources.tables import load, small_table
+from tapcast.sources.tables import load, load_stream, replace_table, small_table
 from tapcast.sources.text_files import read_lines
 from tapcast.sources.topics import FolderTopic, KafkaTopic
 from tapcast.streaming.replay import REPLAYED_SCHEMA
+from tapcast.streaming.runner import append_to_table
 from tapcast.streaming.scoring import PREDICTION_SCHEMA
 from tests import made_up
 from tests.support import assert_same_rows, assert_same_table, session_settings
@@ -60,6 +61,14 @@ def test_click_files_restored_in_pieces_hold_the_same_clicks(spark, odd_tables,
     assert_same_table(restored(101), restored(10_000))
 
 
+def test_a_table_of_many_files_can_be_streamed_in_place(spark, odd_tables, tmp_path):
+    messages = load(spark, odd_tables, "click_messages")
+    replace_table(messages, f"{tmp_path}/click_messages.parquet", output_files=3)
+    stream = load_stream(spark, str(tmp_path), "click_messages")
+    append_to_table(stream, f"{tmp_path}/copy", f"{tmp_path}/checkpoint").awaitTermination()
+    assert_same_table(spark.read.parquet(f"{tmp_path}/copy"), messages)
+
+
 def test_a_part_counts_once_and_only_when_complete(spark, tmp_path):
     table = PartedTable(spark, str(tmp_path), "value int")
     assert table.read().isEmpty()
