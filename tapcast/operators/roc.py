@@ -52,7 +52,7 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], group_number: Column | Non
     A tie is then won once and lost once, and the wins follow from the positions alone.
     `scored` is read twice, so store it first if it is costly to compute.
 
-    `group_number` makes the sort several times faster. It has to differ between groups and lie within ±2^35.
+    `group_number` nearly halves the time of the sort. It has to differ between groups and fit in 35 bits.
     """
     side = F.expr(f"explode(if({LABEL} = 1, array(-1, 1), array(0))) AS side")
     entries, order = scored.select(*groups, "score", side), [*groups, "score", "side"]

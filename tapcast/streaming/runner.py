@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapcast.sources.incremental import batch_name
 from tapcast.sources.scratch import tidy_afterwards
 
 
@@ -30,6 +31,12 @@ def for_each_batch(
     return _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(handle_tidily).start()
 
 
+def output_name(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch's output: the same after a restart, but different under another checkpoint."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{batch_name(batch_id)}-{query_id}"
+
+
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append every row to a Parquet table exactly once, through the commit log of Spark's file sink."""
     return _writer(stream, checkpoint, interval).format("parquet").start(path)

@@ -22,10 +22,10 @@ from tapcast.operators.messages import decode, malformed, well_formed
 from tapcast.operators.ordering import with_row_number
 from tapcast.operators.skew import broadcast_if_small, look_up
 from tapcast.schema import COUNTS, MESSAGE_ID_SCHEMA
-from tapcast.sources.incremental import PartedTable, batch_name
+from tapcast.sources.incremental import PartedTable
 from tapcast.sources.scratch import cached, materialize
 from tapcast.sources.topics import Topic
-from tapcast.streaming.runner import for_each_batch
+from tapcast.streaming.runner import for_each_batch, output_name
 
 POLL = ("poll_id",)
 POLL_MESSAGES = 30_000
@@ -69,11 +69,12 @@ def start_service(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        name = output_name(batch, batch_id)
         with cached(batch) as decoded:
             polled = polls(decoded, batch_id)
             if quarantine is not None:
-                quarantine.add(malformed(polled), batch_name(batch_id))
-            output.publish(answer(polled), batch_name(batch_id))
+                quarantine.add(malformed(polled), name)
+            output.publish(answer(polled), name)
 
     unreadable_bytes = F.when(F.col("reason").isNotNull(), F.col("payload"))
     return for_each_batch(decode(messages).withColumn("payload", unreadable_bytes), handle, checkpoint, interval)

@@ -177,8 +177,8 @@ def _click_file_lines() -> list[tuple]:
 
 def _replay_file_lines() -> list[tuple]:
     lines = message_lines(300, seed=6)
-    padded = [f"{pad}{line}{pad}" for pad, line in zip([" ", "\t", "\r", "\xa0", "　 "], lines)]
-    contents = {"large.csv": [*ODD_MESSAGE_LINES, *lines, ""], "small é.csv": ["﻿a \r b", *padded]}
+    padded = [f"{pad}{line}{pad}" for pad, line in zip([" ", "\t", "\r", "\xa0", "\u3000 "], lines)]
+    contents = {"large.csv": [*ODD_MESSAGE_LINES, *lines, ""], "small é.csv": ["\ufeffa \r b", *padded]}
     return [(name, number, text) for name, texts in contents.items() for number, text in enumerate(texts, 1)]
 
 

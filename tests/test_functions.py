@@ -1,3 +1,5 @@
+"""Column expressions. The unreadable cells are made up for the tests."""
+
 from __future__ import annotations
 
 import math
@@ -54,7 +56,7 @@ def test_times_are_real_and_written_in_full(spark):
 
 
 def test_only_outer_white_space_is_stripped(spark):
-    texts = ["\t a \xa0b　\r", " ", "", "​a"]
+    texts = ["\t a \xa0b\u3000\r", " ", "", "\u200ba"]
     assert applied(spark, texts, "string", strip_white_space(F.col("value"))) == {text: text.strip() for text in texts}
 
 

@@ -101,6 +101,16 @@ def test_the_service_loses_and_repeats_nothing_wherever_it_stops(spark, odd_tabl
     assert_same_table(quarantine.read(), run_sql(odd_tables, messages.QUARANTINE_CLICK_MESSAGES_SQL))
 
 
+def test_two_services_can_publish_to_one_topic(spark, tmp_path):
+    output = FolderTopic(f"{tmp_path}/output", "topic_offset bigint")
+    for offset in (1, 2):
+        source = FolderTopic(f"{tmp_path}/input-{offset}", MESSAGE_SCHEMA)
+        source.publish(small_table(spark, [(0, offset, made_up.START, b"")], MESSAGE_SCHEMA), "only")
+        stream, checkpoint = source.read_stream(spark), f"{tmp_path}/checkpoint-{offset}"
+        scoring.start_service(stream, lambda decoded: decoded, output, checkpoint).awaitTermination()
+    assert_same_rows(output.read(spark), [(1,), (2,)])
+
+
 def test_a_running_service_cuts_arrivals_into_polls_with_counts_of_their_own(spark, tmp_path):
     def arrivals(offsets):
         line = b"1,7,1,1,1,1,2024-03-05 10:00:00"
