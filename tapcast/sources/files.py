@@ -20,6 +20,12 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and its absolute path."""
+    system, path = resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = resolve(spark, location)
     return system.exists(path)
@@ -32,8 +38,7 @@ def is_complete(spark: SparkSession, table: str) -> bool:
 
 def require_separate(spark: SparkSession, *locations: str) -> None:
     """Refuse locations of which one is or holds another: replacing a table there would destroy the other."""
-    resolved = (resolve(spark, location) for location in locations)
-    folders = [system.makeQualified(path).toString().rstrip("/") + "/" for system, path in resolved]
+    folders = [qualified(spark, location).rstrip("/") + "/" for location in locations]
     for outer, inner in permutations(folders, 2):
         if inner.startswith(outer):
             raise ValueError(f"the locations {outer} and {inner} overlap")

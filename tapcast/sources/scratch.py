@@ -25,18 +25,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/tapcast/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_folder` that an enclosing `tidy_afterwards` removes."""
+    path = new_folder(spark, purpose)
+    _to_tidy.get([]).append(path)
+    return path
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute the rows once, store them in the shared folder and continue from the stored copy."""
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    _to_tidy.get([]).append(path)
+    path = intermediate_folder(spark, "step")
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def tidy_afterwards(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the tables that `materialize` made within it, and nothing else."""
+    """At the end of the block, remove the intermediate folders that were made within it, and nothing else."""
     made: list[str] = []
     token = _to_tidy.set(made)
     try:
