@@ -3,11 +3,3 @@
 The operators take a DataFrame with an integer `doc_id` and a `text`. A null text counts as empty.
 Other columns are ignored or handed on untouched, whatever their names.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need no copy of this package. For that it must import
-# functions and classes by name, never a module of the package as a whole.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

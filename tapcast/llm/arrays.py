@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -48,6 +49,18 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
+def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the integers between consecutive bounds. Unsigned 64-bit sums wrap around."""
+    return np.diff(np.insert(np.cumsum(values), 0, 0)[bounds])
+
+
+def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each different key, in ascending order: one place where it occurs, and the sum of its values."""
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    return order[starts], np.add.reduceat(values.take(order, axis=0), starts, dtype=np.int64)
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each wanted value in a sorted array, and whether it is there."""
     if not len(ordered):
@@ -86,7 +99,8 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of an array between consecutive offsets, each as one binary value."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer((offsets * row_bytes).astype(np.int32)), pa.py_buffer(values.ravel())]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

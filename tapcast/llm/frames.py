@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapcast import settings
+from tapcast.llm.shipping import ship_package
 from tapcast.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,7 +23,8 @@ def text_digest() -> Column:
 
 
 def as_bytes(docs: DataFrame, *more: Column) -> DataFrame:
-    """(doc_id, text, *more), with the text as UTF-8 bytes that are never null."""
+    """Get documents ready for Python tasks: (doc_id, text, *more), with the text as UTF-8 bytes, never null."""
+    ship_package(docs.sparkSession)
     return on_all_cores(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("text"), *more)
     )
@@ -43,6 +45,21 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if size < cores * _ROW_GROUP_BYTES and 0 < len(rows.inputFiles()) < tasks else rows
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Sort within tasks, so that a task that is repeated after a loss forms the same batches again."""
+    return texts.sortWithinPartitions(*texts.columns)
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share a `doc_id`, keep one with the greatest text. Texts are shuffled only if there are such."""
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    rows = docs.select("doc_id", text_or_empty().alias("text"), F.struct("*").alias("row"))
+    chosen = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(F.max_by("row", "text").alias("row"))
+    return rows.join(repeated, "doc_id", "anti").select("row.*").union(chosen.select("row.*"))
+
+
 def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

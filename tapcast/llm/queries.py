@@ -10,7 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapcast.functions.columns import evaluated_once
-from tapcast.llm import packing, pii, quality, token_files, warc
+from tapcast.llm import (
+    contamination,
+    jaccard,
+    language_model,
+    line_templates,
+    ngram_counts,
+    packing,
+    pii,
+    quality,
+    suffix_dedup,
+    token_files,
+    warc,
+)
 from tapcast.llm.tokens import vocabulary_file
 from tapcast.sources.scratch import intermediate_folder
 from tapcast.sources.tables import table_path
@@ -22,6 +34,22 @@ def load(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame
     return spark.read.parquet(table_path(tables, name))
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove every 50 bytes that an earlier document has too, and report what went and a digest of what stays."""
+    return suffix_dedup.remove_repeats(load(spark, tables), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def boilerplate_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines whose template recurs in ten different documents or more."""
+    return line_templates.remove_boilerplate(load(spark, tables)).drop("row")
+
+
 def harmonic_packing(spark: SparkSession, tables: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and report the place and checksum of every piece."""
     return piece_report(packing.pack_documents(load(spark, tables), vocabulary_file("byte_bpe_50k.json"), end_id=1))
@@ -38,6 +66,28 @@ def piece_report(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class")
 
 
+def kneser_ney_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Train a trigram model on nine tenths of the documents, and score all of them."""
+    docs = load(spark, tables)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    model = ngram_counts.train(docs.where(~held_out), intermediate_folder(spark, "language-model"))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Flag the documents that hold four fifths of the five-word shingles of a benchmark item."""
+    return contamination.flag_contaminated(load(spark, tables), load(spark, tables, "benchmark"))
+
+
 def arrow_token_files(spark: SparkSession, tables: str) -> DataFrame:
     """Write the documents' ids to Arrow files, and report each document as it is read back from them."""
     folder = intermediate_folder(spark, "tokens")
@@ -82,6 +132,11 @@ def warc_transactions(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return jaccard.similarity_components(load(spark, tables), jaccard.Similarity(words=3, percent=90))
+
+
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Count e-mail addresses, IP addresses, cards and phone numbers per document, and list the spans of all kinds."""
 

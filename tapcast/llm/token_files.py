@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tapcast import settings
 from tapcast.llm.arrays import binary_column, bounded_batches, list_column, offsets_of
 from tapcast.llm.frames import stored, text_or_empty
+from tapcast.llm.shipping import ship_package
 from tapcast.llm.task_files import claim_folder, create, open_file
 from tapcast.llm.tokens import Encoder, share_encoder
 from tapcast.sources import files
@@ -45,6 +46,7 @@ def write_token_files(
     their texts. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     folder = claim_folder(spark, folder)
     encoder = share_encoder(spark, vocabulary, end_id)
 
@@ -70,6 +72,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: `doc_id`, `start` (the ids before it), `n_tokens`, and `ids` as little-endian uint32."""
+    ship_package(spark)
     folder = files.qualified(spark, folder)
     manifest = read_table(spark, f"{folder}/_manifest", _MANIFEST_SCHEMA)
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tapcast.llm.arrays import BATCH_BYTES, bounded_batches
 from tapcast.llm.frames import on_all_cores, stored, text_or_empty
+from tapcast.llm.shipping import ship_package
 from tapcast.llm.task_files import claim_folder, create, open_file
 from tapcast.operators.skew import look_up
 
@@ -56,6 +57,7 @@ def write_archives(
     A null html is an empty payload, a missing url is `about:blank`, and a page without an id is always
     stored in full. Record ids derive from id, url and payload, so a repeated row repeats its records.
     """
+    ship_package(pages.sparkSession)
     folder = claim_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -81,6 +83,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     A block that is an HTTP message is split into `http_head` and `payload`; any other is all payload.
     A truncated or malformed file fails the job, with its name.
     """
+    ship_package(spark)
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
