@@ -164,7 +164,7 @@ class Reader:
         """The probability of each n-gram's last token, built up from the uniform distribution order by order."""
         model = self.model
         encoded = pa.array(grams.ids[:, -1]).dictionary_encode()
-        keys = gram_keys(encoded.dictionary.to_numpy()[:, None])
+        keys = mix(encoded.dictionary.to_numpy())
         endings = self._table("endings").look_up(keys % model.word_shards, keys)[0][:, 0]
         uniform = np.full(len(keys), 1 / (model.vocabulary + 1))
         chances = _interpolate(endings, np.array([model.unigram_context]), model.discounts[0], uniform)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapcast.llm.arrays import bounded_batches, sums_by_key
+from tapcast.llm.arrays import bounded_batches, mix, sums_by_key
 from tapcast.llm.frames import as_bytes, stored, task_count, total_bytes
 from tapcast.llm.hash_arrays import write_shard
 from tapcast.llm.language_model import FIRST_WORD, Model, Reader, gram_keys, make_mappable, save_model, tokens_of
@@ -137,7 +137,8 @@ def _store_grams(grams: Records, model: Model, shard: int) -> Iterator[Records]:
         contexts = contexts[~contexts.is_wide]
         write_shard(model.grams_folder, f"contexts{order}", shard, contexts.key, contexts.counts, _GRAM_KEY_BITS)
         grams = _add_up_grams(Records(ids=grams.ids[:, 1:], is_wide=grams.is_wide).replace(counts=1))
-    yield Records(key=gram_keys(grams.ids), counts=np.pad(grams.counts[:, None], ((0, 0), (0, 3)))).replace(kind=_ENDINGS)
+    endings = Records(key=mix(grams.ids[:, 0]), counts=np.pad(grams.counts[:, None], ((0, 0), (0, 3))))
+    yield endings.replace(kind=_ENDINGS)
 
 
 def _store_endings(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
