@@ -38,7 +38,8 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     starts, sizes = runs(transform[by_byte])
     # For each row: the row of its suffix extended backwards, and the nearest rows with the same byte.
     extended, previous, following = np.empty((3, size), np.int32)
-    extended[by_byte], previous[by_byte], following[by_byte] = np.arange(size), np.roll(by_byte, 1), np.roll(by_byte, -1)
+    extended[by_byte] = np.arange(size)
+    previous[by_byte], following[by_byte] = np.roll(by_byte, 1), np.roll(by_byte, -1)
     previous[by_byte[starts]], following[by_byte[starts + sizes - 1]] = -1, size
 
     shared = np.full(size + 1, limit, np.int32)

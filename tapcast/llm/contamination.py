@@ -165,11 +165,12 @@ class _Partition:
         starts = np.searchsorted(self._bands, bands)
         counts = np.searchsorted(self._bands, bands, "right") - starts
         for some in portions(counts, _CANDIDATES_AT_ONCE):
-            pairs = np.unique((np.repeat(texts[some], counts[some]) << 32) + self._items[ranges(starts[some], counts[some])])
+            items = self._items[ranges(starts[some], counts[some])]
+            pairs = np.unique((np.repeat(texts[some], counts[some]) << 32) + items)
             yield pairs >> 32, pairs & 0xFFFFFFFF
 
     def _matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows, numbered by their first stride, whose minimum under some function is an item's, and those bands."""
+        """The windows that share a band with an item, numbered by their first stride, and those bands."""
         strides = np.resize(hashes.astype(np.uint32), (-(-len(hashes) // self._stride) + 1, self._stride)).T.copy()
         permuted, windows, bands = np.empty_like(strides), [], []
         for function, multiplier in enumerate(self._multipliers):

@@ -21,8 +21,8 @@ def write_shard(folder: str, table: str, shard: int, keys: np.ndarray, counts: n
     different = np.empty((len(rows.dictionary), counts.shape[1]), np.int64)
     different[codes] = counts
     high, low = _split(keys, np.dtype(f"uint{key_bits - 32}"))
-    values = pa.DictionaryArray.from_arrays(codes, pa.FixedSizeListArray.from_arrays(different.ravel(), counts.shape[1]))
-    batch = pa.record_batch({"high": high, "low": low, "counts": values})
+    dictionary = pa.FixedSizeListArray.from_arrays(different.ravel(), counts.shape[1])
+    batch = pa.record_batch({"high": high, "low": low, "counts": pa.DictionaryArray.from_arrays(codes, dictionary)})
     with create(_path(folder, table, shard)) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
         writer.write_batch(batch)
 

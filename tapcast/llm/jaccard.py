@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapcast.functions.columns import evaluated_once
 from tapcast.llm.arrays import (
     bounded_batches,
     bytes_of,
@@ -45,6 +46,7 @@ from tapcast.operators.skew import look_up
 _TOKENS = Layout(token=np.uint64, doc=np.int64, frequency=np.uint16)
 _UBIQUITOUS = np.iinfo(np.uint16).max
 _BYTES_PER_TASK = 6 << 20
+_POSTING_SCHEMA = "signature long, doc_id long, size long, reach long"
 _SET_SCHEMA = "doc_id long, size long, tokens array<long>, frequencies array<int>, sum long, mixed_sum long"
 
 
@@ -189,14 +191,16 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
                 for doc_id, size, tokens, frequencies in sets
                 for signature, reach in similarity.signatures(int(size), tokens.tolist(), frequencies.tolist())
             ]
-            yield pa.record_batch(list(np.array(postings, np.int64).reshape(-1, 4).T), ["signature", "doc_id", "size", "reach"])
+            columns = np.array(postings, np.int64).reshape(-1, 4).T
+            yield pa.record_batch(list(columns), ["signature", "doc_id", "size", "reach"])
 
 
 def _link(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links, found with more pivots per signature in each pass."""
     signed = sets.select("doc_id", "size", "tokens", "frequencies")
-    postings = stored(signed.mapInArrow(partial(_sign, similarity), "signature long, doc_id long, size long, reach long"))
-    components, members, quota = copies.toDF("doc_id", "component_id"), postings.withColumn("component_id", F.col("doc_id")), 1
+    postings = stored(signed.mapInArrow(partial(_sign, similarity), _POSTING_SCHEMA))
+    members = postings.withColumn("component_id", F.col("doc_id"))
+    components, quota = copies.toDF("doc_id", "component_id"), 1
     while not (members := stored(_with_pivots(members, quota, similarity))).isEmpty():
         links = _verified(_candidates(members, similarity), sets, similarity)
         components = connected_components(links.union(components))
@@ -253,5 +257,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     # The pivot's set comes last: a pivot with many partners then shows as skewed bytes, which Spark splits.
     both = pairs.join(sets, "doc_id").join(sets.toDF("pivot", "pivot_size", "pivot_tokens"), "pivot")
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
-    measured = both.select("doc_id", "pivot", "size", "pivot_size", F.explode(F.array(overlap)).alias("overlap"))
-    return measured.where(similarity.is_met(F.col("overlap"), F.col("size") + F.col("pivot_size"))).select("doc_id", "pivot")
+    is_link = similarity.is_met(F.col("overlap"), F.col("size") + F.col("pivot_size"))
+    return both.select("*", evaluated_once(overlap.alias("overlap"))).where(is_link).select("doc_id", "pivot")

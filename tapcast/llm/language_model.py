@@ -36,6 +36,7 @@ from tapcast.sources.tables import read_table, small_table
 UNKNOWN, START, FIRST_WORD = range(3)
 _END_HASH = np.uint64(0)
 _ADDED_COUNT = 0.1
+_SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     for folder in (model.words_folder, model.grams_folder):
         make_mappable(docs.sparkSession, folder)
-    scored = as_bytes(docs).mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    scored = as_bytes(docs).mapInArrow(score, _SCORE_SCHEMA)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -134,13 +135,14 @@ class Reader:
         self._tables: dict[str, MappedTable] = {}
 
     def grams(self, texts: pa.Array) -> tuple[Records, np.ndarray]:
-        """For each token its `count`, the `ids` of the n-gram that ends in it and the `lead_count` of the one before."""
+        """Each token's `count`, the `ids` of the n-gram that it ends, and the `lead_count` of the token before."""
         hashes, bounds = tokens_of(texts)
         encoded = pa.array(hashes).dictionary_encode()
         different, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         shards = different % self.model.word_shards
         counts, places = self._table("words").look_up(shards, different)
-        numbers = np.where(counts[:, 0] > 0, FIRST_WORD + places * self.model.word_shards + shards.view(np.int64), UNKNOWN)
+        numbers = FIRST_WORD + places * self.model.word_shards + shards.view(np.int64)
+        numbers[counts[:, 0] == 0] = UNKNOWN
         counts = counts[:, 0].take(codes)
 
         ids = np.empty((len(hashes), self.model.order), np.min_scalar_type(self.model.id_limit))
@@ -176,7 +178,8 @@ class Reader:
         for order in range(2, model.order + 1):
             keys, contexts = gram_keys(grams.ids[:, -order:-1]), np.empty((len(grams), 4), np.int64)
             contexts[narrow] = self._table(f"contexts{order}", 4).look_up(shard[narrow], keys[narrow])[0]
-            contexts[wide] = self._table("wide", 4).look_up(first_shard[wide] + keys[wide] % model.shards_per_pass, keys[wide])[0]
+            wide_shard = first_shard[wide] + keys[wide] % model.shards_per_pass
+            contexts[wide] = self._table("wide", 4).look_up(wide_shard, keys[wide])[0]
             counts = self._table(f"grams{order}").look_up(shard, gram_keys(grams.ids[:, -order:]))[0][:, 0]
             chances = _interpolate(counts, contexts, model.discounts[order - 1], chances)
         return chances

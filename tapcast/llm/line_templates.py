@@ -56,7 +56,11 @@ class Tree:
 
 
 class Boilerplate(NamedTuple):
-    """`templates`: (template_id, template, documents, first_doc_id). `lines`: (doc_id, digest, line_no, first_doc_id)."""
+    """What `find_boilerplate` found.
+
+    `templates` has (template_id, template, documents, first_doc_id), and `lines` has (doc_id, digest,
+    line_no, first_doc_id), with lines numbered from 0.
+    """
 
     templates: DataFrame
     lines: DataFrame
@@ -71,7 +75,7 @@ def find_boilerplate(docs: DataFrame, tree: Tree = Tree()) -> Boilerplate:
 
     different = lines.groupBy("line").agg(F.count_distinct("digest").alias("weight"), F.min("text").alias("text"))
     parsed = stored(_generalised(stored(different), tree).withColumn("template_id", F.xxhash64("template")))
-    lines = stored(look_up(lines.drop("text"), parsed.drop("template"), ["line"]).where("template_id IS NOT NULL"))
+    lines = stored(look_up(lines.drop("text"), parsed.drop("template"), ["line"]).dropna(subset="template_id"))
     recurring = stored(
         lines.groupBy("template_id")
         .agg(F.count_distinct("digest").alias("documents"), F.min("doc_id").alias("first_doc_id"))
@@ -159,7 +163,8 @@ def _generalised(lines: DataFrame, tree: Tree) -> DataFrame:
     def ask(block: pa.Table) -> pa.Table:
         parsed = _parse(*bytes_of(block["text"].combine_chunks()), tree)
         keys = parsed.keys[parsed.is_plain]
-        firsts, counts = sums_by_key(keys, np.repeat(block["weight"].to_numpy(), np.diff(parsed.bounds))[parsed.is_plain])
+        weights = np.repeat(block["weight"].to_numpy(), np.diff(parsed.bounds))
+        firsts, counts = sums_by_key(keys, weights[parsed.is_plain])
         asked = Records(key=keys[firsts], count=counts).replace(block=block["bucket"][0].as_py())
         return pa.table(_COUNTS.deal(asked, asked.key % blocks))
 
@@ -190,7 +195,7 @@ def _templates(block: pa.Table, answers: pa.Table, tree: Tree) -> pa.Table:
     def template(line: int) -> str:
         own = counts[parsed.bounds[line] : parsed.bounds[line + 1]]
         is_constant = 3 * own > 2 * np.sort(own)[-needed[line]]
-        tokens = texts[line].as_py().split()
-        return b" ".join(token if stays else FIELD for token, stays in zip(tokens, is_constant)).decode(errors="replace")
+        tokens = [token if stays else FIELD for token, stays in zip(texts[line].as_py().split(), is_constant)]
+        return b" ".join(tokens).decode(errors="replace")
 
     return pa.table({"line": block["line"].take(lines), "template": pa.array(map(template, lines), pa.string())})

@@ -29,6 +29,8 @@ _WORD_COUNTS = Layout(key=np.uint64, counts=(np.int64, (1,)))
 # Partial sums: for a wide context, for the endings of a token or, under an order, how many counts are 1 to 4.
 _SUMS = Layout(key=np.uint64, kind=np.uint8, counts=(np.int64, (4,)))
 _WIDE_CONTEXT, _ENDINGS = 0, 1
+# Under kind 0 the sums for the empty context, and under each order how many counts are 1 to 4.
+_SUMMARY_SCHEMA = "kind long, counts array<long>"
 
 _BYTES_PER_WORD_SHARD = 32 << 20
 _TOKENS_PER_SHARD = 1_000_000
@@ -55,7 +57,7 @@ def train(docs: DataFrame, folder: str, order: int = 3, passes: int = 4) -> Mode
     model = _with_vocabulary(texts, model)
     make_mappable(spark, model.words_folder)
     sums = reduce(DataFrame.union, [stored(_count_pass(texts, model, number)) for number in range(passes)])
-    summaries = _SUMS.regroup(sums, word_shards).mapInArrow(partial(_store_endings, model), "kind long, counts array<long>")
+    summaries = _SUMS.regroup(sums, word_shards).mapInArrow(partial(_store_endings, model), _SUMMARY_SCHEMA)
     totals = dict(summaries.groupBy("kind").agg(F.array(*[F.sum(F.col("counts")[n]) for n in range(4)])).collect())
     discounts = [estimate_discounts(totals[length]) for length in range(1, order + 1)]
     model = replace(model, unigram_context=totals[0], discounts=discounts)
@@ -130,9 +132,10 @@ def _count_pass(texts: DataFrame, model: Model, number: int) -> DataFrame:
 def _store_grams(grams: Records, model: Model, shard: int) -> Iterator[Records]:
     """Write one shard of every order, from the highest down, and yield the sums that other shards add to."""
     for order in range(model.order, 1, -1):
-        write_shard(model.grams_folder, f"grams{order}", shard, gram_keys(grams.ids), grams.counts[:, None], _GRAM_KEY_BITS)
-        yield Records(key=np.uint64([order]), kind=np.array([order]), counts=_times(grams.counts)[None])
-        contexts = _add_up(Records(key=gram_keys(grams.ids[:, :-1]), is_wide=grams.is_wide, counts=_by_size(grams.counts)))
+        counts = grams.counts
+        write_shard(model.grams_folder, f"grams{order}", shard, gram_keys(grams.ids), counts[:, None], _GRAM_KEY_BITS)
+        yield Records(key=np.uint64([order]), kind=np.array([order]), counts=_times(counts)[None])
+        contexts = _add_up(Records(key=gram_keys(grams.ids[:, :-1]), is_wide=grams.is_wide, counts=_by_size(counts)))
         yield contexts[contexts.is_wide].replace(kind=_WIDE_CONTEXT)
         contexts = contexts[~contexts.is_wide]
         write_shard(model.grams_folder, f"contexts{order}", shard, contexts.key, contexts.counts, _GRAM_KEY_BITS)
@@ -142,7 +145,7 @@ def _store_grams(grams: Records, model: Model, shard: int) -> Iterator[Records]:
 
 
 def _store_endings(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write one shard of the endings, and yield its part of the unigram context (0) and of each order's counts of counts."""
+    """Write one shard of the endings, and yield its part of the model's summary."""
     sums = _SUMS.gather(batches, _add_up)
     endings, orders = sums[sums.kind == _ENDINGS], sums[sums.kind > _ENDINGS]
     write_shard(model.grams_folder, "endings", TaskContext.get().partitionId(), endings.key, endings.counts[:, :1])
@@ -159,8 +162,10 @@ def _times(counts: np.ndarray) -> np.ndarray:
 
 
 def _add_up(records: Records, keys: np.ndarray | None = None) -> Records:
+    """One record per key, in ascending order of the keys, with the sum of the counts."""
     firsts, counts = sums_by_key(records.key if keys is None else keys, records.counts)
-    return Records(**{name: column.take(firsts, axis=0) for name, column in vars(records).items() if name != "counts"}, counts=counts)
+    others = {name: column.take(firsts, axis=0) for name, column in vars(records).items() if name != "counts"}
+    return Records(**others, counts=counts)
 
 
 def _add_up_grams(grams: Records) -> Records:

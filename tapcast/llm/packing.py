@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -114,12 +114,15 @@ def pack_documents(
     schema = to_arrow_schema(StructType.fromDDL(SEQUENCE_SCHEMA))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = enumerate(harmonic.pack(_encoded(batches, encoder.value)), TaskContext.get().partitionId() << 32)
-        rows = (_row(number, size_class, pieces, harmonic.capacity, pad_id) for number, (size_class, pieces) in sequences)
+        if (first := next(batches, None)) is None:
+            return
+        sequences = harmonic.pack(_encoded(chain([first], batches), encoder.value))
+        numbered = enumerate(sequences, first["worker"][0].as_py() << 32)
+        rows = (_row(number, *sequence, harmonic.capacity, pad_id) for number, sequence in numbered)
         while batch := list(islice(rows, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch, schema)
 
-    return as_bytes(docs).mapInArrow(pack, SEQUENCE_SCHEMA)
+    return as_bytes(docs).withColumn("worker", F.spark_partition_id()).mapInArrow(pack, SEQUENCE_SCHEMA)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[Piece]:

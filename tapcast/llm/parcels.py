@@ -65,7 +65,8 @@ class Layout:
         held = Records(**{name: np.empty(0, kind) for name, kind in self._types.items()})
         fresh: list[Records] = []
         for batch in batches:
-            fresh.append(Records(**{name: np.frombuffer(bytes_of(batch[name])[0], kind) for name, kind in self._types.items()}))
+            columns = {name: np.frombuffer(bytes_of(batch[name])[0], kind) for name, kind in self._types.items()}
+            fresh.append(Records(**columns))
             if combine and sum(map(len, fresh)) > max(_COMBINE_AT, len(held)):
                 held, fresh = combine(held.followed_by(*fresh)), []
         held, fresh = held.followed_by(*fresh), []

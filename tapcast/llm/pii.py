@@ -41,8 +41,9 @@ def passes_luhn(number: Column) -> Column:
 def passes_mod_97(account: Column) -> Column:
     """The IBAN check: with its first four characters moved to the end and letters as 10 to 35, the remainder is 1."""
     moved = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
-    values = F.transform(F.regexp_extract_all(moved, F.lit("[0-9A-Z]"), 0), lambda sign: F.conv(sign, 36, 10).cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97) == 1
+    signs = F.regexp_extract_all(moved, F.lit("[0-9A-Z]"), 0)
+    number = F.array_join(F.transform(signs, lambda sign: F.conv(sign, 36, 10)), "")
+    return F.aggregate(_digits(number), F.lit(0), lambda rest, digit: (10 * rest + digit) % 97) == 1
 
 
 def _is_address(match: Column) -> Column:
@@ -79,12 +80,15 @@ RECOGNIZERS = (
         0.9,
         ("contact", "email", "mail", "mailto"),
     ),
-    Recognizer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address, 0.7, ("address", "client", "host", "ip")),
+    Recognizer(
+        "ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address, 0.7, ("address", "client", "host", "ip")
+    ),
     Recognizer("card", r"[0-9](?:[ -]?[0-9]){11,}+", _is_card, 0.8, ("amex", "card", "credit", "mastercard", "visa")),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, ("call", "fax", "mobile", "phone", "tel")),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: [0-9]{1,3})?)\b",
+        r"[A-Z](?<!\w.)[A-Z][0-9]{2}"
+        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: [0-9]{1,3})?)\b",
         _is_iban,
         0.8,
         ("account", "bank", "iban", "transfer"),
@@ -96,11 +100,15 @@ RECOGNIZERS = (
         0.35,
         ("social security", "ssn", "taxpayer"),
     ),
-    Recognizer("routing", r"[0-9](?<![\w.+-].)[0-9]{8}(?![\w-])", _is_routing_number, 0.25, ("aba", "routing", "transit")),
+    Recognizer(
+        "routing", r"[0-9](?<![\w.+-].)[0-9]{8}(?![\w-])", _is_routing_number, 0.25, ("aba", "routing", "transit")
+    ),
 )
 
 
-def personal_data_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
+def personal_data_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> Column:
     """An array of (start, end, kind, score), by start and then in the order of the recognizers.
 
     Places count code points from 0, and ends are exclusive. Each kind takes its leftmost matches that
@@ -112,7 +120,9 @@ def personal_data_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGN
     )
 
 
-def find_personal_data(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> DataFrame:
     """(doc_id, spans) for every input row, also a repeated one or one without an id; see `personal_data_spans`.
 
     A null or empty text has no spans.

@@ -158,7 +158,8 @@ def _words_in_repeated_windows() -> Column:
 
     def places_if_repeated(window: Column, rank: Column) -> Column:
         previous = windows[rank - 1]
-        here, there = ([key.bitwiseAND(place_mask).cast("int") + step for step in range(3)] for key in (window, previous))
+        places = [key.bitwiseAND(place_mask).cast("int") for key in (window, previous)]
+        here, there = ([place, place + 1, place + 2] for place in places)
         repeated = (rank > 0) & (window.bitwiseOR(place_mask) == previous.bitwiseOR(place_mask))
         for one, other in zip(here, there):
             repeated &= words[one] == words[other]

@@ -144,7 +144,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     found = pii.find_personal_data(load(spark, tables)).select("doc_id", evaluated_once(F.col("spans").alias("found")))
     return found.select(

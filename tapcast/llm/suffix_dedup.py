@@ -108,7 +108,9 @@ class _Anchoring:
     def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _joined(_STRETCHES.gather(batches))
         length = (found.windows + self.window - 1).astype(np.int32)
-        yield pa.record_batch({"doc_id": found.doc, "home": found.key.view(np.int64), "start": found.start, "length": length})
+        yield pa.record_batch(
+            {"doc_id": found.doc, "home": found.key.view(np.int64), "start": found.start, "length": length}
+        )
 
     def _to_documents(self, stretches: Records) -> pa.RecordBatch:
         return _STRETCHES.deal(stretches, mix(stretches.doc) % self.buckets)
@@ -122,7 +124,9 @@ class _Anchoring:
         # Each text has an even zone for the places where a whole window starts, and an odd one for the rest.
         lengths = np.diff(offsets)
         whole = np.maximum(lengths - self.window + 1, 0)
-        zones = np.repeat(np.arange(2 * len(lengths), dtype=np.int32), np.column_stack([whole, lengths - whole]).ravel())
+        zones = np.repeat(
+            np.arange(2 * len(lengths), dtype=np.int32), np.column_stack([whole, lengths - whole]).ravel()
+        )
         starts, sizes = runs(anchors, zones)
         inside = zones[starts] % 2 == 0
         starts, texts = starts[inside], zones[starts[inside]] // 2

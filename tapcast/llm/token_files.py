@@ -133,11 +133,12 @@ def _sequence_batches(texts: Iterator[pa.RecordBatch], encoder: Encoder, length:
 
 def _as_rows(ids: np.ndarray, documents: pa.Array, ends: np.ndarray, length: int) -> pa.RecordBatch:
     padding = (0, -len(ids) % length)
+    mask = np.pad(np.ones(len(ids), bool), padding)
     row_bounds = np.arange(0, len(ids) + length, length)
     return pa.record_batch(
         {
             "input_ids": pa.FixedSizeListArray.from_arrays(pa.array(np.pad(ids, padding)), length),
-            "attention_mask": pa.FixedSizeListArray.from_arrays(pa.array(np.pad(np.ones(len(ids), bool), padding)), length),
+            "attention_mask": pa.FixedSizeListArray.from_arrays(pa.array(mask), length),
             "documents": list_column(documents, np.searchsorted(ends, row_bounds, "right")),
         }
     )

@@ -36,6 +36,7 @@ RECORD_SCHEMA = (
 CAPTURE_TYPES = ("response", "revisit", "resource")
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RESPONSE_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _ILLEGAL_IN_URI = re.compile(r'[^\x21-\x7e]|[<>"]')
 _HOST_AND_PATH = re.compile(r"(?:[^/?#]*//(?:[^/?#@]*@)?([^/?#]*))?([^#]*)")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -128,9 +129,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .groupBy("capture_id")
         .agg(F.collect_list("record").alias("found"))
     )
-    found = F.array_sort(
-        F.coalesce("found", F.array()), lambda one, other: F.when(one["record_id"] < other["record_id"], -1).otherwise(1)
-    )
+    found = F.array_sort(F.coalesce("found", F.array()), _compare_ids)
     originals = unique.where(kind == "response").toDF("original_id", "original")
     # Captures that refer to nothing get keys of their own, so that they do not meet in one task.
     wanted = F.coalesce("response.refers_to", F.concat(F.lit(" "), "capture_id"))
@@ -147,6 +146,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
 
 
+def _compare_ids(one: Column, other: Column) -> Column:
+    return F.when(one["record_id"] < other["record_id"], -1).otherwise(1)
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its digest, its record ids and, if it is to be a revisit, its `original`."""
     payload, page_id = text_or_empty("html").cast("binary"), F.col("page_id").cast("long")
@@ -188,7 +191,7 @@ def _transaction(capture: dict, date: str) -> Iterator[bytes]:
     request = f"GET /{path.removeprefix('/')} HTTP/1.1\r\nHost: {host}\r\n\r\n"
     yield record("request", "request", "application/http;msgtype=request", link, request.encode())
 
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(capture['text'])}\r\n\r\n"
+    head = _RESPONSE_HEAD.format(len(capture["text"]))
     fields = {"Payload-Digest": f"sha1:{capture['digest']}"}
     if original:
         fields |= {

@@ -40,7 +40,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, folding: bytes = LOWER_CA
     touching = offsets[~is_gap[offsets] & ~is_gap[offsets + 1]]
     opens[touching] = closes[touching] = True
     starts = np.flatnonzero(opens)
-    return Words(_hash_ranges(folded, starts, np.flatnonzero(closes) - starts), np.searchsorted(starts, offsets), starts)
+    hashes = _hash_ranges(folded, starts, np.flatnonzero(closes) - starts)
+    return Words(hashes, np.searchsorted(starts, offsets), starts)
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:

@@ -43,12 +43,16 @@ def test_items_of_all_sizes_are_found_in_short_and_long_documents(spark, block_b
     items += [items[5], (50, None), (51, ""), (52, "One"), (None, prose(2, 70)), (53, "ab " * 9)]
     expected = list(exhaustive(rows, items))
     assert 90 < sum(row[1] for row in expected) < 130
-    flagged = contamination.flag_contaminated(frame(spark, rows), small_table(spark, items, ITEMS), block_bytes=block_bytes)
+    flagged = contamination.flag_contaminated(
+        frame(spark, rows), small_table(spark, items, ITEMS), block_bytes=block_bytes
+    )
     assert_same_rows(comparable(flagged), expected)
 
 
 def test_the_query_matches_an_exhaustive_search_of_the_sample_documents(spark, sample_tables):
-    expected = list(exhaustive(sample_rows(sample_tables), sample_rows(sample_tables, "benchmark", ("item_id", "text"))))
+    expected = list(
+        exhaustive(sample_rows(sample_tables), sample_rows(sample_tables, "benchmark", ("item_id", "text")))
+    )
     assert any(row[1] for row in expected)
     assert_same_rows(comparable(queries.benchmark_contamination(spark, sample_tables)), expected)
 

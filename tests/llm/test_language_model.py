@@ -56,7 +56,8 @@ def textbook_scores(training, rows, order):
 
 def test_discounts_follow_the_counts_of_counts():
     assert ngram_counts.estimate_discounts([100, 50, 20, 10]) == pytest.approx([0.5, 1.4, 2.0])
-    assert ngram_counts.estimate_discounts([100, 0, 20, 10]) == ngram_counts.estimate_discounts([9, 1, 90, 1]) == [0.5, 1, 1.5]
+    for unusable in ([100, 0, 20, 10], [9, 1, 90, 1]):
+        assert ngram_counts.estimate_discounts(unusable) == [0.5, 1, 1.5]
 
 
 @pytest.mark.parametrize(("order", "passes"), [(2, 1), (3, 3), (5, 2)])

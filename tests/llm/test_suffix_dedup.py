@@ -45,10 +45,19 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(text, limi
 @pytest.mark.parametrize(("length", "crowd"), [(50, 64), (50, 2), (7, 5), (1, 64)])
 def test_odd_rows_copies_and_common_passages_match_brute_force(spark, length, crowd, large_scale_route):
     pick, passage, original = random.Random(1), prose(10, 30), prose(11, 200)
-    rows = odd_rows() + [(100 + n, f"{prose(100 + n, n % 9)} {passage[n % 5 :]} {prose(900 + n, 12)}") for n in range(150)]
+    rows = odd_rows() + [
+        (100 + n, f"{prose(100 + n, n % 9)} {passage[n % 5 :]} {prose(900 + n, 12)}") for n in range(150)
+    ]
     rows += [(300 + n, edited(original, n, n % 4)) for n in range(90)]
     rows += [(400 + n, "".join(pick.choices("ab", [9, 1], k=120))) for n in range(40)]
-    rows += [(500, "x" * 25), (501, "y" * 25), (502, "x" * 25 + "y" * 25), (503, "a" * 49), (504, "a" * 50), (0, "ab " * 20)]
+    rows += [
+        (500, "x" * 25),
+        (501, "y" * 25),
+        (502, "x" * 25 + "y" * 25),
+        (503, "a" * 49),
+        (504, "a" * 50),
+        (0, "ab " * 20),
+    ]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 40}):
         result = suffix_dedup.remove_repeats(frame(spark, rows), length, crowd)
         assert_same_rows(result.withColumn("spans", F.size("spans")), deduplicated(rows, length))

@@ -94,6 +94,11 @@ def test_odd_rows_are_packed_and_padded(spark):
     assert found == Counter((n, *token) for n, text in odd_rows() for token in enumerate(ids_of(BYTES, text, 1)))
 
 
+def test_sequence_ids_stay_unique_when_partitions_are_merged(spark):
+    packed = packing.pack_documents(frame(spark, odd_rows()), vocabulary_file(BYTES), 1).select("sequence_id")
+    assert max(Counter(packed.coalesce(1).collect()).values()) == 1
+
+
 def test_token_files_of_the_sample_documents_read_back(spark, sample_tables):
     encoded = [(doc_id, ids_of(WORDS, text, 2)) for doc_id, text in sorted(sample_rows(sample_tables))]
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
