@@ -31,7 +31,9 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+    return cleaned.where(
+        (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
+    ).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,23 +10,27 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tapcast.models.registry import LEARNERS, ModelRegistry
+from tapcast import settings
+from tapcast.models.forest import ForestSettings
+from tapcast.models.registry import LEARNERS, ModelRegistry, load_forest_settings
 from tapcast.operators.splits import GAP_SHARE, TEST_SHARE, TRAIN_SHARE, Size
-from tapcast.plans import preparation, release, retraining
+from tapcast.plans import preparation, release, retraining, studies
 from tapcast.plans.growing_train_set import GrowingTrainSet
-from tapcast.schema import MESSAGE_SCHEMA
+from tapcast.schema import MESSAGE_SCHEMA, STAGED_SCHEMA
+from tapcast.sources import files
+from tapcast.sources.daily_archive import DailyArchive
 from tapcast.sources.history import Run
 from tapcast.sources.incremental import PartedTable
 from tapcast.sources.scratch import tidy_afterwards
-from tapcast.sources.tables import output_files_for
-from tapcast.sources.topics import FolderTopic, KafkaTopic, Topic
+from tapcast.sources.tables import read_table, replace_table
+from tapcast.sources.topics import BYTES_PER_TRIGGER, MESSAGES_PER_TRIGGER, FolderTopic, KafkaTopic, Topic
 from tapcast.streaming import ingest, replay, scoring
 
 _KAFKA_PREFIX = "kafka:"
@@ -60,12 +64,24 @@ _OPTIONS = {
     "test-size": {"type": size, "default": TEST_SHARE, "help": "rows or share of rows (default %(default)s)"},
     "previous-size": {"type": size, "default": TRAIN_SHARE, "help": "rows or share of rows (default %(default)s)"},
     "added-size": {"type": size, "default": GAP_SHARE, "help": "rows or share of rows (default %(default)s)"},
-    "output-files": {"type": int, "help": "files per table (default 12, or one per task for large inputs)"},
+    "output-files": {"type": int, "help": "files per table (default 12); 0 writes one per task, without a shuffle"},
     "learner": {"choices": list(LEARNERS), "default": release.Recipe.learner},
     "experiment": {"default": release.Recipe.experiment, "help": "series of runs to compete in"},
     "replicates": {"type": int, "default": release.Recipe.replicates, "help": "bootstrap resamples"},
     "seed": {"type": int, "default": release.Recipe.seed, "help": "seed of the bootstrap"},
     "alpha": {"type": float, "default": release.Recipe.alpha, "help": "significance level of the gate"},
+    "trees": {"type": int, "default": ForestSettings.trees, "help": "trees of a forest"},
+    "max-depth": {"type": int, "default": ForestSettings.max_depth, "help": "depth of a forest, up to 30"},
+    "max-bins": {"type": int, "default": ForestSettings.max_bins, "help": "bins per feature of a forest"},
+    "tuned-forest": {"help": "a forest saved by tune, whose settings replace the three above"},
+    "depths": {"type": int, "nargs": "+", "default": studies.DEPTHS, "help": "depths to try"},
+    "forest": {"required": True, "help": "where to save the chosen forest"},
+    "export": {"help": "also write the whole table here, with its counts, as a train table for refit"},
+    "progress": {"help": "folder for a record of the sent chunks; with it, a stopped replay can be resumed"},
+    "archive": {"required": True, "help": "folder of the daily archives"},
+    "batch-bytes": {"type": int, "default": BYTES_PER_TRIGGER, "help": "most bytes in a batch from a folder"},
+    "batch-messages": {"type": int, "default": MESSAGES_PER_TRIGGER, "help": "most messages in a batch from Kafka"},
+    "retire-to": {"help": "folder to which the scored files of a folder topic are moved"},
     "chunk-lines": {"type": int, "default": replay.CHUNK_LINES, "help": "lines that are sent together"},
     "poll-messages": {"type": int, "default": scoring.POLL_MESSAGES, "help": "most messages in one poll"},
     "per-poll": {"action": "store_true", "help": "publish one message per poll instead of one per click"},
@@ -75,7 +91,8 @@ _OPTIONS = {
 }
 _FIRST_SIZES = "train-size gap-size test-size output-files"
 _DAILY_SIZES = "previous-size added-size output-files"
-_RECIPE = "learner experiment replicates seed alpha"
+_INTAKE = "poll-messages batch-bytes batch-messages retire-to"
+_RECIPE = "learner experiment replicates seed alpha trees max-depth max-bins tuned-forest"
 
 
 def stage(spark: SparkSession, args: Namespace) -> None:
@@ -101,8 +118,18 @@ def prepare_daily(spark: SparkSession, args: Namespace) -> None:
 
 
 def extend(spark: SparkSession, args: Namespace) -> None:
-    """Add new delivered_on=DATE folders of CSV files to a growing train table."""
-    print(json.dumps([day.isoformat() for day in GrowingTrainSet(spark, args.train).extend(args.csv)]))
+    """Add the new CSV files in delivered_on=DATE folders to a growing train table."""
+    train_set = GrowingTrainSet(spark, args.train)
+    print(json.dumps([day.isoformat() for day in train_set.extend(args.csv)]))
+    if args.export:
+        files.require_separate(spark, args.csv, args.train, args.export)
+        replace_table(train_set.read(), args.export)
+
+
+def tune(spark: SparkSession, args: Namespace) -> None:
+    """Find the best depth for the forest on the staged clicks, and save that forest with its settings."""
+    clicks, grown = read_table(spark, args.staged, STAGED_SCHEMA), ForestSettings(args.trees, max_bins=args.max_bins)
+    print(json.dumps([row.asDict() for row in studies.tune_forest(clicks, args.forest, args.depths, grown).collect()]))
 
 
 def refit(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +151,11 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 def send(spark: SparkSession, args: Namespace) -> None:
     """Replay files of unlabelled clicks to a topic, a line per message."""
-    replay.replay_files(spark, args.files, _topic(args.sink, replay.REPLAYED_SCHEMA, args), args.chunk_lines)
+    if args.progress:
+        topic = _topic(args.sink, replay.RESUMED_SCHEMA, args)
+        replay.ResumableReplay(spark, args.progress, topic, args.chunk_lines).run(args.files)
+    else:
+        replay.replay_files(spark, args.files, _topic(args.sink, replay.REPLAYED_SCHEMA, args), args.chunk_lines)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -132,32 +163,40 @@ def score(spark: SparkSession, args: Namespace) -> None:
     registry = ModelRegistry(spark, args.models)
     # Without a model the service should fail now, not at its first message.
     registry.current()
-    answer, schema = scoring.score_clicks, scoring.PREDICTION_SCHEMA
+    answer, schema = scoring.score_clicks, scoring.TIMED_PREDICTION_SCHEMA
     if args.per_poll:
         answer, schema = scoring.score_whole_polls, scoring.POLL_MESSAGE_SCHEMA
     service = scoring.start_service(
-        _topic(args.source, MESSAGE_SCHEMA, args).read_stream(spark),
+        _source(args).read_stream(spark),
         lambda decoded: answer(decoded, registry.current()),
         _topic(args.sink, schema, args),
         args.checkpoint,
-        PartedTable(spark, args.quarantine, scoring.QUARANTINE_SCHEMA),
+        PartedTable(spark, args.quarantine, scoring.TIMED_QUARANTINE_SCHEMA),
         _interval(args),
         partial(scoring.in_polls, poll_messages=args.poll_messages),
     )
     service.awaitTermination()
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the scorer's per-click predictions and its quarantine into daily archives."""
+    DailyArchive(spark, f"{args.archive}/predictions", args.sink, scoring.TIMED_PREDICTION_SCHEMA).compact()
+    DailyArchive(spark, f"{args.archive}/quarantine", args.quarantine, scoring.TIMED_QUARANTINE_SCHEMA).compact()
+
+
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     stage: "csv staged output-files",
     stage_new: "csv staged checkpoint interval once",
     prepare_initial: f"csv staged train test {_FIRST_SIZES}",
     prepare_daily: f"csv staged train {_DAILY_SIZES}",
-    extend: "csv train",
+    extend: "csv train export",
+    tune: "staged forest depths trees max-bins",
     refit: f"train test history models {_RECIPE}",
     first_release: f"csv staged train test history models {_FIRST_SIZES} {_RECIPE}",
     daily: f"day csv staged train test history models {_DAILY_SIZES} {_RECIPE}",
-    send: "files sink chunk-lines kafka-option",
-    score: "source sink models checkpoint quarantine poll-messages per-poll interval once kafka-option",
+    send: "files sink progress chunk-lines kafka-option",
+    score: f"source sink models checkpoint quarantine per-poll interval once kafka-option {_INTAKE}",
+    compact: "sink quarantine archive",
 }
 
 
@@ -182,7 +221,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _output_files(spark: SparkSession, args: Namespace) -> int | None:
-    return args.output_files or output_files_for(spark, args.csv)
+    return settings.output_files(spark) if args.output_files is None else args.output_files
 
 
 def _interval(args: Namespace) -> str | None:
@@ -194,7 +233,17 @@ def _locations(args: Namespace) -> retraining.Locations:
 
 
 def _recipe(args: Namespace) -> release.Recipe:
-    return release.Recipe(args.learner, args.experiment, args.replicates, args.seed, args.alpha)
+    forest = ForestSettings(args.trees, args.max_depth, args.max_bins)
+    if args.tuned_forest:
+        forest = load_forest_settings(SparkSession.active(), args.tuned_forest)
+    return release.Recipe(args.learner, args.experiment, args.replicates, args.seed, args.alpha, forest)
+
+
+def _source(args: Namespace) -> Topic:
+    topic = _topic(args.source, MESSAGE_SCHEMA, args)
+    if isinstance(topic, KafkaTopic):
+        return replace(topic, messages_per_trigger=args.batch_messages)
+    return replace(topic, bytes_per_trigger=args.batch_bytes, retire_to=args.retire_to)
 
 
 def _topic(location: str, schema: str, args: Namespace) -> Topic:

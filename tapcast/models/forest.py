@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -18,16 +18,24 @@ from pyspark.sql import functions as F
 from tapcast.functions.columns import all_present, or_zero
 from tapcast.models.training import Examples
 from tapcast.schema import FEATURES, LABEL
-from tapcast.sources.scratch import new_folder
+from tapcast.sources.scratch import intermediate_folder, tidy_afterwards
 
-TREES = 100
-SEED = 29
-MAX_DEPTH = 6
-_MAX_NODES = 10_000_000
+# As many as a hundred full trees of depth 16 have.
+_MAX_NODES = 100 * 2**17
 # While it fits, Spark ML keeps about half a kilobyte per row: far more than a Parquet split suggests.
 _ROWS_PER_FITTING_TASK = 500_000
 
 
+@dataclass(frozen=True)
+class ForestSettings:
+    """A feature offers fewer than `max_bins` split points. Spark ML allows a depth of up to 30."""
+
+    trees: int = 100
+    max_depth: int = 6
+    max_bins: int = 32
+    seed: int = 29
+
+
 @dataclass(frozen=True)
 class ForestModel:
     """`trees` has the layout of a stored forest. `importances` are known only right after a fit."""
@@ -48,6 +56,15 @@ class ForestModel:
     def to_table(self, spark: SparkSession, version: int = 1) -> DataFrame:
         return spark.createDataFrame(self.trees)
 
+    @property
+    def depth(self) -> int:
+        """The depth of the deepest leaf; a root's is 0."""
+        return max(len(_levels(_children(nodes.values))) for nodes in self.trees["nodes"]) - 1
+
+    @property
+    def leaves(self) -> int:
+        return pc.struct_field(pc.list_flatten(self.trees["nodes"]), "feature").null_count
+
     @cached_property
     def _walk(self):
         """A vectorised function: as nested CASE expressions, a forest is too large to compile well."""
@@ -81,23 +98,41 @@ def load_forest(trees: DataFrame, importances: Mapping[str, float] | None = None
     return ForestModel(trees.sparkSession, fetched, importances or {})
 
 
-def fit_forest(train: Examples, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> ForestModel | None:
+def fit_forest(train: Examples, settings: ForestSettings = ForestSettings()) -> ForestModel | None:
+    """The forest of `fit_forests` at the settings' depth; None unless both labels occur."""
+    return fit_forests(train, [settings.max_depth], settings).get(settings.max_depth)
+
+
+def fit_forests(train: Examples, depths: Sequence[int], settings: ForestSettings) -> dict[int, ForestModel]:
     """Grow each tree on a bootstrap sample, by Gini splits among the square root of the features.
 
+    A split does not depend on the levels below it, so one fit to the greatest depth gives the forests of all.
+
     For a 0/1 label the variance is half the Gini impurity, so Spark's regression forest picks the Gini
     splits and its leaves hold the share of downloads. Spark's classifier would merge all sibling leaves
     with the same majority, which throws most splits away when downloads are rare.
-    Returns None unless both labels occur.
+    Returns nothing unless both labels occur.
     """
     if not train.has_both_labels:
-        return None
-    learner = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed)
+        return {}
+    learner = RandomForestRegressor(
+        numTrees=settings.trees,
+        maxDepth=max(depths),
+        maxBins=settings.max_bins,
+        featureSubsetStrategy="sqrt",
+        seed=settings.seed,
+    )
     fitted = learner.fit(_training_vectors(train))
     spark = train.rows.sparkSession
-    saved = new_folder(spark, "forest")
-    fitted.save(saved)
+    with tidy_afterwards(spark):
+        saved = intermediate_folder(spark, "forest")
+        fitted.save(saved)
+        grown = load_forest(_as_tree_rows(spark.read.parquet(f"{saved}/data"))).trees
     importances = dict(zip(FEATURES, fitted.featureImportances.toArray().tolist()))
-    return load_forest(_as_tree_rows(spark.read.parquet(f"{saved}/data")), importances)
+    return {
+        depth: ForestModel(spark, _cut_back(grown, depth), importances if depth == max(depths) else {})
+        for depth in depths
+    }
 
 
 def _training_vectors(train: Examples) -> DataFrame:
@@ -113,7 +148,7 @@ def _training_vectors(train: Examples) -> DataFrame:
 
 
 def _as_tree_rows(saved_nodes: DataFrame) -> DataFrame:
-    """Spark ML's saved nodes, numbered from each root, as (tree_id, nodes)."""
+    """Spark ML's saved nodes, numbered from each root, as (tree_id, nodes). Every node has its share."""
     data = F.col("nodeData")
     splits = data["leftChild"] >= 0
     node = F.struct(
@@ -121,24 +156,47 @@ def _as_tree_rows(saved_nodes: DataFrame) -> DataFrame:
         F.get(data["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
         F.when(splits, data["leftChild"]).alias("left_node"),
         F.when(splits, data["rightChild"]).alias("right_node"),
-        F.when(~splits, data["prediction"]).alias("positive_share"),
+        data["prediction"].alias("positive_share"),
     )
     in_order = F.sort_array(F.collect_list(F.struct(data["id"], node.alias("node"))))
     return saved_nodes.groupBy(F.col("treeID").cast("bigint").alias("tree_id")).agg(in_order["node"].alias("nodes"))
 
 
+def _cut_back(trees: pa.Table, depth: int) -> pa.Table:
+    """Make leaves of the nodes at `depth` and drop those below. Only leaves keep their share."""
+
+    def cut(nodes: pa.StructArray) -> pa.StructArray:
+        levels = _levels(_children(nodes))[: depth + 1]
+        kept = np.sort(np.concatenate(levels))
+        nodes, children = nodes.take(kept), _children(nodes)[kept]
+        is_leaf = (children[:, 0] == kept) | np.isin(kept, levels[-1])
+        left, right = (pa.array(side, pa.int32(), mask=is_leaf) for side in np.searchsorted(kept, children).T)
+        feature, threshold = (pc.if_else(is_leaf, None, nodes.field(name)) for name in ("feature", "threshold"))
+        share = pc.if_else(is_leaf, nodes.field("positive_share"), None)
+        return pa.StructArray.from_arrays([feature, threshold, left, right, share], nodes.type.names)
+
+    cut_trees = [cut(nodes.values) for nodes in trees["nodes"]]
+    offsets = np.cumsum([0, *map(len, cut_trees)], dtype=np.int32)
+    return trees.set_column(1, "nodes", pa.ListArray.from_arrays(offsets, pa.concat_arrays(cut_trees)))
+
+
+def _children(nodes: pa.StructArray) -> np.ndarray:
+    """The left and right child of each node. A leaf is its own child."""
+    splits, itself = nodes.field("feature").is_valid(), pa.array(np.arange(len(nodes)))
+    return np.column_stack([pc.if_else(splits, nodes.field(side), itself) for side in ("left_node", "right_node")])
+
+
+def _levels(children: np.ndarray) -> list[np.ndarray]:
+    """The nodes at each depth of a tree."""
+    levels = [np.zeros(1, np.intp)]
+    while len(parents := levels[-1][children[levels[-1], 0] != levels[-1]]):
+        levels.append(children[parents].ravel())
+    return levels
+
+
 def _tree_arrays(nodes: pa.StructArray) -> tuple:
-    """A tree as (depth, features, thresholds, children, shares). A leaf is its own child."""
-
-    def numbers(name: str) -> np.ndarray:
-        return pc.struct_field(nodes, name).fill_null(0).to_numpy()
-
-    names = pc.struct_field(nodes, "feature")
-    splits = names.is_valid().to_numpy(zero_copy_only=False)
-    itself = np.arange(len(nodes))
-    children = np.column_stack([np.where(splits, numbers(side), itself) for side in ("left_node", "right_node")])
-    depth, level = 0, np.zeros(1, np.intp)
-    while splits[level].any():
-        depth, level = depth + 1, children[level[splits[level]]].ravel()
-    positions = pc.index_in(names, pa.array(FEATURES)).fill_null(0).to_numpy().astype(np.intp)
-    return depth, positions, numbers("threshold"), children.ravel(), numbers("positive_share")
+    """A tree as (depth, features, thresholds, children, shares)."""
+    children = _children(nodes)
+    positions = pc.index_in(nodes.field("feature"), pa.array(FEATURES)).fill_null(0).to_numpy().astype(np.intp)
+    thresholds, shares = (nodes.field(name).fill_null(0).to_numpy() for name in ("threshold", "positive_share"))
+    return len(_levels(children)) - 1, positions, thresholds, children.ravel(), shares

@@ -15,8 +15,6 @@ from tapcast.models.training import Examples
 from tapcast.schema import FEATURES, TABLE_SCHEMAS
 from tapcast.sources.tables import small_table
 
-_MAX_VERSIONS = 1000
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -24,6 +22,7 @@ class LogisticModel:
     weights: Mapping[str, float]
     version: int = 1
     published_micros: int | None = None
+    converged: bool = True
 
     def margin(self) -> Column:
         """Intercept plus weighted features, bound by name."""
@@ -57,8 +56,8 @@ def fit_logistic(train: Examples) -> LogisticModel | None:
 def fit_together(rows: DataFrame, problems: Sequence[Problem]) -> list[LogisticModel]:
     """Fit several models on parts or columns of the same usable rows, reading them no more often than for one."""
     return [
-        LogisticModel(intercept, dict(zip(problem.features, weights, strict=True)))
-        for problem, (intercept, *weights) in zip(problems, minimize(rows, problems))
+        LogisticModel(intercept, dict(zip(problem.features, weights, strict=True)), converged=converged)
+        for problem, ((intercept, *weights), converged) in zip(problems, minimize(rows, problems))
     ]
 
 
@@ -72,10 +71,14 @@ def current_version(models: DataFrame) -> LogisticModel:
 
 def all_versions(models: DataFrame) -> list[LogisticModel]:
     """Every model of the table, by rising version."""
-    found = _fetch(models.orderBy("model_version").limit(_MAX_VERSIONS + 1))
-    if len(found) > _MAX_VERSIONS:
-        raise ValueError(f"more than {_MAX_VERSIONS} model versions cannot be scored in one plan")
-    return found
+    return _fetch(models.orderBy("model_version"))
+
+
+def versions_in_service(models: DataFrame, first_micros: int | None, last_micros: int | None) -> list[LogisticModel]:
+    """The models that a period can need: the highest version published by its start, and those published in it."""
+    published = F.unix_micros("published_at")
+    at_start = models.where(published <= first_micros).orderBy(F.desc("model_version")).limit(1)
+    return _fetch(at_start.union(models.where((published > first_micros) & (published <= last_micros))))
 
 
 def with_every_version(featured: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:

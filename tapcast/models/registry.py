@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import astuple
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
-from tapcast.models.forest import ForestModel, fit_forest, load_forest
+from tapcast.models.forest import ForestModel, ForestSettings, fit_forest, load_forest
 from tapcast.models.logistic import LogisticModel, current_version, fit_logistic
 from tapcast.sources import files
-from tapcast.sources.tables import replace_table
+from tapcast.sources.tables import read_table, replace_table, small_table
 
 Model = LogisticModel | ForestModel
 
 LEARNERS = {"logistic": fit_logistic, "forest": fit_forest}
+_SETTINGS_SCHEMA = "trees int, max_depth int, max_bins int, seed bigint"
 
 
 def save_model(spark: SparkSession, model: Model, path: str, version: int = 1) -> None:
@@ -28,6 +30,15 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return load_forest(table) if "nodes" in table.columns else current_version(table)
 
 
+def save_forest_settings(spark: SparkSession, settings: ForestSettings, model_path: str) -> None:
+    """Note beside a saved forest how it was grown."""
+    replace_table(small_table(spark, [astuple(settings)], _SETTINGS_SCHEMA), f"{model_path}/_settings")
+
+
+def load_forest_settings(spark: SparkSession, model_path: str) -> ForestSettings:
+    return ForestSettings(*read_table(spark, f"{model_path}/_settings", _SETTINGS_SCHEMA).first())
+
+
 class ModelRegistry:
     """The released models, one folder each. The latest complete one is in service."""
 

@@ -82,6 +82,11 @@ def count_tables(clicks: DataFrame, scope: Sequence[str] = (), **tallies: Column
     )
 
 
+def summed_counts(tables: DataFrame) -> DataFrame:
+    """The count tables of all clicks that the rows of several `count_tables` cover."""
+    return tables.groupBy(*COUNT_KEY).agg(F.sum("click_count").alias("click_count"))
+
+
 def attach_counts(clicks: DataFrame, tables: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the six counts from stored `count_tables`; null where the tables lack a click's key."""
     sizes = dict(tables.groupBy("feature").count().collect())

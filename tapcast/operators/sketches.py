@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tapcast.functions.clock import utc_date
 from tapcast.functions.columns import all_present, or_zero
-from tapcast.operators.skew import look_up
 
 
 @dataclass(frozen=True)
@@ -28,9 +27,9 @@ class CountMin:
 
     def summarize(self, clicks: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """One sketch per group, of at most width x depth rows."""
-        per_address = clicks.where(F.col("ip").isNotNull()).groupBy(*groups, "ip").count()
-        cells = per_address.select(*groups, "count", self._cells())
-        return cells.groupBy(*groups, "cell").agg(F.sum("count").alias("clicks"))
+        cell = F.explode(F.array(*map(self._cell, range(self.depth)))).alias("cell")
+        cells = clicks.where(F.col("ip").isNotNull()).select(*groups, cell)
+        return cells.groupBy(*groups, "cell").agg(F.count("*").alias("clicks"))
 
     @staticmethod
     def merge(sketches: DataFrame) -> DataFrame:
@@ -38,13 +37,17 @@ class CountMin:
         return sketches.groupBy("cell").agg(F.sum("clicks").alias("clicks"))
 
     def estimate(self, sketch: DataFrame, addresses: DataFrame) -> DataFrame:
-        """(ip, estimate) for each of the distinct `addresses`, from one merged and stored sketch."""
-        cells = look_up(addresses.select("ip", self._cells()), sketch, ["cell"], sketch.count())
-        return cells.groupBy("ip").agg(F.min(or_zero("clicks")).alias("estimate"))
-
-    def _cells(self) -> Column:
-        cells = [F.pmod(F.xxhash64(F.lit(row), "ip"), self.width) + row * self.width for row in range(self.depth)]
-        return F.explode(F.array(*cells)).alias("cell")
+        """(ip, estimate) for each of the `addresses`, from one merged and stored sketch and without a shuffle."""
+        estimated = addresses.select("ip", F.lit(None).cast("bigint").alias("estimate"))
+        for row in range(self.depth):
+            # A row of the sketch has at most `width` cells, whatever the data.
+            cells = F.broadcast(sketch.where(F.col("cell").between(row * self.width, (row + 1) * self.width - 1)))
+            joined = estimated.withColumn("cell", self._cell(row)).join(cells, "cell", "left")
+            estimated = joined.select("ip", F.least("estimate", or_zero("clicks")).alias("estimate"))
+        return estimated
+
+    def _cell(self, row: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(row), "ip"), self.width) + row * self.width
 
 
 def distinct_addresses(clicks: DataFrame, precision: int = 14) -> DataFrame:

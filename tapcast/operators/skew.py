@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,17 @@ from tapcast import settings
 from tapcast.sources.scratch import materialize
 
 _PROBES_PER_HOT_KEY = 200
+_known_rows: ContextVar[float] = ContextVar("rows of the largest input", default=math.inf)
+
+
+@contextmanager
+def counted_input(rows: int) -> Iterator[None]:
+    """Say that the block works on this many rows. If no key can be hot among so few, none is looked for."""
+    token = _known_rows.set(rows)
+    try:
+        yield
+    finally:
+        _known_rows.reset(token)
 
 
 @dataclass(frozen=True)
@@ -34,6 +47,8 @@ class HotKeys:
         the same exact result.
         """
         tasks, never_split = settings.shuffle_tasks(rows.sparkSession), settings.hot_key_rows(rows.sparkSession)
+        if _known_rows.get() <= never_split:
+            return cls(keys, {})
         rate = min(1.0, _PROBES_PER_HOT_KEY / never_split)
         probes = rows.select(F.xxhash64(*keys).alias("key")).sample(rate, seed=0)
         # The rollup adds the number of all probes under the null key.
@@ -67,17 +82,19 @@ def look_up(
     keys: Sequence[str],
     lookup_rows: int | None = None,
     key_source: DataFrame | None = None,
+    row_weight: int = 1,
 ) -> DataFrame:
     """Left-join a table with one row per key, however unevenly `rows` is spread over the keys.
 
     A small lookup is broadcast. A large one is joined by shuffle with the hot keys salted.
     Pass `lookup_rows` if the lookup is already stored and counted. In a chain of joins, pass the
-    unjoined rows as `key_source`, so that looking for hot keys does not run the chain.
+    unjoined rows as `key_source`, so that looking for hot keys does not run the chain. A wide
+    lookup row counts as `row_weight` rows of a few integers.
     """
     if lookup_rows is None:
         lookup = materialize(lookup)
         lookup_rows = lookup.count()
-    if lookup_rows <= settings.broadcast_rows(rows.sparkSession):
+    if lookup_rows * row_weight <= settings.broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), "left")
     hot = HotKeys.of(rows if key_source is None else key_source, keys)
     if not hot:

@@ -1,60 +1,50 @@
-"""A train table that takes in each day's delivery and always equals a full rebuild."""
+"""A train table that takes in each new file and always equals a full rebuild."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapcast.operators.features import with_features
-from tapcast.operators.skew import look_up
-from tapcast.schema import FEATURED_SCHEMA
-from tapcast.sources.click_files import delivery_dates, read_deliveries
-from tapcast.sources.incremental import PartedTable
+from tapcast.operators.features import attach_counts, count_tables, summed_counts, with_time_parts
+from tapcast.schema import COUNT_TABLE_SCHEMA, STAGED_SCHEMA
+from tapcast.sources.click_files import list_deliveries, read_deliveries
+from tapcast.sources.incremental import KeyedTable, PartedTable, batch_name
 from tapcast.sources.scratch import materialize
-from tapcast.sources.tables import replace_table
-
-_COPIES = ("copy-a", "copy-b")
 
 
 class GrowingTrainSet:
-    """Clicks with their features, partitioned by `delivered_on`.
+    """Clicks with their features, grown by updates whose cost follows the new files and not the history.
 
-    A new click raises the counts of stored rows of any date, so an update writes the table anew. Two
-    copies take turns: the complete one with more deliveries is in force while the other is replaced.
+    A new click raises the counts of stored rows of any date, so the counts are stored apart, once per key.
+    An update first records its files, then appends their clicks, and last adds their counts, which puts
+    it in force. One that was stopped is finished, with the same files, before the next begins.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._copies = PartedTable(spark, path, f"{FEATURED_SCHEMA}, delivered_on date")
+        self._files = PartedTable(spark, f"{path}/files", "path string, delivered_on date")
+        self._clicks = PartedTable(spark, f"{path}/clicks", f"delivered_on date, {STAGED_SCHEMA}")
+        self._counts = KeyedTable(spark, f"{path}/counts", COUNT_TABLE_SCHEMA, summed_counts)
 
     def read(self) -> DataFrame:
-        copy, _ = self._in_force()
-        stored = self._copies.read([copy] if copy else [])
-        return stored.select("delivered_on", *stored.drop("delivered_on").columns)
+        clicks = self._clicks.read([batch_name(number) for number in range(self._counts.batches())])
+        return attach_counts(with_time_parts(clicks), materialize(self._counts.read(), partition_by="feature"))
 
     def extend(self, csv_folder: str) -> list[date]:
-        """Add the subfolders `delivered_on=<date>` that the table lacks, and return their dates.
-
-        Only rows that share an address with a new click are counted again. The others are carried over.
-        """
-        copy, known = self._in_force()
-        arrivals = [day for day in delivery_dates(self._spark, csv_folder) if day not in known]
-        if arrivals:
-            new = materialize(read_deliveries(self._spark, csv_folder, arrivals))
-            updated = self._merged_with(new) if known else with_features(new)
-            spare = next(name for name in _COPIES if name != copy)
-            replace_table(updated, self._copies.location(spare), partition_by=["delivered_on"])
-        return arrivals
-
-    def _in_force(self) -> tuple[str | None, list[date]]:
-        copies = [(name, delivery_dates(self._spark, self._copies.location(name))) for name in self._copies.names()]
-        return max(copies, key=lambda copy: len(copy[1]), default=(None, []))
-
-    def _merged_with(self, new: DataFrame) -> DataFrame:
-        addresses = new.select("ip", F.lit(True).alias("touched")).distinct()
-        stored = look_up(self.read(), addresses, ["ip"])
-        affected = stored.where(F.col("touched").isNotNull()).select(*new.columns).unionByName(new)
-        untouched = stored.where(F.col("touched").isNull()).drop("touched")
-        return with_features(materialize(affected)).unionByName(untouched)
+        """Add the files under `delivered_on=<date>` that the table lacks, and return their dates."""
+        number, dates = self._counts.batches(), set()
+        if self._files.has(batch_name(number)):
+            number, dates = number + 1, self._apply(number)
+        arrivals = materialize(list_deliveries(self._spark, csv_folder).join(self._files.read(), "path", "anti"))
+        if not arrivals.isEmpty():
+            self._files.add(arrivals, batch_name(number))
+            dates |= self._apply(number)
+        return sorted(dates)
+
+    def _apply(self, number: int) -> set[date]:
+        part = batch_name(number)
+        arrivals = dict(self._files.read([part]).collect())
+        self._clicks.add(read_deliveries(self._spark, list(arrivals)), part)
+        self._counts.upsert(count_tables(with_time_parts(self._clicks.read([part]))), number)
+        return set(arrivals.values())

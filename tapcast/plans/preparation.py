@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from tapcast.operators.features import is_usable, with_features
 from tapcast.operators.splits import GAP_SHARE, TEST_SHARE, TRAIN_SHARE, Size, earliest, with_dataset
 from tapcast.schema import CLICK_COLUMNS, FEATURES, LABEL, STAGED_SCHEMA
+from tapcast.settings import USUAL_OUTPUT_FILES
 from tapcast.sources import files
 from tapcast.sources.click_files import CELLS, HEADER, inspect_lines, read_click_files
 from tapcast.sources.scratch import materialize
-from tapcast.sources.tables import OUTPUT_FILES, read_table, replace_table
+from tapcast.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
 
 def stage_clicks(
-    spark: SparkSession, csv_path: str, staged_path: str, output_files: int | None = OUTPUT_FILES
+    spark: SparkSession, csv_path: str, staged_path: str, output_files: int | None = USUAL_OUTPUT_FILES
 ) -> DataFrame:
     """Parse the CSV files once into a Parquet table of the seven needed columns, and read that back."""
     files.require_separate(spark, csv_path, staged_path)
@@ -36,7 +37,7 @@ def prepare_initial(
     train: Size = TRAIN_SHARE,
     gap: Size = GAP_SHARE,
     test: Size = TEST_SHARE,
-    output_files: int | None = OUTPUT_FILES,
+    output_files: int | None = USUAL_OUTPUT_FILES,
 ) -> None:
     """Stage the files and write the first train and test tables, with counts over the whole input."""
     files.require_separate(spark, csv_path, staged_path, train_path, test_path)
@@ -53,7 +54,7 @@ def prepare_daily(
     train_path: str,
     previous: Size = TRAIN_SHARE,
     added: Size = GAP_SHARE,
-    output_files: int | None = OUTPUT_FILES,
+    output_files: int | None = USUAL_OUTPUT_FILES,
 ) -> None:
     """Stage the files and rebuild the train table from the earliest clicks, with counts over those alone."""
     files.require_separate(spark, csv_path, staged_path, train_path)
@@ -73,7 +74,7 @@ def train_and_test(
     clicks: DataFrame, train: Size = TRAIN_SHARE, gap: Size = GAP_SHARE, test: Size = TEST_SHARE
 ) -> tuple[DataFrame, DataFrame]:
     """The two sets of `featured_split`, computed once and stored."""
-    both = materialize(featured_split(clicks, train, gap, test))
+    both = materialize(featured_split(clicks, train, gap, test), partition_by="dataset")
     return tuple(both.where(F.col("dataset") == name).drop("dataset") for name in ("train", "test"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapcast import settings
 from tapcast.plans import preparation
 from tapcast.plans.growing_train_set import GrowingTrainSet
 from tapcast.plans.retraining import Locations
@@ -12,7 +13,7 @@ from tapcast.queries import shared_sql as sql
 from tapcast.schema import FEATURED_SCHEMA, STAGED_SCHEMA
 from tapcast.sources.archive import deliver, restore_click_files
 from tapcast.sources.scratch import new_folder
-from tapcast.sources.tables import load, output_files_for, read_table
+from tapcast.sources.tables import load, read_table
 from tapcast.streaming.ingest import start_staging
 
 _LINES = f"""(
@@ -36,7 +37,7 @@ def restored_files(spark: SparkSession, tables: str) -> Locations:
 def stage_click_files(spark: SparkSession, tables: str) -> DataFrame:
     """Parse the CSV files into a Parquet table, so that later jobs never read text again."""
     at = restored_files(spark, tables)
-    return preparation.stage_clicks(spark, at.csv, at.staged, output_files_for(spark, at.csv))
+    return preparation.stage_clicks(spark, at.csv, at.staged, settings.output_files(spark))
 
 
 STAGE_CLICK_FILES_SQL = f"SELECT * FROM {_STAGED}"
@@ -45,7 +46,7 @@ STAGE_CLICK_FILES_SQL = f"SELECT * FROM {_STAGED}"
 def prepare_initial_datasets(spark: SparkSession, tables: str) -> DataFrame:
     """Write the first train and test tables, with a gap in time between them, and return both."""
     at = restored_files(spark, tables)
-    output_files = output_files_for(spark, at.csv)
+    output_files = settings.output_files(spark)
     preparation.prepare_initial(spark, at.csv, at.staged, at.train, at.test, output_files=output_files)
     train, test = (
         read_table(spark, path, FEATURED_SCHEMA).select(F.lit(name).alias("dataset"), "*")
@@ -60,7 +61,7 @@ PREPARE_INITIAL_DATASETS_SQL = f"SELECT * FROM {sql.split(sql.featured(_STAGED))
 def prepare_daily_train_set(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild the train table from the first train set and its gap, counting within those clicks only."""
     at = restored_files(spark, tables)
-    preparation.prepare_daily(spark, at.csv, at.staged, at.train, output_files=output_files_for(spark, at.csv))
+    preparation.prepare_daily(spark, at.csv, at.staged, at.train, output_files=settings.output_files(spark))
     return read_table(spark, at.train, FEATURED_SCHEMA)
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapcast import settings
 from tapcast.functions.clock import utc_date
 from tapcast.models.registry import ModelRegistry
+from tapcast.plans.parallel import side_by_side
 from tapcast.plans.retraining import first_release
 from tapcast.queries import shared_sql as sql
 from tapcast.queries.evaluation import current_model, stored_forest
@@ -19,10 +21,12 @@ from tapcast.queries.messages import backfill_polls
 from tapcast.queries.preparation import restored_files
 from tapcast.schema import DERIVED_SCHEMA, MESSAGE_ID_SCHEMA, MESSAGE_SCHEMA, STREAMED_CLICK_SCHEMA
 from tapcast.sources.archive import deliver, restore_text_files
+from tapcast.sources.daily_archive import DailyArchive
 from tapcast.sources.incremental import PartedTable
 from tapcast.sources.scratch import new_folder
-from tapcast.sources.tables import load, load_stream, output_files_for, small_table
-from tapcast.sources.topics import FolderTopic
+from tapcast.sources.stored_counts import StoredCounts
+from tapcast.sources.tables import load, load_stream, small_table
+from tapcast.sources.topics import BYTES_PER_TRIGGER, FolderTopic
 from tapcast.streaming import replay, scoring
 from tapcast.streaming.runner import wait_until_idle
 from tapcast.streaming.upserts import CurrentPredictions
@@ -52,11 +56,14 @@ def _serve(
     return output.read(spark)
 
 
+def _new_quarantine(spark: SparkSession) -> PartedTable:
+    return PartedTable(spark, new_folder(spark, "quarantine"), scoring.QUARANTINE_SCHEMA)
+
+
 def score_click_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Publish one traceable prediction per click, quarantine bad messages, and survive a restart."""
-    quarantine = PartedTable(spark, new_folder(spark, "quarantine"), scoring.QUARANTINE_SCHEMA)
     answer = partial(scoring.score_clicks, model=current_model(spark, tables))
-    return _serve(spark, tables, answer, scoring.PREDICTION_SCHEMA, quarantine)
+    return _serve(spark, tables, answer, scoring.PREDICTION_SCHEMA, _new_quarantine(spark))
 
 
 SCORE_CLICK_STREAM_SQL = f"SELECT topic_partition, topic_offset, poll_id, click_id, prediction FROM {_PREDICTED}"
@@ -68,9 +75,37 @@ def release_and_serve(spark: SparkSession, tables: str) -> DataFrame:
     The scorer gets its model from the registry alone. There are no rows if no model could be fitted.
     """
     at, schema = restored_files(spark, tables), f"{_ANSWER_SCHEMA}, probability double, prediction int"
-    if not first_release(spark, at, output_files=output_files_for(spark, at.csv)).accepted:
+    if not first_release(spark, at, output_files=settings.output_files(spark)).accepted:
         return small_table(spark, [], schema)
-    return _serve(spark, tables, partial(scoring.score_clicks, model=ModelRegistry(spark, at.models).current()), schema)
+    answer = partial(scoring.score_clicks, model=ModelRegistry(spark, at.models).current())
+    return _serve(spark, tables, answer, schema, _new_quarantine(spark))
+
+
+def compact_scoring_output(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the topic, merge the outputs into daily archives after each run, and account for every message there."""
+    folder = new_folder(spark, "compaction")
+    output = FolderTopic(f"{folder}/predictions", scoring.TIMED_PREDICTION_SCHEMA)
+    quarantine = PartedTable(spark, f"{folder}/quarantine", scoring.TIMED_QUARANTINE_SCHEMA)
+    archives = [DailyArchive(spark, f"{part.path}-archive", part.path, part.schema) for part in (output, quarantine)]
+    answer = partial(scoring.score_clicks, model=current_model(spark, tables))
+
+    def score_and_compact(messages: DataFrame) -> StreamingQuery:
+        service = scoring.start_service(messages, answer, output, f"{folder}/checkpoint", quarantine)
+        service.awaitTermination()
+        list(side_by_side(spark, DailyArchive.compact, archives))
+        return service
+
+    backfill_polls(spark, tables, score_and_compact)
+    return scoring.account_for_messages(*[archive.read() for archive in archives])
+
+
+COMPACT_SCORING_OUTPUT_SQL = f"""
+SELECT make_timestamp(epoch_us(m.sent_at))::DATE AS sent_date, topic_partition, count(prediction) AS scored,
+       count(*) FILTER (prediction = 1) AS predicted_downloads, count(*) - scored AS quarantined,
+       coalesce(sum(octet_length(m.payload)) FILTER (prediction IS NULL), 0)::BIGINT AS quarantined_bytes,
+       min(topic_offset) AS first_offset, max(topic_offset) AS last_offset
+FROM click_messages AS m LEFT JOIN {_PREDICTED} USING (topic_partition, topic_offset) GROUP BY 1, 2
+"""
 
 
 def publish_poll_predictions(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,8 +169,8 @@ FROM {sql.POLLED} JOIN releases USING (poll_id) LEFT JOIN logistic_models USING
 
 def score_stream_with_log_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Score with counts looked up from the click log, which have the scale that the model was trained on."""
-    counts = feature_count_tables(spark, tables)
-    answer = partial(scoring.score_with_stored_counts, tables=counts, model=current_model(spark, tables))
+    counts = StoredCounts.write(feature_count_tables(spark, tables), new_folder(spark, "served-counts"))
+    answer = partial(scoring.score_with_stored_counts, counts=counts, model=current_model(spark, tables))
     return _serve(spark, tables, answer, f"{_ANSWER_SCHEMA}, known_ip boolean, margin double, prediction int")
 
 
@@ -175,7 +210,7 @@ def score_live_topic(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_folder(spark, "live")
     by_day = load(spark, tables, "click_messages").withColumn("sent_on", utc_date("sent_at"))
     by_day.write.partitionBy("sent_on").parquet(f"{folder}/waiting")
-    source = FolderTopic(f"{folder}/input", MESSAGE_SCHEMA)
+    source = FolderTopic(f"{folder}/input", MESSAGE_SCHEMA, bytes_per_trigger=BYTES_PER_TRIGGER)
     output = FolderTopic(f"{folder}/predictions", scoring.PREDICTION_SCHEMA)
     service = scoring.start_service(
         source.read_stream(spark),
@@ -193,10 +228,10 @@ def score_live_topic(spark: SparkSession, tables: str) -> DataFrame:
     return output.read(spark)
 
 
-def _restored_replay(spark: SparkSession, tables: str) -> tuple[str, FolderTopic]:
+def _restored_replay(spark: SparkSession, tables: str, schema: str = replay.REPLAYED_SCHEMA) -> tuple[str, FolderTopic]:
     folder = new_folder(spark, "replay")
     restore_text_files(load(spark, tables, "replay_file_lines"), f"{folder}/files")
-    return f"{folder}/files", FolderTopic(f"{folder}/input", replay.REPLAYED_SCHEMA)
+    return f"{folder}/files", FolderTopic(f"{folder}/input", schema)
 
 
 def replay_click_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -213,6 +248,23 @@ FROM {_TRIMMED}
 """
 
 
+def resume_click_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Stop a replay after its first chunk, resume it to the end, and account for every chunk on the topic."""
+    path, topic = _restored_replay(spark, tables, replay.RESUMED_SCHEMA)
+    progress = new_folder(spark, "replay-progress")
+    for stop_after_chunks in (1, None):
+        replay.ResumableReplay(spark, progress, topic).run(path, stop_after_chunks)
+    return replay.chunk_report(topic.read(spark))
+
+
+RESUME_CLICK_REPLAY_SQL = f"""
+SELECT file_name, (line_no - 1) // 50000 AS chunk_no, min(line_no) AS first_line, max(line_no) AS last_line,
+       count(*) AS messages, sum(strlen(message))::BIGINT AS payload_bytes,
+       least(row_number() OVER (ORDER BY chunk_no, file_name), 2)::INT AS attempt
+FROM {_TRIMMED} GROUP BY file_name, chunk_no
+"""
+
+
 def replay_and_score(spark: SparkSession, tables: str) -> DataFrame:
     """From unlabelled files through the input topic to predictions, with every line accounted for."""
     path, topic = _restored_replay(spark, tables)

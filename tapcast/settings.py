@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tapcast.hotKeyRows"
 BROADCAST_ROWS = "spark.tapcast.broadcastRows"
+OUTPUT_FILES = "spark.tapcast.outputFiles"
+USUAL_OUTPUT_FILES = 12
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -18,6 +20,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
+def output_files(spark: SparkSession) -> int:
+    """The number of files in a staged, train or test table. With 0, each task writes its own, unshuffled."""
+    return int(spark.conf.get(OUTPUT_FILES, str(USUAL_OUTPUT_FILES)))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts out with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

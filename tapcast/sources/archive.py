@@ -38,16 +38,12 @@ def restore_click_files(
 ) -> None:
     """Like `restore_text_files` for CSV click files, under one folder level per column in `subfolders`.
 
-    The CSV reader drops the first non-blank line of whatever it opens, so every piece begins with a
-    header, and so does a file whose own header line is blank.
+    The CSV reader drops the first line of whatever it opens, so every later piece begins with a header.
     """
     piece_lines = piece_lines or _piece_lines_for(lines)
     text, line_no = F.col("line_text"), F.col("line_no")
-    headed = (
-        F.when((line_no == 1) & text.rlike(r"\A[\x00-\x20]*+\z"), HEADER)
-        .when((line_no > 1) & ((line_no - 1) % piece_lines == 0), F.concat(F.lit(HEADER + "\n"), text))
-        .otherwise(text)
-    )
+    opens_a_piece = (line_no > 1) & ((line_no - 1) % piece_lines == 0)
+    headed = F.when(opens_a_piece, F.concat(F.lit(HEADER + "\n"), text)).otherwise(text)
     _write_pieces(lines, headed, folder, subfolders, piece_lines)
 
 

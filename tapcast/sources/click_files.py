@@ -1,22 +1,22 @@
 """Labelled click files: CSV with a header line and eight cells that bind by position.
 
-Blank lines are skipped, and so is the first other line, whatever names it holds. Extra cells are
-dropped. A cell that is missing or unreadable becomes null, and the rest of its line is kept.
+Line 1 is skipped, whatever it holds, and so are lines of nothing but spaces and tabs. Every other line
+is a click. Extra cells are dropped. A cell that is missing or unreadable becomes null, and the rest of
+its line is kept. Spark's own CSV reader skips more lines than that and refuses very wide ones.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tapcast.functions.columns import all_present, evaluated_once
 from tapcast.functions.parsing import parse_cell
 from tapcast.schema import CLICK_COLUMNS
-from tapcast.sources import files
+from tapcast.sources.text_files import without_first_lines
 
 CELLS = {
     "ip": "int",
@@ -29,54 +29,71 @@ CELLS = {
     "is_attributed": "int",
 }
 HEADER = ",".join(CELLS)
+BYTES_PER_TRIGGER = 64 << 30
 
-_DELIVERY_FOLDER = "delivered_on="
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in CELLS)
-_DIALECT = {"escape": '"', "maxColumns": "200000"}
-_QUOTED_CELL = r'(?:\A|(?<=,))"(?:[^"]++|"")*+(?:"|\z)'
+_DELIVERY_FOLDER = "/delivered_on="
+_CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def read_click_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The clicks of all CSV files under `paths`, each with the `file_path` that it came from."""
-    return _clicks(spark.read, paths)
+    return _clicks(spark.read.text(paths, recursiveFileLookup=True))
 
 
-def watch_click_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_click_files` as a stream of the files that appear under `folder`."""
+def watch_click_files(spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """`read_click_files` as a stream of the files that appear under `folder`. A backlog takes several batches."""
     # A file counts as new until it has been read, however old its modification time is.
-    return _clicks(spark.readStream.option("maxFileAge", "36500d"), folder)
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_trigger)
+    return _clicks(reader.text(folder, recursiveFileLookup=True))
 
 
-def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
-    """The dates, in order, for which `folder` has a subfolder named `delivered_on=<date>`."""
-    names = (entry.name for entry in files.entries(spark, folder) if entry.name.startswith(_DELIVERY_FOLDER))
-    return [date.fromisoformat(name.removeprefix(_DELIVERY_FOLDER)) for name in names]
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, delivered_on) of the files in the subfolders `delivered_on=<date>`. No file is opened."""
+    paths = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path")
+    return paths.where(F.col("path").contains(_DELIVERY_FOLDER)).select("path", _delivery_date("path"))
 
 
-def read_deliveries(spark: SparkSession, folder: str, dates: Sequence[date]) -> DataFrame:
-    """The clicks in the subfolders of the given delivery dates, with `delivered_on`. No other file is opened."""
-    clicks = read_click_files(spark, [f"{folder}/{_DELIVERY_FOLDER}{day}" for day in dates])
-    day = F.substring_index(F.substring_index("file_path", f"/{_DELIVERY_FOLDER}", -1), "/", 1)
-    return clicks.select(day.cast("date").alias("delivered_on"), *CLICK_COLUMNS)
+def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The clicks of exactly these files from `list_deliveries`, with `delivered_on`."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return read_click_files(spark, literal).select(_delivery_date("file_path"), *CLICK_COLUMNS)
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add what the reader makes of each `line_text`: `blank`, the number of `cells`, and `complete`."""
-    text = F.col("line_text")
-    parsed = lines.select(*lines.columns, F.inline(F.array(F.from_csv(text, _TEXT_SCHEMA, _DIALECT))))
-    typed = parsed.select(*lines.columns, evaluated_once(*_typed_cells()))
-    return typed.select(
+    split = lines.withColumn("_cells", _cells(limit=-1))
+    return split.select("*", evaluated_once(*_typed_cells())).select(
         *lines.columns,
-        text.rlike(r"\A[ \t]*+\z").alias("blank"),
-        F.size(F.split(F.regexp_replace(text, _QUOTED_CELL, ""), ",")).alias("cells"),
+        _is_blank().alias("blank"),
+        F.size("_cells").alias("cells"),
         all_present(CLICK_COLUMNS).alias("complete"),
     )
 
 
-def _clicks(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    cells = reader.schema(_TEXT_SCHEMA).options(header=True, recursiveFileLookup=True, **_DIALECT).csv(paths)
-    return cells.select("_metadata.file_path", *_typed_cells())
+def _clicks(text: DataFrame) -> DataFrame:
+    lines = without_first_lines(text).where(~_is_blank())
+    split = lines.withColumn("_cells", _cells(limit=len(CELLS) + 1))
+    return split.select("file_path", evaluated_once(*_typed_cells()))
+
+
+def _is_blank() -> Column:
+    return F.col("line_text").rlike(r"\A[ \t]*+\z")
+
+
+def _cells(limit: int) -> Column:
+    """A line's cells, still in their quotes. A line without quotes is cut into no more than `limit` parts."""
+    text = F.col("line_text")
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", limit))
 
 
 def _typed_cells() -> list[Column]:
-    return [parse_cell(name, CELLS[name]).alias(name) for name in CLICK_COLUMNS]
+    def unquoted(name: str) -> str:
+        cell = f"get(_cells, {list(CELLS).index(name)})"
+        return f"""if({cell} LIKE '"%"', substr({cell}, 2, length({cell}) - 2), {cell})"""
+
+    return [parse_cell(unquoted(name), CELLS[name]).alias(name) for name in CLICK_COLUMNS]
+
+
+def _delivery_date(path: str) -> Column:
+    return F.substring_index(F.substring_index(path, _DELIVERY_FOLDER, -1), "/", 1).cast("date").alias("delivered_on")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -53,11 +54,6 @@ def entries(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted((entry for entry in found if not entry.name.startswith(("_", "."))), key=lambda entry: entry.name)
 
 
-def size_bytes(spark: SparkSession, location: str) -> int:
-    system, path = resolve(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = resolve(spark, folder)
     system.mkdirs(path)
@@ -69,3 +65,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, destination = resolve(spark, target)
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def retire(spark: SparkSession, location: str, folder: str) -> None:
+    """Move something that readers no longer need into `folder`, where it stays until its owner disposes of it."""
+    make_folder(spark, folder)
+    target = f"{folder}/{location.rpartition('/')[2]}"
+    move(spark, location, f"{target}-{uuid.uuid4().hex}" if exists(spark, target) else target)

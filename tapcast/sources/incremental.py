@@ -46,6 +46,10 @@ class PartedTable:
         listed = (entry.name for entry in reversed(files.entries(self.spark, self.path)))
         return next(([name] for name in listed if self.has(name)), [])
 
+    def batches(self) -> int:
+        """For parts named by `batch_name`: the number that follows the last complete one."""
+        return sum(int(name.removeprefix(_BATCH_PREFIX)) + 1 for name in self.last())
+
     def add(self, rows: DataFrame, name: str) -> None:
         """Write the rows as a part, unless that part is already complete."""
         if not self.has(name):
@@ -75,6 +79,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert new keys and update stored ones. A batch that was applied before is ignored."""
+        if batch_id < self.batches():
+            return
         absorbed = [name for name in _parts_after(batch_id - 1) if name not in _parts_after(batch_id)]
         merged = self._merge(rows.select(*self._columns).unionByName(self._parts.read(absorbed)))
         self._parts.add(merged, batch_name(batch_id))
@@ -84,14 +90,23 @@ class KeyedTable:
         stored = self._parts.read(names)
         return self._merge(stored).select(*self._columns) if len(names) > 1 else stored
 
+    def batches(self) -> int:
+        """How many batches have been applied."""
+        return self._parts.batches()
+
     def superseded(self) -> list[str]:
         """The locations of the parts that later ones have absorbed."""
         listed = self._parts.names()
         in_force = self._in_force()
         return [self._parts.location(name) for name in listed if name not in in_force]
 
+    def retire_superseded(self) -> None:
+        """Move those parts to `_retired`. Call it when no reader that began before the last upsert is under way."""
+        for location in self.superseded():
+            files.retire(self._parts.spark, location, self._parts.location("_retired"))
+
     def _in_force(self) -> list[str]:
-        return [name for last in self._parts.last() for name in _parts_after(int(last.removeprefix(_BATCH_PREFIX)))]
+        return _parts_after(self.batches() - 1)
 
 
 def _parts_after(batch_id: int) -> list[str]:

@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 from tapcast.schema import CLICK_COLUMNS, TABLE_SCHEMAS
 from tapcast.sources import files
 
-OUTPUT_FILES = 12
-_BYTES_PER_FILE = 128 << 20
 _WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -40,24 +38,23 @@ def load_clicks(spark: SparkSession, folder: str) -> DataFrame:
 def replace_table(
     rows: DataFrame, path: str, output_files: int | None = None, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write a table in place of any earlier one. Without `output_files` the rows are not shuffled."""
-    if output_files is not None:
+    """Write a table in place of any earlier one. With no or 0 `output_files` the rows are not shuffled."""
+    if output_files:
         rows = rows.repartition(output_files)
     rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table that a job wrote, refusing one whose writer stopped half way."""
-    if not files.is_complete(spark, path):
+    """Read a table that a job wrote, or one `column=value` folder of it, unless its writer stopped half way."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if "=" in name and files.is_complete(spark, parent):
+        if not files.exists(spark, path):
+            return small_table(spark, [], schema)
+    elif not files.is_complete(spark, path):
         raise FileNotFoundError(f"no completely written table at {path}")
     return spark.read.schema(schema).parquet(path)
 
 
-def output_files_for(spark: SparkSession, source: str) -> int | None:
-    """The usual number of output files, or None for an input so large that it is best written without a shuffle."""
-    return OUTPUT_FILES if files.size_bytes(spark, source) <= OUTPUT_FILES * _BYTES_PER_FILE else None
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few local rows, such as fitted coefficients, as a DataFrame that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -6,11 +6,17 @@ A file is either a plain file or, when it was too large for one writer, a folder
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapcast.functions.columns import or_zero
 from tapcast.operators.skew import broadcast_if_small
+from tapcast.sources import files
 from tapcast.sources.scratch import materialize
 
 _PIECES_FOLDER = "/file_name="
@@ -18,16 +24,40 @@ _PIECES_FOLDER = "/file_name="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def file_name_of(path: Column) -> Column:
-    """The name of the file that a `_metadata.file_path` is, or is a piece of."""
+def file_name_of(spark: SparkSession, path: Column, root: str) -> Column:
+    """The name of the file that a `_metadata.file_path` is a piece of or, for a plain file, its path below `root`."""
+    fixed_part = re.sub(r"[^/]*[*?\[{].*", "", files.qualified(spark, root))
+    levels = files.resolve(spark, fixed_part)[1].depth()
+    below_root = F.regexp_replace(path, rf"\A[^:]+:(?://[^/]*)?/(?:[^/]+/){{0,{levels}}}", "")
     folder = F.substring_index(F.substring_index(path, _PIECES_FOLDER, -1), "/", 1)
     return (
-        F.when(~path.contains(_PIECES_FOLDER), _unescape(F.substring_index(path, "/", -1)))
+        F.when(~path.contains(_PIECES_FOLDER), _unescape(below_root))
         .when(folder == _EMPTY_NAME, "")
         .otherwise(_unescape(_unescape(folder)))
     )
 
 
+def without_first_lines(text: DataFrame) -> DataFrame:
+    """(file_path, line_text) for all lines of a text source but line 1 of each file, in one pass and also on a stream.
+
+    Spark does not tell a line's number. It does hand a task the lines of each share of a file in order,
+    so line 1 is where a share that starts at byte 0 begins. Only a number per line goes through Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in batches:
+            shares = batch.to_numpy()
+            yield pa.array(np.append(shares[0] != last, shares[1:] != shares[:-1]))
+            last = shares[-1]
+
+    file_path, first_byte = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    opens_share = differs_from_previous.asNondeterministic()(F.xxhash64(file_path, first_byte))
+    marked = text.select(file_path, first_byte, F.col("value").alias("line_text"), opens_share.alias("opens_share"))
+    return marked.where("NOT opens_share OR file_block_start > 0").select("file_path", "line_text")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under `path` as (file_name, line_no, line_text), numbered from 1 within its file.
 
@@ -43,7 +73,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     shares = (
         lines.groupBy(*share)
         .agg(F.count("*").alias("lines"), F.min("seen").alias("first_seen"))
-        .withColumn("file_name", file_name_of(F.col("file_path")))
+        .withColumn("file_name", file_name_of(spark, F.col("file_path"), path))
         .select(*share, "file_name", (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_seen")).alias("shift"))
     )
     return lines.join(broadcast_if_small(shares), share).select(

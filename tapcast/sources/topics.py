@@ -6,7 +6,7 @@ so a job takes either.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from tapcast.sources import files
 from tapcast.sources.tables import replace_table
 
+BYTES_PER_TRIGGER = 256 << 20
+MESSAGES_PER_TRIGGER = 6_000_000
+
 # The columns that a consumer takes from the Kafka record itself.
 _RECORD_FIELDS = {"topic_partition": "partition", "topic_offset": "offset", "sent_at": "timestamp", "payload": "value"}
 
@@ -25,15 +28,29 @@ _RECORD_FIELDS = {"topic_partition": "partition", "topic_offset": "offset", "sen
 class FolderTopic:
     """A topic as a folder of Parquet files.
 
-    A publication appears as a whole, by one rename, and only once, so a micro-batch always holds whole
-    publications. This needs a file system whose renames are atomic, as Spark's streaming checkpoints do.
+    A publication appears as a whole, by one rename, and only once. This needs a file system whose renames
+    are atomic, as Spark's streaming checkpoints do. Rows that agree in the `together` columns share a file.
+
+    A micro-batch takes all waiting publications or, with `bytes_per_trigger`, whole files up to that size,
+    so that a backlog drains step by step. With `retire_to`, a topic's only consumer moves the files that
+    it has finished to that folder, which keeps the listing of each trigger short.
     """
 
     path: str
     schema: str
+    together: Sequence[str] = ()
+    bytes_per_trigger: int | None = None
+    retire_to: str | None = None
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._open(spark, spark.readStream.option("maxFileAge", "36500d"))
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        if self.bytes_per_trigger:
+            if "poll_id" in StructType.fromDDL(self.schema).names and list(self.together) != ["poll_id"]:
+                raise ValueError("a bounded intake would split named polls, unless each is published together")
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_trigger)
+        if self.retire_to:
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.retire_to)
+        return self._open(spark, reader)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._open(spark, spark.read)
@@ -44,7 +61,8 @@ class FolderTopic:
         if files.exists(spark, target):
             return
         hidden = f"{self.path}/_publishing-{name}"
-        replace_table(_conform(messages, self.schema), hidden)
+        messages = _conform(messages, self.schema)
+        replace_table(messages.repartition(*self.together) if self.together else messages, hidden)
         files.move(spark, hidden, target)
 
     def _open(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -58,15 +76,17 @@ class KafkaTopic:
 
     If the schema has a `payload`, that is the record's value and the other columns form a JSON key.
     Otherwise the whole row is a JSON value. Kafka takes writes at least once, so after a failure a
-    consumer may see a message again, with identical content.
+    consumer may see a message again, with identical content. A micro-batch takes up to
+    `messages_per_trigger` and leaves the rest for the next.
     """
 
     name: str
     schema: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    messages_per_trigger: int = MESSAGES_PER_TRIGGER
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._open(spark.readStream)
+        return self._open(spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_trigger))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._open(spark.read)

@@ -17,7 +17,7 @@ def start_staging(
 ) -> StreamingQuery:
     """Append the clicks of each CSV file that appears in a folder to the staged table, once, with the file's name."""
     clicks = watch_click_files(spark, csv_folder)
-    named = clicks.select(file_name_of(clicks["file_path"]).alias("file_name"), *CLICK_COLUMNS)
+    named = clicks.select(file_name_of(spark, clicks["file_path"], csv_folder).alias("file_name"), *CLICK_COLUMNS)
     return append_to_table(named, staged_path, checkpoint, interval)
 
 

@@ -7,15 +7,13 @@ a watermark, so the figures do not depend on how the stream is cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapcast.functions.clock import HOUR_SECONDS, utc_hour_start
 from tapcast.functions.columns import or_zero
-from tapcast.operators.features import COUNT_KEY, count_tables, with_time_parts
+from tapcast.operators.features import count_tables, summed_counts, with_time_parts
 from tapcast.operators.messages import decode, well_formed
 from tapcast.operators.sketches import FrequentAddresses
 from tapcast.schema import COUNT_TABLE_SCHEMA, MESSAGE_ID_SCHEMA, STREAMED_CLICK_SCHEMA
@@ -29,7 +27,7 @@ class RunningCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         self._checkpoint = f"{path}/checkpoint"
-        self.table = KeyedTable(spark, f"{path}/table", COUNT_TABLE_SCHEMA, _summed(COUNT_KEY))
+        self.table = KeyedTable(spark, f"{path}/table", COUNT_TABLE_SCHEMA, summed_counts)
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(with_time_parts(well_formed(decode(messages))), self._handle, self._checkpoint, interval)
@@ -54,7 +52,7 @@ class HourlyWindows:
     def __init__(self, spark: SparkSession, path: str, grace_hours: int = 12):
         schema = "ip int, window_start timestamp, channel int, app int, click_count bigint"
         self._checkpoint = f"{path}/checkpoint"
-        self.table = KeyedTable(spark, f"{path}/table", schema, _summed(self._KEY))
+        self.table = KeyedTable(spark, f"{path}/table", schema, self._summed)
         self._allowed_micros = (1 + grace_hours) * HOUR_SECONDS * 1_000_000
         self.late = PartedTable(spark, f"{path}/late", self._LATE_SCHEMA)
 
@@ -79,50 +77,46 @@ class HourlyWindows:
             self.late.add(clicks.where(is_late), batch_name(batch_id))
             self.table.upsert(clicks.where(~is_late).withColumn("click_count", F.lit(1)), batch_id)
 
+    @classmethod
+    def _summed(cls, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*cls._KEY).agg(F.sum("click_count").alias("click_count"))
+
 
 class ServiceLoad:
     """Messages, bytes, bad messages and greatest delay per minute and topic partition.
 
-    Spark's state store holds one row per minute and partition, whatever the traffic, and hands
-    the rows that changed to the table.
+    Each batch's figures are added to the table, so the stream keeps no state, however long it runs.
     """
 
     _KEY = ("minute_start", "topic_partition")
-    _FIGURES = ("messages", "payload_bytes", "bad_messages", "max_delay_ms")
+    _SUMS = ("messages", "payload_bytes", "bad_messages")
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "minute_start timestamp, topic_partition int, " + ", ".join(f"{name} bigint" for name in self._FIGURES)
+        figures = ", ".join(f"{name} bigint" for name in (*self._SUMS, "max_delay_ms"))
+        schema = f"minute_start timestamp, topic_partition int, {figures}"
         self._checkpoint = f"{path}/checkpoint"
-        self.table = KeyedTable(spark, f"{path}/table", schema, self._latest)
+        self.table = KeyedTable(spark, f"{path}/table", schema, self._combined)
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        sent = F.unix_micros("sent_at")
         delay = F.when(F.col("reason").isNull(), F.unix_millis("sent_at") - F.unix_millis("click_time"))
-        load = (
-            decode(messages)
-            .groupBy(F.window("sent_at", "1 minute"), "topic_partition")
-            .agg(
-                F.count("*").alias("messages"),
-                F.sum(or_zero(F.length("payload"))).alias("payload_bytes"),
-                F.count("reason").alias("bad_messages"),
-                F.max(delay).alias("max_delay_ms"),
-            )
-            .withColumn("minute_start", F.col("window.start"))
+        load = decode(messages).select(
+            F.timestamp_micros(sent - F.pmod(sent, 60_000_000)).alias("minute_start"),
+            "topic_partition",
+            F.lit(1).alias("messages"),
+            or_zero(F.length("payload")).alias("payload_bytes"),
+            F.col("reason").isNotNull().cast("int").alias("bad_messages"),
+            delay.alias("max_delay_ms"),
         )
-        return for_each_batch(load, self._handle, self._checkpoint, interval, output_mode="update")
+        return for_each_batch(load, self.table.upsert, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            # The state store needs every batch computed, even a repeated one that the table will ignore.
-            changed.count()
-            self.table.upsert(changed, batch_id)
-
     @classmethod
-    def _latest(cls, load: DataFrame) -> DataFrame:
-        # No figure ever falls, so its greatest value is its latest.
-        return load.groupBy(*cls._KEY).agg(*[F.max(name).alias(name) for name in cls._FIGURES])
+    def _combined(cls, load: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in cls._SUMS]
+        return load.groupBy(*cls._KEY).agg(*sums, F.max("max_delay_ms").alias("max_delay_ms"))
 
 
 class FloodWatch:
@@ -146,7 +140,3 @@ class FloodWatch:
         previous = self._summaries.read([batch_name(batch_id - 1)] if batch_id else [])
         with cached(batch) as clicks:
             self._summaries.add(self._sketch.update(previous, clicks), batch_name(batch_id))
-
-
-def _summed(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*key).agg(F.sum("click_count").alias("click_count"))

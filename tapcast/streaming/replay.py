@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from tapcast.functions.parsing import strip_white_space
 from tapcast.models.registry import Model
 from tapcast.schema import MESSAGE_SCHEMA
-from tapcast.sources.incremental import PartedTable
+from tapcast.sources import files
+from tapcast.sources.history import stable_id
+from tapcast.sources.incremental import PartedTable, batch_name
+from tapcast.sources.scratch import materialize
 from tapcast.sources.text_files import read_lines
 from tapcast.sources.topics import Topic
 from tapcast.streaming.scoring import POLL_MESSAGES, score_clicks, start_service
 
 CHUNK_LINES = 50_000
 
+_CHUNK = ["file_name", "chunk_no"]
+_CHUNK_SCHEMA = "file_name string, chunk_no bigint, attempt int"
 _LINE = "file_name string, line_no bigint"
 REPLAYED_SCHEMA = f"{_LINE}, chunk_no bigint, {MESSAGE_SCHEMA}"
+RESUMED_SCHEMA = f"{REPLAYED_SCHEMA}, attempt int"
 REPLAY_PREDICTION_SCHEMA = f"{_LINE}, batch_no bigint, click_id bigint, prediction int"
 REPLAY_QUARANTINE_SCHEMA = f"{_LINE}, reason string, payload binary"
 
@@ -32,16 +38,60 @@ def replay_files(
     A chunk of `chunk_lines` consecutive lines is sent by one task, in order; chunks go out in parallel.
     A folder topic takes a replay with the same `name` only once.
     """
-    messages = read_lines(spark, path).select(
-        "file_name",
-        "line_no",
-        F.expr(f"(line_no - 1) div {chunk_lines}").alias("chunk_no"),
-        strip_white_space(F.col("line_text")).cast("binary").alias("payload"),
+    topic.publish(_in_chunks(_messages(spark, path, chunk_lines)), name or f"replay-{uuid.uuid4().hex}")
+
+
+class ResumableReplay:
+    """Delivers files chunk by chunk, and records its progress in a folder so that it can stop at any point.
+
+    A step delivers the next chunk of every file. It is recorded before and after it is sent. A step that
+    was stopped in between is sent again under the same name, which a folder topic takes only once.
+    """
+
+    def __init__(self, spark: SparkSession, progress: str, topic: Topic, chunk_lines: int = CHUNK_LINES):
+        self._spark, self._topic, self._chunk_lines = spark, topic, chunk_lines
+        self._name = f"replay-{stable_id(files.qualified(spark, progress))}"
+        self._begun = PartedTable(spark, f"{progress}/begun", f"{_CHUNK_SCHEMA}, chunk_lines bigint")
+        self.delivered = PartedTable(spark, f"{progress}/delivered", _CHUNK_SCHEMA)
+
+    def run(self, path: str, stop_after_chunks: int | None = None) -> None:
+        """Send the chunks of the files under `path` that are still due. Their messages name this `attempt`, from 1."""
+        begun = self._begun.read()
+        attempts, chunk_lines = begun.agg(F.max("attempt"), F.max("chunk_lines")).first()
+        if chunk_lines not in (None, self._chunk_lines):
+            raise ValueError(f"this replay was begun with chunks of {chunk_lines} lines")
+        attempt = F.lit((attempts or 0) + 1)
+        unsent = _messages(self._spark, path, self._chunk_lines).join(self.delivered.read(), _CHUNK, "anti")
+        unsent = materialize(unsent, partition_by="chunk_no").withColumn("attempt", attempt)
+
+        for step in self._begun.last():
+            if not self.delivered.has(step):
+                self._send(unsent, step)
+        due = unsent.select(*_CHUNK, "attempt").distinct().join(begun, _CHUNK, "anti")
+        if stop_after_chunks is not None:
+            due = due.orderBy("chunk_no", "file_name").limit(stop_after_chunks)
+        due = materialize(due.withColumn("chunk_lines", F.lit(self._chunk_lines)))
+        numbers = sorted(number for (number,) in due.select("chunk_no").distinct().collect())
+        for step, number in enumerate(numbers, self._begun.batches()):
+            self._begun.add(due.where(F.col("chunk_no") == number), batch_name(step))
+            self._send(unsent, batch_name(step))
+
+    def _send(self, unsent: DataFrame, step: str) -> None:
+        chunks = self._begun.read([step])
+        messages = unsent.where(F.col("chunk_no") == chunks.first().chunk_no).join(chunks, _CHUNK, "semi")
+        self._topic.publish(_in_chunks(messages), f"{self._name}-{step}")
+        self.delivered.add(chunks, step)
+
+
+def chunk_report(messages: DataFrame) -> DataFrame:
+    """What a topic holds of each chunk of a `ResumableReplay`."""
+    return messages.groupBy(*_CHUNK).agg(
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        F.count("*").alias("messages"),
+        F.sum(F.length("payload")).alias("payload_bytes"),
+        F.max("attempt").alias("attempt"),
     )
-    chunks = messages.repartition("file_name", "chunk_no").sortWithinPartitions("file_name", "line_no")
-    # A broker gives each message its place and time. For a folder, the file and the line stand in for them.
-    stamps = {"topic_partition": F.hash("file_name"), "topic_offset": F.col("line_no"), "sent_at": F.now()}
-    topic.publish(chunks.withColumns(stamps), name or f"replay-{uuid.uuid4().hex}")
 
 
 def replay_through_scorer(
@@ -55,9 +105,9 @@ def replay_through_scorer(
     batch_lines: int = POLL_MESSAGES,
 ) -> None:
     """Replay files to a topic of their own, score it with counts over `batch_lines` consecutive lines,
-    and check that every line was either scored or quarantined."""
+    and check that every line was either scored or quarantined. The topic must hand them over at once."""
 
-    def in_batches(decoded: DataFrame, _: int) -> DataFrame:
+    def in_batches(decoded: DataFrame, *_: int) -> DataFrame:
         return decoded.withColumn("batch_no", F.expr(f"(line_no - 1) div {batch_lines}"))
 
     replay_files(spark, path, topic, name="replay")
@@ -69,3 +119,18 @@ def replay_through_scorer(
     scored, set_aside = predictions.read(spark).count(), quarantine.read().count()
     if scored + set_aside != sent:
         raise RuntimeError(f"{sent} lines were replayed, but {scored} were scored and {set_aside} quarantined")
+
+
+def _messages(spark: SparkSession, path: str, chunk_lines: int) -> DataFrame:
+    return read_lines(spark, path).select(
+        "file_name",
+        "line_no",
+        F.expr(f"(line_no - 1) div {chunk_lines}").alias("chunk_no"),
+        strip_white_space(F.col("line_text")).cast("binary").alias("payload"),
+    )
+
+
+def _in_chunks(messages: DataFrame) -> DataFrame:
+    # A broker gives each message its place and time. For a folder, the file and the line stand in for them.
+    stamps = {"topic_partition": F.hash("file_name"), "topic_offset": F.col("line_no"), "sent_at": F.now()}
+    return messages.repartition(*_CHUNK).sortWithinPartitions("file_name", "line_no").withColumns(stamps)

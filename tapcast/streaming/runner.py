@@ -16,11 +16,7 @@ from tapcast.sources.scratch import tidy_afterwards
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    interval: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Call `handle` for every micro-batch. After a failure it is called again with the same rows and id."""
 
@@ -28,7 +24,7 @@ def for_each_batch(
         with tidy_afterwards(batch.sparkSession):
             handle(batch, batch_id)
 
-    return _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(handle_tidily).start()
+    return _writer(stream, checkpoint, interval).foreachBatch(handle_tidily).start()
 
 
 def output_name(batch: DataFrame, batch_id: int) -> str:

@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapcast.models.logistic import LogisticModel, all_versions, with_own_version
+from tapcast.functions.columns import or_zero
+from tapcast.models.logistic import LogisticModel, versions_in_service, with_own_version
 from tapcast.models.registry import Model
 from tapcast.operators.features import COUNT_KEY, attach_counts, count_tables, with_features, with_time_parts
 from tapcast.operators.messages import decode, malformed, well_formed
 from tapcast.operators.ordering import with_row_number
-from tapcast.operators.skew import broadcast_if_small, look_up
+from tapcast.operators.skew import broadcast_if_small, counted_input, look_up
 from tapcast.schema import COUNTS, MESSAGE_ID_SCHEMA
 from tapcast.sources.incremental import PartedTable
 from tapcast.sources.scratch import cached, materialize
+from tapcast.sources.stored_counts import StoredCounts
 from tapcast.sources.topics import Topic
 from tapcast.streaming.runner import for_each_batch, output_name
 
@@ -34,13 +36,16 @@ POLL_INTERVAL = "1 second"
 PREDICTION_SCHEMA = f"{MESSAGE_ID_SCHEMA}, poll_id bigint, click_id bigint, prediction int"
 POLL_MESSAGE_SCHEMA = "poll_id bigint, click_count bigint, payload binary"
 QUARANTINE_SCHEMA = f"{MESSAGE_ID_SCHEMA}, poll_id bigint, reason string, payload binary"
+# With the time of their message, outputs can be compacted into daily archives.
+TIMED_PREDICTION_SCHEMA = f"{PREDICTION_SCHEMA}, sent_at timestamp"
+TIMED_QUARANTINE_SCHEMA = f"{QUARANTINE_SCHEMA}, sent_at timestamp"
 
 _POLL_IDS_PER_BATCH = 10**9
 _OFFSET_BITS_PER_PIECE = 12
 
 
-def in_polls(batch: DataFrame, batch_id: int, poll_messages: int = POLL_MESSAGES) -> DataFrame:
-    """Cut a micro-batch into polls of up to `poll_messages`, in order of arrival, unless its source names the polls.
+def in_polls(batch: DataFrame, batch_id: int, size: int, poll_messages: int = POLL_MESSAGES) -> DataFrame:
+    """Cut a micro-batch of `size` messages into polls, in order of arrival, unless its source names the polls.
 
     A consumer that has fallen behind would take these polls one by one. Here they are scored side by
     side, so the size of a poll does not limit the throughput. The same batch is always cut the same way.
@@ -48,7 +53,7 @@ def in_polls(batch: DataFrame, batch_id: int, poll_messages: int = POLL_MESSAGES
     if "poll_id" in batch.columns:
         return batch
     first_poll = batch_id * _POLL_IDS_PER_BATCH
-    if batch.count() <= poll_messages:
+    if size <= poll_messages:
         return batch.withColumn("poll_id", F.lit(first_poll).cast("bigint"))
     queued = with_row_number(batch, ["sent_at", "topic_partition", "topic_offset"])
     return queued.withColumn("poll_id", F.expr(f"{first_poll} + (row_num - 1) div {poll_messages}")).drop("row_num")
@@ -61,20 +66,23 @@ def start_service(
     checkpoint: str,
     quarantine: PartedTable | None = None,
     interval: str | None = None,
-    polls: Callable[[DataFrame, int], DataFrame] = in_polls,
+    polls: Callable[[DataFrame, int, int], DataFrame] = in_polls,
 ) -> StreamingQuery:
     """Publish `answer` of every decoded micro-batch, and set unreadable messages aside.
 
-    Both writes are named after the batch, so a restarted service does not repeat them.
+    Both writes are named after the batch, so a restarted service does not repeat them. A batch
+    without unreadable messages leaves nothing in the quarantine.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = output_name(batch, batch_id)
         with cached(batch) as decoded:
-            polled = polls(decoded, batch_id)
-            if quarantine is not None:
-                quarantine.add(malformed(polled), name)
-            output.publish(answer(polled), name)
+            size, unreadable = decoded.selectExpr("count(*)", "count(reason)").first()
+            with counted_input(size):
+                polled = polls(decoded, batch_id, size)
+                if quarantine is not None and unreadable:
+                    quarantine.add(malformed(polled), name)
+                output.publish(answer(polled), name)
 
     unreadable_bytes = F.when(F.col("reason").isNotNull(), F.col("payload"))
     return for_each_batch(decode(messages).withColumn("payload", unreadable_bytes), handle, checkpoint, interval)
@@ -101,21 +109,17 @@ def score_whole_polls(decoded: DataFrame, model: Model) -> DataFrame:
     The text is put together from pieces of neighbouring offsets, so no task gathers a poll's rows.
     """
     place = ["poll_id", "topic_partition", "topic_offset"]
-    scored = score_clicks(decoded, model).select(*place, F.col("prediction").cast("string").alias("text"))
-    lines = scored.unionByName(malformed(decoded).select(*place), allowMissingColumns=True)
+    sound = decoded.join(malformed(decoded).select(*POLL).distinct(), list(POLL), "anti")
+    scored = model.predict(with_features(well_formed(sound), POLL, key_source=decoded))
+    lines = scored.select(*place, F.col("prediction").cast("string").alias("text"))
 
     def joined(*order: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "\n").alias("text")
 
     piece = F.shiftright("topic_offset", _OFFSET_BITS_PER_PIECE).alias("piece")
-    pieces = lines.groupBy("poll_id", "topic_partition", piece).agg(
-        joined("topic_offset"), F.count("*").alias("messages"), F.count("text").alias("scored")
-    )
-    polls = pieces.groupBy("poll_id").agg(
-        joined("topic_partition", "piece"), F.sum("messages").alias("click_count"), F.sum("scored").alias("scored")
-    )
-    kept = polls.where(F.col("scored") == F.col("click_count"))
-    return kept.select("poll_id", "click_count", F.encode("text", "UTF-8").alias("payload"))
+    pieces = lines.groupBy("poll_id", "topic_partition", piece).agg(joined("topic_offset"), F.count("*").alias("lines"))
+    polls = pieces.groupBy("poll_id").agg(joined("topic_partition", "piece"), F.sum("lines").alias("click_count"))
+    return polls.select("poll_id", "click_count", F.encode("text", "UTF-8").alias("payload"))
 
 
 def score_by_release(decoded: DataFrame, models: DataFrame) -> DataFrame:
@@ -123,21 +127,36 @@ def score_by_release(decoded: DataFrame, models: DataFrame) -> DataFrame:
 
     `model_version` and `prediction` are null for polls from before the first release.
     """
-    versions = all_versions(models)
-    published = [F.when(F.col("poll_time") >= model.published_micros, model.version) for model in reversed(versions)]
     polls = decoded.groupBy(*POLL).agg(F.max(F.unix_micros("sent_at")).alias("poll_time"))
-    in_service = polls.select(*POLL, F.coalesce(*published, F.lit(None)).cast("bigint").alias("model_version"))
+    versions = versions_in_service(models, *polls.agg(F.min("poll_time"), F.max("poll_time")).first())
+    listed = F.expr(f"array({', '.join(f'({model.published_micros}L, {model.version}L)' for model in versions)})")
+    releases = listed.cast("array<struct<time: bigint, version: bigint>>")
+    published = F.filter(releases, lambda release: release["time"] <= F.col("poll_time"))
+    in_service = polls.select(*POLL, F.array_max(published["version"]).alias("model_version"))
     featured = look_up(polled_features(decoded), in_service, POLL, key_source=decoded)
     return with_own_version(featured, versions).withColumn("prediction", (F.col("score") > 0).cast("int"))
 
 
-def score_with_stored_counts(decoded: DataFrame, tables: DataFrame, model: LogisticModel) -> DataFrame:
+def score_with_stored_counts(decoded: DataFrame, counts: StoredCounts, model: LogisticModel) -> DataFrame:
     """Score with the counts of stored count tables, 0 for unknown keys, so that batching plays no part.
 
     The tables are far larger than a batch, so they are first narrowed to the keys that it asks for.
     """
     clicks = with_time_parts(well_formed(decoded))
     asked = broadcast_if_small(count_tables(clicks).select(*COUNT_KEY))
-    counted = attach_counts(clicks, materialize(tables.join(asked, list(COUNT_KEY), "semi")))
+    counted = attach_counts(clicks, materialize(counts.covering(clicks).join(asked, list(COUNT_KEY), "semi")))
     featured = counted.withColumn("known_ip", F.col("ip_count").isNotNull()).fillna(0, list(COUNTS))
     return model.predict(featured).withColumn("margin", model.margin())
+
+
+def account_for_messages(predictions: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """From the two daily archives: what became of the messages of each day and topic partition."""
+    outcomes = predictions.unionByName(quarantined, allowMissingColumns=True)
+    return outcomes.groupBy("sent_date", "topic_partition").agg(
+        F.count_if(F.col("reason").isNull()).alias("scored"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_downloads"),
+        F.count("reason").alias("quarantined"),
+        or_zero(F.sum(F.length("payload"))).alias("quarantined_bytes"),
+        F.min("topic_offset").alias("first_offset"),
+        F.max("topic_offset").alias("last_offset"),
+    )

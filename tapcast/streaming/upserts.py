@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapcast.models.registry import Model
 from tapcast.operators.messages import decode
+from tapcast.operators.skew import counted_input
 from tapcast.schema import MESSAGE_ID_SCHEMA, TABLE_SCHEMAS
 from tapcast.sources.incremental import KeyedTable
 from tapcast.sources.scratch import cached
@@ -52,8 +53,8 @@ class CurrentPredictions:
         return self.table.read().select("click_id", "sent_at", "prediction", "deliveries")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as decoded:
-            scored = score_clicks(in_polls(decoded, batch_id), self._model)
+        with cached(batch) as decoded, counted_input(size := decoded.count()):
+            scored = score_clicks(in_polls(decoded, batch_id, size), self._model)
             self.table.upsert(scored.withColumn("deliveries", F.lit(1)), batch_id)
 
     @staticmethod

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tapcast.models.logistic import LogisticModel
 from tapcast.schema import FEATURES, TABLE_SCHEMAS
 from tapcast.sources.click_files import HEADER
 
@@ -27,7 +28,10 @@ ODD_CSV_LINES = [
     "",
     " \t ",
     HEADER,
+    "\x0c",
+    "\x1a",
     "1,2,3",
+    '1,"2" ,"3,4,5,2024-02-27 10:00:00,,0',
     ",,,,,,,",
     "1,2,3,4,5,2024-02-27 10:00:00,,1,extra,cells,",
     '"1","2",3,4,5,"2024-02-27 10:00:00","","0"',
@@ -59,6 +63,10 @@ ODD_MESSAGE_LINES = [
 ]
 
 
+def after(seconds: int) -> datetime:
+    return START + timedelta(seconds=seconds)
+
+
 def clicks(count: int = 1500, seed: int = 1) -> list[tuple]:
     """Rows of the staged schema. One address has a third of them, and one second and one row a tenth each."""
     draw = random.Random(seed)
@@ -120,6 +128,15 @@ def logistic_models() -> list[tuple]:
     return rows
 
 
+def flags_counts_above(limit: int) -> LogisticModel:
+    """A model that predicts 1 exactly for the clicks whose `ip_count` is above the limit."""
+    return LogisticModel(-limit - 0.5, dict.fromkeys(FEATURES, 0.0) | {"ip_count": 1.0})
+
+
+def as_row(model: LogisticModel, version: int = 1, published_at: datetime = START) -> tuple:
+    return version, published_at, model.intercept, list(model.weights), list(model.weights.values())
+
+
 def forest_trees() -> list[tuple]:
     def leaf(share: float) -> tuple:
         return (None, None, None, None, share)

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -23,6 +24,13 @@ def stop(*_: object) -> None:
     raise Stopped
 
 
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave the checkpoint as a crash would, after a batch's output was written but before Spark noted it."""
+    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     for key, value in values.items():

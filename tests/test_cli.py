@@ -4,6 +4,7 @@ import json
 from fractions import Fraction
 
 from tapcast.cli import main, parser
+from tapcast.models.registry import ModelRegistry, load_model
 from tapcast.sources.topics import FolderTopic
 from tapcast.streaming.scoring import PREDICTION_SCHEMA
 from tests import made_up
@@ -30,7 +31,7 @@ def test_from_csv_files_to_published_predictions(spark, tmp_path, capsys):
     lines = made_up.message_lines(200, seed=1)
     # The last line is damaged on purpose.
     (tmp_path / "files").write_text("\n".join([*lines, "1,2,3"]))
-    main(["send", f"--files={tmp_path}/files", f"--sink={tmp_path}/source"])
+    main(["send", f"--files={tmp_path}/files", f"--sink={tmp_path}/source", f"--progress={tmp_path}/progress"])
     main(["score", *locations(tmp_path, "source sink models checkpoint quarantine"), "--poll-messages=100", "--once"])
     predictions = FolderTopic(f"{tmp_path}/sink", PREDICTION_SCHEMA).read(spark).orderBy("topic_offset").collect()
     assert [(row.poll_id, row.click_id) for row in predictions] == [
@@ -38,6 +39,8 @@ def test_from_csv_files_to_published_predictions(spark, tmp_path, capsys):
     ]
     assert {row.prediction for row in predictions} == {0, 1}
     assert [row.reason for row in spark.read.parquet(f"{tmp_path}/quarantine/*").collect()] == ["field_count"]
+    main(["compact", *locations(tmp_path, "sink quarantine archive")])
+    assert spark.read.parquet(f"{tmp_path}/archive/predictions/days/*/*").count() == len(lines)
 
 
 def test_the_steps_run_on_their_own_too(spark, tmp_path, capsys):
@@ -48,9 +51,17 @@ def test_the_steps_run_on_their_own_too(spark, tmp_path, capsys):
     main(["prepare-initial", *tables, f"--test={tmp_path}/test", "--test-size=20", "--output-files=1"])
     main(["prepare-daily", *tables, "--previous-size=100", "--added-size=50", "--output-files=1"])
     main(["stage-new", *locations(tmp_path, "csv checkpoint"), f"--staged={tmp_path}/watched", "--once"])
-    main(["extend", tables[0], f"--train={tmp_path}/growing"])
+    main(["extend", tables[0], f"--train={tmp_path}/growing", f"--export={tmp_path}/grown"])
     main(["refit", *locations(tmp_path, "train test history models"), "--replicates=5"])
     sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("staged", "watched", "train", "test")]
     assert sizes == [len(clicks), len(clicks), 150, 20]
     added, run = map(json.loads, capsys.readouterr().out.splitlines())
     assert added == ["2024-03-01"] and run["accepted"]
+    assert spark.read.parquet(f"{tmp_path}/grown").count() == len(clicks)
+
+    main(["tune", tables[1], f"--forest={tmp_path}/tuned", "--depths", "1", "3", "--trees=7"])
+    refit = ["refit", *locations(tmp_path, "train test history models"), "--learner=forest", "--experiment=forests"]
+    main([*refit, f"--tuned-forest={tmp_path}/tuned"])
+    (chosen,) = (row for row in json.loads(capsys.readouterr().out.splitlines()[0]) if row["chosen"])
+    for forest in (load_model(spark, f"{tmp_path}/tuned"), ModelRegistry(spark, f"{tmp_path}/models").current()):
+        assert (forest.trees.num_rows, forest.depth) == (7, chosen["max_depth"])

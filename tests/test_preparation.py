@@ -4,12 +4,15 @@ from datetime import date, datetime
 
 import pytest
 
+from tapcast import settings
 from tapcast.plans.growing_train_set import GrowingTrainSet
 from tapcast.plans.preparation import check_files, feature_matrix, prepare_daily, prepare_initial, stage_clicks
+from tapcast.queries.preparation import stage_click_files
 from tapcast.sources.click_files import HEADER
+from tapcast.sources.incremental import KeyedTable
 from tapcast.sources.tables import load_clicks, small_table
 from tests import brute_force, made_up
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows, session_settings, stop
 
 CLICKS = made_up.clicks(300)
 
@@ -68,17 +71,60 @@ def test_incomplete_lines_go_to_the_quarantine(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)), [("clicks.csv", 4, 2, '1,"2,3"')])
 
 
-def test_a_growing_train_set_equals_a_rebuild_and_takes_each_delivery_once(spark, tmp_path):
+def test_every_data_line_is_staged_whatever_it_holds_and_however_the_file_is_split(spark, tmp_path):
+    # Damaged lines, made up for the test.
+    click, line = (1, 2, 3, 4, 5, datetime(2024, 2, 27, 10), 1), "1,2,3,4,5,2024-02-27 10:00:00,,1"
+    contents = {
+        "blank first line.csv": ["", line, "\x0c", "\x00\x00", "\x1a", " \t"],
+        "wide.csv": [HEADER, line + "," * 200_001, line + ',"' + "," * 200_001, '"1","2" ,3'],
+        "no header.csv": [line] * 2000,
+        "one line.csv": [line],
+    }
+    (tmp_path / "csv").mkdir()
+    for name, lines in contents.items():
+        (tmp_path / "csv" / name).write_text("\n".join(lines))
+    small = {"spark.sql.files.maxPartitionBytes": 20_000, "spark.sql.files.openCostInBytes": 0}
+    with session_settings(spark, small | {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        staged = stage_clicks(spark, f"{tmp_path}/csv", f"{tmp_path}/staged", output_files=0)
+    assert_same_rows(staged, [click] * 2002 + [(None,) * 7] * 3 + [(1, None, 3, None, None, None, None)])
+
+    rows = [(name, *numbered) for name, lines in contents.items() for numbered in enumerate(lines, 1)]
+    table = small_table(spark, rows, "file_name string, line_no bigint, line_text string")
+    assert sum(row.data_lines for row in check_files(table, f"{tmp_path}/incomplete").collect()) == 2006
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [({}, 12), ({settings.OUTPUT_FILES: 3}, 3)])
+def test_the_number_of_files_is_the_callers_choice(spark, odd_tables, chosen, expected):
+    with session_settings(spark, chosen):
+        assert len(stage_click_files(spark, odd_tables).inputFiles()) == expected
+
+
+def test_a_growing_train_set_equals_a_rebuild_and_reads_each_file_once(spark, tmp_path, monkeypatch):
     inbox, train_set = tmp_path / "inbox", GrowingTrainSet(spark, f"{tmp_path}/train")
-    deliveries = {date(2024, 3, 1): CLICKS[:200], date(2024, 3, 3): CLICKS[200:210], date(2024, 3, 2): CLICKS[210:]}
-    for day, clicks in deliveries.items():
-        made_up.write_csv(inbox / f"delivered_on={day}" / "clicks.csv", clicks)
-        assert train_set.extend(str(inbox)) == [day]
-    assert train_set.extend(str(inbox)) == []
-
-    # Without its marker, the last update looks like one that was stopped half way.
-    (tmp_path / "train" / "copy-a" / "_SUCCESS").unlink()
+    first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
+    deliveries = [(first, CLICKS[:200]), (third, []), (first, CLICKS[200:210]), (second, CLICKS[210:250])]
+    deliveries.append((third, CLICKS[250:]))
+
+    def arrive(number):
+        day, clicks = deliveries[number]
+        made_up.write_csv(inbox / f"delivered_on={day}" / f"clicks [{number}].csv", clicks)
+
+    def stored_files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "train").rglob("*.parquet")}
+
+    for number in range(3):
+        arrive(number)
+        assert train_set.extend(str(inbox)) == [deliveries[number][0]]
+    before = stored_files()
+    assert train_set.extend(str(inbox)) == [] and stored_files() == before
+
+    arrive(3)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedTable, "upsert", stop)
+        train_set.extend(str(inbox))
     assert_same_rows(train_set.read().drop("delivered_on"), featured(CLICKS[:210]))
-    assert train_set.extend(str(inbox)) == [date(2024, 3, 2)]
-    days = [day for day, clicks in deliveries.items() for _ in clicks]
+    arrive(4)
+    assert train_set.extend(str(inbox)) == [second, third]
+    days = [day for day, clicks in deliveries for _ in clicks]
     assert_same_rows(train_set.read(), [(day, *row) for day, row in zip(days, featured(CLICKS))])
+    assert before.items() <= stored_files().items()

@@ -7,13 +7,14 @@ from fractions import Fraction
 
 import pytest
 
+from tapcast.models import newton
 from tapcast.models.logistic import LogisticModel
 from tapcast.models.registry import ModelRegistry
 from tapcast.models.training import Examples
 from tapcast.operators.bootstrap import Evaluation
 from tapcast.plans import retraining
 from tapcast.plans.preparation import prepare_initial, train_and_test
-from tapcast.plans.release import Candidate, Recipe, decide, refit, resume
+from tapcast.plans.release import Candidate, Recipe, decide, refit, resume, train_candidate
 from tapcast.plans.retraining import Locations, retrain_for_day, retrain_on_growing_samples
 from tapcast.schema import FEATURES
 from tapcast.sources.history import RunHistory
@@ -66,6 +67,26 @@ def test_a_run_without_a_model_is_logged_as_failed(history, registry):
     assert history.runs().first().run_status == "FAILED" and registry.releases() == []
 
 
+def test_a_failed_cold_start_can_be_tried_again(spark, tmp_path, history, registry):
+    at, clicks = Locations.under(str(tmp_path), f"{tmp_path}/csv"), made_up.clicks(400)
+    made_up.write_csv(tmp_path / "csv" / "one label.csv", [click for click in clicks if click[-1] == 0])
+    assert not retraining.first_release(spark, at, output_files=1).accepted
+    made_up.write_csv(tmp_path / "csv" / "both labels.csv", clicks)
+    run = retraining.first_release(spark, at, output_files=1)
+    assert run.accepted and run.best_run_id is None and registry.has_published(run.run_id)
+    assert sorted(row.run_status for row in history.runs().collect()) == ["FAILED", "FINISHED"]
+
+
+def test_a_fit_that_has_not_converged_is_neither_released_nor_the_run_to_beat(
+    spark, odd_tables, history, registry, monkeypatch
+):
+    monkeypatch.setattr(newton, "MAX_ITERATIONS", 1)
+    train, test = (Examples.of(rows, "rows") for rows in train_and_test(load_clicks(spark, odd_tables)))
+    assert not decide(train_candidate(train, test, Recipe()), history, registry, Recipe(), "cut short").accepted
+    assert history.runs().first().run_status == "NOT_CONVERGED" and registry.releases() == []
+    assert decide(candidate(0.51), history, registry, Recipe(), "cut short").accepted
+
+
 def test_a_run_that_stopped_before_publishing_is_finished_later(history, registry, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(ModelRegistry, "publish", stop)

@@ -11,7 +11,7 @@ from tapcast.queries import messages, traffic
 from tapcast.sources.scratch import materialize
 from tapcast.sources.tables import small_table
 from tests import made_up
-from tests.support import assert_same_rows, assert_same_table, run_sql
+from tests.support import assert_same_rows, assert_same_table, plan_of, run_sql
 
 
 def test_estimated_counts_of_few_addresses_are_exact(spark, odd_tables):
@@ -28,6 +28,8 @@ def test_a_crowded_sketch_keeps_its_size_and_its_error_bound(spark):
 
     counts = dict(clicks.groupBy("ip").count().collect())
     excess = [row.estimate - counts[row.ip] for row in sketch.estimate(whole, clicks.select("ip").distinct()).collect()]
+    plan = plan_of(sketch.estimate(whole, clicks))
+    assert plan.count("BroadcastHashJoin") == 5 and "Exchange hashpartitioning" not in plan
     assert len(excess) == len(counts) and min(excess) >= 0
     assert sum(error > math.e / 500 * 30_000 for error in excess) <= 0.01 * len(excess)
 

@@ -47,6 +47,15 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
     assert_same_rows(numbered, expected)
 
 
+@pytest.mark.parametrize("pattern", ["", "/", "/*/test.csv"])
+def test_files_of_the_same_name_in_different_folders_stay_apart(spark, tmp_path, pattern):
+    for folder in ("x", "y"):
+        (tmp_path / "a root" / folder).mkdir(parents=True)
+        (tmp_path / "a root" / folder / "test.csv").write_text(f"{folder}1\n{folder}2")
+    expected = [(f"{folder}/test.csv", number, f"{folder}{number}") for folder in "xy" for number in (1, 2)]
+    assert_same_rows(read_lines(spark, f"{tmp_path}/a root{pattern}"), expected)
+
+
 def test_text_files_restored_in_pieces_read_back_unchanged(spark, odd_tables, tmp_path):
     lines = load(spark, odd_tables, "replay_file_lines")
     restore_text_files(lines, f"{tmp_path}/files", piece_lines=25)
@@ -90,6 +99,10 @@ def test_upserts_are_folded_into_few_parts_and_never_applied_twice(spark, tmp_pa
         table.upsert(spark.range(batch_id).withColumn("seen", F.lit(1)), batch_id)
     assert_same_rows(table.read(), [(key, 6 - key) for key in range(6)])
     assert table.superseded() == [f"{tmp_path}/{batch_name(batch_id)}" for batch_id in (0, 1, 2, 4)]
+    table.retire_superseded()
+    table.upsert(spark.range(9).withColumn("seen", F.lit(1)), 4)
+    assert table.superseded() == []
+    assert_same_rows(table.read(), [(key, 6 - key) for key in range(6)])
 
 
 def test_a_folder_topic_takes_a_publication_once_and_whole(spark, tmp_path):

@@ -18,14 +18,7 @@ from tapcast.sources.topics import FolderTopic
 from tapcast.streaming import ingest, monitors, replay, scoring, upserts
 from tapcast.streaming.runner import wait_until_idle
 from tests import made_up
-from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql, stop
-
-
-def forget_last_commit(checkpoint):
-    """Leave the checkpoint as a crash would, after a batch's output was written but before Spark noted it."""
-    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (checkpoint / "commits" / name).unlink()
+from tests.support import assert_same_rows, assert_same_table, forget_last_commit, rows_of, run_sql, stop
 
 
 def run_with_a_repeated_batch(rows, key, start, folder):
