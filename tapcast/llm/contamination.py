@@ -32,11 +32,12 @@ _CANDIDATES_AT_ONCE = 1_000_000
 class Containment:
     """A document holds an item if it has `percent` of the item's shingles of `words` words.
 
-    If they lie in one passage, the search misses them with a chance of `miss_chance` at most.
+    Half an item is a leak too, and earlier cleaning may have cut lines out of a whole one.
+    If the shingles lie in one passage, the search misses them with a chance of `miss_chance` at most.
     """
 
     words: int = 5
-    percent: int = 80
+    percent: int = 50
     miss_chance: float = 1e-6
 
     def __post_init__(self) -> None:

@@ -101,7 +101,8 @@ def _judged(docs: DataFrame, carried: Column, host: str, rules: Rules) -> DataFr
     counted = stored(_count(on_all_cores(texts)))
     outcomes = counted.withColumns({"base_failed": rules.base_failed(), "failed": rules.failed()})
     rejected = F.coalesce("host_rejected", F.lit(False))
-    return look_up(outcomes, host_verdicts(outcomes, rules.max_host_failure_rate), ["host"]).select(
+    verdicts = host_verdicts(outcomes, rules.max_host_failure_rate)
+    return look_up(outcomes, verdicts, ["host"], row_weight=4).select(
         *outcomes.columns,
         "host_failure_rate",
         rejected.alias("host_rejected"),

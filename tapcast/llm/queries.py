@@ -84,7 +84,7 @@ def kneser_ney_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
-    """Flag the documents that hold four fifths of the five-word shingles of a benchmark item."""
+    """Flag the documents that hold half of the five-word shingles of a benchmark item, or more."""
     return contamination.flag_contaminated(load(spark, tables), load(spark, tables, "benchmark"))
 
 

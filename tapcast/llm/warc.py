@@ -164,7 +164,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .drop("copies")
     )
     original = F.col("original").withField("id", _record_id("response", "original.page_id", "original.url"))
-    return look_up(hashed, originals, ["digest"]).select(
+    return look_up(hashed, originals, ["digest"], row_weight=10).select(
         *hashed.columns,
         F.when(page_id < F.col("original.page_id"), original).alias("original"),
         *[_record_id(role, "page_id", "url").alias(f"{role}_id") for role in ("request", "response", "metadata")],

@@ -22,7 +22,7 @@ def exhaustive(rows, items):
     items = [(item_id, shingles_of(text)) for item_id, text in items if item_id is not None and shingles_of(text)]
     for doc_id, text in rows:
         present = shingles_of(text)
-        held = {n: len(item & present) / len(item) for n, item in items if 5 * len(item & present) >= 4 * len(item)}
+        held = {n: len(item & present) / len(item) for n, item in items if 2 * len(item & present) >= len(item)}
         yield doc_id, bool(held), str(sorted(held)), max(held.values(), default=0.0)
 
 
