@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapcast.llm.arrays import bounded_batches, bytes_of, find, mix, offsets_of, portions, ranges, runs, sums_between
-from tapcast.llm.frames import as_bytes, stored, text_digest, text_or_empty, total_bytes, whole_rows
+from tapcast.llm.frames import as_bytes, stored, text_digest, text_or_empty, total_bytes, with_findings
 from tapcast.llm.words import WITHOUT_PUNCTUATION, distinct_per_text, shingles, split_words
 
 _WIDE_SEPARATOR = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
@@ -66,10 +66,11 @@ def flag_contaminated(
     A text or an item of fewer words than a shingle, such as a null or empty one, matches nothing.
     Items without an id are ignored. Repeated rows and documents without an id count like any other.
     """
-    found = _leaks(docs, items, containment, block_bytes).groupBy("found_in", "digest").agg(
+    leaks = _leaks(docs, items, containment, block_bytes)
+    found = leaks.groupBy("doc_id", "digest").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("containment").alias("containment")
     )
-    return _attach(docs, found, "left").select(
+    return with_findings(docs, found, "left").select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -81,12 +82,7 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, containment: Containment = Containment(), block_bytes: int = 8 << 20
 ) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns."""
-    return _attach(docs, _leaks(docs, items, containment, block_bytes), "anti").select("row.*")
-
-
-def _attach(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    same_row = F.expr("doc_id <=> found_in AND digest = found_digest")
-    return whole_rows(docs).join(found.withColumnRenamed("digest", "found_digest"), same_row, how)
+    return with_findings(docs, _leaks(docs, items, containment, block_bytes), "anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, items: DataFrame, containment: Containment, block_bytes: int) -> DataFrame:
@@ -107,7 +103,7 @@ def _leaks(docs: DataFrame, items: DataFrame, containment: Containment, block_by
         index.unpersist()
         return leaks
 
-    return reduce(DataFrame.union, map(search_block, range(blocks))).withColumnRenamed("doc_id", "found_in")
+    return reduce(DataFrame.union, map(search_block, range(blocks)))
 
 
 class _ItemIndex:

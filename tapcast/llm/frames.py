@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapcast import settings
 from tapcast.llm.shipping import ship_package
-from tapcast.sources.scratch import materialize
+from tapcast.sources.scratch import intermediate_folder, tidy_afterwards
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_TASK_BYTES, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
@@ -37,6 +39,12 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join `whole_rows` with findings that name their row by `doc_id`, which may be null, and `digest`."""
+    renamed = findings.withColumnsRenamed({"doc_id": "found_in", "digest": "found_digest"})
+    return whole_rows(docs).join(renamed, F.expr("doc_id <=> found_in AND digest = found_digest"), how)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table that has too few files and row groups to occupy the cores. Larger ones stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -75,10 +83,17 @@ def stored(rows: DataFrame) -> DataFrame:
     The copy outlives lost executors. Left alone, shuffle files stay until the next garbage collection,
     and a chain of steps would need the sum of their disk space.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows, compression="zstd")
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
+    return stored_result(rows.sparkSession, lambda: rows)
+
+
+def stored_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Like `stored` for what `steps` returns. The tables that were stored on the way to it are removed."""
+    path, before = intermediate_folder(spark, "step"), spark.conf.get(_FREE_SHUFFLES)
+    with tidy_afterwards(spark):
+        rows = steps()
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            rows.write.parquet(path, compression="zstd")
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -37,7 +37,16 @@ from tapcast.llm.arrays import (
     sums_between,
 )
 from tapcast.llm.components import connected_components
-from tapcast.llm.frames import as_bytes, in_fixed_order, one_row_per_id, stored, task_count, total_bytes, whole_rows
+from tapcast.llm.frames import (
+    as_bytes,
+    in_fixed_order,
+    one_row_per_id,
+    stored,
+    stored_result,
+    task_count,
+    total_bytes,
+    whole_rows,
+)
 from tapcast.llm.parcels import Layout, Records
 from tapcast.llm.words import distinct_per_text, shingles, split_words
 from tapcast.operators.skew import look_up
@@ -121,7 +130,8 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
 
 def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each component, with all its columns, and the rows without an id."""
-    later = similarity_components(docs, similarity).where("component_id < doc_id")
+    components = stored_result(docs.sparkSession, lambda: similarity_components(docs, similarity))
+    later = components.where("component_id < doc_id")
     return whole_rows(one_row_per_id(docs)).join(later, "doc_id", "anti").select("row.*")
 
 

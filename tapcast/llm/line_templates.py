@@ -30,7 +30,16 @@ from tapcast.llm.arrays import (
     sums_between,
     sums_by_key,
 )
-from tapcast.llm.frames import as_bytes, stored, task_count, text_digest, text_or_empty, total_bytes, whole_rows
+from tapcast.llm.frames import (
+    as_bytes,
+    stored,
+    stored_result,
+    task_count,
+    text_digest,
+    text_or_empty,
+    total_bytes,
+    with_findings,
+)
 from tapcast.llm.parcels import Layout, Records
 from tapcast.llm.words import AS_WRITTEN, split_words
 from tapcast.operators.skew import look_up
@@ -68,11 +77,7 @@ class Boilerplate(NamedTuple):
 
 def find_boilerplate(docs: DataFrame, tree: Tree = Tree()) -> Boilerplate:
     """The recurring templates and their lines. Documents with the same text count as one."""
-    schema = "doc_id long, digest long, line_no int, leaf long, line long, text binary"
-    lines = stored(as_bytes(docs, text_digest().alias("digest")).mapInArrow(partial(_route, tree), schema))
-    busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    lines = stored(look_up(lines, busy_leaves, ["leaf"]).where("count IS NOT NULL").drop("leaf", "count"))
-
+    lines = stored_result(docs.sparkSession, lambda: _in_busy_leaves(docs, tree))
     different = lines.groupBy("line").agg(F.count_distinct("digest").alias("weight"), F.min("text").alias("text"))
     parsed = stored(_generalised(stored(different), tree).withColumn("template_id", F.xxhash64("template")))
     lines = stored(look_up(lines.drop("text"), parsed.drop("template"), ["line"]).dropna(subset="template_id"))
@@ -100,8 +105,8 @@ def remove_boilerplate(docs: DataFrame, tree: Tree = Tree(), keep_first: bool =
     lines = find_boilerplate(docs, tree).lines
     if keep_first:
         lines = lines.where("NOT doc_id <=> first_doc_id")
-    found = lines.groupBy("doc_id", "digest").agg(F.collect_set("line_no")).toDF("found_in", "found_digest", "removed")
-    marked = whole_rows(docs).join(found, F.expr("doc_id <=> found_in AND digest = found_digest"), "left")
+    found = lines.groupBy("doc_id", "digest").agg(F.collect_set("line_no").alias("removed"))
+    marked = with_findings(docs, found, "left")
     text = text_or_empty("row.text")
     split = marked.select("*", F.explode(F.array(F.split(text, "\n"))).alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
@@ -156,6 +161,14 @@ def _route(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         ).filter(sums_between(parsed.is_plain, parsed.bounds) > 0)
 
 
+def _in_busy_leaves(docs: DataFrame, tree: Tree) -> DataFrame:
+    """The lines of the leaves that have enough lines for a recurring template."""
+    schema = "doc_id long, digest long, line_no int, leaf long, line long, text binary"
+    lines = stored(as_bytes(docs, text_digest().alias("digest")).mapInArrow(partial(_route, tree), schema))
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    return look_up(lines, busy, ["leaf"]).where("count IS NOT NULL").drop("leaf", "count")
+
+
 def _generalised(lines: DataFrame, tree: Tree) -> DataFrame:
     """From (line, weight, text) to (line, template). Blocks of lines ask for the counts of their tokens, each once."""
     blocks = task_count(lines, total_bytes(lines), _BLOCK_BYTES)

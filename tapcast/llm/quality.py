@@ -2,7 +2,7 @@
 
 Rules catch a bad page; a host's failure rate also catches those of its pages that slip through.
 Rates are shrunk towards a beta prior fitted to all hosts, so a few bad pages do not condemn a small
-host. Everything is a built-in Spark function, and no text is shuffled.
+host. Everything is a built-in Spark function, and judging shuffles no text.
 """
 
 from __future__ import annotations
@@ -63,7 +63,9 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
 
 def keep_good_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns."""
-    return _judged(docs, F.struct("*"), host, rules).where("kept").select("carried.*")
+    identity = F.struct("doc_id", F.xxhash64(text_or_empty(), host).alias("digest")).alias("carried")
+    rejected = _judged(docs, identity, host, rules).where("NOT kept")
+    return docs.select(identity, F.struct("*").alias("row")).join(rejected, "carried", "anti").select("row.*")
 
 
 def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
