@@ -11,6 +11,8 @@ from tapcast import settings
 from tapcast.llm.shipping import ship_package
 from tapcast.sources.scratch import intermediate_folder, tidy_afterwards
 
+WORKER_MEMORY_MB = "spark.tapcast.workerMemoryMb"
+_DEFAULT_MEMORY_MB = 256
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_TASK_BYTES, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
 
@@ -73,8 +75,13 @@ def total_bytes(docs: DataFrame) -> int:
 
 
 def task_count(rows: DataFrame, load: int, per_task: int) -> int:
-    """The session's number of shuffle tasks, raised until a task's share of `load` is at most `per_task`."""
-    return max(settings.shuffle_tasks(rows.sparkSession), -(-load // per_task))
+    """The session's number of shuffle tasks, raised until a task's share of `load` fits its Python worker.
+
+    `per_task` is the share that fits the default memory.
+    """
+    spark = rows.sparkSession
+    memory_mb = int(spark.conf.get(WORKER_MEMORY_MB, str(_DEFAULT_MEMORY_MB)))
+    return max(settings.shuffle_tasks(spark), -(-load * _DEFAULT_MEMORY_MB // (per_task * memory_mb)))
 
 
 def stored(rows: DataFrame) -> DataFrame:

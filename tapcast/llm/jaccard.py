@@ -153,14 +153,22 @@ def _list_tokens(similarity: Similarity, buckets: int, batches: Iterator[pa.Reco
         records = Records(token=tokens, doc=np.repeat(docs, sizes), frequency=np.where(floods, _UBIQUITOUS, 1))
         records = records.followed_by(Records(token=sizes.astype(np.uint64), doc=docs).replace(frequency=0))
         by_document = records.frequency != 1
-        by_document[np.flatnonzero(floods)[np.unique(tokens[floods], return_index=True)[1]]] = False
+        by_document[_firsts(tokens, floods)] = False
         routes = records.token.copy()
         routes[by_document] = mix(records.doc[by_document])
         yield _TOKENS.deal(records, routes % buckets)
 
 
 def _count_tokens(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = _TOKENS.gather(batches)
+    """Send the shingles that several documents have back to these, with their frequency."""
+
+    def shed(held: Records) -> tuple[Records, pa.RecordBatch]:
+        floods = (held.frequency > 0) & more_often_than(held.token, _UBIQUITOUS)
+        held.frequency[floods] = _UBIQUITOUS
+        floods[_firsts(held.token, floods)] = False
+        return held[~floods], _TOKENS.deal(held[floods], mix(held.doc[floods]) % buckets)
+
+    records = yield from _TOKENS.gather_shedding(batches, shed)
     sizes, records = records[records.frequency == 0], records[records.frequency > 0]
     records = records[np.argsort(records.token)]
     starts, counts = runs(records.token)
@@ -171,6 +179,11 @@ def _count_tokens(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     yield _TOKENS.deal(records, mix(records.doc) % buckets)
 
 
+def _firsts(tokens: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """The first place of each different token among the marked ones."""
+    return np.flatnonzero(marked)[np.unique(tokens[marked], return_index=True)[1]]
+
+
 def _order_tokens(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records = _TOKENS.gather(batches)
     records = records[np.lexsort((records.token, records.frequency, records.doc))]

@@ -7,7 +7,7 @@ columns, all the records that a batch has for one bucket.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Generator, Iterable, Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tapcast.llm.arrays import binary_column, bytes_of, runs
 from tapcast.sources.tables import small_table
 
-_COMBINE_AT = 2_000_000
+PILE_RECORDS = 2_000_000
 
 
 class Records(SimpleNamespace):
@@ -62,12 +62,38 @@ class Layout:
 
     def gather(self, batches: Iterable[pa.RecordBatch], combine: Callable[[Records], Records] | None = None) -> Records:
         """The records of all parcels. `combine` merges those with equal keys, and is called as they pile up."""
-        held = Records(**{name: np.empty(0, kind) for name, kind in self._types.items()})
-        fresh: list[Records] = []
+        held = self._nothing()
+        for pile in self._piles(batches):
+            held = held.followed_by(*pile)
+            pile.clear()
+            held = combine(held) if combine else held
+        return held
+
+    def gather_shedding(
+        self, batches: Iterable[pa.RecordBatch], shed: Callable[[Records], tuple[Records, pa.RecordBatch]]
+    ) -> Generator[pa.RecordBatch, None, Records]:
+        """Like `gather` for records that cannot be merged, so that a flood of one key need not fit in memory.
+
+        As records pile up, `shed` divides them into those to hold and parcels that are yielded at once.
+        """
+        held = self._nothing()
+        for pile in self._piles(batches):
+            if len(held):
+                held, parcels = shed(held)
+                yield parcels
+            held = held.followed_by(*pile)
+            pile.clear()
+        return held
+
+    def _nothing(self) -> Records:
+        return Records(**{name: np.empty(0, kind) for name, kind in self._types.items()})
+
+    def _piles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[Records]]:
+        pile: list[Records] = []
         for batch in batches:
+            if sum(map(len, pile)) >= PILE_RECORDS:
+                yield pile
+                pile = []
             columns = {name: np.frombuffer(bytes_of(batch[name])[0], kind) for name, kind in self._types.items()}
-            fresh.append(Records(**columns))
-            if combine and sum(map(len, fresh)) > max(_COMBINE_AT, len(held)):
-                held, fresh = combine(held.followed_by(*fresh)), []
-        held, fresh = held.followed_by(*fresh), []
-        return combine(held) if combine else held
+            pile.append(Records(**columns))
+        yield pile

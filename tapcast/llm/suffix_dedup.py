@@ -32,7 +32,7 @@ from tapcast.operators.skew import look_up
 # A stretch of `windows` windows from `start`. `key` is their anchor or, once they are settled, their home.
 _STRETCHES = Layout(key=np.uint64, doc=np.int64, start=np.int32, windows=np.int32, state=np.uint8)
 _OPEN, _CROWDED, _SETTLED = np.arange(3, dtype=np.uint8)
-_NO_HOME = 0
+_NO_HOME = np.uint64(0)
 
 _HOME_BYTES = 512
 _SHARD_BYTES = 128 << 10
@@ -57,7 +57,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, crowd: int = 64) -> Da
 
     whole = named.select("doc_id", F.lit(0).alias("start"), "text")
     passages = _cut(named, _homes(whole, min_length, max((min_length - 1) // 2, 1), crowd))
-    crowded = ~F.col("is_copy") & (F.col("home") == _NO_HOME)
+    crowded = ~F.col("is_copy") & (F.col("home") == int(_NO_HOME))
     refined = _cut(named, _homes(passages.where(crowded).select(*whole.columns), min_length, min_length, 1))
     passages = passages.where(~crowded).union(refined)
 
@@ -82,19 +82,15 @@ class _Anchoring:
     buckets: int
 
     def propose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send stretches to their anchor's task. Of an anchor that crowds the batch, only the first document's go."""
+        """Send stretches to their anchor's task."""
         for batch in bounded_batches(batches, (self.window - self.anchor + 2) << 17):
-            found = self._stretches(batch)
-            is_busy = more_often_than(found.key, self.crowd)
-            busy, first_doc, home = _with_homes(found[is_busy])
-            sent = found[~is_busy].followed_by(busy[busy.doc == first_doc].replace(state=_CROWDED))
+            sent, settled = self._thin_out(self._stretches(batch))
             yield _STRETCHES.deal(sent, sent.key % self.buckets)
-            settled = busy.replace(key=home if self.anchor == self.window else _NO_HOME, state=_SETTLED)
-            yield self._to_documents(_joined(settled))
+            yield settled
 
     def settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give a home to the anchors that several documents have, and send their stretches back."""
-        received = _STRETCHES.gather(batches)
+        received = yield from _STRETCHES.gather_shedding(batches, self._thin_out)
         yield self._to_documents(received[received.state == _SETTLED])
         found, first_doc, home = _with_homes(received[received.state != _SETTLED])
         starts, sizes = runs(found.key)
@@ -112,6 +108,15 @@ class _Anchoring:
             {"doc_id": found.doc, "home": found.key.view(np.int64), "start": found.start, "length": length}
         )
 
+    def _thin_out(self, stretches: Records) -> tuple[Records, pa.RecordBatch]:
+        """Settle the anchors that crowd these stretches. Only their first document's go on, with all the others."""
+        done, found = stretches[stretches.state == _SETTLED], stretches[stretches.state != _SETTLED]
+        is_busy = more_often_than(found.key, self.crowd)
+        busy, first_doc, home = _with_homes(found[is_busy])
+        going_on = found[~is_busy].followed_by(busy[busy.doc == first_doc].replace(state=_CROWDED))
+        settled = busy.replace(key=home if self.anchor == self.window else _NO_HOME, state=_SETTLED)
+        return going_on, self._to_documents(_joined(settled).followed_by(done))
+
     def _to_documents(self, stretches: Records) -> pa.RecordBatch:
         return _STRETCHES.deal(stretches, mix(stretches.doc) % self.buckets)
 
