@@ -24,6 +24,8 @@ from tapcast.sources.scratch import intermediate_folder, tidy_afterwards
 _MAX_NODES = 100 * 2**17
 # While it fits, Spark ML keeps about half a kilobyte per row: far more than a Parquet split suggests.
 _ROWS_PER_FITTING_TASK = 500_000
+# Only deep forests fill this, and they do so in every task at once.
+_HISTOGRAM_MB_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -119,6 +121,7 @@ def fit_forests(train: Examples, depths: Sequence[int], settings: ForestSettings
         numTrees=settings.trees,
         maxDepth=max(depths),
         maxBins=settings.max_bins,
+        maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
     )

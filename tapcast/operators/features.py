@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tapcast.functions.clock import utc_day_of_week, utc_hour
 from tapcast.functions.columns import all_present
 from tapcast.operators.ordering import running_sum, with_preceding
-from tapcast.operators.skew import HotKeys, look_up
+from tapcast.operators.skew import HotKeys, grouped_by, look_up
 from tapcast.schema import CLICK_COLUMNS, COUNT_FEATURES, COUNTS, LABEL, CountFeature
 from tapcast.sources.scratch import materialize
 
@@ -124,4 +124,4 @@ def _with_window_counts(clicks: DataFrame, scope: Sequence[str] = (), past_only:
 
     # With the per-address window last, it reuses the sort of the window before it.
     counts = {feature.name: count(feature) for feature in reversed(COUNT_FEATURES)}
-    return clicks.repartition(*scope, "ip").withColumns(counts).select(*clicks.columns, *COUNTS)
+    return grouped_by(clicks, [*scope, "ip"]).withColumns(counts).select(*clicks.columns, *COUNTS)

@@ -15,6 +15,7 @@ from tapcast import settings
 from tapcast.sources.scratch import materialize
 
 _PROBES_PER_HOT_KEY = 200
+_ROWS_FOR_ONE_TASK = 5000
 _known_rows: ContextVar[float] = ContextVar("rows of the largest input", default=math.inf)
 
 
@@ -28,6 +29,11 @@ def counted_input(rows: int) -> Iterator[None]:
         _known_rows.reset(token)
 
 
+def grouped_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring equal keys into one task. For a `counted_input` of very few rows, one task beats a shuffle."""
+    return rows.coalesce(1) if _known_rows.get() <= _ROWS_FOR_ONE_TASK else rows.repartition(*keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of `keys` that hold more rows than a fair share of one shuffle task.
