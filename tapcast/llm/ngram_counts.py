@@ -115,8 +115,8 @@ def _count_pass(texts: DataFrame, model: Model, number: int) -> DataFrame:
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = first_shard + TaskContext.get().partitionId()
-        for sums in _store_grams(layout.gather(batches, _add_up_grams), model, shard):
-            yield _SUMS.deal(sums, sums.key % shards)
+        sums = Records.followed_by(*_store_grams(layout.gather(batches, _add_up_grams), model, shard))
+        yield _SUMS.deal(sums, sums.key % shards)
 
     def store_wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _SUMS.gather(batches, _add_up)
