@@ -116,11 +116,12 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     is one shingle; a null, empty or blank one has none and links with nothing. Of rows that share an id,
     the greatest text stands for the document. Rows without an id are left out.
     """
-    sets = stored(_shared_shingles(as_bytes(one_row_per_id(docs)).where("doc_id IS NOT NULL"), similarity))
+    texts = as_bytes(one_row_per_id(docs)).where("doc_id IS NOT NULL")
+    sets = stored_result(docs.sparkSession, lambda: _shared_shingles(texts, similarity))
     identity = ["size", "sum", "mixed_sum"]
     complete = sets.where("sum IS NOT NULL").select("doc_id", *identity)
     firsts = complete.groupBy(*identity).agg(F.min("doc_id").alias("first"))
-    copies = stored(look_up(complete, firsts, identity).where("doc_id > first").select("doc_id", "first"))
+    copies = stored(look_up(complete, firsts, identity, row_weight=4).where("doc_id > first").select("doc_id", "first"))
     different = stored(sets.where("size(tokens) > 0").join(copies, "doc_id", "anti"))
     components = _link(different, copies, similarity)
     return sets.join(components, "doc_id", "left").select(
@@ -140,7 +141,7 @@ def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = task_count(texts, total_bytes(texts), _BYTES_PER_TASK)
     listed = in_fixed_order(texts).mapInArrow(partial(_list_tokens, similarity, buckets), _TOKENS.schema)
     counted = _TOKENS.regroup(listed, buckets).mapInArrow(partial(_count_tokens, buckets), _TOKENS.schema)
-    return _TOKENS.regroup(counted, buckets).mapInArrow(partial(_order_tokens, similarity), _SET_SCHEMA)
+    return _TOKENS.regroup(stored(counted), buckets).mapInArrow(partial(_order_tokens, similarity), _SET_SCHEMA)
 
 
 def _list_tokens(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
