@@ -116,19 +116,26 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     is one shingle; a null, empty or blank one has none and links with nothing. Of rows that share an id,
     the greatest text stands for the document. Rows without an id are left out.
     """
-    texts = as_bytes(one_row_per_id(docs)).where("doc_id IS NOT NULL")
-    sets = stored_result(docs.sparkSession, lambda: _shared_shingles(texts, similarity))
-    identity = ["size", "sum", "mixed_sum"]
-    complete = sets.where("sum IS NOT NULL").select("doc_id", *identity)
-    firsts = complete.groupBy(*identity).agg(F.min("doc_id").alias("first"))
-    copies = stored(look_up(complete, firsts, identity, row_weight=4).where("doc_id > first").select("doc_id", "first"))
-    different = stored(sets.where("size(tokens) > 0").join(copies, "doc_id", "anti"))
+    sets, copies, different = _sets(docs, similarity)
     components = _link(different, copies, similarity)
     return sets.join(components, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves, as (doc_id, linked_id, jaccard) with the smaller id second.
+
+    Odd rows are treated as in `similarity_components`.
+    A document whose set equals an earlier one's is linked only to the first of them, which stands for
+    all. The result grows with the square of a group of near copies; to deduplicate, take the components.
+    """
+    _, copies, different = _sets(docs, similarity)
+    members = _postings(different, similarity).withColumns({"component_id": F.col("doc_id"), "is_pivot": F.lit(True)})
+    links = _verified(_candidates(members, similarity), different, similarity)
+    return links.union(copies.withColumn("jaccard", F.lit(1.0))).withColumnRenamed("pivot", "linked_id")
+
+
 def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each component, with all its columns, and the rows without an id."""
     components = stored_result(docs.sparkSession, lambda: similarity_components(docs, similarity))
@@ -136,6 +143,18 @@ def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity(
     return whole_rows(one_row_per_id(docs)).join(later, "doc_id", "anti").select("row.*")
 
 
+def _sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sets; (doc_id, first) for those that equal an earlier one; and the other sets that may have a link."""
+    texts = as_bytes(one_row_per_id(docs)).where("doc_id IS NOT NULL")
+    sets = stored_result(docs.sparkSession, lambda: _shared_shingles(texts, similarity))
+    identity = ["size", "sum", "mixed_sum"]
+    complete = sets.where("sum IS NOT NULL").select("doc_id", *identity)
+    firsts = complete.groupBy(*identity).agg(F.min("doc_id").alias("first"))
+    copies = stored(look_up(complete, firsts, identity, row_weight=4).where("doc_id > first").select("doc_id", "first"))
+    different = stored(sets.where("size(tokens) > 0").join(copies, "doc_id", "anti"))
+    return sets, copies, different
+
+
 def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's size and, if enough of them occur elsewhere for a link, those shingles in the common order."""
     buckets = task_count(texts, total_bytes(texts), _BYTES_PER_TASK)
@@ -219,15 +238,19 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(list(columns), ["signature", "doc_id", "size", "reach"])
 
 
+def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    signed = sets.select("doc_id", "size", "tokens", "frequencies")
+    return stored(signed.mapInArrow(partial(_sign, similarity), _POSTING_SCHEMA))
+
+
 def _link(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links, found with more pivots per signature in each pass."""
-    signed = sets.select("doc_id", "size", "tokens", "frequencies")
-    postings = stored(signed.mapInArrow(partial(_sign, similarity), _POSTING_SCHEMA))
+    postings = _postings(sets, similarity)
     members = postings.withColumn("component_id", F.col("doc_id"))
     components, quota = copies.toDF("doc_id", "component_id"), 1
     while not (members := stored(_with_pivots(members, quota, similarity))).isEmpty():
         links = _verified(_candidates(members, similarity), sets, similarity)
-        components = connected_components(links.union(components))
+        components = connected_components(links.drop("jaccard").union(components))
         waiting = members.where("NOT is_pivot AND NOT is_last_pass").select(*postings.columns)
         if waiting.isEmpty():
             break
@@ -281,5 +304,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     # The pivot's set comes last: a pivot with many partners then shows as skewed bytes, which Spark splits.
     both = pairs.join(sets, "doc_id").join(sets.toDF("pivot", "pivot_size", "pivot_tokens"), "pivot")
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
-    is_link = similarity.is_met(F.col("overlap"), F.col("size") + F.col("pivot_size"))
-    return both.select("*", evaluated_once(overlap.alias("overlap"))).where(is_link).select("doc_id", "pivot")
+    measured = both.select("*", evaluated_once(overlap.alias("overlap")))
+    shared, sizes = F.col("overlap"), F.col("size") + F.col("pivot_size")
+    links = measured.where(similarity.is_met(shared, sizes))
+    return links.select("doc_id", "pivot", (shared / (sizes - shared)).alias("jaccard"))
