@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tapcast.llm.arrays import bounded_batches, bytes_of, mix, more_often_than, offsets_of, portions, runs
 from tapcast.llm.burrows_wheeler import windows_seen_before
-from tapcast.llm.frames import as_bytes, in_fixed_order, stored, task_count, text_digest, total_bytes
+from tapcast.llm.frames import as_bytes, in_fixed_order, stored, stored_result, task_count, text_digest, total_bytes
 from tapcast.llm.parcels import Layout, Records
 from tapcast.llm.words import eight_bytes
 from tapcast.operators.skew import look_up
@@ -55,10 +55,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, crowd: int = 64) -> Da
     texts = as_bytes(docs, text_digest().alias("digest"))
     named = texts.where("doc_id IS NOT NULL")
 
+    def passages_of(parts: DataFrame, anchor: int, most: int) -> DataFrame:
+        return stored_result(docs.sparkSession, lambda: _cut(named, _homes(parts, min_length, anchor, most)))
+
     whole = named.select("doc_id", F.lit(0).alias("start"), "text")
-    passages = _cut(named, _homes(whole, min_length, max((min_length - 1) // 2, 1), crowd))
+    passages = passages_of(whole, max((min_length - 1) // 2, 1), crowd)
     crowded = ~F.col("is_copy") & (F.col("home") == int(_NO_HOME))
-    refined = _cut(named, _homes(passages.where(crowded).select(*whole.columns), min_length, min_length, 1))
+    refined = passages_of(passages.where(crowded).select(*whole.columns), min_length, 1)
     passages = passages.where(~crowded).union(refined)
 
     stop = (F.col("start") + F.octet_length("text")).alias("stop")
@@ -193,9 +196,8 @@ def _cut(texts: DataFrame, places: DataFrame) -> DataFrame:
     passages = stored(cut.withColumn("content", F.unhex(F.sha2("text", 224))))
     firsts = passages.groupBy("home", "content").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
-    return look_up(passages, firsts.where("copies > 1").drop("copies"), ["home", "content"]).select(
-        "doc_id", "digest", "home", "start", "text", is_copy.alias("is_copy")
-    )
+    marked = look_up(passages, firsts.where("copies > 1").drop("copies"), ["home", "content"], row_weight=5)
+    return marked.select("doc_id", "digest", "home", "start", "text", is_copy.alias("is_copy"))
 
 
 def _search(passages: DataFrame, length: int) -> DataFrame:
