@@ -6,10 +6,11 @@ slices of similar size, each slice is handled alone, and one summary per slice c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,9 +66,28 @@ def with_row_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Put `row_num` in front: from 1 in ascending order, nulls first. Equal rows get consecutive numbers."""
     sliced = materialize(in_slices(rows, order, settings.tasks_for(rows.sparkSession, rows.count())))
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[_slice]")
-    return sliced.select((start + F.col("_position")).alias("row_num"), *rows.columns)
+    return sliced.select((_before_slice(sizes) + F.col("_position") + 1).alias("row_num"), *rows.columns)
+
+
+def end_to_end(rows: DataFrame, order: Sequence[str], length: Column) -> tuple[DataFrame, int]:
+    """Add `start`, the sum of `length` over all earlier rows, with one shuffle. Also returns the sum over all rows.
+
+    `order` must be unique, and `length` an integer that is never null.
+    """
+
+    # A window would shuffle the sorted slices a second time.
+    @F.arrow_udf("long")
+    def sums_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for batch in batches:
+            lengths = batch.to_numpy()
+            yield pa.array(total + lengths.cumsum() - lengths)
+            total += lengths.sum()
+
+    places = {"_slice": F.spark_partition_id(), "_within": sums_before.asNondeterministic()(length.cast("long"))}
+    sliced = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    sizes = dict(sliced.groupBy("_slice").agg(F.sum(length)).collect())
+    return sliced.select(*rows.columns, (_before_slice(sizes) + F.col("_within")).alias("start")), sum(sizes.values())
 
 
 def with_preceding(rows: DataFrame, groups: Sequence[str], order: Sequence[str], **running: Running) -> DataFrame:
@@ -100,3 +120,9 @@ def with_preceding(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
         *rows.columns,
         *[item.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, item in running.items()],
     )
+
+
+def _before_slice(sizes: Mapping[int, int]) -> Column:
+    """The sum of the sizes of the slices that come before a row's own."""
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{first}L' for first in starts)})[_slice]")

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tapcast.operators.ordering import in_slices, running_max, running_sum, with_preceding, with_row_number
+from tapcast.operators.ordering import end_to_end, in_slices, running_max, running_sum, with_preceding, with_row_number
 from tapcast.operators.splits import earliest, with_dataset
 from tapcast.schema import CLICK_ORDER, STAGED_SCHEMA
 from tapcast.settings import HOT_KEY_ROWS
@@ -48,6 +48,14 @@ def test_running_aggregates_carry_over_slices(spark, large_scale_route):
     )
 
 
+def test_rows_are_laid_end_to_end_across_slices_and_batches(spark, large_scale_route):
+    rows = [(step, step * 37 % 11) for step in range(300)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        laid, total = end_to_end(small_table(spark, rows[::-1], "step int, size int"), ["step"], F.col("size"))
+    assert_same_rows(laid, [(step, size, sum(size for _, size in rows[:step])) for step, size in rows])
+    assert total == sum(size for _, size in rows)
+
+
 def test_default_split_divides_the_whole_log(spark, odd_tables, any_route):
     train, gap_end = 50 * len(ORDERED) // 78, 70 * len(ORDERED) // 78
     expected = marked(ORDERED, train, gap_end - train, len(ORDERED) - gap_end)
