@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapcast.functions.clock import utc_day_of_week, utc_hour
@@ -24,19 +24,23 @@ COUNT_KEY = ("feature", "ip", "hour", "code")
 _NO_PART = -1
 
 
-def with_features(clicks: DataFrame, scope: Sequence[str] = (), key_source: DataFrame | None = None) -> DataFrame:
+def with_features(
+    clicks: DataFrame, scope: Sequence[str] = (), key_source: DataFrame | None = None, only: Column | None = None
+) -> DataFrame:
     """Add weekday, hour and the six counts, taken over all rows that agree in the `scope` columns.
 
     A count is null where one of its keys is null. Hot addresses are looked for in `key_source`, if
-    that holds the same clicks and is cheaper to read.
+    that holds the same clicks and is cheaper to read. With `only`, all clicks are counted but just those
+    that meet the condition are returned, which saves work if they are few.
     """
     clicks = with_time_parts(clicks)
     hot = HotKeys.of(clicks if key_source is None else key_source, [*scope, "ip"])
     if not hot:
-        return _with_window_counts(clicks, scope)
+        return _with_window_counts(clicks, scope, only=only)
     flooding = clicks.where(hot.holds())
-    joined = attach_counts(flooding, materialize(count_tables(flooding, scope)), scope)
-    return _with_window_counts(clicks.where(~hot.holds()), scope).unionByName(joined)
+    tables = materialize(count_tables(flooding, scope))
+    joined = attach_counts(flooding if only is None else flooding.where(only), tables, scope)
+    return _with_window_counts(clicks.where(~hot.holds()), scope, only=only).unionByName(joined)
 
 
 def with_past_features(clicks: DataFrame) -> DataFrame:
@@ -113,7 +117,9 @@ def _count_keys() -> Column:
     return F.expr(f"inline(array({', '.join(key(*entry) for entry in enumerate(COUNT_FEATURES))}))")
 
 
-def _with_window_counts(clicks: DataFrame, scope: Sequence[str] = (), past_only: bool = False) -> DataFrame:
+def _with_window_counts(
+    clicks: DataFrame, scope: Sequence[str] = (), past_only: bool = False, only: Column | None = None
+) -> DataFrame:
     def count(feature: CountFeature) -> Column:
         keys = [*scope, *feature.keys]
         window, counted, needed = f"PARTITION BY {', '.join(keys)}", "*", keys
@@ -124,4 +130,10 @@ def _with_window_counts(clicks: DataFrame, scope: Sequence[str] = (), past_only:
 
     # With the per-address window last, it reuses the sort of the window before it.
     counts = {feature.name: count(feature) for feature in reversed(COUNT_FEATURES)}
-    return grouped_by(clicks, [*scope, "ip"]).withColumns(counts).select(*clicks.columns, *COUNTS)
+    grouped = grouped_by(clicks, [*scope, "ip"])
+    if only is None:
+        return grouped.withColumns(counts).select(*clicks.columns, *COUNTS)
+    # An hour in which an address has no wanted click adds to `ip_count` alone, and skips the other five sorts.
+    in_wanted_hour = F.bool_or(only).over(Window.partitionBy(*scope, "ip", "hour"))
+    needed = grouped.withColumns({"_needed": in_wanted_hour, "ip_count": counts.pop("ip_count")}).where("_needed")
+    return needed.withColumns(counts).where(only).select(*clicks.columns, *COUNTS)

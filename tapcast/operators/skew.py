@@ -75,6 +75,28 @@ class HotKeys:
         spreads = F.expr(f"map({', '.join(f'{key}L, {spread}' for key, spread in self.spreads.items())})")
         return F.when(self.holds(), spreads[F.xxhash64(*self.keys)]).otherwise(1)
 
+    def look_up(self, rows: DataFrame, lookup: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:
+        """Left-join on the keys. A hot key's `rows` are dealt over several tasks, which each get its `lookup` rows.
+
+        They are dealt by the hash of the `salt_by` columns, by default all.
+        """
+        return self._salted_join(rows, lookup, salt_by, "left")
+
+    def join(self, rows: DataFrame, lookup: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:
+        """Like `look_up`, without the rows that find no partner."""
+        return self._salted_join(rows, lookup, salt_by, "inner")
+
+    def _salted_join(self, rows: DataFrame, lookup: DataFrame, salt_by: Sequence[str], how: str) -> DataFrame:
+        keys = list(self.keys)
+        if not self:
+            return rows.join(lookup, keys, how)
+        if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+            raise TypeError(f"the keys {keys} are salted by their hash, so they need the same types on both sides")
+        # Unlike a random number, the input partition gives a row the same salt when its task is retried.
+        salt = F.pmod(F.spark_partition_id() + F.hash(*salt_by or rows.columns).cast("long"), self.spread())
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), self.spread() - 1)))
+        return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store and count a join side, and mark it for broadcast only if the count allows it."""
@@ -102,12 +124,4 @@ def look_up(
         lookup_rows = lookup.count()
     if lookup_rows * row_weight <= settings.broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    hot = HotKeys.of(rows if key_source is None else key_source, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), "left")
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"the keys {list(keys)} are salted by their hash, so they need the same types on both sides")
-    # Unlike a random number, the input partition gives a row the same salt when its task is retried.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id() + F.hash(*rows.columns).cast("long"), hot.spread()))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), hot.spread() - 1)))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return HotKeys.of(rows if key_source is None else key_source, keys).look_up(rows, lookup)

@@ -80,8 +80,9 @@ def train_and_test(
 
 def usable_rows(clicks: DataFrame, dataset: str | None = None) -> DataFrame:
     """The usable clicks of the whole log, or of its 'train' or 'test' set, with whole-log features."""
-    featured = with_features(clicks) if dataset is None else featured_split(clicks).where(F.col("dataset") == dataset)
-    return featured.where(is_usable())
+    if dataset is None:
+        return with_features(clicks).where(is_usable())
+    return with_features(with_dataset(clicks), key_source=clicks, only=(F.col("dataset") == dataset) & is_usable())
 
 
 def feature_matrix(clicks: DataFrame) -> DataFrame:

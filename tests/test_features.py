@@ -17,6 +17,11 @@ def test_counts_cover_all_clicks(spark, odd_tables, any_route):
     assert_same_rows(with_features(load_clicks(spark, odd_tables)), expected)
 
 
+def test_clicks_that_are_not_returned_still_count(spark, odd_tables, any_route):
+    expected = [tuple(row.values()) for row in brute_force.featured(made_up.clicks()) if row["is_attributed"] == 1]
+    assert_same_rows(with_features(load_clicks(spark, odd_tables), only=F.col("is_attributed") == 1), expected)
+
+
 def test_counts_stay_within_their_scope(spark, any_route):
     polls = {1: made_up.clicks(400, seed=1), 2: made_up.clicks(30, seed=2)}
     rows = [(poll, *click) for poll, clicks in polls.items() for click in clicks]
@@ -66,3 +71,10 @@ def test_a_large_lookup_is_joined_with_hot_keys_spread(spark, skewed, large_scal
     assert_same_rows(joined, [(key, key + 1 if key in range(3000) else None) for key in keys])
     assert "Broadcast" not in plan_of(joined)
     assert largest_partition(joined) < 2000
+
+
+def test_a_salted_join_gives_each_row_all_its_partners(spark, skewed, large_scale_route):
+    partners = spark.range(6).selectExpr("id div 2 AS key", "id AS value")
+    joined = HotKeys.of(skewed, ["key"]).join(skewed, partners)
+    assert_same_rows(joined, [(0, 0), (0, 1)] * 2000 + [(1, 2), (1, 3)])
+    assert largest_partition(joined) < 4000
