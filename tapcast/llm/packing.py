@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapcast.llm.arrays import bounded_batches
-from tapcast.llm.frames import as_bytes
+from tapcast.llm.frames import as_bytes, in_fixed_order
 from tapcast.llm.tokens import Encoder, share_encoder
 
 ID_BYTES = 4
@@ -105,7 +105,8 @@ def pack_documents(
 
     `ids` holds little-endian 32-bit ids, padded to the capacity unless `n_tokens` is a power of two.
     `pieces` tells which part of which document lies at which offset. Sequence ids are unique but not
-    consecutive, and which documents share a sequence depends on the partitions of the input.
+    consecutive. Which documents share a sequence depends on the partitions of the input, but not on the
+    order within them, so a task that is repeated after a loss packs the same sequences again.
 
     Every input row is packed, also a repeated one or one without an id. A null or empty text is the
     end id alone, and a long one takes as many sequences as it needs.
@@ -122,7 +123,7 @@ def pack_documents(
         while batch := list(islice(rows, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch, schema)
 
-    return as_bytes(docs).withColumn("worker", F.spark_partition_id()).mapInArrow(pack, SEQUENCE_SCHEMA)
+    return in_fixed_order(as_bytes(docs)).withColumn("worker", F.spark_partition_id()).mapInArrow(pack, SEQUENCE_SCHEMA)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[Piece]:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tapcast.llm import packing, queries, token_files
 from tapcast.llm.tokens import Encoder, vocabulary_file
+from tapcast.sources.tables import small_table
 from tests.llm.corpora import frame, odd_rows, sample_rows
 from tests.support import assert_same_rows
 
@@ -99,6 +100,14 @@ def test_sequence_ids_stay_unique_when_partitions_are_merged(spark):
     assert max(Counter(packed.coalesce(1).collect()).values()) == 1
 
 
+def test_a_task_packs_the_same_sequences_in_whatever_order_its_rows_arrive(spark):
+    def packed(rows):
+        docs = small_table(spark, rows, "doc_id long, text string").coalesce(1)
+        return packing.pack_documents(docs, vocabulary_file(BYTES), 1).collect()
+
+    assert packed(odd_rows()) == packed(odd_rows()[::-1])
+
+
 def test_token_files_of_the_sample_documents_read_back(spark, sample_tables):
     encoded = [(doc_id, ids_of(WORDS, text, 2)) for doc_id, text in sorted(sample_rows(sample_tables))]
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
