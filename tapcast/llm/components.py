@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapcast.llm.frames import stored
 from tapcast.llm.shipping import ship_package
+from tapcast.operators.skew import HotKeys, counted_input
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
@@ -22,11 +23,13 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     ship_package(links.sparkSession)
     edges = stored(links.toDF("node", "label"))
     while True:
-        tasks = edges.count() // links_per_task + 1
-        edges = stored(edges.repartition(tasks).mapInArrow(_contract, "node long, label long"))
+        size = edges.count()
+        edges = stored(edges.repartition(size // links_per_task + 1).mapInArrow(_contract, "node long, label long"))
         parents = stored(edges.groupBy("node").agg(F.min("label").alias("parent"), F.max("label").alias("largest")))
         torn = parents.where("parent < largest")
-        jumped = parents.join(parents.select("node", "parent").toDF("parent", "grandparent"), "parent", "left")
+        with counted_input(size):
+            hubs = HotKeys.of(parents, ["parent"])
+        jumped = hubs.look_up(parents, parents.select("node", "parent").toDF("parent", "grandparent"))
         if jumped.where("parent < largest OR grandparent IS NOT NULL").isEmpty():
             return parents.select("node", "parent").toDF("doc_id", "component_id")
         hooked = edges.join(torn, "node").where("label > parent").select("label", "parent")

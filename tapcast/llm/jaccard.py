@@ -49,7 +49,7 @@ from tapcast.llm.frames import (
 )
 from tapcast.llm.parcels import Layout, Records
 from tapcast.llm.words import distinct_per_text, shingles, split_words
-from tapcast.operators.skew import look_up
+from tapcast.operators.skew import HotKeys, look_up
 
 # A document's shingle and its frequency so far. Under frequency 0, `token` is the size of the document's set.
 _TOKENS = Layout(token=np.uint64, doc=np.int64, frequency=np.uint16)
@@ -132,7 +132,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     _, copies, different = _sets(docs, similarity)
     members = _postings(different, similarity).withColumns({"component_id": F.col("doc_id"), "is_pivot": F.lit(True)})
-    links = _verified(_candidates(members, similarity), different, similarity)
+    links = _verified(_candidates(members, HotKeys.of(members, ["signature"]), similarity), different, similarity)
     return links.union(copies.withColumn("jaccard", F.lit(1.0))).withColumnRenamed("pivot", "linked_id")
 
 
@@ -246,10 +246,10 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links, found with more pivots per signature in each pass."""
     postings = _postings(sets, similarity)
-    members = postings.withColumn("component_id", F.col("doc_id"))
+    members, hot = postings.withColumn("component_id", F.col("doc_id")), HotKeys.of(postings, ["signature"])
     components, quota = copies.toDF("doc_id", "component_id"), 1
-    while not (members := stored(_with_pivots(members, quota, similarity))).isEmpty():
-        links = _verified(_candidates(members, similarity), sets, similarity)
+    while not (members := stored(_with_pivots(members, hot, quota, similarity))).isEmpty():
+        links = _verified(_candidates(members, hot, similarity), sets, similarity)
         components = connected_components(links.drop("jaccard").union(components))
         waiting = members.where("NOT is_pivot AND NOT is_last_pass").select(*postings.columns)
         if waiting.isEmpty():
@@ -259,7 +259,7 @@ def _link(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFra
     return components
 
 
-def _with_pivots(members: DataFrame, quota: int, similarity: Similarity) -> DataFrame:
+def _with_pivots(members: DataFrame, hot: HotKeys, quota: int, similarity: Similarity) -> DataFrame:
     """The members of the signatures that still hold several components, about `quota` of each marked as pivots.
 
     The first pivot is the most central member. Later ones come from outside the largest component,
@@ -282,16 +282,16 @@ def _with_pivots(members: DataFrame, quota: int, similarity: Similarity) -> Data
         is_drawn = F.pmod(F.xxhash64("doc_id", F.lit(quota)), 1 << 30) * F.col("outsiders").cast("double") < quota << 30
         is_pivot = (F.col("component_id") != F.col("largest")) & is_drawn
     return (
-        members.join(undecided, "signature")
+        hot.join(members, undecided)
         .where(similarity.is_met(F.col("reach"), F.col("size") + F.col("least_size")))
         .select(*members.columns, is_pivot.alias("is_pivot"), (F.col("outsiders") <= quota).alias("is_last_pass"))
     )
 
 
-def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(members: DataFrame, hot: HotKeys, similarity: Similarity) -> DataFrame:
     pivots = members.where("is_pivot").select("signature", "doc_id", "size", "reach", "component_id")
     return (
-        members.join(pivots.toDF("signature", "pivot", "pivot_size", "pivot_reach", "pivot_component"), "signature")
+        hot.join(members, pivots.toDF("signature", "pivot", "pivot_size", "pivot_reach", "pivot_component"))
         .where("component_id != pivot_component AND (NOT is_pivot OR pivot < doc_id)")
         .where(similarity.is_met(F.least("reach", "pivot_reach"), F.col("size") + F.col("pivot_size")))
         .select("doc_id", "pivot")
@@ -300,9 +300,10 @@ def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    sets = sets.select("doc_id", "size", "tokens")
-    # The pivot's set comes last: a pivot with many partners then shows as skewed bytes, which Spark splits.
-    both = pairs.join(sets, "doc_id").join(sets.toDF("pivot", "pivot_size", "pivot_tokens"), "pivot")
+    # Near copies compress so well that Spark, going by file sizes, would broadcast gigabytes of their sets.
+    pairs, sets = stored(pairs), sets.select("doc_id", "size", "tokens").hint("merge")
+    pivot_sets = sets.toDF("pivot", "pivot_size", "pivot_tokens")
+    both = HotKeys.of(pairs, ["pivot"]).join(pairs.join(sets, "doc_id"), pivot_sets, salt_by=["doc_id"])
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
     measured = both.select("*", evaluated_once(overlap.alias("overlap")))
     shared, sizes = F.col("overlap"), F.col("size") + F.col("pivot_size")

@@ -23,7 +23,9 @@ from tapcast.llm import (
     token_files,
     warc,
 )
+from tapcast.llm.frames import stored_result
 from tapcast.llm.tokens import vocabulary_file
+from tapcast.operators.skew import HotKeys
 from tapcast.sources.scratch import intermediate_folder
 from tapcast.sources.tables import table_path
 
@@ -118,17 +120,21 @@ def warc_transactions(spark: SparkSession, tables: str) -> DataFrame:
         F.when(F.col("record_type") == "response", F.sha1("payload")).alias("payload_digest"),
         F.when(F.col("record_type") == "metadata", noted_id).alias("page_id"),
     )
-    captures = warc.assemble_captures(records).withColumn("page_id", F.get("metadata.page_id", 0))
     full = F.coalesce("original", "response")
-    stored_pages = captures.select(F.col("capture_id").alias("stored_as"), F.col("page_id").alias("stored_page"))
-    return captures.join(stored_pages, full["record_id"] == F.col("stored_as"), "left").select(
-        "page_id",
+    reported = [
+        F.get("metadata.page_id", 0).alias("page_id"),
         full["payload_bytes"].alias("payload_bytes"),
         full["payload_digest"].alias("payload_digest"),
         "response.record_type",
-        F.when(F.col("original").isNotNull(), F.col("stored_page")).alias("refers_to"),
+        full["record_id"].alias("stored_as"),
         "capture_id",
         F.col("request.target_uri").alias("requested_uri"),
+    ]
+    captures = stored_result(spark, lambda: warc.assemble_captures(records).select(*reported))
+    stored_pages = captures.select(F.col("capture_id").alias("stored_as"), F.col("page_id").alias("stored_page"))
+    refers_to = F.when(F.col("stored_as") != F.col("capture_id"), F.col("stored_page")).alias("refers_to")
+    return HotKeys.of(captures, ["stored_as"]).look_up(captures, stored_pages).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", refers_to, "capture_id", "requested_uri"
     )
 
 

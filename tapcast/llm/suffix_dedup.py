@@ -192,7 +192,8 @@ def _cut(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The passages with their `text`, and `is_copy` if an earlier document sends the same one to the same home."""
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("home", "start", "length")).alias("places"))
     cuts = F.transform("places", lambda at: at.withField("text", F.substring("text", at["start"] + 1, at["length"])))
-    cut = texts.join(wanted, "doc_id").select("doc_id", "digest", F.inline(cuts))
+    # In an inner join Spark might broadcast the texts, whose files are tiny if most are copies.
+    cut = texts.join(wanted, "doc_id", "left").select("doc_id", "digest", F.inline(cuts))
     passages = stored(cut.withColumn("content", F.unhex(F.sha2("text", 224))))
     firsts = passages.groupBy("home", "content").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))

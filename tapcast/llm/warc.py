@@ -27,7 +27,7 @@ from tapcast.llm.arrays import BATCH_BYTES, bounded_batches
 from tapcast.llm.frames import on_all_cores, stored, text_or_empty
 from tapcast.llm.shipping import ship_package
 from tapcast.llm.task_files import claim_folder, create, open_file
-from tapcast.operators.skew import look_up
+from tapcast.operators.skew import HotKeys, look_up
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, date string, concurrent_to array<string>, "
@@ -131,11 +131,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     found = F.array_sort(F.coalesce("found", F.array()), _compare_ids)
     originals = unique.where(kind == "response").toDF("original_id", "original")
-    # Captures that refer to nothing get keys of their own, so that they do not meet in one task.
-    wanted = F.coalesce("response.refers_to", F.concat(F.lit(" "), "capture_id"))
+    revisits = captures.select("capture_id", F.col("response.refers_to").alias("original_id")).dropna()
+    resolved = HotKeys.of(revisits, ["original_id"]).join(revisits, originals)
     return (
         captures.join(companions, "capture_id", "left")
-        .join(originals, wanted == F.col("original_id"), "left")
+        .join(resolved, "capture_id", "left")
         .select(
             "capture_id",
             "response",
