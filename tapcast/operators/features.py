@@ -36,11 +36,11 @@ def with_features(
     clicks = with_time_parts(clicks)
     hot = HotKeys.of(clicks if key_source is None else key_source, [*scope, "ip"])
     if not hot:
-        return _with_window_counts(clicks, scope, only=only)
+        return _with_window_counts(clicks, hot.other_rows, scope, only=only)
     flooding = clicks.where(hot.holds())
     tables = materialize(count_tables(flooding, scope))
     joined = attach_counts(flooding if only is None else flooding.where(only), tables, scope)
-    return _with_window_counts(clicks.where(~hot.holds()), scope, only=only).unionByName(joined)
+    return _with_window_counts(clicks.where(~hot.holds()), hot.other_rows, scope, only=only).unionByName(joined)
 
 
 def with_past_features(clicks: DataFrame) -> DataFrame:
@@ -51,13 +51,13 @@ def with_past_features(clicks: DataFrame) -> DataFrame:
     clicks = with_time_parts(clicks)
     hot = HotKeys.of(clicks, ["ip"])
     if not hot:
-        return _with_window_counts(clicks, past_only=True)
+        return _with_window_counts(clicks, hot.other_rows, past_only=True)
     flooding = clicks.where(hot.holds())
     per_instant = count_tables(flooding, ["click_time"])
     running = with_preceding(per_instant, COUNT_KEY, ["click_time"], earlier=running_sum(F.col("click_count")))
     so_far = running.withColumn("click_count", F.col("click_count") + F.col("earlier")).drop("earlier")
     joined = attach_counts(flooding, materialize(so_far), ["click_time"])
-    return _with_window_counts(clicks.where(~hot.holds()), past_only=True).unionByName(joined)
+    return _with_window_counts(clicks.where(~hot.holds()), hot.other_rows, past_only=True).unionByName(joined)
 
 
 def with_time_parts(clicks: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _count_keys() -> Column:
 
 
 def _with_window_counts(
-    clicks: DataFrame, scope: Sequence[str] = (), past_only: bool = False, only: Column | None = None
+    clicks: DataFrame, size: float, scope: Sequence[str] = (), past_only: bool = False, only: Column | None = None
 ) -> DataFrame:
     def count(feature: CountFeature) -> Column:
         keys = [*scope, *feature.keys]
@@ -130,7 +130,7 @@ def _with_window_counts(
 
     # With the per-address window last, it reuses the sort of the window before it.
     counts = {feature.name: count(feature) for feature in reversed(COUNT_FEATURES)}
-    grouped = grouped_by(clicks, [*scope, "ip"])
+    grouped = grouped_by(clicks, [*scope, "ip"], size)
     if only is None:
         return grouped.withColumns(counts).select(*clicks.columns, *COUNTS)
     # An hour in which an address has no wanted click adds to `ip_count` alone, and skips the other five sorts.

@@ -16,6 +16,8 @@ from tapcast.sources.scratch import materialize
 
 _PROBES_PER_HOT_KEY = 200
 _ROWS_FOR_ONE_TASK = 5000
+# A key that would fill this many tasks is hot, whatever its share of the rows.
+_HOT_TASKS = 2
 _known_rows: ContextVar[float] = ContextVar("rows of the largest input", default=math.inf)
 
 
@@ -29,9 +31,15 @@ def counted_input(rows: int) -> Iterator[None]:
         _known_rows.reset(token)
 
 
-def grouped_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring equal keys into one task. For a `counted_input` of very few rows, one task beats a shuffle."""
-    return rows.coalesce(1) if _known_rows.get() <= _ROWS_FOR_ONE_TASK else rows.repartition(*keys)
+def grouped_by(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Bring equal keys into one task, with as many tasks as about `size` rows need.
+
+    For a `counted_input` of very few rows, one task beats a shuffle.
+    """
+    if _known_rows.get() <= _ROWS_FOR_ONE_TASK:
+        return rows.coalesce(1)
+    tasks = settings.tasks_to_hold(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
 
 
 @dataclass(frozen=True)
@@ -39,11 +47,13 @@ class HotKeys:
     """The values of `keys` that hold more rows than a fair share of one shuffle task.
 
     `spreads` maps the hash of each to the number of tasks that it would fill, so it has no more
-    entries than there are tasks. The object is false if no key is hot.
+    entries than there are tasks. The object is false if no key is hot. `other_rows` is about the
+    number of rows with the other keys, or 0 if they are too few to matter.
     """
 
     keys: Sequence[str]
     spreads: Mapping[int, int]
+    other_rows: float = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -60,8 +70,14 @@ class HotKeys:
         # The rollup adds the number of all probes under the null key.
         large = probes.rollup("key").count().where(F.col("count") > never_split * rate)
         sizes = dict(large.orderBy(F.desc("count"), "key").limit(tasks + 1).collect())
-        fair_share = max(never_split * rate, sizes.pop(None, 0) / tasks)
-        return cls(keys, {key: math.ceil(size / fair_share) for key, size in sizes.items() if size > fair_share})
+        total = sizes.get(None, 0)
+        too_large = _HOT_TASKS * settings.task_rows(rows.sparkSession) * rate
+        fair_share = max(never_split * rate, min(total / tasks, too_large))
+        if len(sizes) > tasks and min(sizes.values()) > fair_share:
+            sizes = dict(large.where(F.col("count") > fair_share).collect())
+        hot = {key: size for key, size in sizes.items() if key is not None and size > fair_share}
+        spreads = {key: math.ceil(size / fair_share) for key, size in hot.items()}
+        return cls(keys, spreads, (total - sum(hot.values())) / rate)
 
     def __bool__(self) -> bool:
         return bool(self.spreads)

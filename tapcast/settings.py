@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tapcast.hotKeyRows"
+TASK_ROWS = "spark.tapcast.taskRows"
 BROADCAST_ROWS = "spark.tapcast.broadcastRows"
 OUTPUT_FILES = "spark.tapcast.outputFiles"
 USUAL_OUTPUT_FILES = 12
@@ -15,6 +18,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of clicks that one task should sort or aggregate. More input makes more tasks, not larger ones."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The largest counted lookup table that is broadcast; larger ones are joined by shuffle."""
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
@@ -34,3 +42,9 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """The number of shuffle tasks, lowered to that of the cores where there are too few rows to fill more."""
     return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, rows // hot_key_rows(spark)))
+
+
+def tasks_to_hold(spark: SparkSession, rows: float) -> int:
+    """Enough tasks for none to get more than `task_rows`. If that takes several, they fill all cores in every wave."""
+    cores, needed = spark.sparkContext.defaultParallelism, rows / task_rows(spark)
+    return 1 if needed <= 1 else cores * math.ceil(needed / cores)
