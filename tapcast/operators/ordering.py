@@ -64,7 +64,9 @@ def in_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None)
 
 def with_row_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Put `row_num` in front: from 1 in ascending order, nulls first. Equal rows get consecutive numbers."""
-    sliced = materialize(in_slices(rows, order, settings.tasks_for(rows.sparkSession, rows.count())))
+    spark, size = rows.sparkSession, rows.count()
+    slices = max(settings.tasks_for(spark, size), settings.tasks_to_hold(spark, size))
+    sliced = materialize(in_slices(rows, order, slices))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     return sliced.select((_before_slice(sizes) + F.col("_position") + 1).alias("row_num"), *rows.columns)
 

@@ -90,6 +90,10 @@ class KeyedTable:
         stored = self._parts.read(names)
         return self._merge(stored).select(*self._columns) if len(names) > 1 else stored
 
+    def stored_rows(self) -> int:
+        """The number of rows before the parts are merged. It is cheap to find, and at least the number of keys."""
+        return self._parts.read(self._in_force()).count()
+
     def batches(self) -> int:
         """How many batches have been applied."""
         return self._parts.batches()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapcast.models.registry import Model
 from tapcast.operators.features import with_features
+from tapcast.operators.skew import grouped_by
 from tapcast.schema import DERIVED_SCHEMA, FEATURES, LABEL, STREAMED_CLICK_SCHEMA
 from tapcast.sources.incremental import KeyedTable
 from tapcast.sources.scratch import materialize
@@ -62,9 +63,12 @@ class ServedLabels:
         reports, wait = batch.where("NOT matched").select(*_REPORT), self._wait_micros
         earlier_clicks = _near(self._clicks.read(), "click_time", reports, "attributed_time", -wait, 0)
         earlier_reports = _near(self._reports.read(), "attributed_time", served, "click_time", 0, wait)
+        clicks = served.unionByName(earlier_clicks.select(*_SERVED))
+        downloads = reports.unionByName(earlier_reports.select(*_REPORT)).distinct()
+        size = served.count() + self._clicks.stored_rows()
         matches = materialize(
-            served.unionByName(earlier_clicks.select(*_SERVED))
-            .join(reports.unionByName(earlier_reports.select(*_REPORT)).distinct(), "click_id")
+            grouped_by(clicks, ["click_id"], size)
+            .join(grouped_by(downloads, ["click_id"], size), "click_id")
             .where((F.unix_micros("attributed_time") - F.unix_micros("click_time")).between(0, wait))
         )
         self._clicks.upsert(matches.unionByName(served, allowMissingColumns=True), batch_id)
@@ -81,7 +85,9 @@ def _near(stored: DataFrame, time: str, new: DataFrame, new_time: str, least: in
 
 
 def _earliest_download(clicks: DataFrame) -> DataFrame:
-    return clicks.groupBy(*_SERVED).agg(F.min("attributed_time").alias("attributed_time"))
+    # Nearly every row is a key of its own, so aggregating before the shuffle would only hold whole input splits.
+    grouped = grouped_by(clicks, _SERVED, clicks.count())
+    return grouped.groupBy(*_SERVED).agg(F.min("attributed_time").alias("attributed_time"))
 
 
 def _ever_matched(reports: DataFrame) -> DataFrame:

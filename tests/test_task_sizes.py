@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tapcast import settings
 from tapcast.operators.features import with_features, with_past_features
+from tapcast.operators.ordering import with_row_number
 from tapcast.operators.skew import HotKeys
+from tapcast.streaming import labelling
 from tests.support import assert_same_table, largest_partition, session_settings
 
 CLICKS, TASK_ROWS = 12_000, 500
@@ -37,3 +39,19 @@ def test_keys_too_large_for_a_task_are_hot_however_many_they_are(spark, clicks):
     with small_tasks(spark):
         hot = HotKeys.of(clicks.withColumn("key", F.col("ip") % 10), ["key"])
     assert (len(hot.spreads), hot.other_rows) == (10, 0)
+
+
+def test_rows_are_numbered_in_slices_of_bounded_size(spark, clicks):
+    with small_tasks(spark):
+        numbered = with_row_number(clicks, ["click_time"])
+    assert len(numbered.inputFiles()) >= CLICKS / TASK_ROWS
+    assert numbered.where("row_num = unix_seconds(click_time) div 20 + 1").count() == CLICKS
+
+
+def test_served_clicks_are_merged_in_tasks_of_bounded_size(spark):
+    others = [F.expr(f"id div 2 % 5 AS {name}") for name in labelling._SERVED if name != "click_id"]
+    twice = spark.range(CLICKS).select(F.expr("id div 2 AS click_id"), *others, F.col("id").alias("attributed_time"))
+    with small_tasks(spark):
+        merged = labelling._earliest_download(twice)
+        assert largest_partition(merged) < TASK_ROWS
+        assert merged.count() == merged.where("attributed_time = 2 * click_id").count() == CLICKS / 2
