@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapcast import settings
 from tapcast.functions.columns import or_zero
 from tapcast.operators.ordering import in_slices
 from tapcast.operators.skew import broadcast_if_small
@@ -19,6 +20,8 @@ from tapcast.schema import LABEL
 from tapcast.sources.scratch import materialize
 
 _BINS_PER_UNIT = 4096
+# So many scores take as much memory in their sort as one click does in the sorts for its counts.
+_SCORES_PER_CLICK = 4
 
 
 def label_counts() -> list[Column]:
@@ -50,7 +53,7 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], group_number: Column | Non
 
     Each download enters the order twice, just below and just above the non-downloads with its score.
     A tie is then won once and lost once, and the wins follow from the positions alone.
-    `scored` is read twice, so store it first if it is costly to compute.
+    `scored` is counted and then read twice, so store it first if it is costly to compute.
 
     `group_number` nearly halves the time of the sort. It has to differ between groups and fit in 35 bits.
     """
@@ -63,7 +66,9 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], group_number: Column | Non
         F.expr("count_if(side = 0) AS negatives"),
         F.expr("sum(if(side != 0, _position, 0)) - count_if(side != 0) * min(_position) AS passed"),
     ]
-    slices = in_slices(entries, order).groupBy("_slice", *groups).agg(*sums)
+    spark = scored.sparkSession
+    tasks = max(settings.shuffle_tasks(spark), settings.tasks_to_hold(spark, scored.count() / _SCORES_PER_CLICK))
+    slices = in_slices(entries, order, tasks).groupBy("_slice", *groups).agg(*sums)
     # Passing another download is no win.
     wins = F.expr("double(passed - positives * (positives - 1) div 2)")
     merged = merge_stretches(slices.withColumn("wins", wins).drop("passed"), groups, "_slice")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapcast import settings
+from tapcast.operators import roc
 from tapcast.operators.features import with_features, with_past_features
 from tapcast.operators.ordering import with_row_number
 from tapcast.operators.skew import HotKeys
@@ -55,3 +56,12 @@ def test_served_clicks_are_merged_in_tasks_of_bounded_size(spark):
         merged = labelling._earliest_download(twice)
         assert largest_partition(merged) < TASK_ROWS
         assert merged.count() == merged.where("attributed_time = 2 * click_id").count() == CLICKS / 2
+
+
+def test_scores_are_sorted_in_slices_of_bounded_size(spark, monkeypatch):
+    scored = spark.range(8 * CLICKS).selectExpr("0 AS part", "id / 1 AS score", "int(id % 100 = 0) AS is_attributed")
+    expected, sorted_rows, sort = roc.roc_auc(scored, ["part"]).toArrow(), [], roc.in_slices
+    monkeypatch.setattr(roc, "in_slices", lambda *given: sorted_rows.append(sort(*given)) or sorted_rows[-1])
+    with small_tasks(spark):
+        assert_same_table(roc.roc_auc(scored, ["part"]), expected)
+        assert largest_partition(sorted_rows[0]) < 8 * TASK_ROWS
