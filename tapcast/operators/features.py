@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapcast import settings
 from tapcast.functions.clock import utc_day_of_week, utc_hour
 from tapcast.functions.columns import all_present
 from tapcast.operators.ordering import running_sum, with_preceding
@@ -38,7 +39,7 @@ def with_features(
     if not hot:
         return _with_window_counts(clicks, hot.other_rows, scope, only=only)
     flooding = clicks.where(hot.holds())
-    tables = materialize(count_tables(flooding, scope))
+    tables = materialize(_aggregated_counts(flooding, scope))
     joined = attach_counts(flooding if only is None else flooding.where(only), tables, scope)
     return _with_window_counts(clicks.where(~hot.holds()), hot.other_rows, scope, only=only).unionByName(joined)
 
@@ -53,7 +54,7 @@ def with_past_features(clicks: DataFrame) -> DataFrame:
     if not hot:
         return _with_window_counts(clicks, hot.other_rows, past_only=True)
     flooding = clicks.where(hot.holds())
-    per_instant = count_tables(flooding, ["click_time"])
+    per_instant = _aggregated_counts(flooding, ["click_time"])
     running = with_preceding(per_instant, COUNT_KEY, ["click_time"], earlier=running_sum(F.col("click_count")))
     so_far = running.withColumn("click_count", F.col("click_count") + F.col("earlier")).drop("earlier")
     joined = attach_counts(flooding, materialize(so_far), ["click_time"])
@@ -75,15 +76,14 @@ def count_tables(clicks: DataFrame, scope: Sequence[str] = (), **tallies: Column
     `clicks` needs its time parts. Each keyword adds a column that counts the key's rows for which
     the given condition holds.
     """
-    return (
-        clicks.where(all_present([*scope, "ip"]))
-        .withColumns(tallies)
-        .select(*scope, "ip", *tallies, _count_keys())
-        .where(all_present(["hour", "code"]))
-        .groupBy(*scope, *COUNT_KEY)
-        .agg(F.count_if("counted").alias("click_count"), *[F.count_if(name).alias(name) for name in tallies])
-        .withColumn("feature", F.lit(list(COUNTS))[F.col("feature")])
-    )
+    hot = HotKeys.of(clicks, [*scope, "ip"])
+    if hot.other_rows <= settings.task_rows(clicks.sparkSession):
+        return _aggregated_counts(clicks, scope, **tallies)
+    # Ordinary addresses have more keys than clicks, so their clicks are shuffled instead of partial counts.
+    # Sorted, they give neighbouring rows of counts that compress well.
+    ordinary = grouped_by(clicks.where(~hot.holds()), hot.keys, hot.other_rows).sortWithinPartitions(*hot.keys, "hour")
+    tables = _aggregated_counts(ordinary, scope, **tallies)
+    return tables.unionByName(_aggregated_counts(clicks.where(hot.holds()), scope, **tallies)) if hot else tables
 
 
 def summed_counts(tables: DataFrame) -> DataFrame:
@@ -103,6 +103,18 @@ def attach_counts(clicks: DataFrame, tables: DataFrame, scope: Sequence[str] = (
     return joined.select(*clicks.columns, *COUNTS)
 
 
+def _aggregated_counts(clicks: DataFrame, scope: Sequence[str], **tallies: Column) -> DataFrame:
+    return (
+        clicks.where(all_present([*scope, "ip"]))
+        .withColumns(tallies)
+        .select(*scope, "ip", *tallies, _count_keys())
+        .where(all_present(["hour", "code"]))
+        .groupBy(*scope, *COUNT_KEY)
+        .agg(F.count_if("counted").alias("click_count"), *[F.count_if(name).alias(name) for name in tallies])
+        .withColumn("feature", F.lit(list(COUNTS))[F.col("feature")])
+    )
+
+
 def _count_keys() -> Column:
     """A generator that turns a click into its six keys, but for the address.
 

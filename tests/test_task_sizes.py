@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapcast import settings
 from tapcast.operators import roc
-from tapcast.operators.features import with_features, with_past_features
+from tapcast.operators.features import count_tables, with_features, with_past_features, with_time_parts
 from tapcast.operators.ordering import with_row_number
 from tapcast.operators.skew import HotKeys
 from tapcast.streaming import labelling
@@ -65,3 +65,12 @@ def test_scores_are_sorted_in_slices_of_bounded_size(spark, monkeypatch):
     with small_tasks(spark):
         assert_same_table(roc.roc_auc(scored, ["part"]), expected)
         assert largest_partition(sorted_rows[0]) < 8 * TASK_ROWS
+
+
+def test_count_tables_are_made_in_tasks_of_bounded_size(spark, clicks):
+    timed = with_time_parts(clicks.withColumn("ip", F.expr("CASE WHEN ip < 600 THEN 0 WHEN ip > 610 THEN ip END")))
+    expected = count_tables(timed, downloads=F.col("is_attributed") == 1).toArrow()
+    with small_tasks(spark):
+        tables = count_tables(timed, downloads=F.col("is_attributed") == 1)
+        assert largest_partition(tables) < 2 * 6 * TASK_ROWS
+        assert_same_table(tables, expected)
