@@ -2,33 +2,65 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapcast.schema import COUNT_TABLE_SCHEMA
+from tapcast import settings
+from tapcast.operators.skew import HotKeys
+from tapcast.schema import COUNT_FEATURES, COUNTS
 from tapcast.sources.tables import read_table, replace_table
 
+_SCHEMA = "ip int, hour int, counts map<bigint, bigint>, bucket int"
 _BUCKETS = 32
+# So many rows of counts take as much memory as one click does in the sorts for its features.
+_COUNTS_PER_CLICK = 4
 # More addresses than this would hit nearly every row group anyway.
 _PUSHED_ADDRESSES = 2000
 
 
 @dataclass(frozen=True)
 class StoredCounts:
-    """A folder per hash bucket of the address, and sorted by address within it."""
+    """A folder per hash bucket of the address, and sorted by address within it.
+
+    A row holds all counts of one address and hour, so one join finds five of a click's six. The count
+    of the address alone has a row of its own, with a negative hour.
+    """
 
     spark: SparkSession
     path: str
 
     @classmethod
     def write(cls, tables: DataFrame, path: str) -> StoredCounts:
-        placed = tables.withColumn("bucket", _bucket()).repartitionByRange("bucket", "ip", "feature", "hour", "code")
-        replace_table(placed.sortWithinPartitions("bucket", "ip"), path, partition_by=["bucket"])
+        rows_per_task = _COUNTS_PER_CLICK * settings.task_rows(tables.sparkSession)
+        # With a multiple of the buckets as tasks, each task writes into one folder.
+        tasks = _BUCKETS * max(1, math.ceil(tables.count() / (_BUCKETS * rows_per_task)))
+        position = F.array_position(F.lit(list(COUNTS)), F.col("feature")) - 1
+        gathered = (
+            tables.select("ip", "hour", _entry(position, F.col("code")).alias("entry"), "click_count")
+            .repartition(tasks, "ip")
+            .groupBy("ip", "hour")
+            .agg(F.map_from_arrays(F.collect_list("entry"), F.collect_list("click_count")).alias("counts"))
+            .withColumn("bucket", _bucket())
+        )
+        replace_table(gathered.sortWithinPartitions("bucket", "ip"), path, partition_by=["bucket"])
         return cls(tables.sparkSession, path)
 
+    def attach(self, clicks: DataFrame) -> DataFrame:
+        """Add the six counts to a batch of clicks with their time parts; null where a key is not stored."""
+        stored, (whole, *hourly) = self.covering(clicks), COUNT_FEATURES
+        per_address = stored.where("hour < 0").select("ip", F.map_values("counts")[0].alias(whole.name))
+        joined = clicks
+        for lookup, keys in ((per_address, ["ip"]), (stored.where("hour >= 0"), ["ip", "hour"])):
+            # The batch is the small side, so the stored counts stream past it unsorted.
+            joined = HotKeys.of(clicks, keys).look_up(joined.hint("shuffle_hash"), lookup)
+        entries = {feature.name: _entry(F.lit(COUNTS.index(feature.name)), F.col(feature.code)) for feature in hourly}
+        found = {name: F.try_element_at("counts", entry) for name, entry in entries.items()}
+        return joined.withColumns(found).select(*clicks.columns, *COUNTS)
+
     def covering(self, clicks: DataFrame) -> DataFrame:
         """Rows that include all counts of the clicks' addresses. Few addresses are pushed into the scan."""
         wanted = clicks.select("ip", _bucket()).dropna().distinct().limit(_PUSHED_ADDRESSES + 1).collect()
@@ -39,8 +71,13 @@ class StoredCounts:
 
     @cached_property
     def _rows(self) -> DataFrame:
-        return read_table(self.spark, self.path, f"{COUNT_TABLE_SCHEMA}, bucket int")
+        return read_table(self.spark, self.path, _SCHEMA)
 
 
 def _bucket() -> Column:
     return F.pmod(F.hash("ip"), _BUCKETS)
+
+
+def _entry(position: Column, code: Column) -> Column:
+    """A feature's position and one of its codes as a single number."""
+    return code.cast("bigint") * len(COUNTS) + position

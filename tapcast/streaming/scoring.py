@@ -18,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tapcast.functions.columns import or_zero
 from tapcast.models.logistic import LogisticModel, versions_in_service, with_own_version
 from tapcast.models.registry import Model
-from tapcast.operators.features import COUNT_KEY, attach_counts, count_tables, with_features, with_time_parts
+from tapcast.operators.features import with_features, with_time_parts
 from tapcast.operators.messages import decode, malformed, well_formed
 from tapcast.operators.ordering import with_row_number
-from tapcast.operators.skew import broadcast_if_small, counted_input, look_up
+from tapcast.operators.skew import counted_input, look_up
 from tapcast.schema import COUNTS, MESSAGE_ID_SCHEMA
 from tapcast.sources.incremental import PartedTable
 from tapcast.sources.scratch import cached, materialize
@@ -138,13 +138,8 @@ def score_by_release(decoded: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def score_with_stored_counts(decoded: DataFrame, counts: StoredCounts, model: LogisticModel) -> DataFrame:
-    """Score with the counts of stored count tables, 0 for unknown keys, so that batching plays no part.
-
-    The tables are far larger than a batch, so they are first narrowed to the keys that it asks for.
-    """
-    clicks = with_time_parts(well_formed(decoded))
-    asked = broadcast_if_small(count_tables(clicks).select(*COUNT_KEY))
-    counted = attach_counts(clicks, materialize(counts.covering(clicks).join(asked, list(COUNT_KEY), "semi")))
+    """Score with the counts of stored count tables, 0 for unknown keys, so that batching plays no part."""
+    counted = counts.attach(with_time_parts(well_formed(decoded)))
     featured = counted.withColumn("known_ip", F.col("ip_count").isNotNull()).fillna(0, list(COUNTS))
     return model.predict(featured).withColumn("margin", model.margin())
 

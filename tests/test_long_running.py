@@ -12,12 +12,13 @@ import pytest
 from tapcast.models.forest import load_forest
 from tapcast.models.registry import ModelRegistry
 from tapcast.models.training import Examples
-from tapcast.operators.features import count_tables, with_time_parts
+from tapcast.operators.features import attach_counts, count_tables, with_time_parts
 from tapcast.queries import serving
 from tapcast.schema import FEATURED_SCHEMA, MESSAGE_SCHEMA, TABLE_SCHEMAS
 from tapcast.sources import files
 from tapcast.sources.daily_archive import DailyArchive
 from tapcast.sources.incremental import PartedTable
+from tapcast.sources.scratch import materialize
 from tapcast.sources.stored_counts import StoredCounts
 from tapcast.sources.tables import load_clicks, read_table, small_table
 from tapcast.sources.topics import FolderTopic
@@ -25,7 +26,15 @@ from tapcast.streaming import labelling, replay, scoring
 from tapcast.streaming.runner import wait_until_idle
 from tests import made_up
 from tests.made_up import START, after, as_row, flags_counts_above
-from tests.support import Stopped, assert_same_rows, forget_last_commit, plan_of, session_settings, stop
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    assert_same_table,
+    forget_last_commit,
+    plan_of,
+    session_settings,
+    stop,
+)
 
 LINE = "1,7,1,1,1,1,2024-03-05 10:00:00"
 
@@ -88,6 +97,14 @@ def test_a_small_batch_reads_only_its_addresses_from_the_stored_counts(spark, od
     assert "PartitionFilters: [bucket" in plan_of(wanted) and "PushedFilters: [In(ip" in plan_of(wanted)
 
 
+def test_stored_counts_reach_a_batch_with_two_joins(spark, odd_tables, tmp_path, any_route):
+    clicks = with_time_parts(load_clicks(spark, odd_tables))
+    tables = materialize(count_tables(clicks.where("ip != 7 AND NOT app <=> 3")))
+    attached = StoredCounts.write(tables, str(tmp_path)).attach(clicks)
+    assert plan_of(attached).count("Join ") == 2
+    assert_same_table(attached, attach_counts(clicks, tables))
+
+
 def test_replays_cross_their_default_chunk_and_batch_sizes(spark, tmp_path):
     lines = [("long.csv", number, LINE) for number in range(1, 50_002)]
     tables = {"replay_file_lines": lines, "logistic_models": [as_row(flags_counts_above(29_999))]}
