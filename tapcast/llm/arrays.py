@@ -54,10 +54,22 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.insert(np.cumsum(values), 0, 0)[bounds])
 
 
+def rough_order(hashes: np.ndarray) -> np.ndarray:
+    """An order by all but the last bits of 64-bit hashes. Sorting numbers that end in their place beats `argsort`."""
+    place_bits = len(hashes).bit_length()
+    packed = hashes.astype(np.uint64, copy=False) >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    return packed.view(np.int64) & (1 << place_bits) - 1
+
+
 def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each different key, in ascending order: one place where it occurs, and the sum of its values."""
-    order = np.argsort(keys)
-    starts, _ = runs(keys[order])
+    order = rough_order(keys)
+    ordered = keys.take(order)
+    if np.any(ordered[1:] < ordered[:-1]):
+        exact = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(exact), ordered.take(exact)
+    starts, _ = runs(ordered)
     return order[starts], np.add.reduceat(values.take(order, axis=0), starts, dtype=np.int64)
 
 

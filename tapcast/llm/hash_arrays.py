@@ -10,9 +10,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 
-from tapcast.llm.arrays import mix, runs
+from tapcast.llm.arrays import mix, rough_order, runs
 from tapcast.llm.task_files import create, open_file
 
+# Smaller arrays stay in the processor's cache, where a binary search is as fast.
+_INTERPOLATED_FROM = 1 << 15
+_GUESSES, _LAST_STEPS = 3, (8, 4, 2, 1)
+
 
 def write_shard(folder: str, table: str, shard: int, keys: np.ndarray, counts: np.ndarray, key_bits: int = 64) -> None:
     """Store ascending 64-bit keys, cut to their first 40, 48 or 64 bits, each with a row of counts."""
@@ -36,21 +40,21 @@ class MappedTable:
 
     def look_up(self, shards: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of counts of each key, and its place in its shard. A missing key gets zeros."""
-        order = np.argsort(shards << 40 | keys >> 24)
+        shard_bits = int(shards.max(initial=1)).bit_length()
+        order = rough_order(shards << 64 - shard_bits | keys >> shard_bits)
+        shards, keys = shards.take(order), keys.take(order)
+        firsts, repeats = runs(shards, keys)
+        shards, keys = shards.take(firsts), keys.take(firsts)
         counts, places = np.zeros((len(keys), self._width), np.int64), np.zeros(len(keys), np.int64)
-        for start, size in zip(*runs(shards[order])):
-            asked = order[start : start + size]
-            high, low, codes, different = self._open(int(shards[asked[0]]))
-            wanted_high, wanted_low = _split(keys[asked], low.dtype)
-            at = np.searchsorted(high, wanted_high)
-            # A few keys share their high part, and then the following entries are tried too.
-            while len(at) and len(high):
-                near = (at < len(high)) & (high.take(at, mode="clip") == wanted_high)
-                hit = near & (low.take(at, mode="clip") == wanted_low)
-                found, place, miss = asked[hit], at[hit], np.flatnonzero(near ^ hit)
-                counts[found], places[found] = different.take(codes.take(place), axis=0), place
-                asked, at, wanted_high, wanted_low = asked[miss], at[miss] + 1, wanted_high[miss], wanted_low[miss]
-        return counts, places
+        for start, size in zip(*runs(shards)):
+            high, low, codes, different = self._open(int(shards[start]))
+            if len(high):
+                asked = slice(start, start + size)
+                at, found = _find(high, low, *_split(keys[asked], low.dtype))
+                counts[asked], places[asked] = different.take(codes.take(at), axis=0) * found[:, None], at * found
+        back = np.empty(len(order), np.intp)
+        back[order] = np.repeat(np.arange(len(keys)), repeats)
+        return counts.take(back, axis=0), places.take(back)
 
     def _open(self, shard: int) -> list[np.ndarray]:
         if shard not in self._shards:
@@ -61,6 +65,43 @@ class MappedTable:
         return self._shards[shard]
 
 
+def _find(
+    high: np.ndarray, low: np.ndarray, wanted_high: np.ndarray, wanted_low: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A place in the shard for each wanted key, and whether the key is there."""
+    at = np.minimum(_first_not_below(high, wanted_high), len(high) - 1)
+    near = high.take(at) == wanted_high
+    found = near & (low.take(at) == wanted_low)
+    # A few keys share their high part, and then the following entries are tried too.
+    missed = np.flatnonzero(near ^ found)
+    while len(missed := missed[at[missed] + 1 < len(high)]):
+        at[missed] += 1
+        near = high[at[missed]] == wanted_high[missed]
+        found[missed] = near & (low[at[missed]] == wanted_low[missed])
+        missed = missed[near ^ found[missed]]
+    return at, found
+
+
+def _first_not_below(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """`np.searchsorted` for 32-bit hashes. They are evenly spread, so a value nearly tells its place.
+
+    That touches two or three cache lines instead of a dozen. Where it misses, a binary search decides.
+    """
+    if len(hashes) < _INTERPOLATED_FROM:
+        return np.searchsorted(hashes, wanted)
+    values = wanted.astype(np.int64)
+    at = values * len(hashes) >> 32
+    for _ in range(_GUESSES):
+        at += (values - hashes.take(at, mode="clip")) * len(hashes) >> 32
+    at -= _LAST_STEPS[0]
+    for step in _LAST_STEPS:
+        at += (hashes.take(at + step, mode="clip") < wanted) * step
+    missed = np.flatnonzero((hashes.take(at, mode="clip") >= wanted) | (hashes.take(at + 1, mode="clip") < wanted))
+    at += 1
+    at[missed] = np.searchsorted(hashes, wanted[missed])
+    return at
+
+
 def _path(folder: str, table: str, shard: int) -> str:
     return f"{folder}/{table}-{shard:08}.arrow"
 
