@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ _KEPT_CELLS = 5_000_000
 _NODES_PER_GROUP = 1024
 # Down to this depth, a bit mask per node finds the rows faster than a walk per row.
 _MASKED_DEPTH = 7
+# A joint histogram of two features with up to this many cells stays in a processor's cache.
+_JOINT_CELLS = 1 << 17
 _TABULATED_COPIES = 32
 _QUANTILES = 1 << 16
 _RANDOM_POOL = 1 << 21
@@ -159,7 +162,7 @@ class _Block:
     """Binned rows, ready to be sent down the trees and drawn into their samples."""
 
     def __init__(self, number: int, columns: np.ndarray, copies: np.ndarray, bins: int, bootstrap: _Bootstrap):
-        self.columns, self.size, self._bootstrap = columns, len(copies), bootstrap
+        self.columns, self.size, self._bins, self._bootstrap = columns, len(copies), bins, bootstrap
         cuts = np.arange(bins, dtype=columns.dtype)[:, None]
         self._above = np.stack([np.packbits(column > cuts, axis=1) for column in columns[:-1]])
         random = _random(bootstrap.seed, 2, number)
@@ -169,6 +172,12 @@ class _Block:
         self._offsets = random.spawn(1)[0].integers(_RANDOM_POOL // 2 - self.size, size=(bootstrap.trees, 2))
         self._table_starts = (np.minimum(copies, _TABULATED_COPIES).astype(np.int32) - 1) * _QUANTILES
 
+    @cached_property
+    def joint_cells(self) -> np.ndarray:
+        """For each pair of neighbouring features, every row's label and its two bins as one number."""
+        columns = self.columns.astype(np.min_scalar_type(2 * self._bins**2))
+        return (columns[-1] * self._bins + columns[:-1:2]) * self._bins + columns[1::2]
+
     def paths(self, splits: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Each row's turns as the bits of one number, given the features and cuts on every level of a full tree."""
         paths, masks = np.zeros(self.size, np.uint8), np.uint8(255)
@@ -196,35 +205,55 @@ class _Block:
 
 def _histograms(blocks: Sequence[_Block], frontier: _Frontier, bins: int, tree: int) -> np.ndarray:
     """For each counted node, the weight of its rows by feature or candidate, label and bin."""
+    size, samples = len(frontier.counted), _samples(blocks, frontier, tree)
+    if frontier.candidates is None and (size + 1) * 2 * bins**2 <= _JOINT_CELLS:
+        return _histograms_by_pairs(samples, size, bins)
+    offered = len(FEATURES) if frontier.candidates is None else _CANDIDATES
+    candidates = None if frontier.candidates is None else np.pad(frontier.candidates, ((0, 1), (0, 0))).T.copy()
+    histograms = np.zeros((size + 1) * offered * 2 * bins, np.int64)
+    for block, rows, weights, places in samples:
+        cells = (places * (offered * 2) + block.columns[-1].take(rows)) * bins
+        for index in range(offered):
+            if candidates is None:
+                values = block.columns[index].take(rows)
+            else:
+                values = block.columns.take(candidates[index].take(places) * np.intp(block.size) + rows)
+            np.add.at(histograms[index * 2 * bins :], cells + values, weights)
+    return histograms.reshape(size + 1, -1)[:size]
+
+
+def _histograms_by_pairs(samples: Iterator[tuple], size: int, bins: int) -> np.ndarray:
+    """The histograms of all features as the margins of joint ones, which takes half the additions per row."""
+    joint = np.zeros((math.ceil(len(FEATURES) / 2), size + 1, 2, bins, bins), np.int64)
+    for block, rows, weights, places in samples:
+        first_cells = places * (2 * bins**2)
+        for histogram, cells in zip(joint, block.joint_cells):
+            np.add.at(histogram.reshape(-1), first_cells + cells.take(rows), weights)
+    margins = np.stack([joint.sum(axis=4), joint.sum(axis=3)], axis=1).reshape(-1, size + 1, 2 * bins)
+    return margins[: len(FEATURES), :size].swapaxes(0, 1).reshape(size, -1)
+
+
+def _samples(blocks: Sequence[_Block], frontier: _Frontier, tree: int) -> Iterator[tuple]:
+    """Each block, the rows that a tree draws from it, their weights, and their places among the counted nodes.
+
+    Rows that end in another node are left out, or get a spare place at the end.
+    """
     features, lefts = frontier.features.astype(np.intp), frontier.lefts.astype(np.intp)
     is_split, splits, ends = lefts != np.arange(len(lefts)), [], np.zeros(1, np.intp)
     for _ in range(min(frontier.depth, _MASKED_DEPTH)):
         splits.append((features[ends], frontier.cuts[ends]))
         ends = np.column_stack([lefts[ends], lefts[ends] + is_split[ends]]).ravel()
-    leads_on = is_split[ends] | np.isin(ends, frontier.counted)
-
-    # Rows that end in another node are counted in a spare place at the end.
-    size, offered = len(frontier.counted), len(FEATURES) if frontier.candidates is None else _CANDIDATES
-    places = np.full(len(lefts), size)
-    places[frontier.counted] = np.arange(size)
-    candidates = None if frontier.candidates is None else np.pad(frontier.candidates, ((0, 1), (0, 0))).T.copy()
-    histograms = np.zeros((size + 1) * offered * 2 * bins, np.int64)
+    leads_on = (is_split[ends] | np.isin(ends, frontier.counted)).tobytes().ljust(256, b"\0")
+    places = np.full(len(lefts), len(frontier.counted))
+    places[frontier.counted] = np.arange(len(frontier.counted))
     for block in blocks:
         paths, stride = block.paths(splits), np.intp(block.size)
-        rows, weights = block.sample(np.flatnonzero(leads_on.take(paths)), tree)
+        rows, weights = block.sample(np.flatnonzero(np.frombuffer(paths.tobytes().translate(leads_on), bool)), tree)
         nodes = ends.take(paths.take(rows))
         for _ in range(len(splits), frontier.depth):
             goes_right = block.columns.take(features.take(nodes) * stride + rows) > frontier.cuts.take(nodes)
             nodes = lefts.take(nodes) + goes_right
-        nodes = places.take(nodes)
-        cells = (nodes * (offered * 2) + block.columns[-1].take(rows)) * bins
-        for index in range(offered):
-            if candidates is None:
-                values = block.columns[index].take(rows)
-            else:
-                values = block.columns.take(candidates[index].take(nodes) * stride + rows)
-            np.add.at(histograms[index * 2 * bins :], cells + values, weights)
-    return histograms.reshape(size + 1, -1)[:size]
+        yield block, rows, weights, places.take(nodes)
 
 
 def _best_splits(histograms: np.ndarray) -> np.ndarray:

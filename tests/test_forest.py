@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -90,6 +92,20 @@ def test_counting_every_node_gives_the_trees_that_subtracting_siblings_gives(tra
     assert fit_forest(train, DEEP).trees == deep_forest.trees
 
 
+@pytest.mark.parametrize("bins", [2, 11, 32, 128])
+def test_features_are_counted_in_pairs_with_the_same_histograms(bins, monkeypatch):
+    random = np.random.default_rng(bins)
+    columns = np.vstack([random.integers(bins, size=(len(FEATURES), 500)), random.integers(2, size=500)])
+    copies = random.integers(1, 50, 500)
+    block = tree_growth._Block(0, columns.astype(np.uint8), copies, bins, tree_growth._Bootstrap(29, 1))
+    root = tree_growth.Tree(0, bins, 0.5, 29).frontier(subtracting=True)
+    monkeypatch.setattr(np, "add", Mock(wraps=np.add))
+    by_pairs = tree_growth._histograms([block], root, bins, 0)
+    assert np.add.at.call_count == len(FEATURES) / 2
+    monkeypatch.setattr(tree_growth, "_JOINT_CELLS", 0)
+    assert np.array_equal(by_pairs, tree_growth._histograms([block], root, bins, 0))
+
+
 def test_one_walk_scores_the_forests_of_all_depths(train):
     forests = fit_forests(train, [0, 2, 5], DEEP)
     together = train.rows.select(*[score.alias(str(depth)) for depth, score in nested_scores(forests).items()])
