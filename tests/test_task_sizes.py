@@ -10,8 +10,9 @@ from tapcast.operators import roc
 from tapcast.operators.features import count_tables, with_features, with_past_features, with_time_parts
 from tapcast.operators.ordering import with_row_number
 from tapcast.operators.skew import HotKeys
+from tapcast.sources.tables import load_clicks
 from tapcast.streaming import labelling
-from tests.support import assert_same_table, largest_partition, session_settings
+from tests.support import assert_same_table, largest_partition, plan_of, session_settings
 
 CLICKS, TASK_ROWS = 12_000, 500
 
@@ -36,6 +37,17 @@ def test_features_are_counted_in_tasks_of_bounded_size(spark, clicks, add_featur
         assert_same_table(featured, expected)
 
 
+@pytest.mark.parametrize(("scope", "only"), [([], None), (["day"], None), ([], "is_attributed = 1")])
+def test_a_large_log_is_counted_without_sort_buffers(spark, odd_tables, scope, only):
+    dated = load_clicks(spark, odd_tables).withColumn("day", F.to_date("click_time"))
+    wanted = None if only is None else F.expr(only)
+    expected = with_features(dated, scope, only=wanted).toArrow()
+    with session_settings(spark, {settings.HOT_KEY_ROWS: 100, settings.TASK_ROWS: 200}):
+        featured = with_features(dated, scope, only=wanted)
+        assert "Sort" not in plan_of(featured)
+        assert_same_table(featured, expected)
+
+
 def test_keys_too_large_for_a_task_are_hot_however_many_they_are(spark, clicks):
     with small_tasks(spark):
         hot = HotKeys.of(clicks.withColumn("key", F.col("ip") % 10), ["key"])
