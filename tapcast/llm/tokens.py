@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +14,21 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tapcast.llm.arrays import binary_column, bytes_of, list_column, offsets_of, portions
+from tapcast.llm.arrays import binary_column, bytes_of, find, list_column, offsets_of, portions
+from tapcast.llm.words import hash_ranges
 
 _REMEMBERED_BYTES = 48 << 20
 _BYTES_PER_CALL = 16 << 10
 # The next-to-last bytes in the UTF-8 forms of all white space beyond ASCII.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 _PROBE = "It's 12 o'clock.\nTwo  spaces,\ta tab;\n\n \nnäive\u00a0 CAFE\u0301 (x) , \r\n"
+# Latin, Greek and Cyrillic letters that stay one letter when they are composed or lower-cased.
+_LETTERS = [letter for letter in map(chr, [*range(0x250), *range(0x386, 0x482)]) if letter.lower().isalpha()]
+_MARKS = ".,;:!?"
+_IS_MARK = np.array([chr(byte) in _MARKS for byte in range(256)])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# After this byte in UTF-8 comes an accented letter, or else one of two signs.
+_ACCENTED, _SIGNS = 0xC3, (0x97, 0xB7)
 
 
 def vocabulary_file(name: str) -> str:
@@ -37,6 +47,9 @@ class Encoder:
     Most tokenizers never merge across the end of a word. Texts are then cut there, and the ids of the
     words seen so far are looked up. A tokenizer that encodes a trial text differently when it is cut
     gets whole texts.
+
+    Normalising and pre-tokenizing a new word take longer than merging it. A word of letters alone skips
+    both: it is spelt as they spell each letter, and goes straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -46,6 +59,10 @@ class Encoder:
         self.end_id = end_id
         self.id_limit = max(self._tokenizer.get_vocab_size(), end_id + 1)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._spelling = _spelling(self._tokenizer, json.loads(definition)["normalizer"] or {})
+        leads, letters = ("".join(filter(kind, map(chr, self._spelling))) for kind in (str.isspace, str.isalpha))
+        self._plain_word = re.compile(f"[{leads}]?[{letters}]+" if self._spelling else "(?!)")
         self._by_word = True
         cut, _ = self.encode(pa.array([_PROBE]))
         self._by_word = cut[:-1].tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -56,7 +73,10 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self._by_word:
-            is_cut[_word_ends(data)] = True
+            ends = _word_ends(data)
+            is_cut[ends] = True
+            if self._spelling:
+                is_cut[_closing_marks(data, ends)] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
@@ -64,26 +84,83 @@ class Encoder:
         return np.insert(ids.values.to_numpy(), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        is_new = np.ones(len(words), bool)
-        is_new[wanted_as[known]] = False
-        new_words = words.filter(is_new)
-        sizes = pc.binary_length(new_words).to_numpy()
-        new_ids = [self._tokenize(new_words[portion]) for portion in portions(sizes, _BYTES_PER_CALL)]
-        found = pa.concat_arrays([self._ids.take(known), *new_ids])
+        """The ids of different words. A hash only points to a remembered word, whose bytes then decide."""
+        data, offsets = bytes_of(words)
+        hashes = hash_ranges(data, offsets[:-1], np.diff(offsets))
+        order = np.argsort(hashes)
+        places, is_known = find(self._hashes, hashes[order])
+        entries = self._entries[places[is_known]]
+        is_equal = pc.equal(self._words.take(entries), words.take(order[is_known])).to_numpy(zero_copy_only=False)
+        is_known[np.flatnonzero(is_known)] = is_equal
+        known, new = order[is_known], order[~is_known]
+        new_words = words.take(new)
+        new_ids = [self._tokenize(new_words[portion]) for portion in portions(np.diff(offsets)[new], _BYTES_PER_CALL)]
+        found = pa.concat_arrays([self._ids.take(entries[is_equal]), *new_ids])
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            places = np.searchsorted(self._hashes, hashes[new])
+            self._hashes = np.insert(self._hashes, places, hashes[new])
+            self._entries = np.insert(self._entries, places, len(self._words) + np.arange(len(new)))
             self._words = pa.concat_arrays([self._words, new_words])
             self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return found.take(np.argsort(np.concatenate([wanted_as[known], np.flatnonzero(is_new)])))
+        back = np.empty(len(words), np.intp)
+        back[np.concatenate([known, new])] = np.arange(len(words))
+        return found.take(back)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        is_plain = np.fromiter(map(self._plain_word.fullmatch, texts), bool, len(texts))
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = [self._merge([texts[at] for at in plain.tolist()]), self._encode([texts[at] for at in others.tolist()])]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([plain, others])))
+
+    def _merge(self, words: list[str]) -> pa.Array:
+        tokenize, spelling, ids, offsets = self._tokenizer.model.tokenize, self._spelling, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.translate(spelling))]
+            offsets.append(len(ids))
+        return list_column(np.array(ids, np.uint32), np.array(offsets))
+
+    def _encode(self, texts: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
         return list_column(np.array(encoding.ids, np.uint32), offsets_of(lengths))
 
 
+def _spelling(tokenizer: Tokenizer, normalizer: dict) -> dict[int, str]:
+    """What a leading space and each letter have become when a word reaches the tokenizer's model.
+
+    Empty unless the tokenizer keeps letters together, changes them one by one, and sets closing marks apart.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    replaced = [step.get("pattern", step.get("normalizers")) for step in normalizer.get("normalizers", [normalizer])]
+    added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
+    if (
+        tokenizer.pre_tokenizer is None
+        or any(pattern not in (None, {"Regex": r"\s+"}) for pattern in replaced)
+        or any(not token or token.isalpha() or set(token) & set(_MARKS) for token in added)
+    ):
+        return {}
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    leads = " \n" if len(pieces("\na")) == 1 else " "
+    spelling |= {ord(lead): "".join(pieces(f"{lead}a")).removesuffix(spelling[ord("a")]) for lead in leads}
+    words = ["".join(_LETTERS), *[f"{lead}{letter}a{letter}{letter}" for lead in leads for letter in _LETTERS]]
+    keeps_words = all(pieces(word) == [word.translate(spelling)] for word in words)
+    parts_marks = all(pieces(last + mark) == pieces(last) + pieces(mark) for last in "aZé" for mark in _MARKS)
+    return spelling if keeps_words and parts_marks else {}
+
+
+def _closing_marks(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places of punctuation marks that stand between a Latin letter and the end of a word."""
+    marks = ends[_IS_MARK.take(data.take(ends - 1))] - 1
+    marks = marks[marks >= 2]
+    last = data.take(marks - 1)
+    return marks[_IS_ASCII_LETTER.take(last) | (data.take(marks - 2) == _ACCENTED) & ~np.isin(last, _SIGNS)]
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The places of spaces and line feeds that surely follow a character other than white space."""
     ends = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1

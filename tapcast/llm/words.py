@@ -40,7 +40,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, folding: bytes = LOWER_CA
     touching = offsets[~is_gap[offsets] & ~is_gap[offsets + 1]]
     opens[touching] = closes[touching] = True
     starts = np.flatnonzero(opens)
-    hashes = _hash_ranges(folded, starts, np.flatnonzero(closes) - starts)
+    hashes = hash_ranges(folded, starts, np.flatnonzero(closes) - starts)
     return Words(hashes, np.searchsorted(starts, offsets), starts)
 
 
@@ -72,7 +72,8 @@ def distinct_per_text(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarra
     return hashes[firsts], np.searchsorted(firsts, bounds)
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start, of each length. No range may be empty."""
     eights = eight_bytes(data)
 
     def hash_part(places: np.ndarray, left: np.ndarray) -> np.ndarray:

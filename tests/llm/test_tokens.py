@@ -4,15 +4,16 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from tapcast.llm import packing, queries, token_files
+from tapcast.llm import packing, queries, token_files, tokens
 from tapcast.llm.tokens import Encoder, vocabulary_file
 from tapcast.sources.tables import small_table
 from tests.llm.corpora import frame, odd_rows, sample_rows
@@ -55,6 +56,33 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     assert ids[:-1].tolist() == prefixing.encode("one\ntwo three").ids
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_words_of_letters_go_straight_to_the_model_once(name):
+    fresh = Encoder(tokenizer(name).to_str(), 1)
+    fresh._tokenizer = watched = Mock(wraps=fresh._tokenizer)
+    text = " Straße, Straße. Straße été; ΟΔΟΣ слово x2 İ end"
+    for _ in range(2):
+        assert fresh.encode(pa.array([text]))[0].tolist() == ids_of(name, text, 1)
+    assert {word for call in watched.encode.call_args_list for word in call.args[0]} - set(",.;") == {" x2", " İ"}
+    assert watched.model.tokenize.call_count == 5
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "hash_ranges", lambda data, starts, lengths: lengths.astype(np.uint64))
+    fresh = Encoder(tokenizer(WORDS).to_str(), 1)
+    for text in ("one two six ten", "ten six two one red"):
+        assert fresh.encode(pa.array([text]))[0].tolist() == ids_of(WORDS, text, 1)
+
+
+def test_rules_that_span_several_letters_are_never_skipped():
+    replacing, extended = (Tokenizer.from_file(vocabulary_file(BYTES)) for _ in range(2))
+    replacing.normalizer = normalizers.Replace("ph", "f")
+    extended.add_tokens(["otog"])
+    for changed in (replacing, extended):
+        ids, _ = Encoder(changed.to_str(), 1).encode(pa.array(["a photograph, twice"]))
+        assert ids[:-1].tolist() == changed.encode("a photograph, twice").ids
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.integers(1, 300), max_size=60), st.integers(1, 128), st.integers(1, 14))
 def test_harmonic_sequences_hold_a_fixed_count_and_lose_nothing(lengths, capacity, classes):
