@@ -62,6 +62,27 @@ def rough_order(hashes: np.ndarray) -> np.ndarray:
     return packed.view(np.int64) & (1 << place_bits) - 1
 
 
+def remainder(hashes: np.ndarray, divisor: int) -> np.ndarray:
+    """`hashes % divisor`. NumPy divides by one number several times faster than it takes the remainder."""
+    return hashes - hashes // divisor * divisor
+
+
+def mostly_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places that hold all different 64-bit hashes, few of them twice, and for each hash which of these equals it.
+
+    Hashes meet in a slot by their first bits. Those that differ from their slot's holder stand for themselves.
+    """
+    bits, own = max(len(hashes).bit_length(), 1), np.arange(len(hashes))
+    slots, holders = (hashes >> 64 - bits).view(np.int64), np.empty(1 << bits, np.min_scalar_type(len(hashes)))
+    holders[slots] = own
+    equals = holders.take(slots).astype(np.intp)
+    ousted = np.flatnonzero(hashes.take(equals) != hashes)
+    equals[ousted] = ousted
+    kept = np.flatnonzero(equals == own)
+    own[kept] = np.arange(len(kept))
+    return kept, own.take(equals)
+
+
 def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each different key, in ascending order: one place where it occurs, and the sum of its values."""
     order = rough_order(keys)

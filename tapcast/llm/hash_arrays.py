@@ -6,11 +6,12 @@ Counts repeat a lot, so an entry holds only a short code into the file's differe
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tapcast.llm.arrays import mix, rough_order, runs
+from tapcast.llm.arrays import mix, offsets_of, rough_order
 from tapcast.llm.task_files import create, open_file
 
 # Smaller arrays stay in the processor's cache, where a binary search is as fast.
@@ -40,22 +41,28 @@ class MappedTable:
 
     def look_up(self, shards: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of counts of each key, and its place in its shard. A missing key gets zeros."""
-        shard_bits = int(shards.max(initial=1)).bit_length()
-        order = rough_order(shards << 64 - shard_bits | keys >> shard_bits)
-        shards, keys = shards.take(order), keys.take(order)
-        firsts, repeats = runs(shards, keys)
-        shards, keys = shards.take(firsts), keys.take(firsts)
-        counts, places = np.zeros((len(keys), self._width), np.int64), np.zeros(len(keys), np.int64)
-        for start, size in zip(*runs(shards)):
-            high, low, codes, different = self._open(int(shards[start]))
-            if len(high):
-                asked = slice(start, start + size)
-                at, found = _find(high, low, *_split(keys[asked], low.dtype))
-                counts[asked], places[asked] = different.take(codes.take(at), axis=0) * found[:, None], at * found
+        order, counts, places = self.search(shards, keys)
         back = np.empty(len(order), np.intp)
-        back[order] = np.repeat(np.arange(len(keys)), repeats)
+        back[order] = np.arange(len(order))
         return counts.take(back, axis=0), places.take(back)
 
+    def search(self, shards: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order in which the keys are searched, and what `look_up` gives, left in that order."""
+        sizes = np.bincount(shards.view(np.int64), minlength=1)
+        shard_bits = len(sizes).bit_length()
+        order = rough_order(shards << 64 - shard_bits | keys >> shard_bits)
+        keys = keys.take(order)
+        counts, places = np.zeros((len(keys), self._width), np.int64), np.zeros(len(keys), np.int64)
+        for shard, (start, stop) in enumerate(pairwise(offsets_of(sizes).tolist())):
+            if start < stop and len(self._open(shard)[0]):
+                high, low, codes, different = self._open(shard)
+                at, found = _find(high, low, *_split(keys[start:stop], low.dtype))
+                different.take(codes.take(at), axis=0, out=counts[start:stop], mode="clip")
+                places[start:stop] = at
+                missing = start + (~found).nonzero()[0]
+                counts[missing] = places[missing] = 0
+        return order, counts, places
+
     def _open(self, shard: int) -> list[np.ndarray]:
         if shard not in self._shards:
             with open_file(_path(self._folder, self._table, shard)) as source:
@@ -89,13 +96,13 @@ def _first_not_below(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """
     if len(hashes) < _INTERPOLATED_FROM:
         return np.searchsorted(hashes, wanted)
-    values = wanted.astype(np.int64)
-    at = values * len(hashes) >> 32
+    at = wanted.astype(np.int64) * len(hashes) >> 32
+    spacing = (1 << 32) // len(hashes)
     for _ in range(_GUESSES):
-        at += (values - hashes.take(at, mode="clip")) * len(hashes) >> 32
+        at += (wanted - hashes.take(at, mode="clip")).view(np.int32) // spacing
     at -= _LAST_STEPS[0]
     for step in _LAST_STEPS:
-        at += (hashes.take(at + step, mode="clip") < wanted) * step
+        at += (hashes[step:].take(at, mode="clip") < wanted) * step
     missed = np.flatnonzero((hashes.take(at, mode="clip") >= wanted) | (hashes.take(at + 1, mode="clip") < wanted))
     at += 1
     at[missed] = np.searchsorted(hashes, wanted[missed])

@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapcast.llm.arrays import GOLDEN, bounded_batches, bytes_of, mix, ranges
+from tapcast.llm.arrays import GOLDEN, bounded_batches, bytes_of, mix, mostly_distinct, offsets_of, remainder
 from tapcast.llm.frames import as_bytes
 from tapcast.llm.hash_arrays import MappedTable
 from tapcast.llm.parcels import Records
@@ -36,6 +36,8 @@ from tapcast.sources.tables import read_table, small_table
 UNKNOWN, START, FIRST_WORD = range(3)
 _END_HASH = np.uint64(0)
 _ADDED_COUNT = 0.1
+# The many steps over this much text, or this many n-grams, stay within a processor's cache.
+_CACHED_BYTES, _CACHED_GRAMS = 256 << 10, 16 << 10
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -94,7 +96,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model)
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, 4 << 20):
             grams, bounds = reader.grams(batch["text"])
             base = (grams.count + _ADDED_COUNT) / (model.tokens + _ADDED_COUNT * (model.vocabulary + 1))
             yield pa.record_batch(
@@ -115,15 +117,21 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and the bounds of the texts."""
-    words = split_words(*bytes_of(texts))
-    return np.insert(words.hashes, words.bounds[1:], _END_HASH), words.bounds + np.arange(len(words.bounds))
+    hashes, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for batch in bounded_batches([pa.record_batch({"text": texts})], _CACHED_BYTES):
+        words = split_words(*bytes_of(batch["text"]))
+        hashes.append(np.insert(words.hashes, words.bounds[1:], _END_HASH))
+        sizes.append(np.diff(words.bounds) + 1)
+    return np.concatenate(hashes), offsets_of(np.concatenate(sizes))
 
 
 def gram_keys(ids: np.ndarray) -> np.ndarray:
     """One hash for each row of token numbers. Rows of different lengths get different hashes."""
     keys = np.full(len(ids), ids.shape[1], np.uint64)
-    for column in ids.T:
-        keys = mix(keys * GOLDEN + column)
+    for start in range(0, len(ids), _CACHED_GRAMS):
+        part = slice(start, start + _CACHED_GRAMS)
+        for column in ids[part].T:
+            keys[part] = mix(keys[part] * GOLDEN + column)
     return keys
 
 
@@ -134,64 +142,87 @@ class Reader:
         self.model = model
         self._tables: dict[str, MappedTable] = {}
 
-    def grams(self, texts: pa.Array) -> tuple[Records, np.ndarray]:
-        """Each token's `count`, the `ids` of the n-gram that it ends, and the `lead_count` of the token before."""
-        hashes, bounds = tokens_of(texts)
-        encoded = pa.array(hashes).dictionary_encode()
-        different, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        shards = different % self.model.word_shards
+    def grams(self, texts: pa.Array, only_pass: int | None = None) -> tuple[Records, np.ndarray]:
+        """Each token's `count`, the `ids` of the n-gram that it ends, and the `lead_count` of the token before.
+
+        Also returns the bounds of the texts. With `only_pass`, the n-grams of the other passes are never built.
+        """
+        model, (hashes, bounds) = self.model, tokens_of(texts)
+        kept, codes = mostly_distinct(hashes)
+        different = hashes.take(kept)
+        shards = remainder(different, model.word_shards)
         counts, places = self._table("words").look_up(shards, different)
-        numbers = FIRST_WORD + places * self.model.word_shards + shards.view(np.int64)
-        numbers[counts[:, 0] == 0] = UNKNOWN
-        counts = counts[:, 0].take(codes)
-
-        ids = np.empty((len(hashes), self.model.order), np.min_scalar_type(self.model.id_limit))
-        ids[:, -1] = numbers.take(codes)
-        for back in range(1, self.model.order):
-            ids[back:, -1 - back] = ids[:-back, -1]
-            ids[ranges(bounds[:-1], np.minimum(np.diff(bounds), back)), -1 - back] = START
-        # Before a text's first token stands the end of another, which is as frequent as the start token.
-        return Records(ids=ids, count=counts, lead_count=np.roll(counts, 1)), bounds
-
-    def pass_of(self, grams: Records) -> np.ndarray:
-        return mix(grams.ids[:, -2]) % self.model.passes
-
-    def place(self, grams: Records) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's shard within its pass, and whether its context is wide."""
-        spread = (grams.lead_count // self.model.spread_above + 1).view(np.uint64)
-        slot = (mix(grams.ids[:, -2]) >> 16) + mix(grams.ids[:, -1]) % spread
-        return slot % self.model.shards_per_pass, spread > 1
+        numbers = np.where(counts[:, 0], FIRST_WORD + places * model.word_shards + shards.view(np.int64), UNKNOWN)
+        # The start token gets the last code. It is as frequent as the end token, with which every batch closes.
+        numbers = np.append(numbers, START).astype(np.min_scalar_type(model.id_limit))
+        counts = np.append(counts, counts[codes[-1:]].sum())
+        codes = np.insert(codes, bounds[:-1].repeat(model.order - 1), len(kept))
+        is_wanted = codes != len(kept)
+        if only_pass is not None:
+            is_wanted[1:] &= (remainder(mix(numbers), model.passes) == only_pass).take(codes[:-1])
+        lasts = np.flatnonzero(is_wanted)
+        columns = [codes.take(lasts - back) for back in reversed(range(model.order))]
+        ids = np.column_stack([numbers.take(column) for column in columns])
+        grams = Records(ids=ids, count=counts.take(columns[-1]), lead_count=counts.take(columns[-2]))
+        return grams, np.searchsorted(lasts, bounds + (model.order - 1) * np.arange(len(bounds)))
+
+    def place(self, grams: Records) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each n-gram's pass, its shard within that, and whether its context is wide."""
+        leads, is_wide = mix(grams.ids[:, -2]), grams.lead_count >= self.model.spread_above
+        slots, wide = leads >> 16, np.flatnonzero(is_wide)
+        spread = (grams.lead_count.take(wide) // self.model.spread_above + 1).view(np.uint64)
+        slots[wide] += mix(grams.ids[wide, -1]) % spread
+        return remainder(leads, self.model.passes), remainder(slots, self.model.shards_per_pass), is_wide
 
     def probabilities(self, grams: Records) -> np.ndarray:
         """The probability of each n-gram's last token, built up from the uniform distribution order by order."""
-        model = self.model
-        encoded = pa.array(grams.ids[:, -1]).dictionary_encode()
-        keys = mix(encoded.dictionary.to_numpy())
-        endings = self._table("endings").look_up(keys % model.word_shards, keys)[0][:, 0]
+        model, keys = self.model, mix(grams.ids[:, -1])
+        kept, codes = mostly_distinct(keys)
+        keys = keys.take(kept)
+        endings = self._table("endings").look_up(remainder(keys, model.word_shards), keys)[0][:, 0]
         uniform = np.full(len(keys), 1 / (model.vocabulary + 1))
-        chances = _interpolate(endings, np.array([model.unigram_context]), model.discounts[0], uniform)
-        chances = chances.take(encoded.indices.to_numpy())
+        sums = _context_sums(np.array([model.unigram_context]), model.discounts[0])
+        chances = _interpolate(endings, *sums, model.discounts[0], uniform).take(codes)
 
-        first_shard, (shard, is_wide) = self.pass_of(grams) * model.shards_per_pass, self.place(grams)
-        wide, narrow = np.flatnonzero(is_wide), np.flatnonzero(~is_wide)
-        shard += first_shard
+        passes, shard, is_wide = self.place(grams)
+        shard += passes * model.shards_per_pass
         for order in range(2, model.order + 1):
-            keys, contexts = gram_keys(grams.ids[:, -order:-1]), np.empty((len(grams), 4), np.int64)
-            contexts[narrow] = self._table(f"contexts{order}", 4).look_up(shard[narrow], keys[narrow])[0]
-            wide_shard = first_shard[wide] + keys[wide] % model.shards_per_pass
-            contexts[wide] = self._table("wide", 4).look_up(wide_shard, keys[wide])[0]
-            counts = self._table(f"grams{order}").look_up(shard, gram_keys(grams.ids[:, -order:]))[0][:, 0]
-            chances = _interpolate(counts, contexts, model.discounts[order - 1], chances)
+            # Contexts of one token repeat so often that it pays to look up only the different ones.
+            kept, codes = mostly_distinct(mix(grams.ids[:, -2])) if order == 2 else (slice(None), slice(None))
+            totals, freed = self._contexts(order, gram_keys(grams.ids[kept, -order:-1]), shard[kept], is_wide[kept])
+            searched, found, _ = self._table(f"grams{order}").search(shard, gram_keys(grams.ids[:, -order:]))
+            counts = np.empty(len(grams), np.int64)
+            counts[searched] = found[:, 0]
+            chances = _interpolate(counts, totals[codes], freed[codes], model.discounts[order - 1], chances)
         return chances
 
+    def _contexts(
+        self, order: int, keys: np.ndarray, shard: np.ndarray, is_wide: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `_context_sums` of contexts, given the shard of one n-gram of each."""
+        per_pass, wide, narrow = self.model.shards_per_pass, np.flatnonzero(is_wide), np.flatnonzero(~is_wide)
+        wide_shard = shard.take(wide) // per_pass * per_pass + remainder(keys.take(wide), per_pass)
+        totals, freed = np.empty(len(keys)), np.empty(len(keys))
+        for table, part, shards in ((f"contexts{order}", narrow, shard.take(narrow)), ("wide", wide, wide_shard)):
+            searched, contexts, _ = self._table(table, 4).search(shards, keys.take(part))
+            at = part.take(searched)
+            totals[at], freed[at] = _context_sums(contexts, self.model.discounts[order - 1])
+        return totals, freed
+
     def _table(self, name: str, width: int = 1) -> MappedTable:
         folder = self.model.words_folder if name == "words" else self.model.grams_folder
         local = folder if is_mounted(folder) else SparkFiles.get(folder.rpartition("/")[2])
         return self._tables.setdefault(name, MappedTable(local, name, width))
 
 
-def _interpolate(counts: np.ndarray, contexts: np.ndarray, discounts: list[float], lower: np.ndarray) -> np.ndarray:
+def _context_sums(contexts: np.ndarray, discounts: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's total count, and how much of it the discounts set free."""
+    return contexts[:, 0], sum(contexts[:, size] * discount for size, discount in enumerate(discounts, 1))
+
+
+def _interpolate(
+    counts: np.ndarray, totals: np.ndarray, freed: np.ndarray, discounts: list[float], lower: np.ndarray
+) -> np.ndarray:
     """Discount the counts and share what was taken by the lower order. An unseen context leaves it all to that."""
-    totals, freed = contexts[:, 0], contexts[:, 1:] @ discounts
     discounted = counts - np.array([0.0, *discounts]).take(counts, mode="clip")
     return np.divide(discounted + freed * lower, totals, out=lower, where=totals > 0)

@@ -107,9 +107,8 @@ def _count_pass(texts: DataFrame, model: Model, number: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model)
         for batch in bounded_batches(batches, 4 << 20):
-            grams, _ = reader.grams(batch["text"])
-            grams = grams[np.flatnonzero(reader.pass_of(grams) == number)]
-            shard, is_wide = reader.place(grams)
+            grams, _ = reader.grams(batch["text"], only_pass=number)
+            _, shard, is_wide = reader.place(grams)
             grams = _add_up_grams(Records(ids=grams.ids, is_wide=is_wide, shard=shard).replace(counts=1))
             yield layout.deal(grams, grams.shard)
 
@@ -120,7 +119,7 @@ def _count_pass(texts: DataFrame, model: Model, number: int) -> DataFrame:
 
     def store_wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _SUMS.gather(batches, _add_up)
-        wide, rest = sums[sums.kind == _WIDE_CONTEXT], sums[sums.kind != _WIDE_CONTEXT]
+        wide, rest = _those(sums, sums.kind == _WIDE_CONTEXT), _those(sums, sums.kind != _WIDE_CONTEXT)
         shard = first_shard + TaskContext.get().partitionId()
         write_shard(model.grams_folder, "wide", shard, wide.key, wide.counts, _GRAM_KEY_BITS)
         yield _SUMS.deal(rest, rest.key % model.word_shards)
@@ -136,8 +135,8 @@ def _store_grams(grams: Records, model: Model, shard: int) -> Iterator[Records]:
         write_shard(model.grams_folder, f"grams{order}", shard, gram_keys(grams.ids), counts[:, None], _GRAM_KEY_BITS)
         yield Records(key=np.uint64([order]), kind=np.array([order]), counts=_times(counts)[None])
         contexts = _add_up(Records(key=gram_keys(grams.ids[:, :-1]), is_wide=grams.is_wide, counts=_by_size(counts)))
-        yield contexts[contexts.is_wide].replace(kind=_WIDE_CONTEXT)
-        contexts = contexts[~contexts.is_wide]
+        yield _those(contexts, contexts.is_wide).replace(kind=_WIDE_CONTEXT)
+        contexts = _those(contexts, ~contexts.is_wide)
         write_shard(model.grams_folder, f"contexts{order}", shard, contexts.key, contexts.counts, _GRAM_KEY_BITS)
         grams = _add_up_grams(Records(ids=grams.ids[:, 1:], is_wide=grams.is_wide).replace(counts=1))
     endings = Records(key=mix(grams.ids[:, 0]), counts=np.pad(grams.counts[:, None], ((0, 0), (0, 3))))
@@ -153,6 +152,12 @@ def _store_endings(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[
     yield pa.record_batch({"kind": [0, 1, *orders.kind.tolist()], "counts": counts})
 
 
+def _those(records: Records, wanted: np.ndarray) -> Records:
+    """`records[wanted]`, but faster for rows of counts."""
+    places = np.flatnonzero(wanted)
+    return Records(**{name: column.take(places, axis=0) for name, column in vars(records).items()})
+
+
 def _by_size(counts: np.ndarray) -> np.ndarray:
     return np.column_stack([counts, counts == 1, counts == 2, counts >= 3])
 

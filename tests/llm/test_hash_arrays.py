@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tapcast.llm.arrays import mix
+from tapcast.llm.arrays import mix, mostly_distinct
 from tapcast.llm.hash_arrays import MappedTable, write_shard
 
 KEYS = {
@@ -32,6 +32,13 @@ def test_every_key_is_found_and_no_other(tmp_path, keys):
     assert places.tolist() == [stored.get(key, 0) for key in asked.tolist()]
 
 
+@pytest.mark.parametrize("keys", KEYS.values(), ids=KEYS)
+def test_keys_that_share_a_slot_are_kept_apart(keys):
+    repeated = np.tile(keys, 3)
+    kept, codes = mostly_distinct(repeated)
+    assert np.array_equal(repeated[kept][codes], repeated)
+
+
 def test_few_evenly_spread_keys_need_a_binary_search(tmp_path, monkeypatch):
     keys, searched, search = KEYS["evenly spread"], [], np.searchsorted
     table = table_of(tmp_path, keys)

@@ -78,6 +78,17 @@ def test_the_probabilities_after_any_history_add_up_to_one(spark, tmp_path):
         assert reader.probabilities(grams)[bounds[:-1] + len(history)].sum() == pytest.approx(1)
 
 
+def test_each_pass_builds_only_its_own_grams(spark, tmp_path, monkeypatch):
+    texts = [prose(n, n, vocabulary=12 + n) for n in range(40)]
+    reader = language_model.Reader(ngram_counts.train(frame(spark, list(enumerate(texts))), str(tmp_path), passes=2))
+    every, _ = reader.grams(pa.array(texts))
+    monkeypatch.setattr(language_model, "_CACHED_BYTES", 50)
+    for number in range(2):
+        own, bounds = reader.grams(pa.array(texts), only_pass=number)
+        assert 0 < len(own) == bounds[-1] < len(every)
+        assert own.ids.tolist() == every.ids[reader.place(every)[0] == number].tolist()
+
+
 def test_the_query_holds_out_a_tenth_and_beats_the_unigram_model_there(spark, sample_tables):
     rows = sample_rows(sample_tables)
     training = [text for doc_id, text in rows if zlib.crc32(str(doc_id).encode()) % 10]
