@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
@@ -111,3 +112,29 @@ def test_one_walk_scores_the_forests_of_all_depths(train):
     together = train.rows.select(*[score.alias(str(depth)) for depth, score in nested_scores(forests).items()])
     assert plan_of(together).count("forest_probability") == 1
     assert_same_table(together, train.rows.select(*[fit.score().alias(str(depth)) for depth, fit in forests.items()]))
+
+
+def test_binned_rows_are_shuffled_in_parcels_and_merged_across_them(train, monkeypatch):
+    monkeypatch.setattr(binning, "_BLOCK_ROWS", len(ROWS) // 3 + 1)
+    thresholds, shuffled, shuffle = binning.split_points(train, 32), [], type(train.rows).repartitionById
+    monkeypatch.setattr(type(train.rows), "repartitionById", lambda *given: shuffled.append(given) or shuffle(*given))
+    twice = Examples(train.rows.union(train.rows), 2 * train.size, 2 * train.downloads, 0)
+    batches = binning.binned_blocks(twice, thresholds).toArrow().to_batches()
+    blocks = [block for batch in batches for block in binning.unpack(batch)]
+    found = [(tuple(row), count) for _, columns, copies in blocks for row, count in zip(columns.T, copies)]
+    binned = [(*map(np.searchsorted, thresholds, map(row.get, FEATURES)), row[LABEL]) for row in ROWS]
+    assert sorted(found) == sorted(Counter(2 * binned).items())
+    assert shuffled[0][0].count() <= len(blocks) * 4 < len(ROWS) / 10
+
+
+@pytest.mark.parametrize("width", [13, 26])
+def test_rows_get_their_block_by_the_hash_of_sql(spark, width):
+    keys = np.frombuffer(np.random.default_rng(width).bytes(50 * width), f"V{width}")
+    hashed = small_table(spark, [(key.tobytes(),) for key in keys], "key binary").selectExpr("hash(key)")
+    assert binning._hashes(keys).tolist() == [row[0] for row in hashed.collect()]
+
+
+@pytest.mark.parametrize("size", [0, 31, 300])
+def test_a_value_on_a_threshold_stays_in_the_lower_bin(size):
+    values, points = np.arange(-2.0, 700), 2.0 * np.arange(size)
+    assert binning._bins_of(values, points).tolist() == [sum(value > points) for value in values]
