@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapcast import settings
-from tapcast.operators import roc
+from tapcast.models.training import Examples
+from tapcast.operators import bootstrap, roc
 from tapcast.operators.features import count_tables, with_features, with_past_features, with_time_parts
 from tapcast.operators.ordering import with_row_number
 from tapcast.operators.skew import HotKeys
+from tapcast.plans.release import Recipe, train_candidate
+from tapcast.schema import FEATURES, LABEL
 from tapcast.sources.tables import load_clicks
 from tapcast.streaming import labelling
 from tests.support import assert_same_table, largest_partition, plan_of, session_settings
@@ -86,3 +89,33 @@ def test_count_tables_are_made_in_tasks_of_bounded_size(spark, clicks):
         tables = count_tables(timed, downloads=F.col("is_attributed") == 1)
         assert largest_partition(tables) < 2 * 6 * TASK_ROWS
         assert_same_table(tables, expected)
+
+
+@pytest.fixture
+def examples(spark):
+    """A quarter of the rows have equal features, and so one score."""
+    columns = [f"if(id % 4 = 0, 1, pmod(hash(id, '{name}'), 50)) AS {name}" for name in FEATURES]
+    return Examples.of(spark.range(CLICKS, numPartitions=2).selectExpr(*columns, f"int(id % 3 = 0) AS {LABEL}"), "all")
+
+
+@pytest.fixture
+def score_tasks(monkeypatch):
+    """For each bootstrap, the most different scores that one task has aggregated or sorted."""
+    most, lay = [], bootstrap.end_to_end
+
+    def measured(ties, *others):
+        laid, total = lay(ties, *others)
+        slices = laid.select(F.input_file_name().alias("file")).groupBy("file").count()
+        most.append(max(largest_partition(ties), slices.agg(F.max("count")).first()[0]))
+        return laid, total
+
+    monkeypatch.setattr(bootstrap, "end_to_end", measured)
+    return most
+
+
+@pytest.mark.parametrize("recipe", [Recipe("logistic")])
+def test_a_candidate_is_bootstrapped_in_tasks_of_bounded_size(spark, examples, score_tasks, recipe):
+    expected = train_candidate(examples, examples, recipe).evaluation
+    with small_tasks(spark):
+        assert train_candidate(examples, examples, recipe).evaluation == expected
+    assert score_tasks[1] < 2 * TASK_ROWS < score_tasks[0]
