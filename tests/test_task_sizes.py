@@ -12,7 +12,9 @@ from tapcast.operators.features import count_tables, with_features, with_past_fe
 from tapcast.operators.ordering import with_row_number
 from tapcast.operators.skew import HotKeys
 from tapcast.plans.release import Recipe, train_candidate
+from tapcast.plans.studies import choose_learner
 from tapcast.schema import FEATURES, LABEL
+from tapcast.sources.history import RunHistory
 from tapcast.sources.tables import load_clicks
 from tapcast.streaming import labelling
 from tests.support import assert_same_table, largest_partition, plan_of, session_settings
@@ -119,3 +121,10 @@ def test_a_candidate_is_bootstrapped_in_tasks_of_bounded_size(spark, examples, s
     with small_tasks(spark):
         assert train_candidate(examples, examples, recipe).evaluation == expected
     assert score_tasks[1] < 2 * TASK_ROWS < score_tasks[0]
+
+
+def test_learners_are_compared_in_tasks_of_bounded_size(spark, examples, score_tasks, tmp_path):
+    with small_tasks(spark):
+        contest = choose_learner(examples, examples, RunHistory(spark, f"{tmp_path}/history"), f"{tmp_path}/model")
+    assert [result.test_rows for result in contest.results.values()] == [CLICKS, CLICKS]
+    assert score_tasks[0] < 2 * TASK_ROWS
