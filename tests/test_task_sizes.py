@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapcast import settings
+from tapcast.models.forest import ForestSettings
 from tapcast.models.training import Examples
 from tapcast.operators import bootstrap, roc
 from tapcast.operators.features import count_tables, with_features, with_past_features, with_time_parts
@@ -115,7 +116,7 @@ def score_tasks(monkeypatch):
     return most
 
 
-@pytest.mark.parametrize("recipe", [Recipe("logistic")])
+@pytest.mark.parametrize("recipe", [Recipe("logistic"), Recipe("forest", forest=ForestSettings(20, max_depth=4))])
 def test_a_candidate_is_bootstrapped_in_tasks_of_bounded_size(spark, examples, score_tasks, recipe):
     expected = train_candidate(examples, examples, recipe).evaluation
     with small_tasks(spark):
