@@ -99,13 +99,21 @@ def summed_counts(tables: DataFrame) -> DataFrame:
 
 def attach_counts(clicks: DataFrame, tables: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the six counts from stored `count_tables`; null where the tables lack a click's key."""
-    sizes = dict(tables.groupBy("feature").count().collect())
+    is_short = F.col("code").try_cast("smallint").isNotNull()
+    found = tables.groupBy("feature").agg(F.count("*"), F.every(is_short)).collect()
+    sizes, short_codes = {name: rows for name, rows, _ in found}, {name for name, _, short in found if short}
     joined = clicks
     for feature in COUNT_FEATURES:
         keys = [*scope, *feature.keys]
         stored_keys = [*scope, "ip", "hour", "code"][: len(keys)]
         lookup = tables.where(F.col("feature") == feature.name).select(*stored_keys, "click_count")
-        joined = look_up(joined, lookup.toDF(*keys, feature.name), keys, sizes.get(feature.name, 0), clicks)
+        lookup, key_source = lookup.toDF(*keys, feature.name), clicks
+        if feature.code and feature.name in short_codes and not scope:
+            # A broadcast table with keys of over eight bytes takes a page of up to 64 MB, however few its rows.
+            narrow = {"_hour": F.col("hour").try_cast("tinyint"), "_code": F.col(feature.code).try_cast("smallint")}
+            keys, joined, key_source = ["ip", *narrow], joined.withColumns(narrow), clicks.withColumns(narrow)
+            lookup = lookup.withColumns(narrow).select(*keys, feature.name)
+        joined = look_up(joined, lookup, keys, sizes.get(feature.name, 0), key_source)
     return joined.select(*clicks.columns, *COUNTS)
 
 
