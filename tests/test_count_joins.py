@@ -6,6 +6,7 @@ import pytest
 
 from tapcast import settings
 from tapcast.operators import features
+from tapcast.queries.splits import model_matrix
 from tapcast.queries.training import fit_logistic_model
 from tapcast.schema import STAGED_SCHEMA
 from tapcast.sources.tables import small_table
@@ -15,6 +16,7 @@ from tests.support import assert_same_rows, assert_same_table, session_settings
 BYTES = {"tinyint": 1, "smallint": 2, "int": 4}
 QUERIES = [
     fit_logistic_model,
+    model_matrix,
 ]
 
 
