@@ -129,3 +129,13 @@ def test_learners_are_compared_in_tasks_of_bounded_size(spark, examples, score_t
         contest = choose_learner(examples, examples, RunHistory(spark, f"{tmp_path}/history"), f"{tmp_path}/model")
     assert [result.test_rows for result in contest.results.values()] == [CLICKS, CLICKS]
     assert score_tasks[0] < 2 * TASK_ROWS
+
+
+def test_daily_counts_too_many_to_broadcast_are_joined_in_tasks_of_bounded_size(spark, clicks):
+    flooding = clicks.withColumns({"ip": F.col("ip") % 2, "day": F.to_date("click_time"), "device": F.col("ip") % 40})
+    expected = with_features(flooding, ["day"]).toArrow()
+    no_broadcast = {settings.BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with small_tasks(spark), session_settings(spark, no_broadcast):
+        featured = with_features(flooding, ["day"])
+        assert largest_partition(featured) < 2 * TASK_ROWS
+        assert_same_table(featured, expected)
