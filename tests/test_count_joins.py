@@ -6,6 +6,7 @@ import pytest
 
 from tapcast import settings
 from tapcast.operators import features
+from tapcast.queries.evaluation import score_clicks_forest
 from tapcast.queries.splits import model_matrix
 from tapcast.queries.training import fit_logistic_model
 from tapcast.schema import STAGED_SCHEMA
@@ -17,6 +18,7 @@ BYTES = {"tinyint": 1, "smallint": 2, "int": 4}
 QUERIES = [
     fit_logistic_model,
     model_matrix,
+    score_clicks_forest,
 ]
 
 
