@@ -6,7 +6,7 @@ import pytest
 
 from tapcast import settings
 from tapcast.operators import features
-from tapcast.queries.evaluation import score_clicks_forest
+from tapcast.queries.evaluation import score_clicks_forest, score_clicks_logistic
 from tapcast.queries.splits import model_matrix
 from tapcast.queries.training import fit_logistic_model
 from tapcast.schema import STAGED_SCHEMA
@@ -19,6 +19,7 @@ QUERIES = [
     fit_logistic_model,
     model_matrix,
     score_clicks_forest,
+    score_clicks_logistic,
 ]
 
 
