@@ -7,6 +7,7 @@ import pytest
 from tapcast import settings
 from tapcast.operators import features
 from tapcast.queries.evaluation import daily_model_quality, roc_curve, score_clicks_forest, score_clicks_logistic
+from tapcast.queries.features import train_serve_drift
 from tapcast.queries.splits import model_matrix
 from tapcast.queries.training import fit_logistic_model
 from tapcast.schema import STAGED_SCHEMA
@@ -22,6 +23,7 @@ QUERIES = [
     score_clicks_logistic,
     daily_model_quality,
     roc_curve,
+    train_serve_drift,
 ]
 
 
