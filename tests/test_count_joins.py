@@ -6,7 +6,13 @@ import pytest
 
 from tapcast import settings
 from tapcast.operators import features
-from tapcast.queries.evaluation import daily_model_quality, roc_curve, score_clicks_forest, score_clicks_logistic
+from tapcast.queries.evaluation import (
+    approx_roc_auc,
+    daily_model_quality,
+    roc_curve,
+    score_clicks_forest,
+    score_clicks_logistic,
+)
 from tapcast.queries.features import train_serve_drift
 from tapcast.queries.splits import model_matrix
 from tapcast.queries.training import fit_logistic_model
@@ -24,6 +30,7 @@ QUERIES = [
     daily_model_quality,
     roc_curve,
     train_serve_drift,
+    approx_roc_auc,
 ]
 
 
