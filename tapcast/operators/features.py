@@ -159,10 +159,10 @@ def _with_grouped_counts(
 
     # With the per-address window last, it reuses the sort of the window before it.
     counts = {feature.name: count(feature) for feature in reversed(COUNT_FEATURES)}
-    grouped = grouped_by(clicks, [*scope, "ip"], size)
     if size > settings.task_rows(clicks.sparkSession) and not past_only:
-        counted = task_counts.with_counts(grouped, scope)
+        counted = task_counts.with_counts(clicks, scope, settings.tasks_to_hold(clicks.sparkSession, size))
         return counted if only is None else counted.where(only)
+    grouped = grouped_by(clicks, [*scope, "ip"], size)
     if only is None:
         return grouped.withColumns(counts).select(*clicks.columns, *COUNTS)
     # An hour in which an address has no wanted click adds to `ip_count` alone, and skips the other five sorts.

@@ -1,4 +1,4 @@
-"""The six click counts of a task that holds all clicks of its addresses, found by hashing instead of sorting."""
+"""The six click counts of a large log, found by hashing in tasks that hold all clicks of their addresses."""
 
 from __future__ import annotations
 
@@ -7,19 +7,23 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tapcast.schema import COUNT_FEATURES, COUNTS
 
+_RUN_BYTES = 32 << 20
+_BATCH_ROWS = 10_000
 
-def with_counts(grouped: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add the six counts. `grouped` must be partitioned by `scope` and address, into tasks of bounded size."""
+
+def with_counts(rows: DataFrame, scope: Sequence[str], tasks: int) -> DataFrame:
+    """Add the six counts. The clicks are dealt by `scope` and address to `tasks` tasks, which each hold their share."""
     features = [(feature.name, (*scope, *feature.keys), feature.needs_channel) for feature in COUNT_FEATURES]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (held := list(batches)):
+        if not (parcels := [parcel.as_buffer() for batch in batches for parcel in batch["parcel"]]):
             return
-        clicks = pa.Table.from_batches(held)
+        clicks = pa.concat_tables(map(_unpack, parcels)).combine_chunks()
         numbered = {(): (np.zeros(len(clicks), np.int64), np.zeros(len(clicks), bool))}
         has_channel = clicks["channel"].is_valid().to_numpy()
         for name, keys, needs_channel in features:
@@ -29,9 +33,55 @@ def with_counts(grouped: DataFrame, scope: Sequence[str]) -> DataFrame:
             groups, has_null = numbered[keys]
             sizes = np.bincount(groups[has_channel] if needs_channel else groups, minlength=len(groups))
             clicks = clicks.append_column(name, pa.array(sizes.take(groups), mask=has_null))
-        yield from clicks.to_batches()
+        yield from clicks.to_batches(_BATCH_ROWS)
+
+    counted = StructType([*rows.schema, *[StructField(name, LongType()) for name in COUNTS]])
+    return _in_parcels(rows, [*scope, "ip"], tasks).mapInArrow(count, counted)
+
+
+def _in_parcels(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """(task, parcel): the rows shuffled by their keys, in one compressed parcel per task and run of input.
+
+    A task that sends to more than 200 others buffers all that it sends. As single rows, the clicks of one input
+    split take gigabytes there.
+    """
+
+    def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches):
+            numbers = run["_task"].to_numpy().astype(np.min_scalar_type(tasks))
+            ordered = run.drop_columns("_task").take(np.argsort(numbers, kind="stable"))
+            sizes = np.bincount(numbers)
+            filled, starts = np.flatnonzero(sizes), sizes.cumsum() - sizes
+            parcels = [_pack(ordered.slice(starts[task], sizes[task])) for task in filled]
+            yield pa.record_batch({"task": filled.astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
+
+    addressed = rows.withColumn("_task", F.pmod(F.hash(*keys), tasks))
+    return addressed.mapInArrow(to_parcels, "task int, parcel binary").repartitionById(tasks, "task")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of about `_RUN_BYTES`."""
+    run, size = [], 0
+    for batch in filter(len, batches):
+        run.append(batch)
+        size += batch.nbytes
+        if size >= _RUN_BYTES:
+            yield pa.Table.from_batches(run)
+            run, size = [], 0
+    if run:
+        yield pa.Table.from_batches(run)
+
+
+def _pack(rows: pa.Table) -> bytes:
+    parcel = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(parcel, "zstd") as compressed, pa.ipc.new_stream(compressed, rows.schema) as writer:
+        writer.write_table(rows)
+    return parcel.getvalue().to_pybytes()
+
 
-    return grouped.mapInArrow(count, StructType([*grouped.schema, *[StructField(name, LongType()) for name in COUNTS]]))
+def _unpack(parcel: pa.Buffer) -> pa.Table:
+    with pa.CompressedInputStream(parcel, "zstd") as stream:
+        return pa.ipc.open_stream(stream).read_all()
 
 
 def _subdivide(groups: np.ndarray, has_null: np.ndarray, key: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
