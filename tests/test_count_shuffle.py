@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tapcast import settings
 from tapcast.operators import task_counts
 from tapcast.operators.features import with_features, with_time_parts
-from tapcast.queries import training
+from tapcast.queries import splits, training
 from tapcast.schema import STAGED_SCHEMA
 from tapcast.sources.tables import small_table
 from tests import brute_force, made_up
@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, assert_same_table, session_settings
 BYTES_PER_CLICK = 25
 QUERIES = [
     training.refit_forest_and_gate,
+    splits.model_matrix,
 ]
 
 
