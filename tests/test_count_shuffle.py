@@ -20,6 +20,7 @@ QUERIES = [
     training.refit_forest_and_gate,
     splits.model_matrix,
     evaluation.score_clicks_forest,
+    evaluation.score_clicks_logistic,
 ]
 
 
