@@ -21,6 +21,7 @@ QUERIES = [
     splits.model_matrix,
     evaluation.score_clicks_forest,
     evaluation.score_clicks_logistic,
+    evaluation.daily_model_quality,
 ]
 
 
