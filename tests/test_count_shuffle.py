@@ -22,6 +22,7 @@ QUERIES = [
     evaluation.score_clicks_forest,
     evaluation.score_clicks_logistic,
     evaluation.daily_model_quality,
+    evaluation.roc_curve,
 ]
 
 
