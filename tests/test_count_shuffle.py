@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tapcast import settings
 from tapcast.operators import task_counts
 from tapcast.operators.features import with_features, with_time_parts
-from tapcast.queries import evaluation, splits, training
+from tapcast.queries import evaluation, features, splits, training
 from tapcast.schema import STAGED_SCHEMA
 from tapcast.sources.tables import small_table
 from tests import brute_force, made_up
@@ -23,6 +23,7 @@ QUERIES = [
     evaluation.score_clicks_logistic,
     evaluation.daily_model_quality,
     evaluation.roc_curve,
+    features.train_serve_drift,
 ]
 
 
