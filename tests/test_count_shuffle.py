@@ -24,6 +24,7 @@ QUERIES = [
     evaluation.daily_model_quality,
     evaluation.roc_curve,
     features.train_serve_drift,
+    evaluation.approx_roc_auc,
 ]
 
 
